@@ -1,0 +1,27 @@
+"""Access to the plain DuckDB SQL that states what a query returns.
+
+A definition lies beside its query as ``<function name>.sql``. Where it builds on another one,
+``{{package/name}}`` stands for the text of that file.
+"""
+
+import re
+from collections.abc import Callable
+from importlib import resources
+
+_INCLUDE = re.compile(r"\{\{([\w/]+)\}\}")
+
+
+def _file(name: str):
+    return resources.files("coverbook").joinpath(*f"{name}.sql".split("/"))
+
+
+def _expanded(name: str) -> str:
+    text = _file(name).read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda include: _expanded(include[1]), text)
+
+
+def sql_definition(query: Callable) -> str | None:
+    """The SQL for a query function, or None for one that SQL cannot state, such as a model."""
+    _, *package, _ = query.__module__.split(".")
+    name = "/".join([*package, query.__name__])
+    return _expanded(name) if _file(name).is_file() else None

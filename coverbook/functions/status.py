@@ -1,0 +1,51 @@
+"""Tests on the label columns. Labels match exactly: case, spaces and accents all count."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from coverbook import schema
+
+
+def is_active() -> Column:
+    """The policy is labelled active, whatever its end date says."""
+    return F.col("status") == schema.ACTIVE
+
+
+def earns_premium() -> Column:
+    """The policy is active or ran to its end; a cancelled one brings no revenue."""
+    return F.col("status").isin(schema.ACTIVE, schema.EXPIRED)
+
+
+def is_paid() -> Column:
+    """The claim or instalment was paid."""
+    return F.col("status") == schema.PAID
+
+
+def is_denied() -> Column:
+    """The claim was denied."""
+    return F.col("status") == schema.DENIED
+
+
+def is_decided() -> Column:
+    """The claim was paid or denied."""
+    return F.col("status").isin(schema.PAID, schema.DENIED)
+
+
+def is_open() -> Column:
+    """The claim awaits a decision, for the first time or on appeal."""
+    return F.col("status").isin(schema.UNDER_REVIEW, schema.ON_APPEAL)
+
+
+def is_defaulted() -> Column:
+    """The instalment was defaulted on. A late one is not a default."""
+    return F.col("status") == schema.DEFAULTED
+
+
+def is_delete() -> Column:
+    """The change removes its policy."""
+    return F.col("operacao") == schema.DELETE
+
+
+def holds(condition: Column) -> Column:
+    """The condition, with unknown counted as false."""
+    return F.coalesce(condition, F.lit(False))

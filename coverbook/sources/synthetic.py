@@ -1,0 +1,165 @@
+"""Synthetic tables of any size, for load tests and for sharing without real data.
+
+Every value is drawn from the seed and the row's id alone. So generating needs no shuffle, and the
+same ids give the same rows under any partitioning. The ``draw_`` functions fill in rows for given
+keys, such as a real book's; the ``generate_`` functions also make up the keys.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from coverbook import schema
+from coverbook.functions.arithmetic import clamp
+from coverbook.functions.dates import one_year_after
+from coverbook.functions.draws import DEFAULT_SEED, Draws
+from coverbook.functions.status import is_paid
+
+# The rows per table in a book of scale 1.
+BASE_ROWS = {schema.CUSTOMERS: 500, schema.POLICIES: 800, schema.CLAIMS: 400, schema.PAYMENTS: 2000}
+
+# The share of each label, in the order in which the schema lists the labels.
+STATE_SHARES = dict(zip(schema.STATES, (0.35, 0.20, 0.15, 0.10, 0.08, 0.05, 0.04, 0.03)))
+SEGMENT_SHARES = dict(zip(schema.SEGMENTS, (0.65, 0.35)))
+LINE_SHARES = dict(zip(schema.LINES, (0.30, 0.25, 0.20, 0.15, 0.10)))
+CAUSE_SHARES = dict.fromkeys(schema.CAUSES, 1 / len(schema.CAUSES))
+POLICY_STATUS_SHARES = dict(zip(schema.POLICY_STATUSES, (0.70, 0.15, 0.15)))
+CLAIM_STATUS_SHARES = dict(zip(schema.CLAIM_STATUSES, (0.55, 0.25, 0.15, 0.05)))
+PAYMENT_STATUS_SHARES = dict(zip(schema.PAYMENT_STATUSES, (0.75, 0.15, 0.10)))
+
+# The first and last day of each date column. Dates are drawn independently of each other.
+DATE_SPANS = {
+    "data_cadastro": (date(2018, 1, 1), date(2023, 12, 31)),
+    "data_inicio": (date(2019, 1, 1), date(2023, 6, 30)),
+    "data_ocorrencia": (date(2019, 6, 1), date(2024, 1, 31)),
+    "data_vencimento": (date(2019, 1, 1), date(2024, 1, 31)),
+}
+
+# The mean and standard deviation of each amount, before it is clamped to its allowed range.
+AMOUNT_MOMENTS = {
+    "premio_anual": (3_500, 1_500),
+    "importancia_segurada": (150_000, 80_000),
+    "valor_reclamado": (25_000, 15_000),
+    "valor": (300, 120),
+}
+MEAN_SETTLEMENT_DAYS = 30
+SETTLED_SHARE = (0.6, 1.0)
+
+
+def placeholder_name() -> Column:
+    """A customer name that says nothing but the id."""
+    return F.concat(F.lit("Cliente_"), "cliente_id")
+
+
+def _draws(row_id: str, seed: int) -> Draws:
+    return Draws(seed, (F.lit(row_id), row_id))
+
+
+def _day(draws: Draws, column: str) -> Column:
+    return draws.day(column, *DATE_SPANS[column]).alias(column)
+
+
+def _amount(draws: Draws, table: str, column: str) -> Column:
+    drawn = draws.normal(column, *AMOUNT_MOMENTS[column])
+    return clamp(drawn, *schema.VALUE_RANGES[table][column]).cast(schema.MONEY).alias(column)
+
+
+def draw_customers(keys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A customer for each ``cliente_id``."""
+    draws = _draws("cliente_id", seed)
+    return keys.select(
+        "cliente_id",
+        placeholder_name().alias("nome"),
+        draws.choice("estado", STATE_SHARES).alias("estado"),
+        draws.choice("segmento", SEGMENT_SHARES).alias("segmento"),
+        _day(draws, "data_cadastro"),
+        draws.integer("score", schema.LOWEST_SCORE, schema.HIGHEST_SCORE).alias("score_risco"),
+    )
+
+
+def draw_policies(keys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A one-year policy for each ``apolice_id`` and ``cliente_id``."""
+    draws = _draws("apolice_id", seed)
+    return keys.select(
+        "apolice_id",
+        "cliente_id",
+        draws.choice("ramo", LINE_SHARES).alias("ramo"),
+        _amount(draws, schema.POLICIES, "premio_anual"),
+        _amount(draws, schema.POLICIES, "importancia_segurada"),
+        _day(draws, "data_inicio"),
+        draws.choice("status", POLICY_STATUS_SHARES).alias("status"),
+    ).withColumn("data_fim", one_year_after("data_inicio"))
+
+
+def draw_claims(keys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A claim for each ``sinistro_id`` and ``apolice_id``. Only a paid claim pays anything."""
+    draws = _draws("sinistro_id", seed)
+    days = F.floor(draws.exponential("days", MEAN_SETTLEMENT_DAYS))
+    settled = F.col("valor_reclamado") * draws.uniform("settled", *SETTLED_SHARE)
+    return keys.select(
+        "sinistro_id",
+        "apolice_id",
+        draws.choice("causa", CAUSE_SHARES).alias("causa"),
+        _amount(draws, schema.CLAIMS, "valor_reclamado"),
+        _day(draws, "data_ocorrencia"),
+        draws.choice("status", CLAIM_STATUS_SHARES).alias("status"),
+        clamp(days, *schema.VALUE_RANGES[schema.CLAIMS]["dias_resolucao"]).alias("dias_resolucao"),
+    ).withColumn("valor_pago", F.when(is_paid(), settled).otherwise(0).cast(schema.MONEY))
+
+
+def draw_payments(keys: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An instalment for each ``pagamento_id`` and ``apolice_id``."""
+    draws = _draws("pagamento_id", seed)
+    return keys.select(
+        "pagamento_id",
+        "apolice_id",
+        _amount(draws, schema.PAYMENTS, "valor"),
+        _day(draws, "data_vencimento"),
+        draws.choice("status", PAYMENT_STATUS_SHARES).alias("status"),
+    )
+
+
+def _keys(spark: SparkSession, seed: int, row_id: str, rows: int, **parents: int) -> DataFrame:
+    """Ids from 1, each with a parent drawn evenly from that many."""
+    links = {name: _draws(row_id, seed).integer(name, 1, size) for name, size in parents.items()}
+    return spark.range(1, rows + 1).toDF(row_id).withColumns(links)
+
+
+def generate_customers(spark: SparkSession, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Customers with the ids 1 to ``rows``."""
+    return draw_customers(_keys(spark, seed, "cliente_id", rows), seed)
+
+
+def generate_policies(
+    spark: SparkSession, rows: int, customers: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Policies held by the customers 1 to ``customers``."""
+    return draw_policies(_keys(spark, seed, "apolice_id", rows, cliente_id=customers), seed)
+
+
+def generate_claims(
+    spark: SparkSession, rows: int, policies: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Claims on the policies 1 to ``policies``."""
+    return draw_claims(_keys(spark, seed, "sinistro_id", rows, apolice_id=policies), seed)
+
+
+def generate_payments(
+    spark: SparkSession, rows: int, policies: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Instalments of the policies 1 to ``policies``."""
+    return draw_payments(_keys(spark, seed, "pagamento_id", rows, apolice_id=policies), seed)
+
+
+def generate_tables(
+    spark: SparkSession, scale: float = 1, seed: int = DEFAULT_SEED
+) -> dict[str, DataFrame]:
+    """Four tables that fit together by their keys, by name."""
+    customers, policies, claims, payments = (max(int(n * scale), 1) for n in BASE_ROWS.values())
+    return {
+        schema.CUSTOMERS: generate_customers(spark, customers, seed),
+        schema.POLICIES: generate_policies(spark, policies, customers, seed),
+        schema.CLAIMS: generate_claims(spark, claims, policies, seed),
+        schema.PAYMENTS: generate_payments(spark, payments, policies, seed),
+    }

@@ -1,19 +1,33 @@
-"""Small square matrices held in one column, as arrays of rows."""
+"""Short vectors and small matrices held in one column, as arrays and arrays of rows."""
 
+import json
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def dot(left: Column, right: Column) -> Column:
+    """The inner product of two vectors."""
+    terms = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+
+def apply(matrix: np.ndarray, vector: Column) -> Column:
+    """A fixed matrix times each row's vector."""
+    rows = F.from_json(F.lit(json.dumps(matrix.tolist())), "array<array<double>>")
+    return F.transform(rows, lambda row: dot(row, vector))
+
+
 def product(left: Column, right: Column) -> Column:
-    """The matrix product."""
+    """The product of two square matrices."""
 
-    def entry(row: Column, column: Column) -> Column:
-        terms = F.zip_with(row, right, lambda weight, other: weight * F.get(other, column))
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    def entry(row: Column, index: Column) -> Column:
+        return dot(row, F.transform(right, lambda other: F.get(other, index)))
 
-    return F.transform(left, lambda row: F.transform(row, lambda _, column: entry(row, column)))
+    return F.transform(left, lambda row: F.transform(row, lambda _, index: entry(row, index)))
 
 
 def power(matrix: Column, exponent: int) -> Column:
-    """The matrix raised to a power of 1 or more."""
+    """A square matrix raised to a power of 1 or more."""
     return F.aggregate(F.array_repeat(matrix, exponent - 1), matrix, product)

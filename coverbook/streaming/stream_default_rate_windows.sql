@@ -1,15 +1,20 @@
-WITH placed AS (
-    SELECT ramo, status, data_vencimento - unnest(range(28))::INT AS inicio
+WITH days AS (
+    SELECT
+        ramo,
+        data_vencimento - unnest(range(28))::INT AS inicio,
+        count(*) AS billed,
+        count(*) FILTER (status = 'Inadimplente') AS defaults
     FROM (SELECT DISTINCT * FROM pagamentos)
     JOIN (SELECT DISTINCT apolice_id, ramo FROM apolices) USING (apolice_id)
+    GROUP BY ramo, data_vencimento
 )
 SELECT
     ramo,
     inicio,
     inicio + 28 AS fim,
-    count(*) AS total_pagamentos,
-    count(*) FILTER (status = 'Inadimplente') AS pgtos_inadimplentes,
+    sum(billed)::BIGINT AS total_pagamentos,
+    sum(defaults)::BIGINT AS pgtos_inadimplentes,
     100 * pgtos_inadimplentes / total_pagamentos AS taxa_inadimplencia_pct
-FROM placed
+FROM days
 WHERE isodow(inicio) = 1
 GROUP BY ramo, inicio

@@ -1,4 +1,7 @@
-"""Tests on the label columns. Labels match exactly: case, spaces and accents all count."""
+"""Conditions on rows. Labels match exactly: case, spaces and accents all count."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +49,11 @@ def is_delete() -> Column:
     return F.col("operacao") == schema.DELETE
 
 
+def known(*columns: str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, this is pushed down to the scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def holds(condition: Column) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import total
 from coverbook.functions.dates import days_between, month_ends
-from coverbook.functions.status import is_active
+from coverbook.functions.predicates import is_active, known
 from coverbook.plans import links
 from coverbook.plans.billing.lapse import lapse_band
 from coverbook.sources import files
@@ -40,7 +40,7 @@ def lapse_bands_on(policies: DataFrame, payments: DataFrame, days: Sequence[date
         .agg(F.array(*last_dues).alias("last_dues"))
         .join(active, "apolice_id")
         .select("ramo", "premio_anual", F.inline("last_dues"))
-        .dropna(subset="last_due")
+        .filter(known("last_due"))
         .groupBy("data_base", "ramo", band.alias("risco_lapso"))
         .agg(F.count("*").alias("total_apolices"), total("premio_anual").alias("total_premios"))
     )

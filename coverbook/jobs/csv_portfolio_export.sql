@@ -24,6 +24,7 @@ SELECT
     linhas - count(cell) AS nulos,
     count(DISTINCT cell) AS distintos,
     if(kind = 'VARCHAR', coalesce(sum(length(cell)), 0), NULL)::BIGINT AS caracteres,
-    if(kind LIKE 'DECIMAL%', coalesce(sum(try_cast(cell AS DECIMAL(18, 2))), 0), NULL)::DOUBLE AS soma
+    if(kind LIKE 'DECIMAL%', coalesce(sum(try_cast(cell AS DECIMAL(18, 2))), 0), NULL)::DOUBLE
+        AS soma
 FROM layout LEFT JOIN cells USING (tabela, coluna)
 GROUP BY tabela, coluna, kind

@@ -23,7 +23,7 @@ def load_delivery(delivery: Delivery, target: Book) -> DataFrame:
     lines = for_each(delivery.spark, schema.CORE_TABLES, delivery.lines)
     parts = {table: records(lines[table], table) for table in lines}
     parts[QUARANTINE] = reduce(DataFrame.unionByName, (rejects(lines[t], t) for t in lines))
-    stored = for_each(delivery.spark, parts, lambda name: target.write(name, parts[name]))
+    stored = target.write(parts)
     target.register_views()
     return _accounts(stored)
 

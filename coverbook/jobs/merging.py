@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverbook import schema
 from coverbook.functions.arithmetic import total
-from coverbook.functions.status import is_paid
+from coverbook.functions.predicates import is_paid
 from coverbook.plans.claims.trend import loss_month, year_to_date
 from coverbook.sources import files
 from coverbook.sources.changing_table import EXTRACT_VERSION, ChangingTable

@@ -84,7 +84,8 @@ def masked_customer_export(
 def policies_upsert(spark: SparkSession, book_dir: str, output_dir: str | None = None) -> DataFrame:
     """The policies as they stand after all the changes in the feed."""
     book, folder = Book(spark, book_dir), output_dir or scratch_folder(spark, "policies")
-    return money_as_doubles(merging.merge_policy_changes(book.policies, book.policy_changes, folder))
+    current = merging.merge_policy_changes(book.policies, book.policy_changes, folder)
+    return money_as_doubles(current)
 
 
 def claims_upsert_restatement(

@@ -31,7 +31,9 @@ def _traits(policies: DataFrame, claims: DataFrame, payments: DataFrame) -> Data
     in_term = F.when(F.col("data_ocorrencia") >= F.col("data_inicio"), "in_term")
     last_status = standard_label("status_pagamento", schema.PAYMENT_STATUSES)
     standing = F.concat(last_status, F.least("pgtos_inadimplentes", F.lit(MANY_DEFAULTS)))
-    filed = claims.select("sinistro_id", "apolice_id", "causa", "valor_reclamado", "data_ocorrencia")
+    filed = claims.select(
+        "sinistro_id", "apolice_id", "causa", "valor_reclamado", "data_ocorrencia"
+    )
     return (
         with_policy_terms(filed, policies)
         .select(

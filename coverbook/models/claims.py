@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook import schema
 from coverbook.functions.dates import days_between
-from coverbook.functions.status import is_decided, is_denied, is_open, is_paid
+from coverbook.functions.predicates import is_decided, is_denied, is_open, is_paid
 from coverbook.models.regression import fit_mean, fit_probability, log_amount, one_hot
 from coverbook.plans import links
 from coverbook.plans.quality.labels import standard_label

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, ratio
 from coverbook.functions.draws import DEFAULT_SEED
+from coverbook.functions.predicates import known
 from coverbook.plans.risk.scoring import customer_activity
 from coverbook.sources.scratch import checkpointed
 
@@ -40,7 +41,7 @@ def customer_clusters(
     Value and claim count are long-tailed and enter by their logarithm, so that a few very large
     customers do not get a group to themselves.
     """
-    scored = customers.dropna(subset="score_risco")
+    scored = customers.filter(known("score_risco"))
     profiles = checkpointed(
         customer_activity(scored, policies, claims, payments).select(
             "cliente_id",
@@ -50,10 +51,9 @@ def customer_clusters(
             or_zero(ratio("pgtos_inadimplentes", "total_pagamentos")).alias("taxa_inadimplencia"),
         )
     )
-    point = _standard_scores(
-        profiles,
-        [F.log1p("ltv"), F.col("score_risco"), F.log1p("qtd_sinistros"), F.col("taxa_inadimplencia")],
-    )
+    long_tailed = [F.log1p("ltv"), F.log1p("qtd_sinistros")]
+    bounded = [F.col("score_risco"), F.col("taxa_inadimplencia")]
+    point = _standard_scores(profiles, long_tailed + bounded)
     if point is None:
         return profiles.withColumn("grupo", F.lit(None).cast("long"))
 

@@ -10,6 +10,7 @@ from coverbook import schema
 from coverbook.functions import matrices
 from coverbook.functions.arithmetic import or_zero, total
 from coverbook.functions.dates import month_number
+from coverbook.functions.predicates import known
 from coverbook.plans import links
 from coverbook.sources.scratch import checkpointed
 
@@ -118,7 +119,7 @@ def monthly_claims_forecast(policies: DataFrame, claims: DataFrame, year: int) -
         "counts", matrices.apply(past, F.col("curve")), lambda count, fitted: count - fitted
     )
     return (
-        links.with_policy(counted, links.unique_policies(policies.dropna(subset="ramo"), "ramo"))
+        links.with_policy(counted, links.unique_policies(policies.filter(known("ramo")), "ramo"))
         .groupBy("ramo", "month")
         .count()
         .groupBy("ramo")

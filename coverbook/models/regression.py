@@ -9,6 +9,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.functions.arithmetic import Operand, as_column
+
 # Shrinks the weights about as much as this many uninformative rows would.
 PRIOR_ROWS = 2.0
 
@@ -28,15 +30,14 @@ def one_hot(column: str, labels: Sequence[str]) -> dict[str, Column]:
 
 
 def fit_probability(
-    training: DataFrame, features: Mapping[str, Column], outcome: Column, weight: Column | None = None
+    training: DataFrame, features: Mapping[str, Column], outcome: Column, weight: Operand = 1
 ) -> Column:
-    """Learn the chance of a true ``outcome``. It is never null: a null feature counts as average."""
-    linear = _fit(training, features, outcome, F.lit(1) if weight is None else weight, binary=True)
-    return 1 / (1 + F.exp(-linear))
+    """Learn the chance of a true ``outcome``. A null feature counts as average."""
+    return 1 / (1 + F.exp(-_fit(training, features, outcome, as_column(weight), binary=True)))
 
 
 def fit_mean(training: DataFrame, features: Mapping[str, Column], outcome: Column) -> Column:
-    """Learn the expected ``outcome``. It is never null: a null feature counts as average."""
+    """Learn the expected ``outcome``. A null feature counts as average."""
     return _fit(training, features, outcome, F.lit(1), binary=False)
 
 
@@ -60,8 +61,9 @@ def _fit(
     ).first()
     if lowest == highest:
         # With no rows, or one outcome only, there is nothing for the features to explain.
-        size, label_sum = size or 0, label_sum or 0
-        return F.lit(math.log((label_sum + 1) / (size - label_sum + 1)) if binary else lowest or 0.0)
+        if not size:
+            return F.lit(0.0)
+        return F.lit(math.log((label_sum + 1) / (size - label_sum + 1)) if binary else lowest)
 
     filled = [
         F.coalesce(feature, F.lit(round(mean or 0.0, KEPT_DECIMALS)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook import schema
 from coverbook.functions.arithmetic import or_zero
-from coverbook.functions.status import is_defaulted
+from coverbook.functions.predicates import is_defaulted
 from coverbook.models.regression import fit_probability, log_amount, one_hot
 from coverbook.operators.skew import distinct_by_parent, lookup
 from coverbook.plans import links
@@ -101,9 +101,8 @@ def instalment_default_model(
     never on those due the same day or later.
     """
     due = F.col("data_vencimento")
-    dated = payments.filter(F.col("status").isin(*schema.PAYMENT_STATUSES) & due.isNotNull()).select(
-        "pagamento_id", "apolice_id", due, "status"
-    )
+    labelled = payments.filter(F.col("status").isin(*schema.PAYMENT_STATUSES))
+    dated = labelled.filter(due.isNotNull()).select("pagamento_id", "apolice_id", due, "status")
     scores = links.with_holder(
         policies.select("apolice_id", "cliente_id"), customers.select("cliente_id", _valid_score())
     )

@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from coverbook.functions.arithmetic import as_column
 from coverbook.operators import measures
@@ -61,11 +60,11 @@ def _sample_cuts(rows: DataFrame, key: Column, peers: Column) -> list[Row]:
 
 def _with_slice(rows: DataFrame, key: Column, cuts: list[str]) -> DataFrame:
     """Count the cuts at or below each row's key: a binary search, one bit per projection."""
-    rows = rows.withColumns({_KEY: key, _SLICE: F.lit(0)})
-    keys_type = ArrayType(rows.schema[_KEY].dataType)
+    key_type = rows.select(key).schema[0].dataType.simpleString()
+    rows = rows.withColumns({_KEY: key.cast(key_type), _SLICE: F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         level = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        pivot = F.get(F.from_json(F.lit(f"[{level}]"), keys_type), _SLICE)
+        pivot = F.get(F.from_json(F.lit(f"[{level}]"), f"array<{key_type}>"), _SLICE)
         beyond = F.when(pivot <= F.col(_KEY), 1).otherwise(0)
         rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + beyond)
     return rows.drop(_KEY)

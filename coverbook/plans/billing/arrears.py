@@ -10,7 +10,7 @@ from coverbook import schema
 from coverbook.functions import matrices
 from coverbook.functions.arithmetic import or_zero, ratio, total
 from coverbook.functions.dates import days_between, reporting_day
-from coverbook.functions.status import holds, is_active, is_defaulted, is_paid
+from coverbook.functions.predicates import holds, is_active, is_defaulted, is_paid, known
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
 from coverbook.plans import links
@@ -22,7 +22,7 @@ _DUE_ORDER = ("data_vencimento", "pagamento_id")
 
 
 def _in_due_order(payments: DataFrame, *columns: Column | str) -> SlicedWindow:
-    dated = payments.dropna(subset=["apolice_id", "data_vencimento"])
+    dated = payments.filter(known("apolice_id", "data_vencimento"))
     narrow = dated.select("apolice_id", *_DUE_ORDER, *columns)
     return SlicedWindow.over(narrow, ["apolice_id"], _DUE_ORDER, distinct=True)
 
@@ -100,7 +100,7 @@ def _transition_counts(policies: DataFrame, payments: DataFrame) -> DataFrame:
             payments.filter(F.col("status").isin(*schema.PAYMENT_STATUSES)), state.alias("state")
         )
         .measure(before=measures.previous("state"))
-        .dropna(subset="before")
+        .filter(known("before"))
         .groupBy("apolice_id")
         .agg(*(F.count_if(move == code).alias(name) for code, name in enumerate(cells.values())))
         .join(links.unique_policies(policies, "ramo"), "apolice_id")

@@ -1,13 +1,13 @@
 WITH islands AS (
     SELECT
         *,
-        row_number() OVER billed
-            - row_number() OVER (PARTITION BY apolice_id, status ORDER BY data_vencimento, pagamento_id)
-            AS island,
+        row_number() OVER billed - row_number() OVER alike AS island,
         lead(pagamento_id) OVER billed IS NULL AS is_last
     FROM (SELECT DISTINCT * FROM pagamentos)
     WHERE apolice_id IS NOT NULL AND data_vencimento IS NOT NULL
-    WINDOW billed AS (PARTITION BY apolice_id ORDER BY data_vencimento, pagamento_id)
+    WINDOW
+        billed AS (PARTITION BY apolice_id ORDER BY data_vencimento, pagamento_id),
+        alike AS (PARTITION BY apolice_id, status ORDER BY data_vencimento, pagamento_id)
 )
 SELECT
     apolice_id,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import days_between, reporting_day
-from coverbook.functions.status import is_active, is_defaulted
+from coverbook.functions.predicates import is_active, is_defaulted
 from coverbook.operators import measures
 from coverbook.operators.skew import lookup
 from coverbook.operators.sliced_window import SlicedWindow

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero
-from coverbook.functions.status import is_defaulted, is_paid
+from coverbook.functions.predicates import is_defaulted, is_paid, known
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
 
@@ -32,12 +32,12 @@ def cash_entries(claims: DataFrame, payments: DataFrame) -> DataFrame:
             "sinistro_id", "apolice_id", "data_ocorrencia", (-F.col("valor_pago")).alias("valor")
         ),
         payments.filter(is_paid()).select("pagamento_id", "apolice_id", "data_vencimento", "valor"),
-    ).dropna(subset=["apolice_id", "dia"])
+    ).filter(known("apolice_id", "dia"))
 
 
 def policy_ledger(claims: DataFrame, payments: DataFrame) -> DataFrame:
     """Each policy's running balance of premium collected less claims paid, entry by entry."""
-    entries = cash_entries(claims, payments).dropna(subset="valor")
+    entries = cash_entries(claims, payments).filter(known("valor"))
     kind = F.when(is_claim_entry(), "sinistro").otherwise("premio")
     return (
         SlicedWindow.over(entries, ["apolice_id"], _TIMELINE, distinct=True)
@@ -54,7 +54,7 @@ def claims_payment_standing(claims: DataFrame, payments: DataFrame) -> DataFrame
     """
     timeline = _timeline(
         claims.select("sinistro_id", "apolice_id", "data_ocorrencia"),
-        payments.dropna(subset=["apolice_id", "data_vencimento"]).select(
+        payments.filter(known("apolice_id", "data_vencimento")).select(
             "pagamento_id",
             "apolice_id",
             "data_vencimento",

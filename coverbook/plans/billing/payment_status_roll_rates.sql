@@ -1,7 +1,8 @@
 WITH RECURSIVE moves AS (
     SELECT
         ramo,
-        lag(status) OVER (PARTITION BY apolice_id ORDER BY data_vencimento, pagamento_id) AS status_de,
+        lag(status) OVER (PARTITION BY apolice_id ORDER BY data_vencimento, pagamento_id)
+            AS status_de,
         status AS status_para,
         pagamento_id
     FROM (SELECT DISTINCT * FROM pagamentos)
@@ -11,7 +12,9 @@ WITH RECURSIVE moves AS (
 ),
 grid AS (
     SELECT *, unnest(['Pago', 'Atrasado', 'Inadimplente']) AS status_para
-    FROM (SELECT DISTINCT ramo, unnest(['Pago', 'Atrasado', 'Inadimplente']) AS status_de FROM moves)
+    FROM (
+        SELECT DISTINCT ramo, unnest(['Pago', 'Atrasado', 'Inadimplente']) AS status_de FROM moves
+    )
 ),
 rates AS (
     SELECT
@@ -29,7 +32,8 @@ rates AS (
 outlook AS (
     SELECT ramo, status_de, status_para, probabilidade AS chance, 1 AS steps FROM rates
     UNION ALL
-    SELECT outlook.ramo, outlook.status_de, rates.status_para, sum(chance * probabilidade), steps + 1
+    SELECT
+        outlook.ramo, outlook.status_de, rates.status_para, sum(chance * probabilidade), steps + 1
     FROM outlook
     JOIN rates
         ON rates.ramo IS NOT DISTINCT FROM outlook.ramo AND rates.status_de = outlook.status_para

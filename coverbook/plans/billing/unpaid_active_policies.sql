@@ -2,7 +2,8 @@ WITH fallen_due AS (
     SELECT
         *,
         max(data_vencimento) FILTER (status = 'Pago') OVER (PARTITION BY apolice_id) AS ultimo_pago,
-        status IN ('Atrasado', 'Inadimplente') AND coalesce(data_vencimento > ultimo_pago, true) AS owed
+        status IN ('Atrasado', 'Inadimplente') AND coalesce(data_vencimento > ultimo_pago, true)
+            AS owed
     FROM (SELECT DISTINCT * FROM pagamentos WHERE data_vencimento <= DATE '2024-02-01')
 )
 SELECT

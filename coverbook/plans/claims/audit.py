@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.arithmetic import quotient, ratio
 from coverbook.functions.dates import days_between
 from coverbook.functions.draws import DEFAULT_SEED
-from coverbook.functions.status import holds, is_paid
+from coverbook.functions.predicates import holds, is_paid, known
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
 from coverbook.plans import links
@@ -51,7 +51,9 @@ def refiled_claims(claims: DataFrame, within_days: int = 7) -> DataFrame:
     """
     same_loss = ["apolice_id", "causa", "valor_reclamado"]
     order = ["data_ocorrencia", "sinistro_id"]
-    complete = claims.select(*same_loss, *order, holds(is_paid()).alias("paid")).dropna()
+    complete = claims.filter(known(*same_loss, *order)).select(
+        *same_loss, *order, holds(is_paid()).alias("paid")
+    )
     earlier = F.col("earlier")
     return (
         SlicedWindow.over(complete, same_loss, order, distinct=True)

@@ -16,7 +16,12 @@ calendar AS (
     GROUP BY ramo, estado
 ),
 filled AS (
-    SELECT ramo, estado, mes, coalesce(sum(claims), 0)::BIGINT AS claims, coalesce(sum(paid), 0) AS paid
+    SELECT
+        ramo,
+        estado,
+        mes,
+        coalesce(sum(claims), 0)::BIGINT AS claims,
+        coalesce(sum(paid), 0) AS paid
     FROM (FROM months UNION ALL BY NAME FROM calendar)
     GROUP BY ALL
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, ratio, total
 from coverbook.functions.dates import days_between, month_number, quarter_number
-from coverbook.functions.status import is_paid
+from coverbook.functions.predicates import is_paid, known
 from coverbook.plans import links
 from coverbook.plans.claims.trend import loss_month, year_to_date
 
@@ -20,7 +20,7 @@ SPIKE_MIN_CLAIMS = 5
 
 
 def _dated(claims: DataFrame, *columns: str) -> DataFrame:
-    dated = claims.dropna(subset="data_ocorrencia")
+    dated = claims.filter(known("data_ocorrencia"))
     return dated.select("sinistro_id", "apolice_id", "data_ocorrencia", *columns)
 
 
@@ -70,7 +70,7 @@ def claim_spike_days(customers: DataFrame, policies: DataFrame, claims: DataFram
     """Claims per state and day against the four weeks before; ``pico`` flags a storm-like day."""
     located = links.with_holder(
         policies.select("apolice_id", "cliente_id"),
-        customers.select("cliente_id", "estado").dropna(),
+        customers.filter(known("estado")).select("cliente_id", "estado"),
     )
     days = (
         links.with_policy(_dated(claims, "valor_reclamado"), located)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import percentage
-from coverbook.functions.status import is_decided, is_denied
+from coverbook.functions.predicates import is_decided, is_denied, known
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
 from coverbook.plans import links
@@ -51,9 +51,9 @@ def claim_severity_by_cause(policies: DataFrame, claims: DataFrame) -> DataFrame
     )
     counts = {}
     for value in ("pago", "dias"):
-        known = F.when(F.col(value).isNotNull(), F.col("values"))
-        counts[f"{value}_so_far"] = measures.running_sum(known)
-        counts[f"{value}_count"] = measures.group_sum(known)
+        weight = F.when(known(value), F.col("values"))
+        counts[f"{value}_so_far"] = measures.running_sum(weight)
+        counts[f"{value}_count"] = measures.group_sum(weight)
     return (
         SlicedWindow.over(histogram, group, ["dias", "pago"])
         .measure(**counts)
@@ -69,12 +69,14 @@ def claim_severity_by_cause(policies: DataFrame, claims: DataFrame) -> DataFrame
 
 def approx_claim_quantiles(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Median and large-loss thresholds of the amounts claimed, per line and year, from a sketch."""
-    priced = claims.select("sinistro_id", "apolice_id", "valor_reclamado", "data_ocorrencia")
+    priced = claims.filter(known("valor_reclamado", "data_ocorrencia")).select(
+        "sinistro_id", "apolice_id", "valor_reclamado", "data_ocorrencia"
+    )
     fractions = [percent / 100 for percent in AMOUNT_PERCENTILES]
     amount = F.col("valor_reclamado").cast("double")
     quantiles = F.percentile_approx(amount, fractions, QUANTILE_ACCURACY)
     return (
-        links.with_policy(priced.dropna(), links.unique_policies(policies, "ramo"))
+        links.with_policy(priced, links.unique_policies(policies, "ramo"))
         .groupBy("ramo", F.year("data_ocorrencia").cast("long").alias("ano"))
         .agg(
             F.count("*").alias("qtd_sinistros"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import rounded_ratio
-from coverbook.functions.status import is_paid
+from coverbook.functions.predicates import is_paid
 
 
 def loss_month() -> Column:

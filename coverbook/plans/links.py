@@ -7,7 +7,7 @@ caller has narrowed to the rows and columns it needs, with the id first.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.functions.status import is_defaulted, is_paid
+from coverbook.functions.predicates import is_defaulted, is_paid
 from coverbook.operators.skew import distinct_by_parent, lookup
 
 
@@ -28,7 +28,8 @@ def with_holder(policies: DataFrame, customers: DataFrame, how: str = "inner") -
 
 def totals_by_policy(rows: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate claims or instalments per policy, counting each once."""
-    return distinct_by_parent(rows, rows.columns[0], "apolice_id").groupBy("apolice_id").agg(*totals)
+    once = distinct_by_parent(rows, rows.columns[0], "apolice_id")
+    return once.groupBy("apolice_id").agg(*totals)
 
 
 def claim_totals(claims: DataFrame) -> DataFrame:

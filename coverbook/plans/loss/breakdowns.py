@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import percentage, total
-from coverbook.functions.status import is_active, is_paid
+from coverbook.functions.predicates import is_active, is_paid, known
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
 from coverbook.plans import links
@@ -49,9 +49,10 @@ def loss_concentration(policies: DataFrame, claims: DataFrame) -> DataFrame:
     ``nucleo_80`` marks the smallest set of leading customers that accounts for 80% of the total.
     """
     paid, running, whole = F.col("total_pago"), F.col("pago_acumulado"), F.col("whole")
+    held = links.unique_policies(policies.filter(known("cliente_id")), "cliente_id")
     per_customer = checkpointed(
         links.claim_totals(claims.filter(is_paid()))
-        .join(links.unique_policies(policies.dropna(subset="cliente_id"), "cliente_id"), "apolice_id")
+        .join(held, "apolice_id")
         .groupBy("cliente_id")
         .agg(F.sum(paid).alias("total_pago"))
         .filter(paid > 0)

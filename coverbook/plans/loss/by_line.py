@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, percentage, rounded_percentage
-from coverbook.functions.status import is_active, is_paid
+from coverbook.functions.predicates import is_active, is_paid
 
 HEALTHY_LOSS_RATIO_PCT = 60
 

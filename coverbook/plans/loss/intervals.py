@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import percentage, total
 from coverbook.functions.draws import DEFAULT_SEED, Draws
-from coverbook.functions.status import is_active, is_paid
+from coverbook.functions.predicates import is_active, is_paid, known
 from coverbook.plans import links
 
 BUCKETS_PER_LINE = 4_096
@@ -29,7 +29,7 @@ def _buckets(policies: DataFrame, claims: DataFrame, seed: int) -> DataFrame:
     line = Window.partitionBy("ramo")
     line_premium = F.sum("premium").over(line)
     return (
-        links.unique_policies(policies.dropna(subset="ramo"), "ramo", premium)
+        links.unique_policies(policies.filter(known("ramo")), "ramo", premium)
         .join(links.claim_totals(claims.filter(is_paid())), "apolice_id", "left")
         .groupBy("ramo", bucket.alias("bucket"))
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import percentage, ratio, total
 from coverbook.functions.dates import days_between, month_number, reporting_day
-from coverbook.functions.status import earns_premium, is_paid
+from coverbook.functions.predicates import earns_premium, is_paid
 from coverbook.plans import links
 from coverbook.plans.billing.ledger import cash_entries, is_claim_entry
 

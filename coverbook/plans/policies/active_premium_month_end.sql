@@ -1,5 +1,7 @@
 WITH views AS (
-    SELECT last_day(make_date(2024, month, 1)) AS data_base, unnest(['efetiva', 'conhecida']) AS visao
+    SELECT
+        last_day(make_date(2024, month, 1)) AS data_base,
+        unnest(['efetiva', 'conhecida']) AS visao
     FROM generate_series(2, 7) AS months (month)
 ),
 states AS (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, total
-from coverbook.functions.status import is_active, is_delete
+from coverbook.functions.predicates import is_active, is_delete
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
 from coverbook.plans import links
@@ -64,6 +64,10 @@ def _is_seen(day: date, view: str) -> Column:
     return made if view == CORRECTED else made & (F.col("recebido_em").cast("date") <= day)
 
 
+def _label(day: date, view: str) -> Column:
+    return F.struct(F.lit(day).alias("data_base"), F.lit(view).alias("visao"))
+
+
 def active_premium_month_end(
     policies: DataFrame, changes: DataFrame, days: Sequence[date]
 ) -> DataFrame:
@@ -92,9 +96,7 @@ def active_premium_month_end(
         .groupBy("view", held["ramo"].alias("ramo"))
         .agg(F.count("*").alias("policies"), F.sum(held["premio_anual"]).alias("premium"))
     )
-    labels = F.array(
-        *(F.struct(F.lit(day).alias("data_base"), F.lit(view).alias("visao")) for day, view in views)
-    )
+    labels = F.array(*(_label(*view) for view in views))
     view = F.col("view")
     applies_to = F.when(view.isNull(), labels).otherwise(F.array(F.get(labels, view)))
     return (

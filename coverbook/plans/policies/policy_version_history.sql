@@ -1,7 +1,9 @@
 WITH events AS (
-    SELECT DISTINCT apolice_id, cliente_id, ramo, premio_anual, status, false AS deleted FROM apolices
+    SELECT DISTINCT apolice_id, cliente_id, ramo, premio_anual, status, false AS deleted
+    FROM apolices
     UNION ALL BY NAME
-    SELECT apolice_id, cliente_id, ramo, premio_anual, status, operacao = 'D' AS deleted, alterado_em
+    SELECT
+        apolice_id, cliente_id, ramo, premio_anual, status, operacao = 'D' AS deleted, alterado_em
     FROM apolices_movimentos
     QUALIFY row_number() OVER (PARTITION BY apolice_id, alterado_em ORDER BY movimento_id DESC) = 1
 ),

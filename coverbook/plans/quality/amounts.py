@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import clamp, total
 from coverbook.schema import VALUE_RANGES
 from coverbook.sources.book import Book
@@ -36,9 +35,8 @@ def clamping_report(rows: DataFrame, table: str) -> DataFrame:
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def clamp_book(source: Book, target: Book) -> DataFrame:
-    """Write policies, claims and instalments to ``target`` clamped, and report the effect."""
-    tables = {name: source.table(name) for name in VALUE_RANGES}
-    for_each(source.spark, tables, lambda name: target.write(name, clamped(tables[name], name)))
-    reports = (clamping_report(rows, name) for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, reports)
+def clamp_book(book: Book, output_dir: str) -> DataFrame:
+    """Write policies, claims and instalments to a new book clamped, and report the effect."""
+    tables = {name: book.table(name) for name in VALUE_RANGES}
+    book.revised(output_dir).write({name: clamped(tables[name], name) for name in tables})
+    return reduce(DataFrame.unionByName, (clamping_report(tables[name], name) for name in tables))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook import schema
-from coverbook.concurrency import for_each
-from coverbook.functions.status import holds, is_paid
+from coverbook.functions.predicates import holds, is_paid
 from coverbook.plans import links
 from coverbook.sources.book import Book
 from coverbook.sources.scratch import checkpointed
@@ -50,12 +49,10 @@ def checked_claims(policies: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def validate_claims(source: Book, target: Book) -> DataFrame:
-    """Write valid claims to ``target`` and the others to its quarantine; return every verdict."""
-    checked = checkpointed(checked_claims(source.policies, source.claims))
-    valid = F.col("valido")
+def validate_claims(book: Book, output_dir: str) -> DataFrame:
+    """Write valid claims to a new book and the others to its quarantine; return every verdict."""
+    target, valid = book.revised(output_dir), F.col("valido")
+    checked = checkpointed(checked_claims(book.policies, book.claims))
     parts = {schema.CLAIMS: checked.filter(valid), QUARANTINE: checked.filter(~valid)}
-    kept, set_aside = for_each(
-        source.spark, parts, lambda name: target.write(name, parts[name])
-    ).values()
+    kept, set_aside = target.write(parts).values()
     return kept.unionByName(set_aside).select("sinistro_id", "falhas", "valido", "fora_vigencia")

@@ -10,7 +10,8 @@ SELECT DISTINCT
             WHEN valor_pago IS NULL THEN 'pago'
             WHEN claim.status IS DISTINCT FROM 'Pago' THEN if(valor_pago = 0, NULL, 'pago')
             WHEN valor_pago > valor_reclamado THEN 'pago'
-            WHEN valor_pago::DECIMAL(30, 2) + 0.01 <= valor_reclamado::DECIMAL(30, 2) * 0.6 THEN 'pago'
+            WHEN valor_pago::DECIMAL(30, 2) + 0.01 <= valor_reclamado::DECIMAL(30, 2) * 0.6
+                THEN 'pago'
         END
     ) AS falhas,
     falhas = '' AS valido,

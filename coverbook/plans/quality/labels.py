@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook import schema
-from coverbook.concurrency import for_each
-from coverbook.functions.status import holds
+from coverbook.functions.predicates import holds
 from coverbook.functions.text import fold, folded_label
 from coverbook.sources.book import Book
 
@@ -58,9 +57,8 @@ def label_report(rows: DataFrame, table: str) -> DataFrame:
     return reduce(DataFrame.unionByName, spellings).withColumn("alterado", altered)
 
 
-def standardize_book(source: Book, target: Book) -> DataFrame:
-    """Write the four tables to ``target`` with standard labels, and report what was changed."""
-    tables = {name: source.table(name) for name in STANDARD_LABELS}
-    for_each(source.spark, tables, lambda name: target.write(name, standardized(tables[name], name)))
-    reports = (label_report(rows, name) for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, reports)
+def standardize_book(book: Book, output_dir: str) -> DataFrame:
+    """Write the four tables to a new book with standard labels, and report what was changed."""
+    tables = {name: book.table(name) for name in STANDARD_LABELS}
+    book.revised(output_dir).write({name: standardized(tables[name], name) for name in tables})
+    return reduce(DataFrame.unionByName, (label_report(tables[name], name) for name in tables))

@@ -20,19 +20,19 @@ def label_standardization(
     spark: SparkSession, book_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a copy of the book with standard labels, and list the spellings found."""
-    target = Book(spark, output_dir or scratch_folder(spark, "labels"))
-    return labels.standardize_book(Book(spark, book_dir), target)
+    folder = output_dir or scratch_folder(spark, "labels")
+    return labels.standardize_book(Book(spark, book_dir), folder)
 
 
 def amounts_clamped(spark: SparkSession, book_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a copy of the book with plausible amounts, and show how the totals move."""
-    target = Book(spark, output_dir or scratch_folder(spark, "amounts"))
-    return money_as_doubles(amounts.clamp_book(Book(spark, book_dir), target))
+    folder = output_dir or scratch_folder(spark, "amounts")
+    return money_as_doubles(amounts.clamp_book(Book(spark, book_dir), folder))
 
 
 def claims_validation(
     spark: SparkSession, book_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store good and bad claims apart, and give the verdict on each."""
-    target = Book(spark, output_dir or scratch_folder(spark, "validation"))
-    return claims.validate_claims(Book(spark, book_dir), target)
+    folder = output_dir or scratch_folder(spark, "validation")
+    return claims.validate_claims(Book(spark, book_dir), folder)

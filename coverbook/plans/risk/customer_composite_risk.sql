@@ -7,7 +7,8 @@ claimed AS (
 billed AS (
     SELECT
         cliente_id,
-        (20000 * count(*) FILTER (status = 'Inadimplente') + count(*)) // (2 * count(*)) / 100 AS rate
+        (20000 * count(*) FILTER (status = 'Inadimplente') + count(*)) // (2 * count(*)) / 100
+            AS rate
     FROM (SELECT DISTINCT * FROM pagamentos) JOIN holders USING (apolice_id)
     GROUP BY cliente_id
 ),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, rounded_percentage
-from coverbook.functions.status import is_defaulted
+from coverbook.functions.predicates import is_defaulted
 
 CUSTOMER_COLUMNS = ("cliente_id", "nome", "estado", "segmento", "score_risco")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, percentage, ratio, tile, total
-from coverbook.functions.status import earns_premium, is_active, is_paid
+from coverbook.functions.predicates import earns_premium, is_active, is_paid
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.plans import links

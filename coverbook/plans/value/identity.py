@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, total
-from coverbook.functions.status import earns_premium
+from coverbook.functions.predicates import earns_premium, known
 from coverbook.functions.text import folded_name
 from coverbook.operators.graphs import connected_components
 from coverbook.operators.near_texts import one_edit_links
@@ -15,6 +15,8 @@ from coverbook.sources.scratch import staged
 # Shorter names are one edit apart too often by chance.
 MIN_NAME_LENGTH = 8
 
+_BLOCK = ("estado", "segmento")
+
 
 def _name_links(customers: DataFrame) -> DataFrame:
     """Edges between the customers of a state and segment whose folded names all but agree.
@@ -22,8 +24,8 @@ def _name_links(customers: DataFrame) -> DataFrame:
     Namesakes are tied to the lowest id among them, and only that one is matched any further.
     """
     block, text = F.col("name.block"), F.col("name.text")
-    name = F.struct(F.struct("estado", "segmento").alias("block"), folded_name("nome").alias("text"))
-    located = customers.dropna(subset=["estado", "segmento"])
+    name = F.struct(F.struct(*_BLOCK).alias("block"), folded_name("nome").alias("text"))
+    located = customers.filter(known(*_BLOCK))
     named = staged(located.select(F.col("cliente_id").alias("node"), name.alias("name")))
     named = named.filter(F.length(text) >= MIN_NAME_LENGTH)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, rounded_percentage, rounded_ratio
-from coverbook.functions.status import earns_premium
+from coverbook.functions.predicates import earns_premium, known
 from coverbook.operators import measures
 from coverbook.operators.skew import lookup
 from coverbook.operators.sliced_window import SlicedWindow, ascending
@@ -116,7 +116,7 @@ def approx_ltv_percentile(customers: DataFrame, policies: DataFrame) -> DataFram
     values = checkpointed(
         _customer_values(customers, policies)
         .select("cliente_id", "segmento", "ltv_estimado")
-        .dropna(subset="ltv_estimado")
+        .filter(known("ltv_estimado"))
     ).withColumns({"segment": F.struct("segmento"), "value": F.col("ltv_estimado").cast("double")})
     steps = [step / PERCENTILE_STEPS for step in range(1, PERCENTILE_STEPS + 1)]
     thresholds = values.groupBy("segment").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import ratio, total
 from coverbook.functions.dates import month_number, quarter_number, reporting_day
-from coverbook.functions.status import is_paid
+from coverbook.functions.predicates import is_paid, known
 from coverbook.operators.skew import lookup
 from coverbook.plans import links
 
@@ -23,7 +23,7 @@ def customer_cohort_value(
     ``ltv_acumulado`` spreads the premium so far over everyone who signed up, paying or not.
     """
     cohort = ("segmento", "coorte")
-    members = customers.dropna(subset="data_cadastro").select(
+    members = customers.filter(known("data_cadastro")).select(
         "cliente_id", "segmento", F.trunc("data_cadastro", "quarter").alias("coorte")
     )
     paid = payments.filter(is_paid() & (F.col("data_vencimento") <= reporting_day(until)))
@@ -57,14 +57,14 @@ def approx_paying_customers(policies: DataFrame, payments: DataFrame) -> DataFra
 
     Each month keeps one HyperLogLog sketch, and a year is the union of twelve of them.
     """
-    paid = payments.filter(is_paid()).select(
+    paid = payments.filter(is_paid() & known("apolice_id", "data_vencimento")).select(
         "apolice_id", F.trunc("data_vencimento", "month").alias("mes")
     )
-    held = links.unique_policies(policies.dropna(subset="cliente_id"), "ramo", "cliente_id")
+    held = links.unique_policies(policies.filter(known("cliente_id")), "ramo", "cliente_id")
     trailing_year = Window.partitionBy("ramo").orderBy(month_number("mes")).rangeBetween(-11, 0)
     year_sketch = F.hll_union_agg("sketch").over(trailing_year)
     return (
-        lookup(paid.dropna(), held, "apolice_id")
+        lookup(paid, held, "apolice_id")
         .groupBy("ramo", "mes")
         .agg(F.hll_sketch_agg("cliente_id", SKETCH_BITS).alias("sketch"))
         .select(

@@ -1,11 +1,13 @@
 """A book: the insurer's tables, stored side by side as ``<table>.parquet``."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import schema
+from coverbook.concurrency import for_each
 from coverbook.sources import files
 
 # The period that the queries on a stored book report on unless they are given other dates: the
@@ -35,9 +37,19 @@ class Book:
         """Scan a table by name."""
         return self.spark.read.schema(schema.SCHEMAS[name]).parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write or replace a table, and return it as stored."""
-        return files.write_table(rows, self.folder, f"{name}.parquet")
+    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write or replace tables by name, side by side, and return them as stored."""
+
+        def write_one(name: str) -> DataFrame:
+            return files.write_table(tables[name], self.folder, f"{name}.parquet")
+
+        return for_each(self.spark, tables, write_one)
+
+    def revised(self, folder: str) -> "Book":
+        """A book to hold revised copies of this one's tables, which it must not overwrite."""
+        if files.qualified(self.spark, folder) == files.qualified(self.spark, self.folder):
+            raise ValueError(f"The tables in {folder} cannot be rewritten while they are read.")
+        return Book(self.spark, folder)
 
     def core_tables(self) -> tuple[DataFrame, ...]:
         """Customers, policies, claims and instalments, in that order."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook import schema
-from coverbook.functions.status import is_delete
+from coverbook.functions.predicates import is_delete, known
 from coverbook.sources import files
 from coverbook.sources.keyed_table import KeyedTable
 
@@ -68,11 +68,11 @@ class ChangingTable:
         return (
             self._stored.batch(self.version)
             .select(F.inline(F.array(*images)))
-            .dropna(subset="image")
+            .filter(known("image"))
             .select("image.*", "sign")
         )
 
     def read(self) -> DataFrame:
         """The current rows, with the time of the change that made each one, if any."""
-        present = self._stored.read().dropna(subset="row")
+        present = self._stored.read().filter(known("row"))
         return present.select(self.key, "row.*", "made.alterado_em")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions import csv_syntax
+from coverbook.functions.predicates import known
 
 # From the narrowest type to the widest. Text fits where none of them does.
 _TYPE_PATTERNS = {
@@ -58,8 +59,7 @@ def infer_file_schemas(archive: DataFrame) -> DataFrame:
             narrowest.alias("tipo"),
             F.sum(F.when(kind.isNotNull(), F.col("count")).otherwise(0)).alias("valores"),
         )
-        .dropna(subset="coluna")
-        .select(
-            "arquivo", (F.col("index") + 1).cast("long").alias("posicao"), "coluna", "tipo", "valores"
-        )
+        .filter(known("coluna"))
+        .withColumn("posicao", F.col("index").cast("long") + 1)
+        .select("arquivo", "posicao", "coluna", "tipo", "valores")
     )

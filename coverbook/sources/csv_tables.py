@@ -38,6 +38,6 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
     Null and empty text are both written as an empty field. Everything else comes back unchanged.
     """
-    path = files.join(folder, name)
+    path = files.output_path(rows.sparkSession, folder, name)
     rows.write.options(**_DIALECT).csv(path, mode="overwrite", emptyValue="", lineSep="\n")
     return read_csv(rows.sparkSession, path, rows.schema, line_breaks=True)

@@ -18,8 +18,7 @@ from coverbook.sources.scratch import scratch_folder
 
 LINES_PER_PART = 1_000_000
 
-# A restored file is a folder of parts, `origem=n<its URL-encoded name>`. The letter keeps Spark
-# from taking a name for a number.
+# Each part of a restored file lies in a folder `origem=<part number>_<URL-encoded file name>`.
 _ORIGIN = "origem"
 
 
@@ -55,7 +54,7 @@ class Delivery:
 
 def _named(text: DataFrame) -> DataFrame:
     if _ORIGIN in text.columns:
-        encoded = F.substr(_ORIGIN, F.lit(2))
+        encoded = F.substr(_ORIGIN, F.instr(_ORIGIN, "_") + 1)
     else:
         encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return text.select(
@@ -110,11 +109,11 @@ def restore_delivery(archive: DataFrame, tables: Sequence[str] = schema.CORE_TAB
 
     A long file comes back as several parts, each with a header, so that no task writes all of it.
     """
-    spark, part = archive.sparkSession, ["tabela", _ORIGIN, "part"]
+    spark, part = archive.sparkSession, ["tabela", _ORIGIN]
+    name = F.url_encode("arquivo")
     lines = archive.filter(F.col("tabela").isin(*tables) & (F.col("numero") != 1)).select(
         "tabela",
-        F.concat(F.lit("n"), F.url_encode("arquivo")).alias(_ORIGIN),
-        quotient("numero", LINES_PER_PART).alias("part"),
+        F.concat_ws("_", quotient("numero", LINES_PER_PART), name).alias(_ORIGIN),
         "numero",
         "texto",
     )

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_SPARK_OUTPUT_PREFIXES = ("part-", "_", ".")
+
 
 def join(folder: str, *names: str) -> str:
     """Join path parts with slashes, which also suits URIs."""
@@ -19,6 +21,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, so that two spellings of it compare equal."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = resolve(spark, path)
@@ -66,12 +74,23 @@ def read_table(
     return reader.parquet(join(folder, name))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write or replace the Parquet table ``name`` in ``folder``, and return it as stored.
+def output_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path for table ``name`` in ``folder``, once it is clear that it may be overwritten.
 
-    Whatever else lies in ``folder`` is left alone.
+    Writing replaces whatever is at the path, so anything but an earlier Spark output is refused.
     """
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-        join(folder, name), mode="overwrite"
-    )
-    return read_table(rows.sparkSession, folder, name, rows.schema)
+    if not name or "/" in name or name.startswith("."):
+        raise ValueError(f"Not a table name: {name!r}")
+    path = join(folder, name)
+    for entry in list_names(spark, path):
+        if not entry.startswith(_SPARK_OUTPUT_PREFIXES):
+            raise FileExistsError(f"{path} holds {entry}, which no earlier run has written.")
+    return path
+
+
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write or replace the Parquet table ``name`` in ``folder``, and return it as stored."""
+    spark = rows.sparkSession
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(output_path(spark, folder, name), mode="overwrite")
+    return read_table(spark, folder, name, rows.schema)

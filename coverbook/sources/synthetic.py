@@ -14,7 +14,7 @@ from coverbook import schema
 from coverbook.functions.arithmetic import clamp
 from coverbook.functions.dates import one_year_after
 from coverbook.functions.draws import DEFAULT_SEED, Draws
-from coverbook.functions.status import is_paid
+from coverbook.functions.predicates import is_paid
 
 # The rows per table in a book of scale 1.
 BASE_ROWS = {schema.CUSTOMERS: 500, schema.POLICIES: 800, schema.CLAIMS: 400, schema.PAYMENTS: 2000}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook import schema
 from coverbook.functions.arithmetic import percentage
-from coverbook.functions.status import is_active, is_defaulted
+from coverbook.functions.predicates import is_active, is_defaulted, known
 from coverbook.plans import links
 from coverbook.plans.billing import lapse
 from coverbook.sources import delivery
@@ -17,7 +17,7 @@ WEEKS_PER_PERIOD = 4
 
 
 def _each_once(payments: DataFrame) -> DataFrame:
-    billed = payments.dropna(subset="apolice_id").drop("valor")
+    billed = payments.filter(known("apolice_id")).drop("valor")
     return billed.dropDuplicates(["pagamento_id"])
 
 
@@ -35,7 +35,7 @@ class PaymentIngest(StreamJob):
         return new.unionByName(others, allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        new = batch.dropna(subset="pagamento_id").select(*schema.SCHEMAS[schema.PAYMENTS].names)
+        new = batch.filter(known("pagamento_id")).select(*schema.SCHEMAS[schema.PAYMENTS].names)
         self.payments.upsert(new, version)
         self.quarantine.upsert(delivery.rejects(batch, schema.PAYMENTS), version)
 
@@ -64,7 +64,7 @@ class LapseMonitor(StreamJob):
         return lapse.payment_summary_by_policy(_each_once(payments))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        dated = batch.dropna(subset="ultimo_pgto")
+        dated = batch.filter(known("ultimo_pgto"))
         self.summaries.upsert(self.active.join(dated, "apolice_id"), version)
 
     def read(self) -> DataFrame:
@@ -83,7 +83,7 @@ class DefaultRateWindows(StreamJob):
         self.periods = self.table("inadimplencia_por_periodo", "ramo", "inicio", "fim")
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return _each_once(payments.dropna(subset="data_vencimento"))
+        return _each_once(payments.filter(known("data_vencimento")))
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("apolice_id", F.trunc("data_vencimento", "week").alias("week")).agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook import schema
 from coverbook.functions.arithmetic import or_zero, ratio
-from coverbook.functions.status import earns_premium, is_active, is_decided, is_open, is_paid
+from coverbook.functions.predicates import earns_premium, is_active, is_decided, is_open, is_paid
 from coverbook.operators import measures
 from coverbook.operators.skew import lookup
 from coverbook.operators.sliced_window import SlicedWindow

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import total
 from coverbook.functions.dates import days_between
-from coverbook.functions.status import is_defaulted
+from coverbook.functions.predicates import is_defaulted, known
 from coverbook.operators.skew import lookup
 from coverbook.plans.claims.trend import paid_claims_by_month
 from coverbook.streaming.job import StreamJob
@@ -21,7 +21,7 @@ def claims_and_defaults(claims: DataFrame, payments: DataFrame) -> DataFrame:
     defaults = payments.filter(is_defaulted()).select(
         "apolice_id", "pagamento_id", F.col("data_vencimento").alias("day"), "valor"
     )
-    events = losses.unionByName(defaults, allowMissingColumns=True).dropna(subset="apolice_id")
+    events = losses.unionByName(defaults, allowMissingColumns=True).filter(known("apolice_id"))
     return events.dropDuplicates(["sinistro_id", "pagamento_id"])
 
 
@@ -57,9 +57,10 @@ class ClaimBursts(StreamJob):
         self.runs = self.table("sequencias_por_apolice", "apolice_id")
 
     def prepare(self, claims: DataFrame) -> DataFrame:
-        placed = claims.select("sinistro_id", "apolice_id", "data_ocorrencia", "valor_reclamado")
-        return placed.dropna(subset=["apolice_id", "data_ocorrencia"]).dropDuplicates(
-            ["sinistro_id"]
+        return (
+            claims.filter(known("apolice_id", "data_ocorrencia"))
+            .select("sinistro_id", "apolice_id", "data_ocorrencia", "valor_reclamado")
+            .dropDuplicates(["sinistro_id"])
         )
 
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ class ClaimsAfterDefault(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.events.upsert(batch.dropna(subset="day"), version)
+        self.events.upsert(batch.filter(known("day")), version)
 
         day = F.col("day")
         affected = batch.groupBy("apolice_id").agg(
@@ -145,10 +146,9 @@ class ClaimsAfterDefault(StreamJob):
         self.flagged_days.upsert(flagged.drop("affected"), version)
 
     def read(self) -> DataFrame:
-        claims = self.events.read().select(
-            "sinistro_id", F.struct("apolice_id", "day").alias("policy_day")
-        )
-        return lookup(claims.dropna(), self.flagged_days.read(), "policy_day").select(
+        policy_day = F.struct("apolice_id", "day").alias("policy_day")
+        claims = self.events.read().filter(known("sinistro_id")).select("sinistro_id", policy_day)
+        return lookup(claims, self.flagged_days.read(), "policy_day").select(
             "sinistro_id",
             "policy_day.apolice_id",
             F.col("policy_day.day").alias("data_ocorrencia"),

@@ -11,21 +11,33 @@ from coverbook.sources import files
 from coverbook.sources.keyed_table import KeyedTable
 from coverbook.sources.scratch import staged_briefly
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # State grows with the ids seen, so it belongs on disk, and a batch should upload only its changes.
+# Counting the rows of the state would cost a second lookup for each one stored.
 STATE_STORE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A mounted file system renames atomically by itself, without the helper processes that Spark's
+# default way of committing a checkpoint file starts there.
+MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     """Apply the defaults that the session has no setting for, while a query copies them."""
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+    mounted = files.qualified(spark, folder).startswith("file:")
+    defaults = STATE_STORE_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if mounted else {})
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -65,7 +77,7 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch at intervals such as ``"5 minutes"``, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_store_defaults(self.spark):
+        with _defaults(self.spark, self.folder):
             return (
                 self.prepare(*feeds)
                 .writeStream.outputMode(self.output_mode)

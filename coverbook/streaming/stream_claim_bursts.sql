@@ -5,7 +5,9 @@ WITH gaps AS (
     WINDOW in_time AS (PARTITION BY apolice_id ORDER BY data_ocorrencia)
 ),
 bursts AS (
-    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY apolice_id ORDER BY data_ocorrencia) AS burst
+    SELECT
+        *,
+        count(*) FILTER (gap > 30) OVER (PARTITION BY apolice_id ORDER BY data_ocorrencia) AS burst
     FROM gaps
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, lag(status) OVER (PARTITION BY sinistro_id ORDER BY alterado_em, movimento_id) AS before
+    SELECT
+        *, lag(status) OVER (PARTITION BY sinistro_id ORDER BY alterado_em, movimento_id) AS before
     FROM (SELECT DISTINCT * FROM sinistros_movimentos)
 )
 SELECT

@@ -6,7 +6,8 @@ WITH events AS (
 SELECT
     estado,
     row_number() OVER (
-        PARTITION BY estado ORDER BY score_risco DESC NULLS LAST, count(sinistro_id) DESC, cliente_id
+        PARTITION BY estado
+        ORDER BY score_risco DESC NULLS LAST, count(sinistro_id) DESC, cliente_id
     ) AS posicao,
     cliente_id,
     score_risco,

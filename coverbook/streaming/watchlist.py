@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverbook.functions.predicates import known
 from coverbook.plans import links
 from coverbook.plans.risk.ranking import riskiest_first
 from coverbook.streaming.claims import claims_and_defaults
@@ -31,7 +32,8 @@ class RiskWatchlist(StreamJob):
     def __init__(self, customers: DataFrame, policies: DataFrame, folder: str) -> None:
         super().__init__(customers.sparkSession, folder)
         self.customers = self.fixed("clientes", customers.select(*_CUSTOMER))
-        self.holders = self.fixed("titulares", links.unique_policies(policies, "cliente_id"))
+        held = links.unique_policies(policies.filter(known("cliente_id")), "cliente_id")
+        self.holders = self.fixed("titulares", held)
         self.counts = self.table("contagens_por_cliente", "cliente_id")
         self.watchlist = self.table("lista_de_observacao", "cliente_id")
         untouched = self.customers.withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("long")))
@@ -48,7 +50,7 @@ class RiskWatchlist(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         arrived = (
-            batch.join(self.holders.dropna(), "apolice_id")
+            batch.join(self.holders, "apolice_id")
             .groupBy("cliente_id")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )

@@ -68,3 +68,8 @@ def odd_book(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_book(tmp_path_factory):
     return write_book(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_book", "odd_book"])
+def any_book(request):
+    return request.getfixturevalue(request.param)

@@ -13,6 +13,7 @@ from decimal import Decimal
 from coverbook import schema
 
 HOT_CUSTOMER, HOT_POLICY, HOT_CLAIM = 7, 101, 5_001
+UNKNOWN_ID = 999_999
 
 AWKWARD_TEXTS = [
     "",
@@ -57,7 +58,8 @@ class _Maker:
         return self.maybe(date(2018, 10, 1) + timedelta(self.random.randrange(2020)))
 
     def parent(self, hot, ids):
-        return self.maybe(self.random.choices([hot, self.random.choice(ids), 999_999], [8, 15, 1])[0])
+        options = [hot, self.random.choice(ids), UNKNOWN_ID]
+        return self.maybe(self.random.choices(options, [8, 15, 1])[0])
 
     def resent(self, rows):
         """Some rows twice, and one so often that its copies are a hot group of their own."""

@@ -1,0 +1,97 @@
+import pandas as pd
+import pytest
+
+from coverbook import schema
+from coverbook.functions.arithmetic import money_as_doubles
+from coverbook.jobs import queries
+from coverbook.sources import synthetic
+from coverbook.sources.book import Book
+from tests.support import assert_same_rows, plan_of, tuples
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    tables = synthetic.generate_tables(spark, scale=100)
+    return {name: money_as_doubles(rows).toArrow().to_pandas() for name, rows in tables.items()}
+
+
+def test_tables_have_the_declared_types_and_need_no_shuffle(spark):
+    for name, rows in synthetic.generate_tables(spark).items():
+        assert rows.schema.simpleString() == schema.SCHEMAS[name].simpleString()
+        assert "Exchange" not in plan_of(rows)
+
+
+def test_keys_count_from_one_and_links_are_valid(generated):
+    for name, rows in generated.items():
+        assert list(rows.iloc[:, 0]) == list(range(1, synthetic.BASE_ROWS[name] * 100 + 1))
+        assert not rows.isna().any().any()
+    customers, policies, claims, payments = generated.values()
+    assert policies.cliente_id.isin(customers.cliente_id).all()
+    assert pd.concat([claims.apolice_id, payments.apolice_id]).isin(policies.apolice_id).all()
+    assert (customers.nome == "Cliente_" + customers.cliente_id.astype(str)).all()
+
+
+@pytest.mark.parametrize(
+    ("table", "name", "shares"),
+    [
+        (schema.CUSTOMERS, "estado", synthetic.STATE_SHARES),
+        (schema.CUSTOMERS, "segmento", synthetic.SEGMENT_SHARES),
+        (schema.CUSTOMERS, "score_risco", dict.fromkeys(range(1, 11), 0.1)),
+        (schema.POLICIES, "ramo", synthetic.LINE_SHARES),
+        (schema.POLICIES, "status", synthetic.POLICY_STATUS_SHARES),
+        (schema.CLAIMS, "causa", synthetic.CAUSE_SHARES),
+        (schema.CLAIMS, "status", synthetic.CLAIM_STATUS_SHARES),
+        (schema.PAYMENTS, "status", synthetic.PAYMENT_STATUS_SHARES),
+    ],
+)
+def test_labels_follow_their_shares(generated, table, name, shares):
+    drawn = generated[table][name].value_counts(normalize=True).to_dict()
+    assert drawn == pytest.approx(shares, abs=0.01)
+
+
+def test_dates_fill_their_spans_and_amounts_their_distributions(generated):
+    for table, rows in generated.items():
+        for name in rows.columns.intersection(list(synthetic.DATE_SPANS)):
+            assert (rows[name].min(), rows[name].max()) == synthetic.DATE_SPANS[name]
+        for name in rows.columns.intersection(list(synthetic.AMOUNT_MOMENTS)):
+            mean, deviation = synthetic.AMOUNT_MOMENTS[name]
+            expected = [mean - deviation, mean, mean + deviation]
+            drawn = list(rows[name].quantile([0.1587, 0.5, 0.8413]))
+            assert drawn == pytest.approx(expected, abs=0.03 * deviation)
+        for name, (low, high) in schema.VALUE_RANGES.get(table, {}).items():
+            assert rows[name].min() == low and rows[name].max() <= high
+
+
+def test_terms_last_a_year_and_only_paid_claims_pay(generated):
+    policies, claims = generated[schema.POLICIES], generated[schema.CLAIMS]
+    year_later = pd.to_datetime(policies.data_inicio) + pd.DateOffset(years=1)
+    assert (pd.to_datetime(policies.data_fim) == year_later).all()
+    share = claims.valor_pago / claims.valor_reclamado
+    assert share[claims.status == schema.PAID].between(0.6 - 1e-5, 1).all()
+    assert (share[claims.status != schema.PAID] == 0).all()
+    assert claims.dias_resolucao.mean() == pytest.approx(29.5, abs=0.6)
+
+
+def test_values_depend_on_the_seed_but_not_on_partitioning(spark):
+    keys = spark.range(300).toDF("cliente_id")
+    drawn = tuples(synthetic.draw_customers(keys.coalesce(1)))
+    assert_same_rows(tuples(synthetic.draw_customers(keys.repartition(7))), drawn)
+    assert not set(tuples(synthetic.draw_customers(keys, seed=1))) & set(drawn)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "keys"),
+    [
+        (queries.synthetic_customers, schema.CUSTOMERS, 1),
+        (queries.synthetic_policies, schema.POLICIES, 2),
+        (queries.synthetic_claims, schema.CLAIMS, 2),
+        (queries.synthetic_payments, schema.PAYMENTS, 2),
+    ],
+)
+def test_a_stand_in_keeps_keys_and_copies_and_reads_nothing_else(spark, odd_book, query, table, keys):
+    real, stand_in = Book(spark, odd_book).table(table), query(spark, odd_book)
+    real_keys = real.select(real.columns[:keys])
+    assert stand_in.columns == real.columns
+    assert_same_rows(tuples(stand_in, *real_keys.columns), tuples(real_keys))
+    assert stand_in.distinct().count() == real_keys.distinct().count()
+    assert f"ReadSchema: {real_keys.schema.simpleString()}" in plan_of(stand_in)

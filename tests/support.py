@@ -3,6 +3,7 @@
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coverbook import schema
+from coverbook.catalog import sql_definition
+from coverbook.functions.arithmetic import money_as_doubles
+from coverbook.sources import files
 
 _PARSERS = {
     schema.MONEY: lambda value: Decimal(str(value)),
@@ -82,3 +86,36 @@ def assert_same_rows(actual, expected, ordered=False):
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
+
+
+def assert_matches_definition(result, query, book):
+    """The result has the columns and rows of the query's SQL over the book."""
+    columns, rows = run_sql(book, sql_definition(query))
+    assert result.columns == columns
+    assert_same_rows(tuples(money_as_doubles(result)), rows)
+
+
+def plan_of(result):
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Interrupted(Exception):
+    """Stands for a job being stopped."""
+
+
+def interrupt_after_write(monkeypatch, name_part, times=1):
+    """Stop the job once it has written that many tables whose path contains ``name_part``."""
+    write_table, written = files.write_table, count(1)
+
+    def write_then_stop(rows, folder, name):
+        stored = write_table(rows, folder, name)
+        if name_part in files.join(folder, name) and next(written) == times:
+            raise Interrupted
+        return stored
+
+    monkeypatch.setattr(files, "write_table", write_then_stop)
+
+
+def data_files(folder):
+    """The part files under a folder. Their names are unique to the write that made them."""
+    return {path.name for path in Path(folder).rglob("part-*")}

@@ -58,7 +58,9 @@ def customer_clusters(
         return profiles.withColumn("grupo", F.lit(None).cast("long"))
 
     points = profiles.withColumn("features", point)
-    model = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
+    # The default solver fails when there are fewer distinct points than groups.
+    means = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+    model = means.fit(points)
     centres = model.clusterCenters()
     by_value = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])
     number = F.array_position(F.lit(by_value), F.col("prediction"))

@@ -87,8 +87,9 @@ def rejects(lines: DataFrame, table: str) -> DataFrame:
     reason = csv_syntax.rejection_reason(F.col("texto"), schema.SCHEMAS[table])
     header = csv_syntax.is_header(F.col("texto"), schema.SCHEMAS[table])
     # Only the few spellings of a file's header share a window; other lines each have their own.
-    spellings = Window.partitionBy("caminho", F.when(~header, F.col("texto"))).orderBy("texto")
-    allowed = (header & (F.row_number().over(spellings) == 1)).cast("long")
+    spellings = Window.partitionBy("caminho", F.when(~header, F.col("texto")))
+    plainest = F.row_number().over(spellings.orderBy(F.desc("texto"))) == 1
+    allowed = (header & plainest).cast("long")
     return (
         other_lines(lines, table)
         .groupBy("caminho", "arquivo", "texto")

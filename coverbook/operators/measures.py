@@ -26,7 +26,7 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 
 def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    return window.rangeBetween(Window.unboundedPreceding, -1)
 
 
 def _whole(window: WindowSpec) -> WindowSpec:

@@ -19,8 +19,8 @@ SHARES_PER_PARTITION = 4
 MAX_SHARES = 2**14
 SAMPLES_PER_SHARE = 8
 
-# About 16 MB of ids before hashing.
-MAX_BROADCAST_IDS = 2_000_000
+# Measured as JSON text, which errs on the large side.
+MAX_BROADCAST_BYTES = 48 * 2**20
 
 _SALT = "_salt"
 
@@ -106,6 +106,19 @@ def lookup(
     return joined.drop(_SALT)
 
 
+def lookup_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` in a table that is derived from large ones but is probably small.
+
+    Spark would learn its size only after it had shuffled ``rows``. So the table is computed and
+    measured first, and broadcast if it fits.
+    """
+    table = checkpointed(table)
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key)
+    return lookup(rows, table, key)
+
+
 def distinct_by_parent(rows: DataFrame, row_id: str, parent: str) -> DataFrame:
     """Each row once, placed with the other rows of its parent unless that parent is hot.
 
@@ -113,17 +126,3 @@ def distinct_by_parent(rows: DataFrame, row_id: str, parent: str) -> DataFrame:
     a second time. After this, the grouping moves about one row per parent.
     """
     return _HotKeys.find(rows, parent, row_id).scatter(rows, row_id).drop(_SALT)
-
-
-class IdFilter:
-    """Keeps the rows that have one of a set of ids, without shuffling them if the set is small."""
-
-    def __init__(self, source: DataFrame, key: str) -> None:
-        self._key = key
-        self._ids = checkpointed(source.select(key).distinct())
-        self._small = self._ids.count() <= MAX_BROADCAST_IDS
-
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        if self._small:
-            return rows.join(F.broadcast(self._ids), self._key, "left_semi")
-        return lookup(rows, self._ids, self._key)

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import as_column
+from coverbook.functions.predicates import known
 from coverbook.operators import measures
 from coverbook.operators.measures import Measure
 from coverbook.operators.skew import SAMPLES_PER_SHARE, distinct_within, sample_shares
 
-_KEY, _SLICE, _PEERS = "_sort_key", "_slice", "_peers"
+_KEY, _SLICE, _CUT_TIE = "_sort_key", "_slice", "_cut_tie"
 
 
 def ascending(number: Column | str) -> list[Column]:
@@ -108,50 +109,50 @@ class SlicedWindow:
 
     def measure(self, **named: Measure) -> DataFrame:
         """Add one column per measure. The result also keeps a private column for :meth:`on`."""
-        return self._attach(self.rows, self.rows, self.partition_by, self._in_cut_group(), named)
+        return self._measured(named)
 
-    def rank(self, **named: Measure) -> DataFrame:
-        """Add ``position``, ``rank``, ``group_size`` and any further measures.
+    def rank(self, **sums: Measure) -> DataFrame:
+        """Add ``position``, ``rank`` and ``group_size``, and any further sums or counts.
 
         Rows that differ only in the last sort key share a rank. Such a tie can span any number of
         slices, so the rank is the row's position less its position within the tie.
         """
-        *values, _ = self.order_by
-        rows = self.rows.withColumn(_PEERS, _struct_of(values))
-        placed = self.on(rows).measure(
-            position=measures.position(), group_size=measures.group_size(), **named
+        *values, tie_break = self.order_by
+        tied = [*self.partition_by, *values]
+        is_cut = _hash_of(tied).isin(sorted({cut.peers for cut in self.cuts}))
+        rows = self.rows.withColumn(_CUT_TIE, F.when(is_cut, _struct_of(values)))
+
+        in_slice = Window.partitionBy(*self.partition_by, _SLICE, *values).orderBy(tie_break)
+        slices = Window.partitionBy(*self.partition_by, _CUT_TIE).orderBy(_SLICE)
+        position = measures.position()
+        position_in_tie = replace(
+            position,
+            inside=lambda _: position.inside(in_slice),
+            outside=lambda counts, _: F.when(known(_CUT_TIE), position.outside(counts, slices)),
         )
-        cut_ties = sorted({cut.peers for cut in self.cuts})
-        in_cut_tie = _hash_of([*self.partition_by, *values]).isin(cut_ties)
-        ties = [*self.partition_by, _PEERS]
-        ranked = self._attach(placed, rows, ties, in_cut_tie, {"rank": measures.position()})
-        return ranked.withColumn("rank", F.col("position") - F.col("rank") + 1).drop(_PEERS)
+        named = {"position": position, "rank": position_in_tie, "group_size": measures.group_size()}
+        ranked = self.on(rows)._measured(named | sums, _CUT_TIE)
+        return ranked.withColumn("rank", F.col("position") - F.col("rank") + 1).drop(_CUT_TIE)
 
     def _in_cut_group(self) -> Column:
         return _hash_of(self.partition_by).isin(sorted({cut.group for cut in self.cuts}))
 
-    def _attach(
-        self,
-        target: DataFrame,
-        source: DataFrame,
-        group: Sequence[str],
-        is_cut: Column,
-        named: dict[str, Measure],
-    ) -> DataFrame:
-        """Measure ``target`` by ``group``, summarising the slices from ``source``'s cut rows."""
-        in_slice = Window.partitionBy(*group, _SLICE).orderBy(*self.order_by)
-        measured = target.withColumns({name: m.inside(in_slice) for name, m in named.items()})
+    def _measured(self, named: dict[str, Measure], *apart: str) -> DataFrame:
+        """Add the measures. Rows of a slice that differ in ``apart`` are summarised separately."""
+        in_slice = Window.partitionBy(*self.partition_by, _SLICE).orderBy(*self.order_by)
+        measured = self.rows.withColumns({name: m.inside(in_slice) for name, m in named.items()})
         if not self.cuts:
             alone = {name: m.merge(F.col(name), F.lit(None)) for name, m in named.items()}
             return measured.withColumns(alone)
 
-        # As a struct, the address of a slice also matches where a group column is null.
-        address = _struct_of([*group, _SLICE])
-        slices = Window.partitionBy(*group).orderBy(_SLICE)
+        # As a struct, the address of a summary also matches where a group column is null.
+        place = [*self.partition_by, _SLICE, *apart]
+        address = _struct_of(place)
+        slices = Window.partitionBy(*self.partition_by).orderBy(_SLICE)
         outside = [m.outside(F.col(name), slices).alias(name) for name, m in named.items()]
         summaries = (
-            source.filter(is_cut)
-            .groupBy(*group, _SLICE)
+            self.rows.filter(self._in_cut_group())
+            .groupBy(*place)
             .agg(*(m.summary(_struct_of(self.order_by)).alias(name) for name, m in named.items()))
             .select(address.alias("_address"), F.struct(*outside).alias("_outside"))
         )

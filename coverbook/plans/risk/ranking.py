@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import tile
-from coverbook.operators.skew import IdFilter
+from coverbook.operators.skew import lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.operators.top import first_rows, is_short
 from coverbook.plans.risk import profile
@@ -38,24 +38,25 @@ def _rank_leaders(
     Everyone ahead of a leader is a leader too, so ranks can be counted among them alone. And as
     defaults do not affect the order, only the leaders' instalments leave the scan.
     """
+    *risk, tie_break = riskiest_first()
+    places = {
+        "rank": F.rank().over(Window.orderBy(*risk)).cast("long"),
+        "position": F.row_number().over(Window.orderBy(*risk, tie_break)).cast("long"),
+        "group_size": customers.select(F.count("*")).scalar(),
+    }
+    claimed = profile.claims_by_customer(policies, claims)
     leaders = checkpointed(
-        profile.with_measures(
-            customers.select(*profile.CUSTOMER_COLUMNS),
-            profile.claims_by_customer(policies, claims),
-        )
-        .orderBy(*riskiest_first())
+        profile.with_measures(customers.select(*profile.CUSTOMER_COLUMNS), claimed)
+        .orderBy(*risk, tie_break)
         .limit(limit)
+        .withColumns(places)
     )
     held = policies.join(F.broadcast(leaders.select("cliente_id")), "cliente_id", "left_semi")
-    defaults = profile.defaults_by_customer(held, IdFilter(held, "apolice_id")(payments))
-    *risk, tie_break = riskiest_first()
-    return profile.with_default_rate(profile.with_measures(leaders, defaults)).withColumns(
-        {
-            "rank": F.rank().over(Window.orderBy(*risk)).cast("long"),
-            "position": F.row_number().over(Window.orderBy(*risk, tie_break)).cast("long"),
-            "group_size": customers.select(F.count("*")).scalar(),
-        }
+    billed = lookup_small(
+        payments.select("apolice_id", "status"), held.select("apolice_id").distinct(), "apolice_id"
     )
+    defaults = F.broadcast(profile.defaults_by_customer(held, billed))
+    return profile.with_default_rate(profile.with_measures(leaders, defaults))
 
 
 def _ranked(tables: tuple[DataFrame, ...], limit: int | None) -> DataFrame:
@@ -63,7 +64,7 @@ def _ranked(tables: tuple[DataFrame, ...], limit: int | None) -> DataFrame:
     return ranked.withColumn("quartil_risco", tile("position", "group_size"))
 
 
-def _with_state_rank(ranked: DataFrame, customers: DataFrame) -> DataFrame:
+def _with_state_rank(ranked: DataFrame, customers: DataFrame, limit: int | None) -> DataFrame:
     """Rank within the state by score alone, from the head count of each state and score."""
     cell = F.struct("estado", "score_risco")
     by_score = Window.partitionBy("estado").orderBy(F.desc_nulls_last("score_risco"))
@@ -73,7 +74,10 @@ def _with_state_rank(ranked: DataFrame, customers: DataFrame) -> DataFrame:
         .count()
         .select(cell.alias("cell"), state_rank.alias("rank_risco_por_estado"))
     )
-    return ranked.withColumn("cell", cell).join(state_ranks, "cell")
+    ranked = ranked.withColumn("cell", cell)
+    if is_short(limit):
+        return state_ranks.join(F.broadcast(ranked), "cell")
+    return lookup_small(ranked, state_ranks, "cell")
 
 
 def customer_risk_ranking(
@@ -88,8 +92,8 @@ def customer_risk_ranking(
     Ranks and quartiles are among all customers; quartile 1 is the riskiest. With ``limit=None``
     every customer is returned.
     """
-    ranked = _with_state_rank(_ranked((customers, policies, claims, payments), limit), customers)
-    return first_rows(ranked, ["position"], limit).select(
+    ranked = _ranked((customers, policies, claims, payments), limit)
+    return first_rows(_with_state_rank(ranked, customers, limit), ["position"], limit).select(
         *_SHOWN,
         "taxa_inadimplencia_pct",
         F.col("rank").alias("rank_risco_geral"),

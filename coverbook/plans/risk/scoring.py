@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.arithmetic import or_zero, percentage, ratio, tile, total
 from coverbook.functions.predicates import earns_premium, is_active, is_paid
 from coverbook.operators import measures
+from coverbook.operators.skew import lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.plans import links
 from coverbook.plans.billing import lapse
@@ -88,8 +89,8 @@ def customer_composite_risk(
     profiles = checkpointed(activity.select("cliente_id", *_COMPOSITE_MEASURES))
     placed = profiles
     for measure in _COMPOSITE_MEASURES:
-        level = F.struct(measure) == F.col("level")
-        placed = placed.join(_customers_below(profiles, measure), level).drop("level")
+        levelled = placed.withColumn("level", F.struct(measure))
+        placed = lookup_small(levelled, _customers_below(profiles, measure), "level")
     points = sum(F.col(f"below_{measure}") for measure in _COMPOSITE_MEASURES)
     scored = checkpointed(placed.select(*profiles.columns, points.alias("points")))
 

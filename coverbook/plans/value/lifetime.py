@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.arithmetic import or_zero, rounded_percentage, rounded_ratio
 from coverbook.functions.predicates import earns_premium, known
 from coverbook.operators import measures
-from coverbook.operators.skew import lookup
+from coverbook.operators.skew import lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, ascending
 from coverbook.operators.top import first_rows, is_short
 from coverbook.sources.scratch import checkpointed
@@ -122,7 +122,7 @@ def approx_ltv_percentile(customers: DataFrame, policies: DataFrame) -> DataFram
     thresholds = values.groupBy("segment").agg(
         F.percentile_approx("value", steps, PERCENTILE_ACCURACY).alias("thresholds")
     )
-    placed = lookup(values, thresholds, "segment").withColumn("reached", F.lit(0))
+    placed = lookup_small(values, thresholds, "segment").withColumn("reached", F.lit(0))
     for bit in reversed(range(PERCENTILE_STEPS.bit_length())):
         further = F.col("reached") + 2**bit
         reaches = F.try_element_at("thresholds", further) <= F.col("value")

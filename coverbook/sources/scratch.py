@@ -12,6 +12,11 @@ from coverbook.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
 
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         root = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not root and not context.master.startswith("local"):
+        if not root and not is_single_machine(spark):
             raise RuntimeError(
                 f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach."
             )

@@ -23,9 +23,9 @@ def folder_feed(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def files_per_batch(stored: DataFrame, batches: int = REPLAY_BATCHES) -> int:
-    """The batch size that gets through a table's files in about that many batches."""
-    return min(max(ceil(len(stored.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+def files_per_batch(file_count: int, batches: int = REPLAY_BATCHES) -> int:
+    """The batch size that gets through the files in about that many batches."""
+    return min(max(ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
 
 
 def replay(book: Book, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -39,4 +39,5 @@ def replay(book: Book, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         folder = files.join(copy, table)
         stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(folder)
         stored = files.read_table(book.spark, copy, table, stored.schema)
-    return folder_feed(book.spark, folder, table, files_per_batch(stored, batches))
+    size = files_per_batch(len(stored.inputFiles()), batches)
+    return folder_feed(book.spark, folder, table, size)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.sources import files
 from coverbook.sources.keyed_table import KeyedTable
-from coverbook.sources.scratch import staged_briefly
+from coverbook.sources.scratch import is_single_machine, staged_briefly
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -33,8 +33,12 @@ MOUNTED_FOLDER_DEFAULTS = {
 @contextmanager
 def _defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     """Apply the defaults that the session has no setting for, while a query copies them."""
-    mounted = files.qualified(spark, folder).startswith("file:")
-    defaults = STATE_STORE_DEFAULTS | (MOUNTED_FOLDER_DEFAULTS if mounted else {})
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if files.qualified(spark, folder).startswith("file:"):
+        defaults |= MOUNTED_FOLDER_DEFAULTS
+    if is_single_machine(spark):
+        # Spark cannot merge small state partitions, and its usual 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

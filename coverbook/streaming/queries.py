@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.arithmetic import money_as_doubles
 from coverbook.schema import CLAIM_CHANGES, CLAIMS, PAYMENTS, POLICY_CHANGES
+from coverbook.sources import files
 from coverbook.sources.book import REPORTING_DATE, Book
 from coverbook.sources.delivery import restore_delivery
 from coverbook.sources.scratch import scratch_folder
@@ -24,7 +25,8 @@ def _replayed(job: StreamJob, book: Book, *tables: str) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, book_dir: str) -> DataFrame:
     """The distinct instalments in the archived CSV files, loaded a few files at a time."""
     delivery = restore_delivery(Book(spark, book_dir).csv_lines, [PAYMENTS])
-    lines = delivery.arriving_lines(PAYMENTS, feeds.files_per_batch(delivery.lines(PAYMENTS)))
+    delivered = files.list_names(spark, delivery.path(PAYMENTS))
+    lines = delivery.arriving_lines(PAYMENTS, feeds.files_per_batch(len(delivered)))
     job = billing.PaymentIngest(spark, scratch_folder(spark, "ingest"))
     return money_as_doubles(job.catch_up(lines))
 

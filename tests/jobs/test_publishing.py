@@ -62,7 +62,7 @@ def test_nothing_is_written_if_an_input_is_missing(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
-def test_a_load_replaces_the_named_tables_and_the_quarantine(spark, odd_book, sample_book, tmp_path):
+def test_a_load_replaces_named_tables_and_quarantine(spark, odd_book, sample_book, tmp_path):
     queries.csv_portfolio_load(spark, sample_book, tmp_path)
     accounts = queries.csv_portfolio_load(spark, odd_book, tmp_path)
     assert_matches_definition(accounts, queries.csv_portfolio_load, odd_book)

@@ -66,7 +66,8 @@ def test_the_forecast_is_the_least_squares_curve(spark, any_book):
     assert lines and len(found) == 12 * len(lines)
     terms = np.array([[1, t, np.sin(np.pi * t / 6), np.cos(np.pi * t / 6)] for t in range(72)])
     for line, months in lines:
-        weights, (squared_error,), *_ = np.linalg.lstsq(terms[:60], np.bincount(months, minlength=60))
+        counts = np.bincount(months, minlength=60)
+        weights, (squared_error,), *_ = np.linalg.lstsq(terms[:60], counts)
         for month, value in enumerate(terms[60:] @ weights, 1):
             expected = (max(value, 0), np.sqrt(squared_error / 60))
             assert found[line, date(2024, month, 1)] == pytest.approx(expected, rel=1e-9)

@@ -75,7 +75,9 @@ def test_planted_anomalies_come_first_with_the_right_reasons(spark):
     payments[3]["status"] = "Inadimplente"
 
     scores = anomalies.claim_anomaly_scores(
-        frame(spark, POLICIES, policies), frame(spark, CLAIMS, claims), frame(spark, PAYMENTS, payments)
+        frame(spark, POLICIES, policies),
+        frame(spark, CLAIMS, claims),
+        frame(spark, PAYMENTS, payments),
     )
     worst, *next_four = scores.orderBy("score_anomalia", ascending=False).take(5)
     assert (worst.sinistro_id, worst.percentil) == (4, 100)

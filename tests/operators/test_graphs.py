@@ -36,10 +36,11 @@ def test_one_edit_links_connect_exactly_what_comparing_all_pairs_does(spark):
         for _ in range(12):
             at = draw.choice([0, length, draw.randrange(length + 1)])
             edit = draw.choice(["", "a", "c", "cc"])
-            texts.add((draw.choice("xxy"), original[:at] + edit + original[at + draw.randrange(2) :]))
+            edited = original[:at] + edit + original[at + draw.randrange(2) :]
+            texts.add((draw.choice("xxy"), edited))
     rows = [(node, *text) for node, text in enumerate(sorted(texts))]
 
-    links = tuples(one_edit_links(spark.createDataFrame(rows, "node long, block string, text string")))
-    pairs = near_pairs(rows)
+    table = spark.createDataFrame(rows, "node long, block string, text string")
+    links, pairs = tuples(one_edit_links(table)), near_pairs(rows)
     assert {(lower, node) for node, lower in links} <= set(pairs)
     assert lowest_connected(links) == lowest_connected(pairs)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.operators import skew
-from coverbook.operators.skew import IdFilter, distinct_by_parent, lookup
+from coverbook.operators.skew import distinct_by_parent, lookup, lookup_small
 from tests.support import assert_same_rows, column, plan_of, tuples
 
 SIZE = 30_000
@@ -62,10 +62,11 @@ def test_copies_are_dropped_in_one_balanced_shuffle(spark, hot):
     assert largest_task(once) < SIZE / 6
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (9, False)])
-def test_ids_are_broadcast_only_up_to_the_limit(spark, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", limit)
+@pytest.mark.parametrize(("width", "broadcast"), [(1, True), (1_000, False)])
+def test_a_table_is_broadcast_only_if_its_bytes_fit(spark, monkeypatch, width, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 5_000)
     rows = children(spark, HOT_GROUPS["one parent"])
-    kept = IdFilter(spark.range(20).select(F.expr("id div 2 as key")), "key")(rows)
-    assert ("Broadcast" in plan_of(kept)) == broadcast
-    assert_same_rows(tuples(kept, "id", "key"), tuples(rows.filter("key < 10")))
+    table = spark.range(10).toDF("key").withColumn("text", F.lit("x" * width))
+    joined = lookup_small(rows, table, "key")
+    assert ("Broadcast" in plan_of(joined)) == broadcast
+    assert_same_rows(tuples(joined, "id", "key"), tuples(rows.filter("key < 10")))

@@ -72,5 +72,7 @@ def test_an_instalment_due_on_the_day_of_the_loss_is_already_seen(spark):
     days = [AS_OF - timedelta(1), AS_OF, None]
     claims = rows_of("sinistro_id data_ocorrencia", *enumerate(days), apolice_id=1)
     standing = ledger.claims_payment_standing(frame(spark, CLAIMS, claims), payments)
-    found = tuples(standing, "sinistro_id", "pagamento_id", "status_pagamento", "valor_inadimplente")
+    found = tuples(
+        standing, "sinistro_id", "pagamento_id", "status_pagamento", "valor_inadimplente"
+    )
     assert sorted(found) == [(0, None, None, 0), (1, 1, None, 10), (2, None, None, 0)]

@@ -15,7 +15,9 @@ REPORTS = [name for name, query in QUERIES.items() if ".plans." in query.__modul
 @pytest.fixture
 def plans(spark, odd_book, configure, monkeypatch):
     """The plan of a query's result, after those of the checkpoints that it makes on the way."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
     checkpoint, seen = DataFrame.checkpoint, []
 
     def recorded(rows):
@@ -57,4 +59,4 @@ def test_filters_and_columns_reach_the_scan(plans):
 
 def test_a_top_list_shuffles_only_its_own_instalments(plans):
     above_scan = plans("customer_risk_ranking").partition("pagamentos.parquet")[0]
-    assert "LeftSemi, BuildRight" in above_scan.rpartition("Exchange")[2]
+    assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]

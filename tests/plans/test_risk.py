@@ -1,7 +1,7 @@
 import pytest
 
 from coverbook.plans.risk import profile, ranking, scoring
-from coverbook.schema import CORE_TABLES
+from coverbook.schema import CORE_TABLES, PAYMENT_STATUSES
 from tests.support import frame, rows_of, tuples
 
 
@@ -15,7 +15,7 @@ def test_every_claim_counts_but_a_late_instalment_is_no_default(spark):
         rows_of("cliente_id", (1,), (2,)),
         rows_of("apolice_id cliente_id status", (10, 1, "Cancelada")),
         rows_of("sinistro_id status valor_pago", (1, "Pago", 70), (2, "Negado", 5), apolice_id=10),
-        rows_of("pagamento_id status", *enumerate(["Pago", "Atrasado", "Inadimplente"]), apolice_id=10),
+        rows_of("pagamento_id status", *enumerate(PAYMENT_STATUSES), apolice_id=10),
     )
     measures = [row[5:] for row in sorted(tuples(profile.customer_risk_profile(*book)))]
     assert measures == [(2, 75, 1, 3, 33.33), (0, 0, 0, 0, None)]

@@ -39,7 +39,7 @@ def test_a_batch_that_was_cut_short_is_invisible_and_can_be_redone(spark, tmp_pa
     assert tuples(table.read()) == [(1, 12)]
 
 
-def test_upserts_are_folded_and_only_this_runs_old_folders_are_removed(spark, tmp_path, monkeypatch):
+def test_folding_upserts_removes_only_this_runs_old_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "UPSERTS_PER_SNAPSHOT", 2)
     KeyedTable(spark, tmp_path, ["key"]).upsert(amounts(spark, (0, 1)), 0)
     (earlier_run,) = tmp_path.iterdir()

@@ -88,7 +88,7 @@ def test_values_depend_on_the_seed_but_not_on_partitioning(spark):
         (queries.synthetic_payments, schema.PAYMENTS, 2),
     ],
 )
-def test_a_stand_in_keeps_keys_and_copies_and_reads_nothing_else(spark, odd_book, query, table, keys):
+def test_a_stand_in_keeps_the_keys_and_reads_nothing_else(spark, odd_book, query, table, keys):
     real, stand_in = Book(spark, odd_book).table(table), query(spark, odd_book)
     real_keys = real.select(real.columns[:keys])
     assert stand_in.columns == real.columns

@@ -73,7 +73,7 @@ def test_a_job_resumes_exactly(spark, odd_book, tmp_path, monkeypatch, query):
     assert_matches_definition(make_job(book, tmp_path / "job").catch_up(*streams), query, odd_book)
 
 
-def test_the_ingest_resumes_exactly_and_keeps_every_bad_line(spark, odd_book, tmp_path, monkeypatch):
+def test_the_ingest_resumes_exactly_with_every_bad_line(spark, odd_book, tmp_path, monkeypatch):
     delivery = restore_delivery(Book(spark, odd_book).csv_lines, [PAYMENTS])
     lines = delivery.arriving_lines(PAYMENTS, files_per_batch=1)
     interrupt_after_write(monkeypatch, SECOND_BATCH)

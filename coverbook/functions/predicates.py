@@ -19,6 +19,11 @@ def earns_premium() -> Column:
     return F.col("status").isin(schema.ACTIVE, schema.EXPIRED)
 
 
+def has_term() -> Column:
+    """The policy has both dates, and covers at least one day."""
+    return F.col("data_inicio") < F.col("data_fim")
+
+
 def is_paid() -> Column:
     """The claim or instalment was paid."""
     return F.col("status") == schema.PAID

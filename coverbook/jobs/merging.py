@@ -89,7 +89,7 @@ def merge_claim_changes(
     months = KeyedTable(spark, files.join(output_dir, MONTHLY_TOTALS), ["mes"])
 
     def restate() -> None:
-        months.add_to_all(_monthly_difference(table), table.version)
+        months.add_to_summary(_monthly_difference(table), table.version)
 
     table.load(claims)
     # This also catches up when an earlier run stopped between the two tables.

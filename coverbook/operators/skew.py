@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from coverbook.sources.scratch import checkpointed
 
-# A table is thought of as equal shares, a few for each shuffle partition. A key is hot when it
-# fills a share by itself.
-SHARES_PER_PARTITION = 4
+# A table is thought of as equal shares, enough for each shuffle partition that hashing deals them
+# out evenly. A key is hot when it fills a share by itself.
+SHARES_PER_PARTITION = 16
 MAX_SHARES = 2**14
+MIN_ROWS_PER_SHARE = 250
 SAMPLES_PER_SHARE = 8
 
 # Measured as JSON text, which errs on the large side.
@@ -28,8 +29,9 @@ _SALT = "_salt"
 def sample_shares(rows: DataFrame) -> DataFrame:
     """A uniform sample of about ``SAMPLES_PER_SHARE`` rows for each share of the table."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * SHARES_PER_PARTITION, MAX_SHARES) * SAMPLES_PER_SHARE
-    return rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
+    shares = min(partitions * SHARES_PER_PARTITION, MAX_SHARES)
+    rows_per_share = max(rows.count() / shares, MIN_ROWS_PER_SHARE)
+    return rows.sample(fraction=SAMPLES_PER_SHARE / rows_per_share, seed=0)
 
 
 def distinct_within(rows: DataFrame, clustering: Sequence[str], hot_copies: bool) -> DataFrame:

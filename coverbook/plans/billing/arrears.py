@@ -1,4 +1,4 @@
-"""Unpaid instalments and where they lead. A re-sent row counts once."""
+"""Premium that goes unbilled or unpaid, and where that leads. A re-sent row counts once."""
 
 from datetime import date
 from itertools import product
@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from coverbook import schema
 from coverbook.functions import matrices
-from coverbook.functions.arithmetic import or_zero, ratio, total
-from coverbook.functions.dates import days_between, reporting_day
-from coverbook.functions.predicates import holds, is_active, is_defaulted, is_paid, known
+from coverbook.functions.arithmetic import ratio, total
+from coverbook.functions.dates import days_between, one_year_after, reporting_day
+from coverbook.functions.predicates import (
+    earns_premium,
+    holds,
+    is_active,
+    is_defaulted,
+    is_paid,
+    known,
+)
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
 from coverbook.plans import links
@@ -55,8 +62,33 @@ def unpaid_active_policies(
         .groupBy("apolice_id")
         .agg(F.count("*").alias("pgtos_em_aberto"), F.sum("valor").alias("valor_em_aberto"))
     )
-    zero_filled = {name: or_zero(name) for name in arrears.columns[1:]}
-    return listed.join(arrears, "apolice_id", "left").withColumns(zero_filled)
+    return links.with_totals(listed, arrears)
+
+
+def premium_billing_gaps(
+    policies: DataFrame, payments: DataFrame, as_of: date | None = None, tolerance_pct: int = 1
+) -> DataFrame:
+    """Completed one-year terms whose instalments do not add up to the annual premium.
+
+    Instalments of any status count, if they were due within the term. A negative ``diferenca`` is
+    premium that was never even asked for.
+    """
+    start, end, due = F.col("data_inicio"), F.col("data_fim"), F.col("data_vencimento")
+    completed = earns_premium() & (end == one_year_after(start)) & (end <= reporting_day(as_of))
+    terms = checkpointed(
+        links.unique_policies(policies.filter(completed), "ramo", "premio_anual", start, end)
+    )
+    billed = (
+        links.with_policy(payments.select("pagamento_id", "apolice_id", due, "valor"), terms)
+        .filter((start <= due) & (due < end))
+        .groupBy("apolice_id")
+        .agg(F.count("*").alias("total_pgtos"), F.sum("valor").alias("valor_cobrado"))
+    )
+    return (
+        links.with_totals(terms.drop("data_inicio", "data_fim"), billed)
+        .withColumn("diferenca", F.col("valor_cobrado") - F.col("premio_anual"))
+        .filter(F.abs("diferenca") * 100 > F.abs("premio_anual") * tolerance_pct)
+    )
 
 
 def default_streaks(payments: DataFrame, min_length: int = 3) -> DataFrame:

@@ -42,6 +42,14 @@ def unpaid_active_policies(
     return money_as_doubles(arrears.unpaid_active_policies(book.policies, book.payments, as_of))
 
 
+def premium_billing_gaps(
+    spark: SparkSession, book_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Which policies were billed more or less than was agreed."""
+    book = Book(spark, book_dir)
+    return money_as_doubles(arrears.premium_billing_gaps(book.policies, book.payments, as_of))
+
+
 def default_streaks(spark: SparkSession, book_dir: str) -> DataFrame:
     """Where a policy defaulted at least three times running."""
     return money_as_doubles(arrears.default_streaks(Book(spark, book_dir).payments))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.arithmetic import money_as_doubles
 from coverbook.functions.dates import last_quarter_end
-from coverbook.plans.claims import audit, series, severity, trend
+from coverbook.plans.claims import audit, series, settlement, severity, trend
 from coverbook.sources.book import REPORTING_DATE, Book
 
 
@@ -45,10 +45,25 @@ def claims_development_triangle(
     """The run-off triangle of paid claims up to the last complete quarter."""
     book = Book(spark, book_dir)
     return money_as_doubles(
-        series.claims_development_triangle(book.policies, book.claims, last_quarter_end(as_of))
+        settlement.claims_development_triangle(book.policies, book.claims, last_quarter_end(as_of))
     )
 
 
+def claim_reserves(spark: SparkSession, book_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """How much to hold back for the losses of each quarter that have yet to be paid."""
+    book, paid_until = Book(spark, book_dir), last_quarter_end(as_of)
+    triangle = settlement.claims_development_triangle(book.policies, book.claims, paid_until)
+    return money_as_doubles(settlement.claim_reserves(triangle))
+
+
+def claim_settlement_curve(
+    spark: SparkSession, book_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """How long claimants in each line wait for a decision, counting those who still do."""
+    book = Book(spark, book_dir)
+    return settlement.claim_settlement_curve(book.policies, book.claims, as_of)
+
+
 def claim_severity_by_cause(spark: SparkSession, book_dir: str) -> DataFrame:
     """What each kind of claim costs, how long it takes and how often it is denied."""
     book = Book(spark, book_dir)

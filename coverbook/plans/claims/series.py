@@ -1,15 +1,13 @@
 """Claims over time by line and state. A re-sent row counts once.
 
-Every window here runs over totals per day, month or quarter, so the calendar bounds its size.
+Every window here runs over totals per day or month, so the calendar bounds its size.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.functions.arithmetic import or_zero, ratio, total
-from coverbook.functions.dates import days_between, month_number, quarter_number
+from coverbook.functions.arithmetic import or_zero, total
+from coverbook.functions.dates import month_number
 from coverbook.functions.predicates import is_paid, known
 from coverbook.plans import links
 from coverbook.plans.claims.trend import loss_month, year_to_date
@@ -82,48 +80,3 @@ def claim_spike_days(customers: DataFrame, policies: DataFrame, claims: DataFram
     before = or_zero(F.sum(count).over(by_day.rangeBetween(-SPIKE_BASELINE_DAYS, -1)))
     spike = (count >= SPIKE_MIN_CLAIMS) & (count * SPIKE_BASELINE_DAYS > before * SPIKE_FACTOR)
     return days.withColumns({"media_28d": before / SPIKE_BASELINE_DAYS, "pico": spike})
-
-
-def claims_development_triangle(
-    policies: DataFrame, claims: DataFrame, paid_until: date
-) -> DataFrame:
-    """How the amount paid for each loss quarter builds up in the quarters after it.
-
-    ``fator`` is the chain-ladder factor: by how much the line's cumulative amounts grew in that
-    step of development. ``paid_until`` should end a quarter, or the last diagonal is incomplete.
-    """
-    delay, step = F.col("dias_resolucao"), F.col("desenvolvimento")
-    settled = claims.filter(
-        is_paid() & delay.between(0, days_between("data_ocorrencia", F.lit(paid_until)))
-    )
-    paid_on = F.date_add("data_ocorrencia", delay.cast("int"))
-    cells = (
-        links.with_policy(
-            _dated(settled, "dias_resolucao", "valor_pago"), links.unique_policies(policies, "ramo")
-        )
-        .groupBy(
-            "ramo",
-            F.trunc("data_ocorrencia", "quarter").alias("trimestre"),
-            (quarter_number(paid_on) - quarter_number("data_ocorrencia")).alias("desenvolvimento"),
-        )
-        .agg(F.sum("valor_pago").alias("valor_pago"))
-    )
-
-    last_step = quarter_number(F.lit(paid_until)) - quarter_number("trimestre")
-    paid, cumulative = F.col("valor_pago"), F.col("valor_acumulado")
-    along_row = Window.partitionBy("ramo", "trimestre").orderBy(step)
-    down_column = Window.partitionBy("ramo", step)
-    growth = ratio(F.sum(cumulative).over(down_column), F.sum(cumulative - paid).over(down_column))
-    return (
-        cells.groupBy("ramo", "trimestre")
-        .agg(F.map_from_entries(F.collect_list(F.struct(step, paid))).alias("cells"))
-        .withColumn("desenvolvimento", F.explode(F.sequence(F.lit(0), last_step)))
-        .select(
-            "ramo",
-            "trimestre",
-            step.cast("long"),
-            or_zero(F.try_element_at("cells", step)).alias("valor_pago"),
-        )
-        .withColumn("valor_acumulado", F.sum(paid).over(along_row))
-        .withColumn("fator", F.when(step > 0, growth))
-    )

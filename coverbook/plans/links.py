@@ -7,6 +7,7 @@ caller has narrowed to the rows and columns it needs, with the id first.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.functions.arithmetic import or_zero
 from coverbook.functions.predicates import is_defaulted, is_paid
 from coverbook.operators.skew import distinct_by_parent, lookup
 
@@ -26,6 +27,12 @@ def with_holder(policies: DataFrame, customers: DataFrame, how: str = "inner") -
     return lookup(policies, customers, "cliente_id", how, once_per="apolice_id")
 
 
+def with_totals(parents: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach totals by their first column, with 0 for the parents that have none."""
+    key, *amounts = totals.columns
+    return parents.join(totals, key, "left").withColumns({name: or_zero(name) for name in amounts})
+
+
 def totals_by_policy(rows: DataFrame, *totals: Column) -> DataFrame:
     """Aggregate claims or instalments per policy, counting each once."""
     once = distinct_by_parent(rows, rows.columns[0], "apolice_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.arithmetic import money_as_doubles
 from coverbook.functions.dates import month_ends
-from coverbook.plans.policies import history, terms
+from coverbook.plans.policies import history, renewals, terms
 from coverbook.sources import files
 from coverbook.sources.book import CLOSING_DAY, FIRST_DAY, LAST_CHANGE_DAY, REPORTING_DATE, Book
 from coverbook.sources.scratch import scratch_folder
@@ -27,7 +27,14 @@ def policies_in_force_daily(
 
 def policy_renewal_chains(spark: SparkSession, book_dir: str) -> DataFrame:
     """How long each policy has really been held, and what it has brought in over that time."""
-    return money_as_doubles(terms.policy_renewal_chains(Book(spark, book_dir).policies))
+    return money_as_doubles(renewals.policy_renewal_chains(Book(spark, book_dir).policies))
+
+
+def policy_retention_rates(
+    spark: SparkSession, book_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """How much of each line's business stays when its term is up."""
+    return money_as_doubles(renewals.policy_retention_rates(Book(spark, book_dir).policies, as_of))
 
 
 def policy_version_history(

@@ -8,8 +8,9 @@ delivered: every copy of a re-sent policy, claim or instalment counts.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.functions.arithmetic import or_zero, rounded_percentage
+from coverbook.functions.arithmetic import rounded_percentage
 from coverbook.functions.predicates import is_defaulted
+from coverbook.plans.links import with_totals
 
 CUSTOMER_COLUMNS = ("cliente_id", "nome", "estado", "segmento", "score_risco")
 
@@ -49,12 +50,6 @@ def defaults_by_customer(policies: DataFrame, payments: DataFrame) -> DataFrame:
     return _by_holder(policies, "inner", _defaults_by_policy(payments))
 
 
-def with_measures(customers: DataFrame, per_customer: DataFrame) -> DataFrame:
-    """Attach per-customer measures, with 0 for the customers that have none."""
-    zero_filled = {name: or_zero(name) for name in per_customer.columns[1:]}
-    return customers.join(per_customer, "cliente_id", "left").withColumns(zero_filled)
-
-
 def with_default_rate(customers: DataFrame) -> DataFrame:
     """Add the percentage of instalments defaulted on; null, not 0, for a customer never billed."""
     rate = rounded_percentage("pgtos_inadimplentes", "total_pagamentos")
@@ -66,4 +61,4 @@ def customer_risk_profile(
 ) -> DataFrame:
     """Every customer's underwriting score beside their claim and default measures."""
     held = _by_holder(policies, "left", _claims_by_policy(claims), _defaults_by_policy(payments))
-    return with_default_rate(with_measures(customers.select(*CUSTOMER_COLUMNS), held))
+    return with_default_rate(with_totals(customers.select(*CUSTOMER_COLUMNS), held))

@@ -11,6 +11,7 @@ from coverbook.functions.arithmetic import tile
 from coverbook.operators.skew import lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.operators.top import first_rows, is_short
+from coverbook.plans.links import with_totals
 from coverbook.plans.risk import profile
 from coverbook.sources.scratch import checkpointed
 
@@ -46,7 +47,7 @@ def _rank_leaders(
     }
     claimed = profile.claims_by_customer(policies, claims)
     leaders = checkpointed(
-        profile.with_measures(customers.select(*profile.CUSTOMER_COLUMNS), claimed)
+        with_totals(customers.select(*profile.CUSTOMER_COLUMNS), claimed)
         .orderBy(*risk, tie_break)
         .limit(limit)
         .withColumns(places)
@@ -56,7 +57,7 @@ def _rank_leaders(
         payments.select("apolice_id", "status"), held.select("apolice_id").distinct(), "apolice_id"
     )
     defaults = F.broadcast(profile.defaults_by_customer(held, billed))
-    return profile.with_default_rate(profile.with_measures(leaders, defaults))
+    return profile.with_default_rate(with_totals(leaders, defaults))
 
 
 def _ranked(tables: tuple[DataFrame, ...], limit: int | None) -> DataFrame:

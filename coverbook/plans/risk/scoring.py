@@ -12,7 +12,7 @@ from coverbook.operators.skew import lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.plans import links
 from coverbook.plans.billing import lapse
-from coverbook.plans.risk.profile import with_default_rate, with_measures
+from coverbook.plans.risk.profile import with_default_rate
 from coverbook.sources.scratch import checkpointed
 
 _COMPOSITE_MEASURES = ("score_risco", "qtd_sinistros", "taxa_inadimplencia_pct")
@@ -37,7 +37,7 @@ def customer_activity(
     per_customer = per_policy.groupBy("cliente_id").agg(
         F.count("*").alias("total_apolices"), *(F.sum(name).alias(name) for name in amounts)
     )
-    return with_measures(customers.select("cliente_id", "score_risco"), per_customer)
+    return links.with_totals(customers.select("cliente_id", "score_risco"), per_customer)
 
 
 def risk_score_backtest(

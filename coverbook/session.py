@@ -11,8 +11,11 @@ RECOMMENDED_SETTINGS = {
     # Lets Spark swap a sort-merge join for a hash join once it has seen that every partition fits.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of each expression makes building a plan several times slower.
+    # Loops and streams run the same plans over and over, and should not compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting each expression's call site, and describing each revised plan in full, slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

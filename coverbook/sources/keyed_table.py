@@ -4,7 +4,7 @@ Each batch goes to a folder of its own, which counts only once its write is comp
 that was cut short is invisible, and one that is delivered again is recognised and skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,18 +14,20 @@ from coverbook.sources import files
 
 UPSERTS_PER_SNAPSHOT = 16
 
-_SNAPSHOT, _UPSERT, _VERSION = "snapshot", "upsert", "_version"
+# Folders are named `<version>-<kind>`. A snapshot sorts after the changes it was folded from.
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_VERSION = "_version"
 
 
-def _version_of(name: str) -> int:
-    return int(name.partition("-")[0])
+def _name(version: int, kind: str) -> str:
+    return f"{version:020d}-{kind}"
 
 
 class KeyedTable:
     """One current row per key: the latest snapshot, overlaid with the upserts since.
 
     An upsert writes only the rows that changed, and every so many are folded into a new snapshot.
-    Without ``keys`` no row replaces another, and the table just grows.
+    Without ``keys`` no row replaces another: the table only grows, and is never rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ()) -> None:
@@ -36,8 +38,7 @@ class KeyedTable:
     @property
     def version(self) -> int | None:
         """The number of the last batch stored; None before the first."""
-        names = self._live_names()
-        return _version_of(names[-1]) if names else None
+        return next((int(name.partition("-")[0]) for name in self._live_names()), None)
 
     def has(self, version: int) -> bool:
         """Whether that batch is stored already."""
@@ -46,18 +47,20 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those whose key occurs there."""
-        names = self._live_names()
+        names = list(self._live_names())
         if not names:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
-        if len(names) == 1 or not self.keys:
+        *newer, oldest = names
+        if not newer or not self.keys:
             return self._scan(names, among).drop(_VERSION)
-        snapshot, upserts = self._scan(names[:1], among), self._scan(names[1:], among)
-        untouched = snapshot.join(self._scan(names[1:]), self.keys, "left_anti").drop(_VERSION)
-        return self._latest(upserts).unionByName(untouched)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        changed = self._scan(newer, among).withColumn("_age", age).filter(F.col("_age") == 1)
+        untouched = self._scan([oldest], among).join(self._scan(newer), self.keys, "left_anti")
+        return changed.drop("_age").unionByName(untouched).drop(_VERSION)
 
     def batch(self, version: int) -> DataFrame:
         """The rows that one recent upsert stored."""
-        return self._scan([self._name(version, _UPSERT)]).drop(_VERSION)
+        return self._scan([_name(version, _CHANGES)]).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the whole table."""
@@ -68,8 +71,8 @@ class KeyedTable:
         """Store ``rows``, which have distinct non-null keys, in place of those with their keys."""
         if self.has(version):
             return
-        self._write(rows, version, _UPSERT)
-        if len(self._live_names()) > UPSERTS_PER_SNAPSHOT:
+        self._write(rows, version, _CHANGES)
+        if self.keys and len(list(self._live_names())) > UPSERTS_PER_SNAPSHOT:
             self._write_snapshot(self.read(), version)
 
     def add(self, amounts: DataFrame, version: int) -> None:
@@ -78,34 +81,25 @@ class KeyedTable:
             amounts = amounts.unionByName(self.read(among=amounts))
         self.upsert(self._summed(amounts), version)
 
-    def add_to_all(self, amounts: DataFrame, version: int) -> None:
-        """Like :meth:`add`, for a summary short enough to rewrite whole. Keys may be null."""
+    def add_to_summary(self, amounts: DataFrame, version: int) -> None:
+        """Like :meth:`add`, for a table short enough to rewrite whole. Keys may be null."""
         if self.version is not None:
             amounts = amounts.unionByName(self.read())
         self.replace(self._summed(amounts), version)
 
     def _summed(self, amounts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in amounts.columns if name not in self.keys)
-        return amounts.groupBy(*self.keys).agg(*sums)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age", _VERSION)
-
-    @staticmethod
-    def _name(version: int, kind: str) -> str:
-        # A snapshot sorts after the upsert that it was folded from.
-        return f"{version:020d}-{int(kind == _SNAPSHOT)}-{kind}"
+        # A sum widens a decimal each time, and all the folders must share one schema.
+        types = {field.name: F.col(field.name).cast(field.dataType) for field in amounts.schema}
+        return amounts.groupBy(*self.keys).agg(*sums).withColumns(types)
 
-    def _live_names(self) -> list[str]:
-        """The complete folders from the latest snapshot on, oldest first."""
-        live: list[str] = []
+    def _live_names(self) -> Iterator[str]:
+        """The complete folders, from the newest back to the latest snapshot."""
         for name in reversed(files.list_names(self.spark, self.folder)):
             if files.is_complete(self.spark, files.join(self.folder, name)):
-                live.insert(0, name)
+                yield name
                 if name.endswith(_SNAPSHOT):
-                    break
-        return live
+                    return
 
     def _scan(self, names: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         paths = [files.join(self.folder, name) for name in names]
@@ -114,10 +108,9 @@ class KeyedTable:
         return rows if among is None else rows.join(among, self.keys, "left_semi")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = self._name(version, kind)
         stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        self._schema = files.write_table(stamped, self.folder, name).schema
-        self._written.append(name)
+        self._schema = files.write_table(stamped, self.folder, _name(version, kind)).schema
+        self._written.append(_name(version, kind))
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Write a snapshot, then remove the outdated folders that this object wrote itself.
@@ -128,7 +121,6 @@ class KeyedTable:
         oldest_needed = min(self._live_names(), default="")
         self._write(rows, version, _SNAPSHOT)
         while self._written[0] < oldest_needed:
-            file_system, location = files.resolve(
-                self.spark, files.join(self.folder, self._written.pop(0))
-            )
+            outdated = files.join(self.folder, self._written.pop(0))
+            file_system, location = files.resolve(self.spark, outdated)
             file_system.delete(location, True)

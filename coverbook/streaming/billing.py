@@ -99,7 +99,7 @@ class DefaultRateWindows(StreamJob):
             .withColumn("fim", F.date_add("inicio", 7 * WEEKS_PER_PERIOD))
             .drop("apolice_id", "week")
         )
-        self.periods.add_to_all(counts, version)
+        self.periods.add_to_summary(counts, version)
 
     def read(self) -> DataFrame:
         rate = percentage("pgtos_inadimplentes", "total_pagamentos")

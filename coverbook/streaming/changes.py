@@ -115,7 +115,7 @@ class LossRatioByLine(_ChangingTotals):
             "ramo", F.lit(1).alias("policies"), F.col("premio_anual").alias("premium")
         )
         both = amounts.unionByName(premium, allowMissingColumns=True)
-        self.lines.add_to_all(both, self.rows.version)
+        self.lines.add_to_summary(both, self.rows.version)
 
     def read(self) -> DataFrame:
         return with_health(

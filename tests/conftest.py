@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from coverbook.operators import skew
 from coverbook.session import build_session
 from tests.odd_book import odd_tables
 from tests.support import write_book
@@ -39,6 +40,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def split_even_tiny_tables(request, monkeypatch):
+    """Make the tests' own small tables take the salted and sliced paths that large ones do."""
+    if "sample_book" not in request.fixturenames:
+        monkeypatch.setattr(skew, "MIN_ROWS_PER_SHARE", skew.SAMPLES_PER_SHARE)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

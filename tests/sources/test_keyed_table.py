@@ -21,7 +21,7 @@ def test_the_latest_row_of_each_key_counts(spark, tmp_path):
     assert_same_rows(tuples(reopened.read(amounts(spark, (1, 0), (3, 0)))), [(1, 10), (3, 32)])
 
 
-@pytest.mark.parametrize("add", [KeyedTable.add, KeyedTable.add_to_all])
+@pytest.mark.parametrize("add", [KeyedTable.add, KeyedTable.add_to_summary])
 def test_a_replayed_batch_is_not_added_twice(spark, tmp_path, add):
     table = KeyedTable(spark, tmp_path, ["key"])
     for version in (1, 2, 2, 1):

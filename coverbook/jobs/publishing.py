@@ -149,8 +149,8 @@ def publish_reports(
     run = _run_folder(spark, output_dir, [as_of.isoformat(), *tables])
 
     def publish(report: Report) -> DataFrame:
-        marker = files.join(run, report.name)
-        if files.exists(spark, marker):
+        marker, table = files.join(run, report.name), files.join(output_dir, report.name)
+        if files.exists(spark, marker) and files.is_complete(spark, table):
             return files.read_table(spark, output_dir, report.name)
         stored = report.publish(book, as_of, output_dir)
         files.touch(spark, marker)

@@ -48,7 +48,7 @@ class Delivery:
 
     def arriving_lines(self, table: str, files_per_batch: int) -> DataFrame:
         """:meth:`lines` as a stream, for a table that is delivered as a growing folder."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = files.arrivals(self.spark, files_per_batch)
         return _named(reader.text(self.path(table), lineSep=self.line_end))
 
 

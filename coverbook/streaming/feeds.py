@@ -19,12 +19,11 @@ def folder_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of a table, as Parquet files land in a folder."""
-    reader = spark.readStream.schema(schema.SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    return files.arrivals(spark, files_per_batch).schema(schema.SCHEMAS[table]).parquet(str(folder))
 
 
-def files_per_batch(file_count: int, batches: int = REPLAY_BATCHES) -> int:
-    """The batch size that gets through the files in about that many batches."""
+def batch_size(file_count: int, batches: int = REPLAY_BATCHES) -> int:
+    """The files per batch that get through the files in about that many batches."""
     return min(max(ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
 
 
@@ -39,5 +38,5 @@ def replay(book: Book, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         folder = files.join(copy, table)
         stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(folder)
         stored = files.read_table(book.spark, copy, table, stored.schema)
-    size = files_per_batch(len(stored.inputFiles()), batches)
+    size = batch_size(len(stored.inputFiles()), batches)
     return folder_feed(book.spark, folder, table, size)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: the checkpoint, the state store and the exactly-once sink."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ MOUNTED_FOLDER_DEFAULTS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _defaults(spark: SparkSession, folder: str) -> Iterator[None]:
@@ -39,14 +42,15 @@ def _defaults(spark: SparkSession, folder: str) -> Iterator[None]:
     if is_single_machine(spark):
         # Spark cannot merge small state partitions, and its usual 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class StreamJob(ABC):

@@ -26,7 +26,7 @@ def stream_csv_ingest(spark: SparkSession, book_dir: str) -> DataFrame:
     """The distinct instalments in the archived CSV files, loaded a few files at a time."""
     delivery = restore_delivery(Book(spark, book_dir).csv_lines, [PAYMENTS])
     delivered = files.list_names(spark, delivery.path(PAYMENTS))
-    lines = delivery.arriving_lines(PAYMENTS, feeds.files_per_batch(len(delivered)))
+    lines = delivery.arriving_lines(PAYMENTS, feeds.batch_size(len(delivered)))
     job = billing.PaymentIngest(spark, scratch_folder(spark, "ingest"))
     return money_as_doubles(job.catch_up(lines))
 

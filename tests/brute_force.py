@@ -4,12 +4,11 @@ from itertools import combinations
 
 
 def within_one_edit(first, second):
-    shorter, longer = sorted((first, second), key=len)
-    if len(shorter) == len(longer):
-        return sum(a != b for a, b in zip(shorter, longer)) <= 1
-    return len(longer) == len(shorter) + 1 and any(
-        longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer))
-    )
+    """Whether the texts agree again once their first difference is skipped in one or both."""
+    at = next((i for i, (a, b) in enumerate(zip(first, second)) if a != b), None)
+    if at is None:
+        return abs(len(first) - len(second)) <= 1
+    return first[at + 1 :] in (second[at + 1 :], second[at:]) or first[at:] == second[at + 1 :]
 
 
 def near_pairs(texts):

@@ -40,11 +40,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def split_even_tiny_tables(request, monkeypatch):
-    """Make the tests' own small tables take the salted and sliced paths that large ones do."""
-    if "sample_book" not in request.fixturenames:
-        monkeypatch.setattr(skew, "MIN_ROWS_PER_SHARE", skew.SAMPLES_PER_SHARE)
+@pytest.fixture(scope="session", autouse=True)
+def split_even_tiny_tables():
+    """Make the small tables of the tests take the salted and sliced paths that large ones do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_ROWS_PER_SHARE", skew.SAMPLES_PER_SHARE)
+        yield
 
 
 @pytest.fixture

@@ -1,8 +1,8 @@
 from datetime import date
 
-from coverbook.plans.claims import audit, queries, trend
-from coverbook.schema import CLAIMS
-from tests.support import frame, rows_of, run_sql, tuples
+from coverbook.plans.claims import audit, queries, settlement, trend
+from coverbook.schema import CLAIMS, POLICIES
+from tests.support import assert_same_rows, frame, rows_of, run_sql, tuples
 
 
 def paid_claims(spark, *days_and_amounts):
@@ -43,6 +43,39 @@ def test_a_refiled_claim_is_paired_with_its_predecessor_within_a_week(spark):
     assert sorted(tuples(refiled)) == [(2, 1, 9, 1, 7, True), (3, 1, 9, 2, 0, False)]
 
 
+def test_a_young_quarter_is_grown_as_the_older_ones_grew(spark):
+    payouts = [("2023-04-01", 0, 100), ("2023-04-01", 100, 50), ("2023-04-01", 200, 30)]
+    payouts += [("2023-07-01", 0, 100), ("2023-07-01", 100, 150), ("2023-10-01", 0, 10)]
+    rows = rows_of(
+        "sinistro_id data_ocorrencia dias_resolucao valor_pago",
+        *((key, *payout) for key, payout in enumerate(payouts)),
+        apolice_id=1,
+        status="Pago",
+    )
+    triangle = settlement.claims_development_triangle(
+        frame(spark, POLICIES, [{"apolice_id": 1}]), frame(spark, CLAIMS, rows), date(2023, 12, 31)
+    )
+    assert_same_rows(
+        tuples(settlement.claim_reserves(triangle), "desenvolvimento", "fator_final", "reserva"),
+        [(2, 1.0, 0.0), (1, 1.2, 50.0), (0, 2.4, 14.0)],
+    )
+
+
+def test_an_open_claim_counts_for_as_long_as_it_has_waited(spark):
+    rows = rows_of(
+        "sinistro_id data_ocorrencia status dias_resolucao",
+        (1, "2024-01-01", "Pago", 5),
+        (2, "2024-01-22", "Em análise", None),
+        (3, "2024-01-01", "Em recurso", 20),
+        (4, "2024-01-01", "Negado", 90),
+        apolice_id=1,
+    )
+    curve = settlement.claim_settlement_curve(
+        frame(spark, POLICIES, [{"apolice_id": 1}]), frame(spark, CLAIMS, rows), date(2024, 2, 1)
+    )
+    assert_same_rows(tuples(curve), [(None, 5, 4, 1, 3 / 4), (None, 20, 2, 1, 3 / 8)])
+
+
 AMOUNTS_CLAIMED = """
     SELECT ramo, year(data_ocorrencia), list(valor_reclamado::DOUBLE)
     FROM (SELECT DISTINCT * FROM sinistros)

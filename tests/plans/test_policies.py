@@ -1,6 +1,6 @@
 from datetime import date, datetime
 
-from coverbook.plans.policies import history, queries, terms
+from coverbook.plans.policies import history, queries, renewals, terms
 from coverbook.schema import POLICIES, POLICY_CHANGES
 from tests.support import assert_matches_definition, frame, rows_of, tuples
 
@@ -28,7 +28,7 @@ def test_a_renewal_follows_the_latest_end_within_thirty_days(spark):
         ramo="Auto",
         premio_anual=10,
     )
-    chains = terms.policy_renewal_chains(frame(spark, POLICIES, rows)).filter("renovacoes > 0")
+    chains = renewals.policy_renewal_chains(frame(spark, POLICIES, rows)).filter("renovacoes > 0")
     assert sorted(tuples(chains)) == [
         (4, 2, 2, 1, date(2019, 2, 1), 20),
         (6, 4, 2, 2, date(2019, 2, 1), 30),

@@ -1,6 +1,7 @@
 """What the jobs show between batches, as rows come in a telling order."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,8 +20,12 @@ class Inbox:
         self.stream = feeds.folder_feed(spark, self.folder, table)
 
     def deliver(self, rows):
-        name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.table, rows), self.folder / name)
+        """Add a file that is dated a year before the one delivered last."""
+        earlier = len(list(self.folder.iterdir()))
+        path = self.folder / f"{earlier}.parquet"
+        pq.write_table(arrow_table(self.table, rows), path)
+        dated = datetime(2024 - earlier, 1, 1).timestamp()
+        os.utime(path, (dated, dated))
 
 
 @pytest.fixture

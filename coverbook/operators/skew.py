@@ -45,31 +45,33 @@ def distinct_within(rows: DataFrame, clustering: Sequence[str], hot_copies: bool
 
 @dataclass(frozen=True)
 class _HotKeys:
-    """The hashes of the hot values of a key, and how many tasks the hottest one needs."""
+    """The hashes of a key's hot values, by the number of ways in which each is split.
+
+    That number follows the value's share of the rows, so all hot values together get at most a few
+    salts per share.
+    """
 
     key: str
-    hashes: list[int]
-    ways: int
+    by_ways: dict[int, list[int]]
     hot_copies: bool
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_id: str | None) -> "_HotKeys":
         sample = sample_shares(rows).select(F.xxhash64(key), F.xxhash64(row_id or key)).collect()
-        per_key = Counter(key_hash for key_hash, _ in sample)
-        per_row = Counter(row_hash for _, row_hash in sample)
-        return cls(
-            key=key,
-            hashes=sorted(value for value, seen in per_key.items() if seen >= SAMPLES_PER_SHARE),
-            ways=2 * max(per_key.values(), default=0) // SAMPLES_PER_SHARE,
-            hot_copies=max(per_row.values(), default=0) >= SAMPLES_PER_SHARE,
-        )
+        by_ways: dict[int, list[int]] = {}
+        for key_hash, seen in Counter(key_hash for key_hash, _ in sample).most_common():
+            if shares := seen // SAMPLES_PER_SHARE:
+                by_ways.setdefault(2 ** shares.bit_length(), []).append(key_hash)
+        most_copies = max(Counter(row_hash for _, row_hash in sample).values(), default=0)
+        return cls(key, by_ways, hot_copies=most_copies >= SAMPLES_PER_SHARE)
 
     @property
     def clustering(self) -> list[str]:
-        return [self.key, _SALT] if self.hashes else [self.key]
+        return [self.key, _SALT] if self.by_ways else [self.key]
 
     def _ways_for(self, key: Column | str) -> Column:
-        return F.when(F.xxhash64(key).isin(self.hashes), self.ways).otherwise(1)
+        hot = (F.when(F.xxhash64(key).isin(hashes), ways) for ways, hashes in self.by_ways.items())
+        return F.coalesce(*hot, F.lit(1))
 
     def scatter(self, rows: DataFrame, row_id: str | None) -> DataFrame:
         """Give each row of a hot key one salt, and drop copies if rows have an id.
@@ -77,7 +79,7 @@ class _HotKeys:
         A salt never depends on row order, so a task that is run again repeats its choices. Copies
         that are kept differ in nothing but the partition they come from.
         """
-        if self.hashes:
+        if self.by_ways:
             identity = [row_id] if row_id else [*rows.columns, F.spark_partition_id()]
             salt = F.pmod(F.xxhash64(*identity), self._ways_for(self.key))
             rows = rows.withColumn(_SALT, salt.cast("int"))
@@ -85,7 +87,7 @@ class _HotKeys:
 
     def replicate(self, table: DataFrame, key: Column) -> DataFrame:
         """Repeat the rows of each hot key once for every salt."""
-        if not self.hashes:
+        if not self.by_ways:
             return table
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways_for(key) - 1)))
 

@@ -1,4 +1,7 @@
-"""Customers who were registered more than once, under the same name or a mistyped one."""
+"""Customers who were registered more than once, under the same name or a mistyped one.
+
+A re-sent policy counts once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

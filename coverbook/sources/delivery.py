@@ -51,6 +51,11 @@ class Delivery:
         reader = files.arrivals(self.spark, files_per_batch)
         return _named(reader.text(self.path(table), lineSep=self.line_end))
 
+    def register_views(self) -> None:
+        """Make the records of the four tables queryable by name, straight from the files."""
+        for table in schema.CORE_TABLES:
+            records(self.lines(table), table).drop("arquivo").createOrReplaceTempView(table)
+
 
 def _named(text: DataFrame) -> DataFrame:
     if _ORIGIN in text.columns:

@@ -23,13 +23,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not root and not is_single_machine(spark):
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and not (current or "").startswith(files.qualified(spark, named)):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not is_single_machine(spark):
             raise RuntimeError(
                 f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach."
             )
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="coverbook-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="coverbook-"))
     return context.getCheckpointDir()
 
 

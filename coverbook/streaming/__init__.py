@@ -1,5 +1,6 @@
 """Jobs that keep a stored result current as rows arrive, and resume exactly after a stop.
 
 Rows can be more than a year late and a copy can follow its original at any distance, so these jobs
-set no watermark: nothing is dropped for being late, and the ids seen are kept in RocksDB.
+set no watermark: nothing is dropped for being late, and the ids seen are kept in RocksDB. A re-sent
+row counts once unless a job says otherwise.
 """

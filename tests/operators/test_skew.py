@@ -48,6 +48,13 @@ def test_lookup_equals_a_plain_join_and_overloads_no_task(spark, hot, how, once_
     assert largest_task(joined) < SIZE / 6
 
 
+def test_many_warm_keys_are_not_repeated_as_often_as_the_hottest(spark):
+    rows = spark.range(SIZE).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 200)"))
+    hot = skew._HotKeys.find(rows, "key", "id")
+    repeated = hot.replicate(rows.select("key").distinct(), F.col("key"))
+    assert 300 < repeated.count() < 2 * 24 * skew.SHARES_PER_PARTITION
+
+
 def test_lookup_refuses_joins_that_salting_would_distort(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(3), spark.range(3), "id", "full")

@@ -39,6 +39,14 @@ def test_a_folder_may_hold_compressed_and_headless_files(spark, tmp_path):
     assert rejects(lines, schema.PAYMENTS).isEmpty()
 
 
+def test_delivered_files_can_be_queried_by_name_without_loading_them(spark, tmp_path):
+    for table in schema.CORE_TABLES:
+        (tmp_path / f"{table}.csv").write_text(f"{HEADER}\n7,1,9.9,2020-01-01,Pago\n")
+    Delivery(spark, tmp_path).register_views()
+    unknown = "SELECT pagamento_id FROM pagamentos ANTI JOIN apolices USING (apolice_id)"
+    assert tuples(spark.sql(unknown)) == [(7,)]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="apolices.csv"):
         Delivery(spark, tmp_path).lines(schema.POLICIES)

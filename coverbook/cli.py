@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,39 +14,57 @@ from coverbook.sources import files, synthetic
 from coverbook.sources.book import Book
 from coverbook.sources.delivery import Delivery
 
-ROWS_SHOWN = 70
+ROWS_SHOWN = 100
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _show(title: str, rows: DataFrame) -> None:
+    print(title)
+    rows.show(ROWS_SHOWN, truncate=40)
+
+
+def _show_reports(spark: SparkSession, folder: str, reports: Sequence[publishing.Report]) -> None:
+    for report in reports:
+        _show(report.name, files.read_table(spark, folder, report.name).orderBy("posicao"))
+
+
+def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a synthetic book as CSV."""
     tables = synthetic.generate_tables(spark, args.scale, args.seed)
-    return exporting.export_tables(tables, args.output)
+    _show("Control totals", exporting.export_tables(tables, args.output))
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV files into a Parquet book."""
-    return loading.load_delivery(Delivery(spark, args.input), Book(spark, args.output))
+    accounts = loading.load_delivery(Delivery(spark, args.input), Book(spark, args.output))
+    _show("Lines per file", accounts.orderBy("rejeitadas", ascending=False))
 
 
-def _summarize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV files and publish the five short reports."""
-    return publishing.summarize_delivery(Delivery(spark, args.input), args.output, args.as_of)
+    publishing.summarize_delivery(Delivery(spark, args.input), args.output, args.as_of)
+    _show_reports(spark, args.output, publishing.SHORT_REPORTS)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the five full reports on a Parquet book, or finish a run that was stopped."""
-    return publishing.publish_reports(Book(spark, args.input), args.output, args.as_of)
+    publishing.publish_reports(Book(spark, args.input), args.output, args.as_of)
+    _show_reports(spark, args.output, publishing.FULL_REPORTS)
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill in the history of the lapse report for the month ends in a range."""
     book = Book(spark, args.input)
-    return backfill.backfill_lapse_history(book, args.output, args.first, args.last, args.rerun)
+    history = backfill.backfill_lapse_history(book, args.output, args.first, args.last, args.rerun)
+    _show(backfill.HISTORY, history.orderBy("data_base", "ramo", "risco_lapso"))
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any query on a Parquet book, and store its result under the query's name."""
-    return files.write_table(all_queries()[args.name](spark, args.input), args.output, args.name)
+    query = all_queries()[args.name]
+    given = {"output_dir": args.output, "as_of": args.as_of}
+    taken = {name: given[name] for name in signature(query).parameters if name in given}
+    result = query(spark, args.input, **taken)
+    _show(args.name, files.write_table(result, args.output, args.name))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -63,14 +82,17 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--scale", type=float, default=1, help="1 makes 500 customers")
     generate.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
     command(_load, "input", "output")
-    for report in (command(_summarize, "input", "output"), command(_publish, "input", "output")):
-        report.add_argument("--as-of", type=date.fromisoformat, help="default: today")
     history = command(_backfill, "input", "output")
     history.add_argument("--first", type=date.fromisoformat, required=True)
     history.add_argument("--last", type=date.fromisoformat, required=True)
     history.add_argument("--rerun", action="store_true", help="also replace finished dates")
-    query = command(_query, "input", "output")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    for run in (_summarize, _publish, _query):
+        dated = command(run, "input", "output")
+        dated.add_argument(
+            "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
+        )
+        if run is _query:
+            dated.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     return parser
 
 
@@ -79,6 +101,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
     try:
-        args.run(build_session(), args).show(ROWS_SHOWN, truncate=40)
+        args.run(build_session(), args)
     except (FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -12,17 +12,18 @@ def test_from_a_generated_book_to_published_reports(spark, tmp_path, capsys):
     files, book, reports = tmp_path / "csv", tmp_path / "book", tmp_path / "reports"
     run("generate", files)
     run("summarize", files, book, "--as-of", "2024-02-01")
-    assert "Residencial" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "Residencial" in shown and "percentil_ltv_segmento" in shown
     sizes = [spark.read.parquet(str(book / r.name)).count() for r in publishing.SHORT_REPORTS]
     assert sizes == [5, 10, 12, 10, 10]
     assert spark.table("pagamentos").count() == 2_000
 
     run("publish", book, reports)
     run("backfill", book, reports, "--first", "2023-01-01", "--last", "2023-02-28")
-    run("query", book, reports, "policy_term_audit")
+    run("query", book, reports, "masked_customer_export")
     expected = {report.name for report in publishing.FULL_REPORTS}
     stored = {path.name for path in reports.glob("[a-z]*")}
-    assert stored == expected | {backfill.HISTORY, "policy_term_audit"}
+    assert stored == expected | {backfill.HISTORY, "masked_customer_export", "clientes"}
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):

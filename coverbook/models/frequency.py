@@ -19,7 +19,9 @@ RATING_FACTORS = {
     "estado": schema.STATES,
     "score_risco": tuple(range(schema.LOWEST_SCORE, schema.HIGHEST_SCORE + 1)),
 }
-MAX_NEWTON_STEPS = 500
+MAX_NEWTON_STEPS = 2_000
+# One factor can grow as another shrinks without changing the fit, so each step needs a little drag.
+DAMPING = 1e-14
 
 HISTORY_YEARS = 5
 MIN_MONTHS_WITH_CLAIMS = 24
@@ -40,7 +42,7 @@ def _rating_cells(customers: DataFrame, policies: DataFrame, claims: DataFrame)
     )
 
 
-def _balanced_factors(design: np.ndarray, policies: np.ndarray, claims: np.ndarray) -> np.ndarray:
+def balanced_factors(design: np.ndarray, policies: np.ndarray, claims: np.ndarray) -> np.ndarray:
     """One factor per column of ``design``, such that each column's expected claims are its own.
 
     These are the likelihood equations of a Poisson model. Newton's method solves them even for
@@ -55,7 +57,8 @@ def _balanced_factors(design: np.ndarray, policies: np.ndarray, claims: np.ndarr
         if np.allclose(design.T @ expected, observed, rtol=1e-9, atol=1e-7):
             return np.where(without_claims, 0.0, np.exp(logs))
         curvature = design.T @ (design * expected[:, None])
-        step = np.linalg.lstsq(curvature, observed - design.T @ expected, rcond=1e-14)[0]
+        curvature += np.diag(DAMPING * (np.diag(curvature) + 1))
+        step = np.linalg.solve(curvature, design.T @ (claims - expected))
         logs += step / max(np.abs(design @ step).max(), 1.0)
     raise ArithmeticError("The rating factors did not converge.")
 
@@ -72,7 +75,7 @@ def claim_frequency_relativities(
     levels = [(name, value) for name, values in RATING_FACTORS.items() for value in values]
     totals = cells.collect()
     design = np.array([[cell[name] == value for name, value in levels] for cell in totals], float)
-    factors = _balanced_factors(
+    factors = balanced_factors(
         design.reshape(len(totals), len(levels)),
         np.array([cell.total_apolices for cell in totals], float),
         np.array([cell.qtd_sinistros for cell in totals], float),

@@ -51,6 +51,16 @@ def test_relativities_balance_where_a_cell_must_tend_to_zero(spark):
     )
 
 
+def test_factors_balance_in_sparse_tables_with_counts_from_one_to_billions():
+    for draw in map(np.random.default_rng, range(200)):
+        levels = draw.integers([0, 5, 13], [5, 13, 23], size=(25, 3))
+        design = np.eye(23)[levels].sum(axis=1)
+        policies, claims = np.ceil(10 ** draw.uniform(0, 10, size=(2, 25)))
+        claims *= draw.random(25) < 0.6
+        expected = policies * frequency.balanced_factors(design, policies, claims)[levels].prod(1)
+        assert design.T @ expected == pytest.approx(design.T @ claims, rel=1e-6, abs=1e-4)
+
+
 LOSS_MONTHS = """
     SELECT ramo, list(date_diff('month', DATE '2019-01-01', data_ocorrencia)) AS months
     FROM (SELECT DISTINCT * FROM sinistros WHERE year(data_ocorrencia) BETWEEN 2019 AND 2023)

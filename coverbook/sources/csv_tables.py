@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from coverbook.sources import files
 
+# Files with line breaks in their text cannot be split, so none should be much work for one task.
+ROWS_PER_FILE = 1_000_000
+
 # Quotes are doubled rather than escaped with a backslash, and text keeps its outer spaces.
 _DIALECT = {
     "header": True,
@@ -40,5 +43,6 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     Null and empty text are both written as an empty field. Everything else comes back unchanged.
     """
     path = files.output_path(rows.sparkSession, folder, name)
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite", emptyValue="", lineSep="\n")
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")
     return read_csv(rows.sparkSession, path, rows.schema, line_breaks=True)

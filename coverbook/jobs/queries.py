@@ -14,7 +14,7 @@ from coverbook.jobs import backfill, exporting, loading, merging, publishing
 from coverbook.sources import synthetic
 from coverbook.sources.book import CLOSING_DAY, REPORTING_DATE, Book
 from coverbook.sources.csv_inference import infer_file_schemas
-from coverbook.sources.delivery import records, restore_delivery
+from coverbook.sources.delivery import records, restore_delivery, with_archived_names
 from coverbook.sources.scratch import scratch_folder
 
 
@@ -33,8 +33,9 @@ def csv_portfolio_load(
     spark: SparkSession, book_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all delivered files, and count the loaded and the rejected lines of each."""
-    delivery = restore_delivery(Book(spark, book_dir).csv_lines)
-    return loading.load_delivery(delivery, Book(spark, output_dir or scratch_folder(spark, "load")))
+    archive = Book(spark, book_dir).csv_lines
+    target = Book(spark, output_dir or scratch_folder(spark, "load"))
+    return with_archived_names(loading.load_delivery(restore_delivery(archive), target), archive)
 
 
 def csv_to_summary_reports(

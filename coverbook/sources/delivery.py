@@ -7,7 +7,7 @@ says rather than by its place, so a file that lacks one loses no record.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook import schema
@@ -20,6 +20,8 @@ LINES_PER_PART = 1_000_000
 
 # Each part of a restored file lies in a folder `origem=<part number>_<URL-encoded file name>`.
 _ORIGIN = "origem"
+# Even when every character has to be escaped again, this fits the 255 bytes of a folder name.
+_LONGEST_ENCODED_NAME = 75
 
 
 @dataclass(frozen=True)
@@ -110,13 +112,30 @@ def rejects(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _restored_name() -> Column:
+    fits = F.length(F.url_encode("arquivo")) <= _LONGEST_ENCODED_NAME
+    return F.when(fits, F.col("arquivo")).otherwise(F.sha1("arquivo"))
+
+
+def with_archived_names(per_file: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give a report on restored files the names that were too long to restore them under."""
+    shortened = archive.select(_restored_name().alias("arquivo"), F.col("arquivo").alias("whole"))
+    names = shortened.filter(F.col("arquivo") != F.col("whole")).distinct()
+    return (
+        per_file.join(names, "arquivo", "left")
+        .withColumn("arquivo", F.coalesce("whole", "arquivo"))
+        .select(*per_file.columns)
+    )
+
+
 def restore_delivery(archive: DataFrame, tables: Sequence[str] = schema.CORE_TABLES) -> Delivery:
     """Turn archived lines back into headed CSV files in scratch space, to process them again.
 
     A long file comes back as several parts, each with a header, so that no task writes all of it.
+    A file with a very long name comes back under a digest of that name.
     """
     spark, part = archive.sparkSession, ["tabela", _ORIGIN]
-    name = F.url_encode("arquivo")
+    name = F.url_encode(_restored_name())
     lines = archive.filter(F.col("tabela").isin(*tables) & (F.col("numero") != 1)).select(
         "tabela",
         F.concat_ws("_", quotient("numero", LINES_PER_PART), name).alias(_ORIGIN),

@@ -6,7 +6,7 @@ from coverbook import schema
 from coverbook.catalog import all_queries
 from coverbook.jobs import loading, publishing, queries
 from coverbook.sources.book import Book
-from coverbook.sources.delivery import Delivery
+from coverbook.sources.delivery import Delivery, with_archived_names
 from tests.support import (
     Interrupted,
     assert_matches_definition,
@@ -72,8 +72,9 @@ def test_a_load_replaces_named_tables_and_quarantine(spark, odd_book, sample_boo
     )
     quarantine = spark.read.parquet(Book(spark, tmp_path).path(loading.QUARANTINE))
     assert sum(column(quarantine, "ocorrencias")) == sum(column(accounts, "rejeitadas")) > 0
-    archived = tuples(Book(spark, odd_book).csv_lines, "arquivo", "texto")
-    assert set(tuples(quarantine, "arquivo", "texto")) <= set(archived)
+    archive = Book(spark, odd_book).csv_lines
+    set_aside = tuples(with_archived_names(quarantine, archive), "arquivo", "texto")
+    assert set(set_aside) <= set(tuples(archive, "arquivo", "texto"))
 
 
 def test_no_real_name_reaches_the_masked_export(spark, odd_book, tmp_path):

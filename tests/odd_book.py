@@ -192,7 +192,7 @@ class _Maker:
     def csv_lines(self):
         lines = []
         for table, rows in self.core_tables().items():
-            names = [f"{table} 1+1=2%.csv", "_compartilhado/é:1.csv", "0017", ""]
+            names = [f"{table} 1+1=2%.csv", "_compartilhado/é:1.csv", "0017", "", "apólices" * 40]
             for index, name in enumerate(names):
                 quoting = csv.QUOTE_ALL if index == 1 else csv.QUOTE_MINIMAL
                 header = self.csv_line(schema.SCHEMAS[table].names, quoting)

@@ -16,6 +16,12 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def strings(texts: pa.Array) -> list[str]:
+    """The texts as Python strings. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    data, bounds = utf8(texts)
+    return [str(data[low:high], "utf-8", "replace") for low, high in zip(bounds, bounds[1:])]
+
+
 def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of :func:`utf8`, without copying the bytes."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]

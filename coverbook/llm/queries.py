@@ -1,9 +1,13 @@
 """Each operator with its production settings, over the tables in a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.llm import mixing, packing, quality
+from coverbook.llm import language, mixing, packing, quality, search
+from coverbook.llm.near_duplicates import duplicate_classes
+from coverbook.llm.personal_data import BASE_DETECTORS
+from coverbook.llm.repeats import remove_repeats
+from coverbook.llm.sanitising import sanitise
 from coverbook.llm.token_counts import count_tokens
 from coverbook.llm.tokenizing import tokenizer_file
 from coverbook.sources import files
@@ -11,6 +15,9 @@ from coverbook.sources import files
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
+QUANTISATION_SCALE = 64
+QUERY_STRIDE = 20
+NEIGHBOURS = 20
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -49,6 +56,62 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return mixing.mix_sources(documents, mixing.damped_weights(documents))
 
 
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much of every document has occurred before, and a digest of what is left."""
+    cleaned = remove_repeats(_table(spark, corpus_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    classes = duplicate_classes(_table(spark, corpus_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def language_id(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the held-out third of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = _table(spark, corpus_dir, "documents").withColumn("held_out", held_out)
+    model = language.fit_language_model(documents.filter(~F.col("held_out")))
+    identified = language.identify_languages(documents, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's personal data by kind, and all the spans that sanitising it would change."""
+    kinds = [detector.kind for detector in BASE_DETECTORS]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def joined(spans: Column) -> Column:
+        described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", described)
+
+    return sanitise(_table(spark, corpus_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(joined(of_kind(*kinds)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """For every twentieth embedding, the others with the highest quantised inner product."""
+    vectors = _table(spark, corpus_dir, "embeddings").select(
+        F.col("vec_id").alias("id"),
+        search.quantised("embedding", QUANTISATION_SCALE).alias("vector"),
+    )
+    queries = vectors.filter(F.col("id") % QUERY_STRIDE == 0)
+    return search.top_inner_products(queries, vectors, NEIGHBOURS).withColumnRenamed("id", "vec_id")
+
+
 def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     documents = _table(spark, corpus_dir, "documents")

@@ -1,10 +1,13 @@
 """Merging the change feeds into stored tables, batch by batch in order of arrival.
 
-A batch is numbered by the latest arrival time in it. The stored table therefore knows how far the
-feed has been merged, and a later run, whether after a stop or on a longer feed, goes on from there.
+Every change that a run is given is merged, however early it arrived. Batches are numbered in
+sequence, and a change counts only if it was made after the stored row. So a run after a stop, on
+a feed that has grown at either end, or on the same feed again ends with the same table.
 """
 
+import sys
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,17 +38,18 @@ def _merge_by_arrival(
     batches: int,
     after_batch: Callable[[], None] = lambda: None,
 ) -> None:
-    """Merge the changes that arrived since the table's last batch, in batches of similar size."""
+    """Merge all the changes, earliest arrivals first, in batches of similar size."""
     arrival = _arrival()
     fractions = [batch / batches for batch in range(1, batches + 1)]
-    pending = changes.filter(arrival > table.version)
-    quantiles, latest = pending.agg(F.percentile_approx(arrival, fractions), F.max(arrival)).first()
+    quantiles, latest = changes.agg(F.percentile_approx(arrival, fractions), F.max(arrival)).first()
     if latest is None:
         return
-    for until in sorted({min(quantile, latest) for quantile in quantiles[:-1]} | {latest}):
-        batch = changes.filter(arrival.between(table.version + 1, until))
+    # The last batch is open-ended, so that it also takes rows that land while the others run.
+    cuts = sorted({quantile for quantile in quantiles[:-1] if quantile < latest})
+    for after, until in pairwise([0, *cuts, sys.maxsize]):
+        batch = changes.filter((arrival > after) & (arrival <= until))
         with staged_briefly(changes.sparkSession, table.deciding(batch)) as deciding:
-            table.merge(deciding, until)
+            table.merge(deciding, table.version + 1)
         after_batch()
 
 

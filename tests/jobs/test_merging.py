@@ -3,36 +3,56 @@ import pytest
 from coverbook import schema
 from coverbook.jobs import merging, queries
 from coverbook.sources.book import Book
-from coverbook.sources.changing_table import ChangingTable
-from tests.support import Interrupted, assert_matches_definition, interrupt_after_write
+from tests.support import (
+    Interrupted,
+    assert_matches_definition,
+    frame,
+    interrupt_after_write,
+    rows_of,
+    tuples,
+)
 
+MERGES = {
+    queries.policies_upsert: (merging.merge_policy_changes, schema.POLICIES, schema.POLICY_CHANGES),
+    queries.claims_upsert_restatement: (
+        merging.merge_claim_changes,
+        schema.CLAIMS,
+        schema.CLAIM_CHANGES,
+    ),
+}
 
-def test_changes_may_be_applied_backwards_and_twice(spark, odd_book, tmp_path):
-    book, table = Book(spark, odd_book), ChangingTable(spark, tmp_path, schema.POLICIES)
-    table.load(book.policies)
-    for version, months in enumerate(["6, 7", "4, 5", "2, 3", "4, 5"], 1):
-        batch = book.policy_changes.filter(f"month(alterado_em) IN ({months})")
-        table.merge(table.deciding(batch), version)
-    assert_matches_definition(table.read(), queries.policies_upsert, odd_book)
 
+@pytest.mark.parametrize("query", MERGES)
+def test_the_late_half_then_the_early_half_then_a_replay(spark, odd_book, tmp_path, query):
+    merge, *tables = MERGES[query]
+    extract, changes = map(Book(spark, odd_book).table, tables)
+    merge(extract, changes.filter("month(recebido_em) >= 5"), tmp_path, batches=1)
+    merged = merge(extract, changes.filter("month(recebido_em) < 5"), tmp_path, batches=1)
+    assert_matches_definition(merged, query, odd_book)
+    assert_matches_definition(merge(extract, changes, tmp_path, batches=2), query, odd_book)
 
-def test_a_later_run_takes_up_only_what_has_arrived_since(spark, odd_book, tmp_path):
-    book = Book(spark, odd_book)
-    early = book.policy_changes.filter("month(recebido_em) < 5")
-    merging.merge_policy_changes(book.policies, early, tmp_path, batches=1)
-    for _ in range(2):
-        current = merging.merge_policy_changes(book.policies, book.policy_changes, tmp_path, 2)
-    assert_matches_definition(current, queries.policies_upsert, odd_book)
-    assert len(list((tmp_path / schema.POLICIES).iterdir())) == 4
 
+def test_a_row_that_lands_later_with_the_same_arrival_time_is_merged(spark, tmp_path):
+    times = {"operacao": "I", "alterado_em": "2024-02-01", "recebido_em": "2024-02-02"}
+    changes = rows_of("movimento_id apolice_id", (1, 10), (2, 20), **times)
+    for landed in (changes[:1], changes):
+        feed = frame(spark, schema.POLICY_CHANGES, landed)
+        merged = merging.merge_policy_changes(frame(spark, schema.POLICIES), feed, tmp_path)
+    assert sorted(tuples(merged, "apolice_id")) == [(10,), (20,)]
 
-@pytest.mark.parametrize("table", [schema.CLAIMS, merging.MONTHLY_TOTALS])
-def test_a_stop_after_either_table_loses_and_doubles_nothing(
-    spark, odd_book, tmp_path, monkeypatch, table
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (queries.policies_upsert, schema.POLICIES),
+        (queries.claims_upsert_restatement, schema.CLAIMS),
+        (queries.claims_upsert_restatement, merging.MONTHLY_TOTALS),
+    ],
+)
+def test_a_stop_after_any_table_loses_and_doubles_nothing(
+    spark, odd_book, tmp_path, monkeypatch, query, table
 ):
     interrupt_after_write(monkeypatch, f"/{table}/", times=2)
     with pytest.raises(Interrupted):
-        queries.claims_upsert_restatement(spark, odd_book, tmp_path)
-    book = Book(spark, odd_book)
-    months = merging.merge_claim_changes(book.claims, book.claim_changes, tmp_path, batches=1)
-    assert_matches_definition(months, queries.claims_upsert_restatement, odd_book)
+        query(spark, odd_book, tmp_path)
+    assert_matches_definition(query(spark, odd_book, tmp_path), query, odd_book)

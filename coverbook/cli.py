@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.catalog import all_queries
 from coverbook.jobs import backfill, exporting, loading, publishing
+from coverbook.schema import CORE_TABLES
 from coverbook.session import build_session
-from coverbook.sources import files, synthetic
+from coverbook.sources import files
 from coverbook.sources.book import Book
 from coverbook.sources.delivery import Delivery
 
@@ -27,9 +28,9 @@ def _show_reports(spark: SparkSession, folder: str, reports: Sequence[publishing
         _show(report.name, files.read_table(spark, folder, report.name).orderBy("posicao"))
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a synthetic book as CSV."""
-    tables = synthetic.generate_tables(spark, args.scale, args.seed)
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the four tables of a Parquet book as CSV."""
+    tables = dict(zip(CORE_TABLES, Book(spark, args.input).core_tables()))
     _show("Control totals", exporting.export_tables(tables, args.output))
 
 
@@ -78,9 +79,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(folder, help=f"{folder} folder or URI")
         return added
 
-    generate = command(_generate, "output")
-    generate.add_argument("--scale", type=float, default=1, help="1 makes 500 customers")
-    generate.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
+    command(_export, "input", "output")
     command(_load, "input", "output")
     history = command(_backfill, "input", "output")
     history.add_argument("--first", type=date.fromisoformat, required=True)

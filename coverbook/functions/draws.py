@@ -6,7 +6,6 @@ Unlike ``rand``, they are the same under any partitioning and when a task is run
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -35,10 +34,6 @@ class Draws:
         """A whole number from ``low`` to ``high``, both included."""
         return F.floor(self.uniform(name) * (high - low + 1)) + low
 
-    def day(self, name: str, first: date, last: date) -> Column:
-        """A date from ``first`` to ``last``, both included."""
-        return F.date_add(F.lit(first), self.integer(name, 0, (last - first).days).cast("int"))
-
     def choice(self, name: str, weights: Mapping[str | int, float]) -> Column:
         """One of the keys of ``weights``, each in proportion to its weight."""
         *bounds, whole = accumulate(weights.values())
@@ -47,15 +42,6 @@ class Draws:
         earlier = (F.when(point < bound, value) for bound, value in zip(bounds, values))
         return F.coalesce(*earlier, F.lit(last))
 
-    def normal(self, name: str, mean: float, deviation: float) -> Column:
-        """A normally distributed number, by the Box-Muller transform."""
-        radius = F.sqrt(self.exponential(f"{name}:radius", 2.0))
-        return mean + deviation * radius * F.cos(self.uniform(f"{name}:angle", 0.0, math.tau))
-
-    def exponential(self, name: str, mean: float) -> Column:
-        """An exponentially distributed number."""
-        return -mean * F.ln(self.uniform(name))
-
     def resample_count(self, name: str) -> Column:
         """How often a row comes up when a large table is redrawn with replacement."""
         counts = range(_LARGEST_POISSON_COUNT + 1)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook import schema
 from coverbook.functions.arithmetic import money_as_doubles
 from coverbook.jobs import backfill, exporting, loading, merging, publishing
-from coverbook.sources import synthetic
 from coverbook.sources.book import CLOSING_DAY, REPORTING_DATE, Book
 from coverbook.sources.csv_inference import infer_file_schemas
 from coverbook.sources.delivery import records, restore_delivery, with_archived_names
@@ -95,23 +94,3 @@ def claims_upsert_restatement(
     """Which months' paid totals the late and corrected claims have changed."""
     book, folder = Book(spark, book_dir), output_dir or scratch_folder(spark, "claims")
     return money_as_doubles(merging.merge_claim_changes(book.claims, book.claim_changes, folder))
-
-
-def synthetic_customers(spark: SparkSession, book_dir: str) -> DataFrame:
-    """A stand-in for the customers, safe to test with: real ids, everything else drawn."""
-    return synthetic.draw_customers(Book(spark, book_dir).customers)
-
-
-def synthetic_policies(spark: SparkSession, book_dir: str) -> DataFrame:
-    """A stand-in for the policies that keeps their holders, and so the book's skew and copies."""
-    return money_as_doubles(synthetic.draw_policies(Book(spark, book_dir).policies))
-
-
-def synthetic_claims(spark: SparkSession, book_dir: str) -> DataFrame:
-    """A stand-in for the claims that keeps the policies they were filed on."""
-    return money_as_doubles(synthetic.draw_claims(Book(spark, book_dir).claims))
-
-
-def synthetic_payments(spark: SparkSession, book_dir: str) -> DataFrame:
-    """A stand-in for the instalments that keeps the policies they were billed to."""
-    return money_as_doubles(synthetic.draw_payments(Book(spark, book_dir).payments))

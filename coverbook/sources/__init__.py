@@ -1 +1 @@
-"""Reading and writing: Parquet books, CSV deliveries, stored tables and synthetic data."""
+"""Reading and writing: Parquet books, CSV deliveries and stored tables."""

@@ -2,16 +2,15 @@ WITH terms AS (
     SELECT DISTINCT * FROM apolices
     WHERE cliente_id IS NOT NULL AND ramo IS NOT NULL AND data_inicio < data_fim
 ),
+predecessors AS (
+    SELECT first(earlier.apolice_id ORDER BY earlier.data_fim DESC, earlier.apolice_id) AS apolice_id
+    FROM terms AS later JOIN terms AS earlier USING (cliente_id, ramo)
+    WHERE later.data_inicio - earlier.data_fim BETWEEN 0 AND 30
+    GROUP BY later.apolice_id
+),
 judged AS (
-    SELECT
-        *,
-        EXISTS (
-            FROM terms AS later
-            WHERE later.cliente_id = term.cliente_id
-                AND later.ramo = term.ramo
-                AND later.data_inicio - term.data_fim BETWEEN 0 AND 30
-        ) AS retained
-    FROM terms AS term
+    SELECT *, apolice_id IN (FROM predecessors) AS retained
+    FROM terms
     WHERE DATE '2024-02-01' - data_fim > 30
 )
 SELECT

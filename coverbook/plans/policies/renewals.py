@@ -6,7 +6,7 @@ policy in the same line that ended last within 30 days before its start; the low
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero, percentage, total
@@ -21,7 +21,7 @@ RENEWAL_GRACE_DAYS = 30
 _RELATIONSHIP = ("cliente_id", "ramo")
 
 
-def _timeline(policies: DataFrame, order: list[Column]) -> SlicedWindow:
+def _timeline(policies: DataFrame) -> SlicedWindow:
     """Each customer's terms in a line, as one row for the ``day`` each ``starts`` or ends."""
     day = F.when(F.col("starts"), F.col("data_inicio")).otherwise(F.col("data_fim"))
     events = (
@@ -29,6 +29,8 @@ def _timeline(policies: DataFrame, order: list[Column]) -> SlicedWindow:
         .withColumn("starts", F.explode(F.lit([False, True])))
         .select("apolice_id", *_RELATIONSHIP, "premio_anual", "starts", day.alias("day"))
     )
+    # Ends come before the starts of the same day, and the lowest id among them comes last.
+    order = ["day", "starts", *descending("apolice_id")]
     return SlicedWindow.over(events, _RELATIONSHIP, order, distinct=True)
 
 
@@ -36,9 +38,8 @@ def policy_renewal_chains(policies: DataFrame) -> DataFrame:
     """Trace each policy back through its renewals to the first term, however many there are."""
     starts, day, ended = F.col("starts"), F.col("day"), F.col("ended")
     predecessor = F.when(days_between(ended["day"], day) <= RENEWAL_GRACE_DAYS, ended["apolice_id"])
-    # Ends come before the starts of the same day, and the lowest id among them comes last.
     nodes = (
-        _timeline(policies, [day, starts, *descending("apolice_id")])
+        _timeline(policies)
         .measure(ended=measures.latest_known(F.when(~starts, F.struct("apolice_id", day))))
         .filter(starts)
         .select(
@@ -67,16 +68,16 @@ def policy_renewal_chains(policies: DataFrame) -> DataFrame:
 
 
 def policy_retention_rates(policies: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Of the terms that ended in each quarter, how many were followed by a new one in time.
+    """Of the terms that ended in each quarter, how many are the predecessor of a later one.
 
-    Terms that ended too recently for their grace period to have run out are not judged yet.
+    A new term retains only one old one. Terms that ended too recently for their grace period to
+    have run out are not judged yet.
     """
     starts, day, premium = F.col("starts"), F.col("day"), F.col("premio_anual")
     retained = days_between(day, "next_start") <= RENEWAL_GRACE_DAYS
-    # Going back in time, the latest start seen is the first one on or after the end.
     return (
-        _timeline(policies, [-F.unix_date(day), ~starts, F.col("apolice_id")])
-        .measure(next_start=measures.latest_known(F.when(starts, day)))
+        _timeline(policies)
+        .measure(next_start=measures.following(F.when(starts, day)))
         .filter(~starts & (days_between(day, reporting_day(as_of)) > RENEWAL_GRACE_DAYS))
         .groupBy("ramo", F.trunc(day, "quarter").alias("trimestre"))
         .agg(

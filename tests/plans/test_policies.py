@@ -35,6 +35,19 @@ def test_a_renewal_follows_the_latest_end_within_thirty_days(spark):
     ]
 
 
+def test_one_new_term_retains_only_one_of_two_that_ended(spark):
+    rows = rows_of(
+        f"{TERM} premio_anual",
+        (1, "2022-01-10", "2023-01-10", 100),
+        (2, "2022-01-20", "2023-01-20", 30),
+        (3, "2023-02-01", "2024-01-02", 50),
+        cliente_id=1,
+        ramo="Auto",
+    )
+    rates = renewals.policy_retention_rates(frame(spark, POLICIES, rows), date(2024, 2, 1))
+    assert tuples(rates) == [("Auto", date(2023, 1, 1), 2, 1, 130, 30, 50.0)]
+
+
 def test_versions_skip_empty_changes_and_leave_a_gap_while_deleted(spark):
     changes = rows_of(
         CHANGE,

@@ -212,5 +212,5 @@ def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each class, one row of the document with the lowest id, with all its columns."""
     classes = duplicate_classes(documents, similarity)
-    first = classes.filter(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return documents.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi")
+    first, once = classes.filter("doc_id = class_id"), documents.dropDuplicates(["doc_id"])
+    return once.join(first, once["doc_id"] == first["doc_id"], "left_semi")

@@ -12,27 +12,42 @@ from coverbook.sources import files
 from coverbook.sources.scratch import staged
 
 
+def _sealed(docs: DataFrame, *shown: str) -> DataFrame:
+    """The columns that an operator reads, with all others in one, safe from those that it adds."""
+    others = (docs[_quoted(name)] for name in docs.drop(*shown).columns)
+    return docs.select(*shown, F.struct(*others).alias("others"))
+
+
+def _unsealed(rows: DataFrame, docs: DataFrame, *shown: str) -> DataFrame:
+    return rows.select(*shown, "others.*").select(*map(_quoted, docs.columns))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are far from every labelled language, and label those without one."""
-    identified = language.identify_languages(docs, language.fit_language_model(docs))
-    kept = identified.filter(~F.col("rejected"))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    model = language.fit_language_model(docs)
+    kept = language.identify_languages(_sealed(docs, "text", "lang"), model).filter("NOT rejected")
+    return _unsealed(kept.withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "text", "lang")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
-    return drop_near_duplicates(docs).select(docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rewrite the texts without personal data and the terms that disclose it."""
-    return sanitise(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rewritten = _unsealed(sanitise(_sealed(docs, "doc_id", "text")), docs, "doc_id", "text")
+    return rewritten.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, leaving out the surplus of those that would dominate."""
-    mixed = mixing.mix_sources(docs, mixing.damped_weights(docs))
-    return mixed.filter("in_mix").orderBy("slot", "doc_id").select(docs.columns)
+    mixed = mixing.mix_sources(_sealed(docs, "doc_id", "source"), mixing.damped_weights(docs))
+    return _unsealed(mixed.filter("in_mix").orderBy("slot", "doc_id"), docs, "doc_id", "source")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,13 +45,13 @@ def _file(name: str):
     return resources.files("coverbook").joinpath(*f"{name}.sql".split("/"))
 
 
-def _expanded(name: str) -> str:
+def sql_text(name: str) -> str:
+    """The SQL in the file ``package/name``, with the files that it builds on filled in."""
     text = _file(name).read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: _expanded(include[1]), text)
+    return _INCLUDE.sub(lambda include: sql_text(include[1]), text)
 
 
 def sql_definition(query: Query) -> str | None:
     """The SQL for a query, or None for one that SQL cannot state, such as a model."""
-    _, *package, _ = query.__module__.split(".")
-    name = "/".join([*package, query.__name__])
-    return _expanded(name) if _file(name).is_file() else None
+    name = "/".join([*query.__module__.split(".")[1:-1], query.__name__])
+    return sql_text(name) if _file(name).is_file() else None

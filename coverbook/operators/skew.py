@@ -23,24 +23,43 @@ SAMPLES_PER_SHARE = 8
 # Measured as JSON text, which errs on the large side.
 MAX_BROADCAST_BYTES = 48 * 2**20
 
-_SALT = "_salt"
+# A task may read this many times the average before its later rows are sampled too thinly.
+_UNEVEN_TASKS = 4
+_ALWAYS_AFFORDABLE_DRAWS = 2**17
+
+_SALT, _DRAW = "_salt", "_draw"
 
 
 def sample_shares(rows: DataFrame) -> DataFrame:
-    """A uniform sample of about ``SAMPLES_PER_SHARE`` rows for each share of the table."""
+    """A uniform sample of about ``SAMPLES_PER_SHARE`` rows for each share of the table.
+
+    These are the rows with the lowest random draws, so nothing has to be counted first. The further
+    a task has read, the larger the table must be, and the lower a draw has to be to stand a chance.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(partitions * SHARES_PER_PARTITION, MAX_SHARES)
-    rows_per_share = max(rows.count() / shares, MIN_ROWS_PER_SHARE)
-    return rows.sample(fraction=SAMPLES_PER_SHARE / rows_per_share, seed=0)
+    size = SAMPLES_PER_SHARE * min(partitions * SHARES_PER_PARTITION, MAX_SHARES)
+    tasks = max(rows._jdf.queryExecution().toRdd().getNumPartitions(), 1)
+    per_task = min(size, max(_UNEVEN_TASKS * size, _ALWAYS_AFFORDABLE_DRAWS) / tasks)
+    read_so_far = F.monotonically_increasing_id() % 2**33 + 1
+    chance = F.least(per_task / read_so_far, F.lit(SAMPLES_PER_SHARE / MIN_ROWS_PER_SHARE))
+    drawn = rows.withColumn(_DRAW, F.rand(seed=0)).filter(F.col(_DRAW) < chance)
+    return drawn.orderBy(_DRAW).limit(size).drop(_DRAW)
 
 
-def distinct_within(rows: DataFrame, clustering: Sequence[str], hot_copies: bool) -> DataFrame:
+def distinct_within(
+    rows: DataFrame, clustering: Sequence[str], hot_copies: bool, only: Column | None = None
+) -> DataFrame:
     """Drop copies in the shuffle by ``clustering`` that the next step needs anyway.
 
     That shuffle cannot merge copies before it moves them. So when the copies of one row are hot,
-    they get a shuffle of their own, which can.
+    they get a shuffle of their own, which can. The filter ``only`` is applied after the shuffle,
+    so that calls which differ in nothing else share one scan and one shuffle.
     """
-    return rows.distinct() if hot_copies else rows.repartition(*clustering).distinct()
+    shuffled = rows.distinct() if hot_copies else rows.repartition(*clustering)
+    if only is not None:
+        # Spark does not push down a condition that depends on the partition.
+        shuffled = shuffled.filter(F.when(only, F.spark_partition_id()) >= 0)
+    return shuffled if hot_copies else shuffled.distinct()
 
 
 @dataclass(frozen=True)
@@ -57,7 +76,8 @@ class _HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_id: str | None) -> "_HotKeys":
-        sample = sample_shares(rows).select(F.xxhash64(key), F.xxhash64(row_id or key)).collect()
+        sampled = sample_shares(rows.select(*dict.fromkeys([key, row_id or key])))
+        sample = sampled.select(F.xxhash64(key), F.xxhash64(row_id or key)).collect()
         by_ways: dict[int, list[int]] = {}
         for key_hash, seen in Counter(key_hash for key_hash, _ in sample).most_common():
             if shares := seen // SAMPLES_PER_SHARE:

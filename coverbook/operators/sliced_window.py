@@ -10,6 +10,7 @@ cut and pay for nothing but the ordinary window.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -79,6 +80,8 @@ class SlicedWindow:
     partition_by: Sequence[str]
     order_by: Sequence[Column | str]
     cuts: Sequence[Row]
+    cut_rows: DataFrame | None = None
+    """The rows of the groups that are cut, where there is a better way to them than a filter."""
 
     @classmethod
     def over(
@@ -99,13 +102,14 @@ class SlicedWindow:
         window = cls(rows, partition_by, order_by, cuts)
         keys = list(dict.fromkeys(cut.key for cut in cuts))
         sliced = _with_slice(rows, F.when(window._in_cut_group(), key), keys)
-        if distinct:
-            sliced = distinct_within(sliced, [*partition_by, _SLICE], len(keys) < len(cuts))
-        return window.on(sliced)
+        if not distinct:
+            return window.on(sliced)
+        once = partial(distinct_within, sliced, [*partition_by, _SLICE], len(keys) < len(cuts))
+        return replace(window, rows=once(), cut_rows=once(only=window._in_cut_group()))
 
     def on(self, rows: DataFrame) -> "SlicedWindow":
         """The same slices over rows derived from :meth:`measure`, which need no new shuffle."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, cut_rows=None)
 
     def measure(self, **named: Measure) -> DataFrame:
         """Add one column per measure. The result also keeps a private column for :meth:`on`."""
@@ -151,7 +155,7 @@ class SlicedWindow:
         slices = Window.partitionBy(*self.partition_by).orderBy(_SLICE)
         outside = [m.outside(F.col(name), slices).alias(name) for name, m in named.items()]
         summaries = (
-            self.rows.filter(self._in_cut_group())
+            (self.cut_rows or self.rows.filter(self._in_cut_group()))
             .groupBy(*place)
             .agg(*(m.summary(_struct_of(self.order_by)).alias(name) for name, m in named.items()))
             .select(address.alias("_address"), F.struct(*outside).alias("_outside"))

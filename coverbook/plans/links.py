@@ -14,7 +14,7 @@ from coverbook.operators.skew import distinct_by_parent, lookup
 
 def unique_policies(policies: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per policy: its id and the given columns."""
-    return policies.select("apolice_id", *columns).dropDuplicates(["apolice_id"])
+    return policies.select("apolice_id", *columns).distinct()
 
 
 def with_policy(rows: DataFrame, per_policy: DataFrame, how: str = "inner") -> DataFrame:

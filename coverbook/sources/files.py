@@ -67,6 +67,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files a scan reads. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader for files as they land. By default Spark would skip any dated over a week back."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -80,23 +85,24 @@ def read_table(
     return reader.parquet(join(folder, name))
 
 
-def output_path(spark: SparkSession, folder: str, name: str) -> str:
+def output_path(spark: SparkSession, folder: str, name: str, *partitions: str) -> str:
     """The path for table ``name`` in ``folder``, once it is clear that it may be overwritten.
 
     Writing replaces whatever is at the path, so anything but an earlier Spark output is refused.
+    A partitioned table names how its folders begin.
     """
     if not name or "/" in name or name.startswith("."):
         raise ValueError(f"Not a table name: {name!r}")
     path = join(folder, name)
     for entry in list_names(spark, path):
-        if not entry.startswith(_SPARK_OUTPUT_PREFIXES):
+        if not entry.startswith(_SPARK_OUTPUT_PREFIXES + partitions):
             raise FileExistsError(f"{path} holds {entry}, which no earlier run has written.")
     return path
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, **options) -> DataFrame:
     """Write or replace the Parquet table ``name`` in ``folder``, and return it as stored."""
     spark = rows.sparkSession
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(output_path(spark, folder, name), mode="overwrite")
+    writer.options(**options).parquet(output_path(spark, folder, name), mode="overwrite")
     return read_table(spark, folder, name, rows.schema)

@@ -9,6 +9,16 @@ from coverbook.session import build_session
 from tests.odd_book import odd_tables
 from tests.support import write_book
 
+# The tests read only what completed stages report.
+UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 settings.register_profile(
     "spark",
     max_examples=6,
@@ -31,6 +41,11 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
             # Clocks here used to skip midnight, which exposes any dependence on the time zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },
@@ -66,6 +81,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_book():
     """A realistic book of some 5,000 customers."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample book sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

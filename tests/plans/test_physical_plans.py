@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from coverbook.catalog import all_queries
-from tests.support import plan_of
+from coverbook.schema import CORE_TABLES, PAYMENTS
+from coverbook.sources.book import Book
+from tests.support import plan_of, rows_read
 
 QUERIES = all_queries()
 REPORTS = [name for name, query in QUERIES.items() if ".plans." in query.__module__]
@@ -60,3 +62,11 @@ def test_filters_and_columns_reach_the_scan(plans):
 def test_a_top_list_shuffles_only_its_own_instalments(plans):
     above_scan = plans("customer_risk_ranking").partition("pagamentos.parquet")[0]
     assert "BroadcastHashJoin" in above_scan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("name", ["policy_ledger", "default_streaks", "risk_score_backtest"])
+def test_the_instalments_are_read_at_most_twice(spark, odd_book, tmp_path, name):
+    odd, book = Book(spark, odd_book), Book(spark, tmp_path)
+    book.write({table: odd.table(table).limit(0) for table in CORE_TABLES} | {PAYMENTS: odd.payments})
+    read = rows_read(spark, lambda: QUERIES[name](spark, tmp_path).collect())
+    assert 0 < read <= 2 * book.payments.count()

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 from datetime import date, datetime
 from decimal import Decimal
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coverbook import schema
-from coverbook.catalog import sql_definition
+from coverbook.catalog import sql_definition, sql_text
 from coverbook.functions.arithmetic import money_as_doubles
 from coverbook.sources import files
 
@@ -95,10 +96,32 @@ def assert_matches_definition(result, query, book):
     assert_same_rows(tuples(money_as_doubles(result)), rows)
 
 
+def assert_quarantined(quarantine, book, tables=schema.CORE_TABLES):
+    """The stored quarantine holds just the book's bad lines, under their true file names."""
+    bad = f"FROM ({sql_text('jobs/csv_verdicts')}) WHERE NOT loads AND tabela IN {list(tables)}"
+    _, expected = run_sql(book, f"SELECT tabela, arquivo, texto, count(*) {bad} GROUP BY ALL")
+    assert any(len(name) >= 300 for _, name, _, _ in expected)
+    assert_same_rows(tuples(quarantine, "tabela", "arquivo", "texto", "ocorrencias"), expected)
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark, action):
+    """How many rows Spark reads from files while the action runs, by its event log."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(log.stat().st_size)
+        action()
+        events.waitUntilEmpty()
+        stages = [json.loads(line) for line in lines if b"SparkListenerStageCompleted" in line[:50]]
+    metrics = (metric for stage in stages for metric in stage["Stage Info"]["Accumulables"])
+    return sum(m["Value"] for m in metrics if m.get("Name") == "internal.metrics.input.recordsRead")
+
+
 class Interrupted(Exception):
     """Stands for a job being stopped."""
 
@@ -107,8 +130,8 @@ def interrupt_after_write(monkeypatch, name_part, times=1):
     """Stop the job once it has written that many tables whose path contains ``name_part``."""
     write_table, written = files.write_table, count(1)
 
-    def write_then_stop(rows, folder, name):
-        stored = write_table(rows, folder, name)
+    def write_then_stop(rows, folder, name, **options):
+        stored = write_table(rows, folder, name, **options)
         if name_part in files.join(folder, name) and next(written) == times:
             raise Interrupted
         return stored

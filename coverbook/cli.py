@@ -13,10 +13,12 @@ from coverbook.schema import CORE_TABLES
 from coverbook.session import build_session
 from coverbook.sources import files
 from coverbook.sources.book import Book
-from coverbook.sources.delivery import Delivery
+from coverbook.sources.delivery import Delivery, HeaderError
 
 ROWS_SHOWN = 100
 
+_BY_HEADER = "accept any column order, quoted line breaks and long decimals, but no bad line"
+
 
 def _show(title: str, rows: DataFrame) -> None:
     print(title)
@@ -36,13 +38,19 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV files into a Parquet book."""
-    accounts = loading.load_delivery(Delivery(spark, args.input), Book(spark, args.output))
-    _show("Lines per file", accounts.orderBy("rejeitadas", ascending=False))
+    delivery, book = Delivery(spark, args.input), Book(spark, args.output)
+    if args.by_header:
+        loaded = loading.record_digest(loading.load_by_header(delivery, book))
+        _show("Records per table", loaded.groupBy("tabela").count())
+    else:
+        accounts = loading.load_delivery(delivery, book)
+        _show("Lines per file", accounts.orderBy("rejeitadas", ascending=False))
 
 
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of CSV files and publish the five short reports."""
-    publishing.summarize_delivery(Delivery(spark, args.input), args.output, args.as_of)
+    delivery = Delivery(spark, args.input)
+    publishing.summarize_delivery(delivery, args.output, args.as_of, args.by_header)
     _show_reports(spark, args.output, publishing.SHORT_REPORTS)
 
 
@@ -77,6 +85,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for folder in folders:
             added.add_argument(folder, help=f"{folder} folder or URI")
+        if run in (_load, _summarize):
+            added.add_argument("--by-header", action="store_true", help=_BY_HEADER)
         return added
 
     command(_export, "input", "output")
@@ -101,5 +111,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         args.run(build_session(), args)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, HeaderError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -3,6 +3,7 @@
 SELECT
     tabela,
     arquivo,
+    texto,
     [nullif(field, '') FOR field IN fields] AS cells,
     coalesce(
         len(fields) = len(layout) AND fields[1] <> '' AND list_bool_and([

@@ -1,33 +1,91 @@
 """Loading a delivery of CSV files into a typed book."""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from coverbook import schema
 from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import total
 from coverbook.sources.book import Book
-from coverbook.sources.delivery import Delivery, records, rejects
+from coverbook.sources.delivery import Delivery, parse, records, refuse_reordered, rejects
+from coverbook.sources.headed_csv import read_by_header
+from coverbook.sources.scratch import staged_briefly
 
 QUARANTINE = "linhas_quarentena"
 
+_DIGEST_COLUMNS = {
+    schema.CUSTOMERS: ("nome", "data_cadastro", "score_risco"),
+    schema.POLICIES: ("ramo", "data_inicio", "premio_anual"),
+    schema.CLAIMS: ("causa", "data_ocorrencia", "valor_pago"),
+    schema.PAYMENTS: ("status", "data_vencimento", "valor"),
+}
+
 
 def load_delivery(delivery: Delivery, target: Book) -> DataFrame:
     """Write the four tables and the quarantine to ``target``, and account for every line.
 
-    Earlier output is replaced, but not before all four inputs are known to be there. The tables
-    become queryable by name in the session. The result has one row per table and file.
+    Earlier output is replaced, but not before all four inputs are known to be there and to have
+    their columns in order. The tables become queryable by name in the session. The result has one
+    row per table and file.
     """
-    lines = for_each(delivery.spark, schema.CORE_TABLES, delivery.lines)
-    parts = {table: records(lines[table], table) for table in lines}
-    parts[QUARANTINE] = reduce(DataFrame.unionByName, (rejects(lines[t], t) for t in lines))
-    stored = target.write(parts)
+    spark = delivery.spark
+    lines = for_each(spark, schema.CORE_TABLES, delivery.lines)
+    with ExitStack() as stages:
+
+        def parse_once(table: str) -> DataFrame:
+            checked = stages.enter_context(staged_briefly(spark, parse(lines[table], table)))
+            refuse_reordered(checked, table)
+            return checked
+
+        parsed = for_each(spark, lines, parse_once)
+        bad_lines = reduce(DataFrame.unionByName, (rejects(parsed[t], t) for t in parsed))
+        stored = target.write({t: records(parsed[t]) for t in parsed} | {QUARANTINE: bad_lines})
     target.register_views()
     return _accounts(stored)
 
 
+def load_by_header(
+    delivery: Delivery, target: Book, amounts: DecimalType = schema.MONEY
+) -> dict[str, DataFrame]:
+    """Load files as other systems write them; see ``sources.headed_csv``.
+
+    Amounts are rounded to cents, as the reports expect, unless ``amounts`` is a wider type. Nothing
+    is replaced before every header has been accepted. The four tables become queryable by name in
+    the session, and are returned as stored.
+    """
+    spark = delivery.spark
+    tables = for_each(
+        spark, schema.CORE_TABLES, lambda t: read_by_header(spark, delivery.path(t), t, amounts)
+    )
+    stored = target.write(tables)
+    for name, rows in stored.items():
+        rows.createOrReplaceTempView(name)
+    return stored
+
+
+def record_digest(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every record of the four tables by its id, parent, main text, main date and main number."""
+
+    def digest(table: str) -> DataFrame:
+        text, day, number = _DIGEST_COLUMNS[table]
+        parent = F.col(schema.parent_key(table)) if table in schema.PARENTS else F.lit(None)
+        return tables[table].select(
+            F.lit(table).alias("tabela"),
+            F.col(schema.key(table)).alias("registro_id"),
+            parent.cast("long").alias("pai_id"),
+            F.col(text).alias("texto"),
+            F.col(day).alias("dia"),
+            F.col(number).cast("double").alias("valor"),
+        )
+
+    return reduce(DataFrame.unionByName, map(digest, tables))
+
+
 def _accounts(stored: dict[str, DataFrame]) -> DataFrame:
     entries = stored[QUARANTINE].select("tabela", "arquivo", F.col("ocorrencias").alias("rejected"))
     for table in schema.CORE_TABLES:

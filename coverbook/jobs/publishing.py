@@ -4,19 +4,18 @@ Each table has all the report's columns, and ``posicao`` for the report's order.
 digest with one row per stored row: its key, one count and one amount.
 """
 
-import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook import schema
 from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import money_as_doubles
-from coverbook.jobs.loading import load_delivery
+from coverbook.jobs.loading import load_by_header, load_delivery
+from coverbook.jobs.progress import Run
 from coverbook.operators.top import numbered
 from coverbook.plans.billing.lapse import lapse_risk, lapse_risk_top
 from coverbook.plans.claims.trend import monthly_claims_recent, monthly_claims_trend
@@ -36,10 +35,9 @@ class Report:
     build: Callable[[Book, date], DataFrame]
     digest: tuple[str, str, str]
 
-    def publish(self, book: Book, as_of: date, output_dir: str) -> DataFrame:
-        """Write or replace the report's table, and return it as stored."""
-        rows = numbered(money_as_doubles(self.build(book, as_of)), "posicao")
-        return files.write_table(rows, output_dir, self.name)
+    def rows(self, book: Book, as_of: date) -> DataFrame:
+        """The report as it is stored."""
+        return numbered(money_as_doubles(self.build(book, as_of)), "posicao")
 
 
 _LOSS_RATIO = Report(
@@ -94,8 +92,6 @@ FULL_REPORTS = (
     ),
 )
 
-_RUNS, _FINISHED = "_runs", "finished"
-
 
 def _digest(stored: dict[Report, DataFrame]) -> DataFrame:
     def rows(report: Report) -> DataFrame:
@@ -111,29 +107,22 @@ def _digest(stored: dict[Report, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(rows, stored))
 
 
-def summarize_delivery(delivery: Delivery, output_dir: str, as_of: date | None = None) -> DataFrame:
+def summarize_delivery(
+    delivery: Delivery, output_dir: str, as_of: date | None = None, by_header: bool = False
+) -> DataFrame:
     """From CSV files to the five short reports, as of the given date or today.
 
     The loaded tables and the quarantine go to ``output_dir`` too. A rerun replaces everything.
+    With ``by_header`` the files are read as :func:`load_by_header` does.
     """
     as_of = as_of or date.today()
     book = Book(delivery.spark, output_dir)
-    load_delivery(delivery, book)
-    return _digest(
-        for_each(book.spark, SHORT_REPORTS, lambda report: report.publish(book, as_of, output_dir))
-    )
+    (load_by_header if by_header else load_delivery)(delivery, book)
 
+    def publish(report: Report) -> DataFrame:
+        return files.write_table(report.rows(book, as_of), output_dir, report.name)
 
-def _run_folder(spark: SparkSession, output_dir: str, inputs: Sequence[str]) -> str:
-    """The folder of progress markers: the last run's if that stopped early on the same inputs."""
-    runs = files.join(output_dir, _RUNS)
-    signature = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:16]
-    last = max(files.list_names(spark, runs), default="0")
-    if last.endswith(signature) and not files.exists(spark, files.join(runs, last, _FINISHED)):
-        return files.join(runs, last)
-    folder = files.join(runs, f"{int(last.partition('-')[0]) + 1:08d}-{signature}")
-    files.make_folder(spark, folder)
-    return folder
+    return _digest(for_each(book.spark, SHORT_REPORTS, publish))
 
 
 def publish_reports(
@@ -144,18 +133,12 @@ def publish_reports(
     After a stop, running it again finishes only the missing reports. After a complete run, or once
     the date or the tables have changed, running it again replaces them all.
     """
-    spark, as_of = book.spark, as_of or date.today()
-    tables = [files.fingerprint(spark, book.path(table)) for table in schema.CORE_TABLES]
-    run = _run_folder(spark, output_dir, [as_of.isoformat(), *tables])
+    as_of = as_of or date.today()
+    run = Run(book, output_dir, as_of.isoformat())
 
     def publish(report: Report) -> DataFrame:
-        marker, table = files.join(run, report.name), files.join(output_dir, report.name)
-        if files.exists(spark, marker) and files.is_complete(spark, table):
-            return files.read_table(spark, output_dir, report.name)
-        stored = report.publish(book, as_of, output_dir)
-        files.touch(spark, marker)
-        return stored
-
-    digest = _digest(for_each(spark, reports, publish))
-    files.touch(spark, files.join(run, _FINISHED))
+        return run.table(report.name, lambda: report.rows(book, as_of))
+
+    digest = _digest(for_each(book.spark, reports, publish))
+    run.finish()
     return digest

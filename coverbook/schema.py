@@ -27,8 +27,10 @@ PAYMENTS = "pagamentos"
 POLICY_CHANGES = "apolices_movimentos"
 CLAIM_CHANGES = "sinistros_movimentos"
 CSV_LINES = "linhas_csv"
+INQUIRIES = "investigacoes"
 
 CORE_TABLES = (CUSTOMERS, POLICIES, CLAIMS, PAYMENTS)
+PARENTS = {POLICIES: CUSTOMERS, CLAIMS: POLICIES, PAYMENTS: POLICIES}
 
 # The standard spelling of every label. Reports match these exactly.
 STATES = ("SP", "RJ", "MG", "RS", "PR", "BA", "PE", "CE")
@@ -50,6 +52,7 @@ POLICY_STATUSES = (ACTIVE, CANCELLED, EXPIRED)
 CLAIM_STATUSES = (PAID, UNDER_REVIEW, DENIED, ON_APPEAL)
 PAYMENT_STATUSES = (PAID, LATE, DEFAULTED)
 DELETE = "D"
+FRAUD = "Fraude"
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 
@@ -107,4 +110,21 @@ SCHEMAS = {
         movimento_id=INTEGER, **_CLAIM_COLUMNS, alterado_em=TIME, recebido_em=TIME
     ),
     CSV_LINES: _struct(linha_id=INTEGER, tabela=TEXT, arquivo=TEXT, numero=INTEGER, texto=TEXT),
+    INQUIRIES: _struct(
+        investigacao_id=INTEGER,
+        sinistro_id=INTEGER,
+        data_abertura=DATE,
+        data_conclusao=DATE,
+        resultado=TEXT,
+    ),
 }
+
+
+def key(table: str) -> str:
+    """The name of the table's id, its first column."""
+    return SCHEMAS[table].names[0]
+
+
+def parent_key(table: str) -> str:
+    """The name of the column by which a row points to its parent."""
+    return key(PARENTS[table])

@@ -94,3 +94,8 @@ class Book:
     def csv_lines(self) -> DataFrame:
         """The archive of delivered CSV files, one row per line."""
         return self.table(schema.CSV_LINES)
+
+    @property
+    def inquiries(self) -> DataFrame:
+        """The fraud unit's inquiries into claims."""
+        return self.table(schema.INQUIRIES)

@@ -4,7 +4,7 @@ This is for files that can be trusted, such as the library's own exports. For fi
 bad lines see ``sources.delivery``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from coverbook.sources import files
@@ -23,18 +23,31 @@ _DIALECT = {
 }
 
 
+def csv_reader(spark: SparkSession, line_breaks: bool = False) -> DataFrameReader:
+    """A reader for the dialect.
+
+    ``line_breaks`` allows them inside quoted text, in files whose records end in a line feed. Such
+    a file cannot be split, so each is read by one task.
+    """
+    reader = spark.read.options(**_DIALECT)
+    return reader.options(multiLine=True, lineSep="\n") if line_breaks else reader
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False
 ) -> DataFrame:
     """Scan a CSV file or a folder of them. Without a schema, an extra pass infers the types.
 
-    ``line_breaks`` allows them inside quoted text, in files whose records end in a line feed. Such
-    a file cannot be split, so each is read by one task.
+    A file whose header names other columns, or the same in another order, fails the scan.
     """
-    reader = spark.read.options(**_DIALECT)
-    if line_breaks:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(str(path), schema=schema, inferSchema=schema is None, mode="FAILFAST")
+    return csv_reader(spark, line_breaks).csv(
+        str(path), schema=schema, inferSchema=schema is None, enforceSchema=False, mode="FAILFAST"
+    )
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for the dialect, in files of bounded length."""
+    return rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, emptyValue="", lineSep="\n")
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -43,6 +56,5 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     Null and empty text are both written as an empty field. Everything else comes back unchanged.
     """
     path = files.output_path(rows.sparkSession, folder, name)
-    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", emptyValue="", lineSep="\n")
+    csv_writer(rows).csv(path, mode="overwrite")
     return read_csv(rows.sparkSession, path, rows.schema, line_breaks=True)

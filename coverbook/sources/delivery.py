@@ -1,43 +1,45 @@
 """Delivered CSV files, read so that every line ends up either as a record or as a reject.
 
 No record spans lines, so files of any size are split among tasks. A header is known by what it
-says rather than by its place, so a file that lacks one loses no record.
+says rather than by its place, so a file that lacks one loses no record. Columns are bound by
+position, and a file whose header orders them differently is refused; ``sources.headed_csv`` reads
+such files.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook import schema
+from coverbook.concurrency import for_each
 from coverbook.functions import csv_syntax
-from coverbook.functions.arithmetic import quotient
+from coverbook.functions.predicates import known
 from coverbook.sources import files
 from coverbook.sources.scratch import scratch_folder
 
 LINES_PER_PART = 1_000_000
 
-# Each part of a restored file lies in a folder `origem=<part number>_<URL-encoded file name>`.
-_ORIGIN = "origem"
-# Even when every character has to be escaped again, this fits the 255 bytes of a folder name.
-_LONGEST_ENCODED_NAME = 75
+# In a restored part these characters of a line are written as in a URL.
+_ESCAPES = {"%": "%25", "\r": "%0D", "\n": "%0A"}
+
+
+class HeaderError(ValueError):
+    """A file's header does not fit its table."""
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A folder that holds, per table, ``<table>.csv`` or a folder ``<table>`` of CSV files.
-
-    ``line_end`` is only needed if fields can hold a lone carriage return or line feed.
-    """
+    """A folder that holds, per table, ``<table>.csv`` or a folder ``<table>`` of CSV files."""
 
     spark: SparkSession
     folder: str
-    line_end: str | None = None
 
     def path(self, table: str) -> str:
         """Where a table's files are. Raises ``FileNotFoundError`` if they were not delivered."""
-        for name in (f"{table}.csv", table, f"tabela={table}"):
+        for name in (f"{table}.csv", table):
             if files.exists(self.spark, files.join(self.folder, name)):
                 return files.join(self.folder, name)
         raise FileNotFoundError(
@@ -46,59 +48,88 @@ class Delivery:
 
     def lines(self, table: str) -> DataFrame:
         """All lines of a table's files: ``caminho`` (path), ``arquivo`` (name) and ``texto``."""
-        return _named(self.spark.read.text(self.path(table), lineSep=self.line_end))
+        return self._named(self.spark.read.text(self.path(table)))
 
     def arriving_lines(self, table: str, files_per_batch: int) -> DataFrame:
         """:meth:`lines` as a stream, for a table that is delivered as a growing folder."""
-        reader = files.arrivals(self.spark, files_per_batch)
-        return _named(reader.text(self.path(table), lineSep=self.line_end))
+        return self._named(files.arrivals(self.spark, files_per_batch).text(self.path(table)))
 
     def register_views(self) -> None:
         """Make the records of the four tables queryable by name, straight from the files."""
         for table in schema.CORE_TABLES:
-            records(self.lines(table), table).drop("arquivo").createOrReplaceTempView(table)
+            parsed = parse(self.lines(table), table)
+            refuse_reordered(parsed, table)
+            records(parsed).drop("arquivo").createOrReplaceTempView(table)
 
-
-def _named(text: DataFrame) -> DataFrame:
-    if _ORIGIN in text.columns:
-        encoded = F.substr(_ORIGIN, F.instr(_ORIGIN, "_") + 1)
-    else:
+    def _named(self, text: DataFrame) -> DataFrame:
         encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return text.select(
-        F.col("_metadata.file_path").alias("caminho"),
-        F.url_decode(encoded).alias("arquivo"),
-        F.col("value").alias("texto"),
-    )
+        return text.select(
+            F.col("_metadata.file_path").alias("caminho"),
+            F.url_decode(encoded).alias("arquivo"),
+            F.col("value").alias("texto"),
+        )
 
 
-def records(lines: DataFrame, table: str) -> DataFrame:
-    """The lines that are records of the table, typed, with their file's name in ``arquivo``."""
+class RestoredDelivery(Delivery):
+    """Archived lines as headed CSV parts whose first column names the file each line came from.
+
+    The original headers are not restored, and the lines have no ``caminho``.
+    """
+
+    def _named(self, text: DataFrame) -> DataFrame:
+        quoted_name = F.substring_index("value", ",", 1)
+        line = F.substr("value", F.length(quoted_name) + 2)
+        for plain, escaped in reversed(_ESCAPES.items()):
+            line = F.replace(line, F.lit(escaped), F.lit(plain))
+        return text.filter(F.col("value").startswith('"')).select(
+            F.lit(None).cast("string").alias("caminho"),
+            F.url_decode(F.btrim(quoted_name, F.lit('"'))).alias("arquivo"),
+            line.alias("texto"),
+        )
+
+
+def parse(lines: DataFrame, table: str) -> DataFrame:
+    """Each line checked once. A record has typed values and no ``texto``; other lines the reverse."""
     columns, line = schema.SCHEMAS[table], F.col("texto")
-    return (
-        lines.filter(csv_syntax.is_record(line, columns))
-        .withColumn("fields", csv_syntax.fields(line))
-        .select(*csv_syntax.typed_values(F.col("fields"), columns), "arquivo")
+    fields = F.when(csv_syntax.is_record(line, columns), csv_syntax.fields(line))
+    # A generator keeps later filters from being pushed below it, where they would check again.
+    return lines.withColumn("fields", F.explode(F.array(fields))).select(
+        *csv_syntax.typed_values(F.col("fields"), columns),
+        "arquivo",
+        "caminho",
+        F.when(F.isnull("fields"), line).alias("texto"),
     )
 
 
-def other_lines(lines: DataFrame, table: str) -> DataFrame:
-    """The lines that are not records of the table, headers included."""
-    return lines.filter(~csv_syntax.is_record(F.col("texto"), schema.SCHEMAS[table]))
+def records(parsed: DataFrame) -> DataFrame:
+    """The typed records among parsed lines, with their file's name in ``arquivo``."""
+    return parsed.filter(F.isnull("texto")).drop("caminho", "texto")
 
 
-def rejects(lines: DataFrame, table: str) -> DataFrame:
-    """The bad lines, each with its reason and its number of ``ocorrencias`` in its file.
+def refuse_reordered(parsed: DataFrame, table: str) -> None:
+    """Raise :class:`HeaderError` if a file's header names the table's columns in another order."""
+    columns, line = schema.SCHEMAS[table], F.col("texto")
+    named = F.size(F.array_intersect(csv_syntax.fields(line), F.lit(columns.names)))
+    is_odd_header = (2 * named > len(columns)) & ~csv_syntax.is_header(line, columns)
+    if odd := parsed.filter(known("caminho", "texto") & is_odd_header).first():
+        raise HeaderError(
+            f"{odd.arquivo} is headed {odd.texto}, not {','.join(columns.names)}. Load it by header."
+        )
+
+
+def rejects(parsed: DataFrame, table: str) -> DataFrame:
+    """The bad ones among parsed lines, each with its reason and its ``ocorrencias`` in its file.
 
-    Every file may have one header; any further one is a bad line.
+    Every delivered file may have one header; any further one is a bad line.
     """
     reason = csv_syntax.rejection_reason(F.col("texto"), schema.SCHEMAS[table])
     header = csv_syntax.is_header(F.col("texto"), schema.SCHEMAS[table])
     # Only the few spellings of a file's header share a window; other lines each have their own.
-    spellings = Window.partitionBy("caminho", F.when(~header, F.col("texto")))
+    spellings = Window.partitionBy("caminho", "arquivo", F.when(~header, F.col("texto")))
     plainest = F.row_number().over(spellings.orderBy(F.desc("texto"))) == 1
-    allowed = (header & plainest).cast("long")
+    allowed = (header & plainest & known("caminho")).cast("long")
     return (
-        other_lines(lines, table)
+        parsed.filter(known("texto"))
         .groupBy("caminho", "arquivo", "texto")
         .count()
         .select(
@@ -112,49 +143,41 @@ def rejects(lines: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _restored_name() -> Column:
-    fits = F.length(F.url_encode("arquivo")) <= _LONGEST_ENCODED_NAME
-    return F.when(fits, F.col("arquivo")).otherwise(F.sha1("arquivo"))
-
-
-def with_archived_names(per_file: DataFrame, archive: DataFrame) -> DataFrame:
-    """Give a report on restored files the names that were too long to restore them under."""
-    shortened = archive.select(_restored_name().alias("arquivo"), F.col("arquivo").alias("whole"))
-    names = shortened.filter(F.col("arquivo") != F.col("whole")).distinct()
-    return (
-        per_file.join(names, "arquivo", "left")
-        .withColumn("arquivo", F.coalesce("whole", "arquivo"))
-        .select(*per_file.columns)
-    )
-
-
-def restore_delivery(archive: DataFrame, tables: Sequence[str] = schema.CORE_TABLES) -> Delivery:
-    """Turn archived lines back into headed CSV files in scratch space, to process them again.
-
-    A long file comes back as several parts, each with a header, so that no task writes all of it.
-    A file with a very long name comes back under a digest of that name.
+def _restored_line(table: str, lines_per_part: int) -> Column:
+    """The line after its file's name, and under the header if a part begins with it."""
+    line = F.col("texto")
+    for plain, escaped in _ESCAPES.items():
+        line = F.replace(line, F.lit(plain), F.lit(escaped))
+    header = ",".join(["arquivo", *schema.SCHEMAS[table].names]) + "\n"
+    opens_part = F.monotonically_increasing_id() % 2**33 % lines_per_part == 0
+    name = F.concat(F.lit('"'), F.url_encode("arquivo"), F.lit('",'))
+    return F.concat(F.when(opens_part, header).otherwise(""), name, line)
+
+
+def restore_delivery(
+    archive: DataFrame,
+    tables: Sequence[str] = schema.CORE_TABLES,
+    folder: str | None = None,
+    min_parts: int = 1,
+) -> Delivery:
+    """Turn archived lines back into headed CSV files, to process them again.
+
+    Each task writes the lines that it reads, so nothing is shuffled and the number of parts follows
+    the archive's bytes, however many files it came from. The parts go to scratch space unless a
+    ``folder`` is given. A table that is already complete there is left as it is.
     """
-    spark, part = archive.sparkSession, ["tabela", _ORIGIN]
-    name = F.url_encode(_restored_name())
-    lines = archive.filter(F.col("tabela").isin(*tables) & (F.col("numero") != 1)).select(
-        "tabela",
-        F.concat_ws("_", quotient("numero", LINES_PER_PART), name).alias(_ORIGIN),
-        "numero",
-        "texto",
-    )
-    header_texts = [",".join(schema.SCHEMAS[table].names) for table in tables]
-    header = F.map_from_arrays(F.lit(list(tables)), F.lit(header_texts))[F.col("tabela")]
-    headers = lines.select(*part).distinct().withColumn("texto", header)
-
-    delivery = Delivery(spark, files.join(scratch_folder(spark, "delivery"), "files"), "\r\n")
-    (
-        lines.unionByName(headers, allowMissingColumns=True)
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("numero"))
-        .drop("numero")
-        .write.partitionBy(*part)
-        .text(delivery.folder, lineSep=delivery.line_end)
-    )
-    for table in tables:
-        files.make_folder(spark, files.join(delivery.folder, f"tabela={table}"))
-    return delivery
+    spark = archive.sparkSession
+    folder = folder or scratch_folder(spark, "delivery")
+
+    def restore(table: str) -> None:
+        if files.is_complete(spark, files.join(folder, table)):
+            return
+        lines = archive.filter((F.col("tabela") == table) & (F.col("numero") != 1))
+        size = LINES_PER_PART
+        if min_parts > 1:
+            size = min(size, ceil(lines.count() / min_parts) or 1)
+        writer = lines.select(_restored_line(table, size)).write.mode("overwrite")
+        writer.option("maxRecordsPerFile", size).text(files.output_path(spark, folder, table))
+
+    for_each(spark, tables, restore)
+    return RestoredDelivery(spark, folder)

@@ -27,10 +27,9 @@ class KeyedTable:
     """One current row per key: the latest snapshot, overlaid with the upserts since.
 
     An upsert writes only the rows that changed, and every so many are folded into a new snapshot.
-    Without ``keys`` no row replaces another: the table only grows, and is never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
         self.spark, self.folder, self.keys = spark, folder, list(keys)
         self._schema: StructType | None = None
         self._written: list[str] = []
@@ -51,7 +50,7 @@ class KeyedTable:
         if not names:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
         *newer, oldest = names
-        if not newer or not self.keys:
+        if not newer:
             return self._scan(names, among).drop(_VERSION)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         changed = self._scan(newer, among).withColumn("_age", age).filter(F.col("_age") == 1)
@@ -72,7 +71,7 @@ class KeyedTable:
         if self.has(version):
             return
         self._write(rows, version, _CHANGES)
-        if self.keys and len(list(self._live_names())) > UPSERTS_PER_SNAPSHOT:
+        if len(list(self._live_names())) > UPSERTS_PER_SNAPSHOT:
             self._write_snapshot(self.read(), version)
 
     def add(self, amounts: DataFrame, version: int) -> None:

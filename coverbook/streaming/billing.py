@@ -26,18 +26,18 @@ class PaymentIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.payments = self.table(schema.PAYMENTS)
-        self.quarantine = self.table("linhas_quarentena")
+        self.payments = self.history(schema.PAYMENTS)
+        self.quarantine = self.history("linhas_quarentena")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        new = delivery.records(lines, schema.PAYMENTS).drop("arquivo").dropDuplicates()
-        others = delivery.other_lines(lines, schema.PAYMENTS)
-        return new.unionByName(others, allowMissingColumns=True)
+        parsed = delivery.parse(lines, schema.PAYMENTS)
+        new = delivery.records(parsed).drop("arquivo").dropDuplicates()
+        return new.unionByName(parsed.filter(known("texto")), allowMissingColumns=True)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        new = batch.filter(known("pagamento_id")).select(*schema.SCHEMAS[schema.PAYMENTS].names)
-        self.payments.upsert(new, version)
-        self.quarantine.upsert(delivery.rejects(batch, schema.PAYMENTS), version)
+        delivery.refuse_reordered(batch, schema.PAYMENTS)
+        self.payments.append(delivery.records(batch).drop("arquivo"), version)
+        self.quarantine.append(delivery.rejects(batch, schema.PAYMENTS), version)
 
     def read(self) -> DataFrame:
         if self.payments.version is None:

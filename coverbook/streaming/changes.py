@@ -9,7 +9,6 @@ from coverbook import schema
 from coverbook.functions.arithmetic import or_zero, ratio
 from coverbook.functions.predicates import earns_premium, is_active, is_decided, is_open, is_paid
 from coverbook.operators import measures
-from coverbook.operators.skew import lookup
 from coverbook.operators.sliced_window import SlicedWindow
 from coverbook.plans import links
 from coverbook.plans.loss.by_line import with_health
@@ -29,7 +28,7 @@ class ClaimStates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.history = self.table(schema.CLAIM_CHANGES)
+        self.changes = self.history(schema.CLAIM_CHANGES, "sinistro_id")
         self.states = self.table("situacao_por_sinistro", "sinistro_id")
 
     def prepare(self, changes: DataFrame) -> DataFrame:
@@ -40,8 +39,8 @@ class ClaimStates(StreamJob):
         ).dropDuplicates(["movimento_id"])
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.history.upsert(batch, version)
-        touched = lookup(self.history.read(), batch.select("sinistro_id").distinct(), "sinistro_id")
+        self.changes.append(batch, version)
+        touched = self.changes.read(near=batch).join(batch, "sinistro_id", "left_semi")
         with staged_briefly(self.spark, touched) as changes:
             self.states.upsert(self._states(changes), version)
 

@@ -8,6 +8,7 @@ from coverbook.functions.dates import days_between
 from coverbook.functions.predicates import is_defaulted, known
 from coverbook.operators.skew import lookup
 from coverbook.plans.claims.trend import paid_claims_by_month
+from coverbook.sources.scratch import staged_briefly
 from coverbook.streaming.job import StreamJob
 
 BURST_GAP_DAYS = 30
@@ -105,7 +106,7 @@ class ClaimsAfterDefault(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = self.table("eventos")
+        self.events = self.history("eventos", "apolice_id")
         self.flagged_days = self.table("dias_sinalizados", "policy_day")
 
     def prepare(self, claims: DataFrame, payments: DataFrame) -> DataFrame:
@@ -117,17 +118,24 @@ class ClaimsAfterDefault(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self.events.upsert(batch.filter(known("day")), version)
-
+        self.events.append(batch.filter(known("day")), version)
         day = F.col("day")
         affected = batch.groupBy("apolice_id").agg(
             F.min(day).alias("first"), F.date_add(F.max(day), DEFAULT_LOOKBACK_DAYS).alias("last")
         )
+        # Joined from a stored table, the spans leave Spark free to split a hot policy's events.
+        with staged_briefly(self.spark, affected) as spans:
+            events = self.events.read(near=spans).join(spans, "apolice_id")
+            self.flagged_days.upsert(self._flagged(events), version)
+
+    @staticmethod
+    def _flagged(events: DataFrame) -> DataFrame:
+        """The days from ``first`` to ``last`` with a claim and with defaults shortly before."""
+        day = F.col("day")
         by_day = Window.partitionBy("apolice_id").orderBy(F.unix_date(day))
         lookback = by_day.rangeBetween(-DEFAULT_LOOKBACK_DAYS, Window.currentRow)
-        flagged = (
-            lookup(self.events.read(), affected, "apolice_id")
-            .filter(day.between(F.date_sub("first", DEFAULT_LOOKBACK_DAYS), F.col("last")))
+        return (
+            events.filter(day.between(F.date_sub("first", DEFAULT_LOOKBACK_DAYS), F.col("last")))
             .groupBy("apolice_id", day)
             .agg(
                 F.sum("defaults").alias("defaults"),
@@ -142,8 +150,8 @@ class ClaimsAfterDefault(StreamJob):
                 F.sum("unpaid").over(lookback).alias("valor_inadimplente"),
             )
             .filter(F.col("affected") & (F.col("pgtos_inadimplentes") > 0))
+            .drop("affected")
         )
-        self.flagged_days.upsert(flagged.drop("affected"), version)
 
     def read(self) -> DataFrame:
         policy_day = F.struct("apolice_id", "day").alias("policy_day")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook import schema
 from coverbook.sources import files
 from coverbook.sources.book import Book
-from coverbook.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
+REPLAYED = "entrada"
 
 # Bounds a batch, and so what one task can be given, however large the backlog is.
 MAX_FILES_PER_BATCH = 1_000
@@ -22,21 +22,22 @@ def folder_feed(
     return files.arrivals(spark, files_per_batch).schema(schema.SCHEMAS[table]).parquet(str(folder))
 
 
-def batch_size(file_count: int, batches: int = REPLAY_BATCHES) -> int:
-    """The files per batch that get through the files in about that many batches."""
-    return min(max(ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
+def batch_size(stored: DataFrame, batches: int = REPLAY_BATCHES) -> int:
+    """The files per batch that get through a scan's files in about that many batches."""
+    return min(max(ceil(files.file_count(stored) / batches), 1), MAX_FILES_PER_BATCH)
 
 
-def replay(book: Book, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(book: Book, table: str, job_folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, to build a job's result from history.
 
-    The table is read in place if it has enough files. Otherwise it is first copied into more.
+    The table is read in place if it has enough files. Otherwise it is copied into more, once, in
+    the job's own folder, so that a job which is started again finds the files it has seen.
     """
-    stored, folder = book.table(table), book.path(table)
-    if len(stored.inputFiles()) < batches:
-        copy = scratch_folder(book.spark, "replay")
-        folder = files.join(copy, table)
-        stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches)).parquet(folder)
-        stored = files.read_table(book.spark, copy, table, stored.schema)
-    size = batch_size(len(stored.inputFiles()), batches)
-    return folder_feed(book.spark, folder, table, size)
+    spark, stored, folder = book.spark, book.table(table), book.path(table)
+    copies = files.join(job_folder, REPLAYED)
+    is_copied = files.is_complete(spark, files.join(copies, table))
+    if is_copied or files.file_count(stored) < batches:
+        if not is_copied:
+            files.write_table(stored, copies, table, maxRecordsPerFile=ceil(stored.count() / batches))
+        stored, folder = files.read_table(spark, copies, table, stored.schema), files.join(copies, table)
+    return folder_feed(spark, folder, table, batch_size(stored, batches))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook.sources import files
+from coverbook.sources.history_table import HistoryTable
 from coverbook.sources.keyed_table import KeyedTable
 from coverbook.sources.scratch import is_single_machine, staged_briefly
 
@@ -104,6 +105,10 @@ class StreamJob(ABC):
         """One of the tables that the job maintains."""
         return KeyedTable(self.spark, files.join(self.folder, name), keys)
 
+    def history(self, name: str, key: str | None = None) -> HistoryTable:
+        """One of the tables that the job only adds to."""
+        return HistoryTable(self.spark, files.join(self.folder, name), key)
+
     def fixed(self, name: str, rows: DataFrame) -> DataFrame:
         """A lookup table that is computed once, and stays the same for the life of the folder."""
         if files.is_complete(self.spark, files.join(self.folder, name)):

@@ -1,7 +1,8 @@
 """The streaming jobs, built up from the history in the book stored in ``book_dir``.
 
-Each replays the stored tables as feeds into a new job in the shared scratch space, and returns the
-job's result once it has caught up. To follow a live feed, make the job on a folder of your own.
+Each replays the stored tables as feeds and returns the job's result once it has caught up. The job
+lives in ``output_dir``: called again with the same one, it goes on after the last finished batch.
+Without one it starts afresh in the shared scratch space.
 """
 
 from datetime import date
@@ -19,74 +20,102 @@ from coverbook.streaming.job import StreamJob
 
 
 def _replayed(job: StreamJob, book: Book, *tables: str) -> DataFrame:
-    return money_as_doubles(job.catch_up(*(feeds.replay(book, table) for table in tables)))
+    streams = (feeds.replay(book, table, job.folder) for table in tables)
+    return money_as_doubles(job.catch_up(*streams))
 
 
-def stream_csv_ingest(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The distinct instalments in the archived CSV files, loaded a few files at a time."""
-    delivery = restore_delivery(Book(spark, book_dir).csv_lines, [PAYMENTS])
-    delivered = files.list_names(spark, delivery.path(PAYMENTS))
-    lines = delivery.arriving_lines(PAYMENTS, feeds.batch_size(len(delivered)))
-    job = billing.PaymentIngest(spark, scratch_folder(spark, "ingest"))
-    return money_as_doubles(job.catch_up(lines))
+    folder = output_dir or scratch_folder(spark, "ingest")
+    archive, restored = Book(spark, book_dir).csv_lines, files.join(folder, feeds.REPLAYED)
+    delivery = restore_delivery(archive, [PAYMENTS], restored, min_parts=feeds.REPLAY_BATCHES)
+    lines = delivery.arriving_lines(PAYMENTS, feeds.batch_size(delivery.lines(PAYMENTS)))
+    return money_as_doubles(billing.PaymentIngest(spark, folder).catch_up(lines))
 
 
 def stream_lapse_monitor(
-    spark: SparkSession, book_dir: str, as_of: date = REPORTING_DATE
+    spark: SparkSession, book_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The lapse band of every active policy that has been billed."""
     book = Book(spark, book_dir)
-    job = billing.LapseMonitor(book.policies, scratch_folder(spark, "lapse"), as_of)
+    folder = output_dir or scratch_folder(spark, "lapse")
+    job = billing.LapseMonitor(book.policies, folder, as_of)
     return _replayed(job, book, PAYMENTS)
 
 
-def stream_default_rate_windows(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_default_rate_windows(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each line's default rate over sliding four-week periods."""
     book = Book(spark, book_dir)
-    job = billing.DefaultRateWindows(book.policies, scratch_folder(spark, "default-rates"))
+    folder = output_dir or scratch_folder(spark, "default-rates")
+    job = billing.DefaultRateWindows(book.policies, folder)
     return _replayed(job, book, PAYMENTS)
 
 
-def stream_paid_claims_by_month(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_paid_claims_by_month(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The count and amount of paid claims per loss month."""
-    job = claims.PaidClaimsByMonth(spark, scratch_folder(spark, "months"))
+    folder = output_dir or scratch_folder(spark, "months")
+    job = claims.PaidClaimsByMonth(spark, folder)
     return _replayed(job, Book(spark, book_dir), CLAIMS)
 
 
-def stream_claim_bursts(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_claim_bursts(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The spells in which a policy had one claim soon after another."""
-    job = claims.ClaimBursts(spark, scratch_folder(spark, "bursts"))
+    folder = output_dir or scratch_folder(spark, "bursts")
+    job = claims.ClaimBursts(spark, folder)
     return _replayed(job, Book(spark, book_dir), CLAIMS)
 
 
-def stream_claims_after_default(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_claims_after_default(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The claims for losses that occurred soon after the policy defaulted."""
-    job = claims.ClaimsAfterDefault(spark, scratch_folder(spark, "after-default"))
+    folder = output_dir or scratch_folder(spark, "after-default")
+    job = claims.ClaimsAfterDefault(spark, folder)
     return _replayed(job, Book(spark, book_dir), CLAIMS, PAYMENTS)
 
 
-def stream_customer_risk_watchlist(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_customer_risk_watchlist(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The ten customers to watch in each state."""
     book = Book(spark, book_dir)
-    job = watchlist.RiskWatchlist(book.customers, book.policies, scratch_folder(spark, "watchlist"))
+    folder = output_dir or scratch_folder(spark, "watchlist")
+    job = watchlist.RiskWatchlist(book.customers, book.policies, folder)
     return _replayed(job, book, CLAIMS, PAYMENTS)
 
 
-def stream_claim_current_state(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_claim_current_state(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Where each claim in the change feed stands, and how it got there."""
-    job = changes.ClaimStates(spark, scratch_folder(spark, "claim-states"))
+    folder = output_dir or scratch_folder(spark, "claim-states")
+    job = changes.ClaimStates(spark, folder)
     return _replayed(job, Book(spark, book_dir), CLAIM_CHANGES)
 
 
-def stream_loss_ratio_by_line(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_loss_ratio_by_line(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each line's loss ratio after all the changes to its claims."""
     book = Book(spark, book_dir)
-    job = changes.LossRatioByLine(book.policies, book.claims, scratch_folder(spark, "loss-ratio"))
+    folder = output_dir or scratch_folder(spark, "loss-ratio")
+    job = changes.LossRatioByLine(book.policies, book.claims, folder)
     return _replayed(job, book, CLAIM_CHANGES)
 
 
-def stream_customer_ltv(spark: SparkSession, book_dir: str) -> DataFrame:
+def stream_customer_ltv(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each customer's lifetime value after all the changes to the policies."""
     book = Book(spark, book_dir)
-    job = changes.CustomerValues(book.policies, scratch_folder(spark, "values"))
+    folder = output_dir or scratch_folder(spark, "values")
+    job = changes.CustomerValues(book.policies, folder)
     return _replayed(job, book, POLICY_CHANGES)

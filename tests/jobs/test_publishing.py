@@ -6,10 +6,11 @@ from coverbook import schema
 from coverbook.catalog import all_queries
 from coverbook.jobs import loading, publishing, queries
 from coverbook.sources.book import Book
-from coverbook.sources.delivery import Delivery, with_archived_names
+from coverbook.sources.delivery import Delivery, HeaderError
 from tests.support import (
     Interrupted,
     assert_matches_definition,
+    assert_quarantined,
     assert_same_rows,
     column,
     data_files,
@@ -72,9 +73,22 @@ def test_a_load_replaces_named_tables_and_quarantine(spark, odd_book, sample_boo
     )
     quarantine = spark.read.parquet(Book(spark, tmp_path).path(loading.QUARANTINE))
     assert sum(column(quarantine, "ocorrencias")) == sum(column(accounts, "rejeitadas")) > 0
-    archive = Book(spark, odd_book).csv_lines
-    set_aside = tuples(with_archived_names(quarantine, archive), "arquivo", "texto")
-    assert set(set_aside) <= set(tuples(archive, "arquivo", "texto"))
+    assert_quarantined(quarantine, odd_book)
+
+
+def test_the_summary_run_stores_the_same_quarantine(spark, odd_book, tmp_path):
+    queries.csv_to_summary_reports(spark, odd_book, tmp_path)
+    assert_quarantined(spark.read.parquet(Book(spark, tmp_path).path(loading.QUARANTINE)), odd_book)
+
+
+def test_a_strict_load_refuses_swapped_columns_and_writes_nothing(spark, tmp_path):
+    for table in schema.CORE_TABLES:
+        (tmp_path / f"{table}.csv").write_text(",".join(schema.SCHEMAS[table].names))
+    swapped = "apolice_id,pagamento_id,valor,data_vencimento,status\n1,2,,,\n"
+    (tmp_path / "pagamentos.csv").write_text(swapped)
+    with pytest.raises(HeaderError, match="pagamentos.csv is headed apolice_id,pagamento_id"):
+        loading.load_delivery(Delivery(spark, tmp_path), Book(spark, tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
 
 
 def test_no_real_name_reaches_the_masked_export(spark, odd_book, tmp_path):

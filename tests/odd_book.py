@@ -15,6 +15,7 @@ from coverbook import schema
 HOT_CUSTOMER, HOT_POLICY, HOT_CLAIM = 7, 101, 5_001
 UNKNOWN_ID = 999_999
 
+LONG_FILE_NAME = "cobrança_São_Paulo_" * 16
 AWKWARD_TEXTS = [
     "",
     "  padded  ",
@@ -171,6 +172,13 @@ class _Maker:
         claim = self.parent(HOT_CLAIM, range(5_470, 5_530)) or HOT_CLAIM
         return self.change(key) | self.claim(claim, range(100, 400))
 
+    def inquiry(self, key):
+        return {
+            "investigacao_id": key,
+            "sinistro_id": self.parent(HOT_CLAIM, range(5_000, 5_500)),
+            "resultado": self.label([schema.FRAUD, "Sem indícios", "Inconclusiva"]),
+        }
+
     def csv_line(self, values, quoting):
         text = io.StringIO()
         csv.writer(text, quoting=quoting, lineterminator="").writerow(values)
@@ -186,13 +194,14 @@ class _Maker:
                 line.replace("-0", "-", 1),
                 line.replace("2020-02-29", "2021-02-29") + "\r",
                 line.replace(",", ",N/D", 1),
+                f"{line}\r\n{line} %0A",
             ]
         )
 
     def csv_lines(self):
         lines = []
         for table, rows in self.core_tables().items():
-            names = [f"{table} 1+1=2%.csv", "_compartilhado/é:1.csv", "0017", "", "apólices" * 40]
+            names = [f"{table} 1+1=2%.csv", "_compartilhado/é:1.csv", "0017", "", LONG_FILE_NAME]
             for index, name in enumerate(names):
                 quoting = csv.QUOTE_ALL if index == 1 else csv.QUOTE_MINIMAL
                 header = self.csv_line(schema.SCHEMAS[table].names, quoting)
@@ -215,5 +224,6 @@ def odd_tables(seed):
     return maker.core_tables() | {
         schema.POLICY_CHANGES: maker.resent([maker.policy_change(key) for key in range(300)]),
         schema.CLAIM_CHANGES: maker.resent([maker.claim_change(key) for key in range(300)]),
+        schema.INQUIRIES: maker.resent([maker.inquiry(key) for key in range(200)]),
         schema.CSV_LINES: _Maker(seed + 1, AWKWARD_TEXTS).csv_lines(),
     }

@@ -6,21 +6,25 @@ import pytest
 
 from coverbook import schema
 from coverbook.sources import delivery
-from coverbook.sources.delivery import Delivery, records, rejects, restore_delivery
-from tests.support import assert_same_rows, column, frame, rows_of, tuples
+from coverbook.sources.delivery import Delivery, parse, records, rejects, restore_delivery
+from tests.support import assert_same_rows, frame, rows_of, tuples
 
 HEADER = "pagamento_id,apolice_id,valor,data_vencimento,status"
 
 
+def parsed_payments(delivered):
+    return parse(delivered.lines(schema.PAYMENTS), schema.PAYMENTS)
+
+
 def test_a_single_file_is_split_among_tasks_and_every_line_is_kept(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     good = [f"{i},1,9.9,2020-01-01,Pago" for i in range(500)]
     text = "\r\n".join([HEADER, *good[:250], "", HEADER, "", *good[250:]])
     (tmp_path / "pagamentos.csv").write_text(text, encoding="utf-8-sig", newline="")
 
-    lines = Delivery(spark, tmp_path).lines(schema.PAYMENTS)
+    lines = parsed_payments(Delivery(spark, tmp_path))
     assert lines.rdd.getNumPartitions() > 3
-    loaded = tuples(records(lines, schema.PAYMENTS), "pagamento_id", "status")
+    loaded = tuples(records(lines), "pagamento_id", "status")
     assert_same_rows(loaded, [(i, "Pago") for i in range(500)])
     assert_same_rows(
         tuples(rejects(lines, schema.PAYMENTS), "arquivo", "texto", "motivo", "ocorrencias"),
@@ -33,8 +37,8 @@ def test_a_folder_may_hold_compressed_and_headless_files(spark, tmp_path):
     folder.mkdir()
     (folder / "a+b 100%.csv").write_text("1,,,,\n")
     (folder / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n2,,,,\n".encode()))
-    lines = Delivery(spark, tmp_path).lines(schema.PAYMENTS)
-    loaded = tuples(records(lines, schema.PAYMENTS), "pagamento_id", "arquivo")
+    lines = parsed_payments(Delivery(spark, tmp_path))
+    loaded = tuples(records(lines), "pagamento_id", "arquivo")
     assert_same_rows(loaded, [(1, "a+b 100%.csv"), (2, "c.csv.gz")])
     assert rejects(lines, schema.PAYMENTS).isEmpty()
 
@@ -52,11 +56,22 @@ def test_a_missing_table_is_named(spark, tmp_path):
         Delivery(spark, tmp_path).lines(schema.POLICIES)
 
 
-def test_a_long_archived_file_is_restored_in_parts_under_one_name(spark, monkeypatch):
+def test_a_long_archived_file_is_restored_in_headed_parts(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(delivery, "LINES_PER_PART", 10)
-    numbered = [(n, n, HEADER if n == 1 else f"{n},,,,") for n in range(1, 35)]
-    rows = rows_of("linha_id numero texto", *numbered, tabela="pagamentos", arquivo="a_b.csv")
-    lines = restore_delivery(frame(spark, schema.CSV_LINES, rows)).lines(schema.PAYMENTS)
-    assert len(lines.inputFiles()) == 4
-    assert column(records(lines, schema.PAYMENTS), "arquivo") == ["a_b.csv"] * 33
+    numbered = [(n, n, HEADER if n == 1 else f"{n},,,,a\r\nb%0A") for n in range(1, 35)]
+    rows = rows_of("linha_id numero texto", *numbered, tabela="pagamentos", arquivo='a,"b".csv')
+    archive = frame(spark, schema.CSV_LINES, rows).coalesce(1)
+    lines = parsed_payments(restore_delivery(archive, folder=tmp_path))
+    parts = list((tmp_path / "pagamentos").glob("part-*"))
+    assert [part.read_text().splitlines()[0] for part in parts] == [f"arquivo,{HEADER}"] * 4
+    assert tuples(records(lines), "arquivo", "status") == [('a,"b".csv', "a\r\nb%0A")] * 33
     assert rejects(lines, schema.PAYMENTS).isEmpty()
+
+
+def test_many_small_files_are_restored_in_few_parts(spark):
+    archive = spark.range(20_000, numPartitions=2).selectExpr(
+        "'pagamentos' AS tabela", "id || '.csv' AS arquivo", "2 AS numero", "id || ',,,,' AS texto"
+    )
+    lines = parsed_payments(restore_delivery(archive, [schema.PAYMENTS]))
+    assert len(lines.inputFiles()) == 2
+    assert records(lines).filter("arquivo = pagamento_id || '.csv'").count() == 20_000

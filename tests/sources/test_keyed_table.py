@@ -53,4 +53,4 @@ def test_folding_upserts_removes_only_this_runs_old_folders(spark, tmp_path, mon
 
 def test_reading_before_any_batch_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
-        KeyedTable(spark, tmp_path / "new").read()
+        KeyedTable(spark, tmp_path / "new", ["key"]).read()

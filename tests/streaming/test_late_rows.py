@@ -75,7 +75,7 @@ def test_value_follows_a_transfer_and_an_old_change_revives_nothing(spark, tmp_p
 
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, odd_book, tmp_path):
     book, job = Book(spark, odd_book), claims.PaidClaimsByMonth(spark, tmp_path)
-    running = job.start(feeds.replay(book, CLAIMS), every="100 milliseconds")
+    running = job.start(feeds.replay(book, CLAIMS, tmp_path), every="100 milliseconds")
     running.processAllAvailable()
     assert running.isActive
     running.stop()

@@ -1,85 +1,37 @@
 """Each job is stopped in the middle of a batch, started again, and must end up exact."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from coverbook.schema import CLAIM_CHANGES, CLAIMS, PAYMENTS, POLICY_CHANGES
-from coverbook.sources.book import REPORTING_DATE, Book
-from coverbook.sources.delivery import rejects, restore_delivery
-from coverbook.streaming import billing, changes, claims, feeds, queries, watchlist
-from tests.support import assert_matches_definition, assert_same_rows, interrupt_after_write, tuples
-
-SECOND_BATCH = "00002-"
+from coverbook.catalog import all_queries
+from coverbook.schema import PAYMENTS
+from coverbook.streaming import billing, queries
+from tests.support import (
+    assert_matches_definition,
+    assert_quarantined,
+    data_files,
+    interrupt_after_write,
+)
 
-JOBS = {
-    queries.stream_paid_claims_by_month: (
-        lambda book, folder: claims.PaidClaimsByMonth(book.spark, folder),
-        [CLAIMS],
-    ),
-    queries.stream_claim_bursts: (
-        lambda book, folder: claims.ClaimBursts(book.spark, folder),
-        [CLAIMS],
-    ),
-    queries.stream_claims_after_default: (
-        lambda book, folder: claims.ClaimsAfterDefault(book.spark, folder),
-        [CLAIMS, PAYMENTS],
-    ),
-    queries.stream_lapse_monitor: (
-        lambda book, folder: billing.LapseMonitor(book.policies, folder, REPORTING_DATE),
-        [PAYMENTS],
-    ),
-    queries.stream_default_rate_windows: (
-        lambda book, folder: billing.DefaultRateWindows(book.policies, folder),
-        [PAYMENTS],
-    ),
-    queries.stream_customer_risk_watchlist: (
-        lambda book, folder: watchlist.RiskWatchlist(book.customers, book.policies, folder),
-        [CLAIMS, PAYMENTS],
-    ),
-    queries.stream_claim_current_state: (
-        lambda book, folder: changes.ClaimStates(book.spark, folder),
-        [CLAIM_CHANGES],
-    ),
-    queries.stream_loss_ratio_by_line: (
-        lambda book, folder: changes.LossRatioByLine(book.policies, book.claims, folder),
-        [CLAIM_CHANGES],
-    ),
-    queries.stream_customer_ltv: (
-        lambda book, folder: changes.CustomerValues(book.policies, folder),
-        [POLICY_CHANGES],
-    ),
-}
+FIRST_BATCH, SECOND_BATCH = "00001-", "00002-"
+STREAMS = [query for query in all_queries().values() if query.__module__ == queries.__name__]
 
 
-def three_files(book, table, folder):
-    """A feed of the table's shuffled rows, so that copies and late rows fall in other batches."""
-    rows = pq.read_table(book.path(table))
-    Path(folder).mkdir()
-    for part in range(3):
-        pq.write_table(rows.take(list(range(part, len(rows), 3))), folder / f"{part}.parquet")
-    return feeds.folder_feed(book.spark, folder, table, files_per_batch=1)
+def first_batch_files(folder):
+    return {name for batch in folder.glob(f"*/*{FIRST_BATCH}*") for name in data_files(batch)}
 
 
-@pytest.mark.parametrize("query", JOBS)
+@pytest.mark.parametrize("query", STREAMS)
 def test_a_job_resumes_exactly(spark, odd_book, tmp_path, monkeypatch, query):
-    (make_job, tables), book = JOBS[query], Book(spark, odd_book)
-    streams = [three_files(book, table, tmp_path / table) for table in tables]
-    interrupt_after_write(monkeypatch, SECOND_BATCH)
-    with pytest.raises(StreamingQueryException, match="Interrupted"):
-        make_job(book, tmp_path / "job").catch_up(*streams)
-    assert_matches_definition(make_job(book, tmp_path / "job").catch_up(*streams), query, odd_book)
-
-
-def test_the_ingest_resumes_exactly_with_every_bad_line(spark, odd_book, tmp_path, monkeypatch):
-    delivery = restore_delivery(Book(spark, odd_book).csv_lines, [PAYMENTS])
-    lines = delivery.arriving_lines(PAYMENTS, files_per_batch=1)
     interrupt_after_write(monkeypatch, SECOND_BATCH)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
-        billing.PaymentIngest(spark, tmp_path).catch_up(lines)
-    job = billing.PaymentIngest(spark, tmp_path)
-    assert_matches_definition(job.catch_up(lines), queries.stream_csv_ingest, odd_book)
-    expected = rejects(delivery.lines(PAYMENTS), PAYMENTS)
-    assert_same_rows(tuples(job.quarantine.read()), tuples(expected))
+        query(spark, odd_book, tmp_path)
+    first_commit = tmp_path / "_checkpoint" / "commits" / "0"
+    committed, written = first_commit.stat().st_mtime_ns, first_batch_files(tmp_path)
+
+    assert_matches_definition(query(spark, odd_book, tmp_path), query, odd_book)
+    assert first_commit.stat().st_mtime_ns == committed
+    assert written and first_batch_files(tmp_path) <= written
+    if query is queries.stream_csv_ingest:
+        quarantine = billing.PaymentIngest(spark, tmp_path).quarantine.read()
+        assert_quarantined(quarantine, odd_book, [PAYMENTS])

@@ -2,6 +2,7 @@ import pytest
 
 from coverbook.cli import main
 from coverbook.jobs import backfill, publishing
+from coverbook.schema import CORE_TABLES
 from coverbook.sources.book import Book
 
 
@@ -12,12 +13,13 @@ def run(*arguments):
 def test_from_exported_files_to_published_reports(spark, sample_book, tmp_path, capsys):
     files, book, reports = tmp_path / "csv", tmp_path / "book", tmp_path / "reports"
     run("export", sample_book, files)
-    run("summarize", files, book, "--as-of", "2024-02-01")
+    run("summarize", files, book, "--as-of", "2024-02-01", "--by-header")
     shown = capsys.readouterr().out
     assert "Residencial" in shown and "percentil_ltv_segmento" in shown
     sizes = [spark.read.parquet(str(book / r.name)).count() for r in publishing.SHORT_REPORTS]
     assert sizes[1:] == [10, 12, 10, 10]
-    assert spark.table("pagamentos").count() == Book(spark, sample_book).payments.count()
+    for table in CORE_TABLES:
+        assert spark.table(table).count() == Book(spark, sample_book).table(table).count()
 
     run("publish", book, reports)
     run("backfill", book, reports, "--first", "2023-01-01", "--last", "2023-02-28")

@@ -11,26 +11,34 @@ from coverbook import schema
 from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import total
 from coverbook.sources.csv_tables import write_csv
+from coverbook.sources.scratch import staged
 
 
-def _column_profile(table: str, field: StructField) -> Column:
-    characters = total(F.length(field.name)) if field.dataType == schema.TEXT else F.lit(None)
-    amount = total(field.name) if field.dataType == schema.MONEY else F.lit(None)
-    return F.struct(
-        F.lit(table).alias("tabela"),
-        F.lit(field.name).alias("coluna"),
-        F.count("*").alias("linhas"),
-        F.count_if(F.isnull(field.name)).alias("nulos"),
-        F.count_distinct(field.name).alias("distintos"),
-        characters.cast("long").alias("caracteres"),
-        amount.cast("decimal(38,2)").alias("soma"),
+def _column_totals(table: str, rows: DataFrame, field: StructField) -> DataFrame:
+    """Totals over the column's distinct values, so that each scan and shuffle holds one column."""
+    value, copies = F.col(field.name), F.col("count")
+    characters = total(F.length(value) * copies) if field.dataType == schema.TEXT else F.lit(None)
+    is_money = field.dataType == schema.MONEY
+    amount = total(value * copies.cast("decimal(18)")) if is_money else F.lit(None)
+    return (
+        rows.groupBy(value)
+        .count()
+        .select(
+            F.lit(table).alias("tabela"),
+            F.lit(field.name).alias("coluna"),
+            total(copies).alias("linhas"),
+            total(F.when(value.isNull(), copies)).alias("nulos"),
+            F.count(value).alias("distintos"),
+            characters.cast("long").alias("caracteres"),
+            amount.cast("decimal(38,2)").alias("soma"),
+        )
     )
 
 
 def control_totals(table: str, rows: DataFrame) -> DataFrame:
     """Per column, figures with which a recipient can check that a table arrived whole."""
-    profiles = F.array(*(_column_profile(table, field) for field in rows.schema))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    columnar = staged(rows)
+    return reduce(DataFrame.union, (_column_totals(table, columnar, field) for field in rows.schema))
 
 
 def export_tables(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
@@ -39,8 +47,11 @@ def export_tables(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame
     The totals are measured on the files as read back, so they also prove the export.
     """
     spark = next(iter(tables.values())).sparkSession
-    written = for_each(spark, tables, lambda name: write_csv(tables[name], output_dir, name))
-    return reduce(DataFrame.unionByName, (control_totals(*table) for table in written.items()))
+
+    def export(name: str) -> DataFrame:
+        return control_totals(name, write_csv(tables[name], output_dir, name))
+
+    return reduce(DataFrame.union, for_each(spark, tables, export).values())
 
 
 def placeholder_name() -> Column:

@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import schema
 from coverbook.functions.arithmetic import money_as_doubles
-from coverbook.jobs import backfill, exporting, loading, merging, publishing
+from coverbook.jobs import backfill, cleaning, erasure, exporting, loading, mart, merging, publishing
 from coverbook.sources.book import CLOSING_DAY, REPORTING_DATE, Book
 from coverbook.sources.csv_inference import infer_file_schemas
-from coverbook.sources.delivery import records, restore_delivery, with_archived_names
+from coverbook.sources.delivery import parse, records, restore_delivery
+from coverbook.sources.monthly_table import Months
 from coverbook.sources.scratch import scratch_folder
 
+# By default a customer is dormant after two years without any activity.
+DORMANT_BEFORE = REPORTING_DATE.replace(year=REPORTING_DATE.year - 2)
+
 
 def csv_claims_read(spark: SparkSession, book_dir: str) -> DataFrame:
     """The typed records in the claim files."""
     delivery = restore_delivery(Book(spark, book_dir).csv_lines, [schema.CLAIMS])
-    return money_as_doubles(records(delivery.lines(schema.CLAIMS), schema.CLAIMS).drop("arquivo"))
+    parsed = parse(delivery.lines(schema.CLAIMS), schema.CLAIMS)
+    return money_as_doubles(records(parsed).drop("arquivo"))
 
 
 def csv_schema_inference(spark: SparkSession, book_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def csv_portfolio_load(
     """Load all delivered files, and count the loaded and the rejected lines of each."""
     archive = Book(spark, book_dir).csv_lines
     target = Book(spark, output_dir or scratch_folder(spark, "load"))
-    return with_archived_names(loading.load_delivery(restore_delivery(archive), target), archive)
+    return loading.load_delivery(restore_delivery(archive), target)
 
 
 def csv_to_summary_reports(
@@ -94,3 +99,31 @@ def claims_upsert_restatement(
     """Which months' paid totals the late and corrected claims have changed."""
     book, folder = Book(spark, book_dir), output_dir or scratch_folder(spark, "claims")
     return money_as_doubles(merging.merge_claim_changes(book.claims, book.claim_changes, folder))
+
+
+def clean_book_publish(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the book without repeats, misspelled labels and orphans, and account for each row."""
+    folder = output_dir or scratch_folder(spark, "clean")
+    return money_as_doubles(cleaning.publish_clean_book(Book(spark, book_dir), folder))
+
+
+def dormant_customer_erasure(
+    spark: SparkSession, book_dir: str, output_dir: str | None = None, cutoff: date = DORMANT_BEFORE
+) -> DataFrame:
+    """Write the book without its long-dormant customers, and list what was removed."""
+    folder = output_dir or scratch_folder(spark, "erasure")
+    return erasure.erase_dormant_customers(Book(spark, book_dir), folder, cutoff)
+
+
+def policy_month_mart(
+    spark: SparkSession,
+    book_dir: str,
+    output_dir: str | None = None,
+    months: Months = Months(),
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Build or rebuild months of the table of cover, billing and claims per policy."""
+    folder = output_dir or scratch_folder(spark, "mart")
+    return money_as_doubles(mart.rebuild_mart(Book(spark, book_dir), folder, months, as_of))

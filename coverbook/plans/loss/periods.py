@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import percentage, ratio, total
-from coverbook.functions.dates import days_between, month_number, reporting_day
+from coverbook.functions.dates import days_between, month_number
 from coverbook.functions.predicates import earns_premium, is_paid
 from coverbook.plans import links
 from coverbook.plans.billing.ledger import cash_entries, is_claim_entry
-
-DAYS_PER_PREMIUM_YEAR = 365
+from coverbook.plans.policies.terms import DAYS_PER_YEAR, covered_spans
 
 
 def collected_loss_ratio_monthly(
@@ -52,17 +51,11 @@ def earned_loss_ratio_by_year(
     A policy earns a 365th of its annual premium on each day of cover before the reporting date.
     Only paid claims that occurred on such a day count against it.
     """
-    start, end, year = F.col("data_inicio"), F.col("cover_end"), F.col("ano")
-    cover = (
-        policies.filter(earns_premium() & F.col("data_fim").isNotNull())
-        .withColumn("cover_end", F.least("data_fim", reporting_day(as_of)))
-        .filter(start < end)
-    )
-
+    start, end, year = F.col("data_inicio"), F.col("data_fim"), F.col("ano")
     new_year = F.make_date(year, F.lit(1), F.lit(1))
     days = days_between(F.greatest(start, new_year), F.least(end, F.add_months(new_year, 12)))
     exposure = (
-        links.unique_policies(cover, "ramo", start, end, "premio_anual")
+        covered_spans(policies, as_of, "ramo", "premio_anual")
         .withColumn("ano", F.explode(F.sequence(F.year(start), F.year(F.date_sub(end, 1)))))
         .select("ramo", year, days.alias("days"), (days * F.col("premio_anual")).alias("earning"))
     )
@@ -72,7 +65,7 @@ def earned_loss_ratio_by_year(
     )
     occurred = F.col("data_ocorrencia")
     losses = (
-        links.with_policy(paid, links.unique_policies(cover, "ramo", start, end))
+        links.with_policy(paid, covered_spans(policies, as_of, "ramo"))
         .filter((start <= occurred) & (occurred < end))
         .select("ramo", F.year(occurred).alias("ano"), "sinistro_id", "valor_pago")
     )
@@ -82,7 +75,7 @@ def earned_loss_ratio_by_year(
         .groupBy("ramo", year.cast("long").alias("ano"))
         .agg(
             F.sum("days").alias("dias_cobertos"),
-            ratio(total("earning"), DAYS_PER_PREMIUM_YEAR).alias("premio_ganho"),
+            ratio(total("earning"), DAYS_PER_YEAR).alias("premio_ganho"),
             F.count("sinistro_id").alias("total_sinistros"),
             total("valor_pago").alias("total_pago"),
         )

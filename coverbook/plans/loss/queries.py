@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.arithmetic import money_as_doubles
-from coverbook.plans.loss import breakdowns, by_line, intervals, periods
+from coverbook.plans.loss import breakdowns, bridge, by_line, intervals, periods
 from coverbook.sources.book import REPORTING_DATE, Book
 
 
@@ -58,3 +58,10 @@ def loss_ratio_intervals(spark: SparkSession, book_dir: str) -> DataFrame:
     """How much of each line's loss ratio could be chance."""
     book = Book(spark, book_dir)
     return intervals.loss_ratio_intervals(book.policies, book.claims)
+
+
+def loss_ratio_bridge(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Which changes since the extract have moved each line's loss ratio, and by how much."""
+    book = Book(spark, book_dir)
+    tables = book.policies, book.claims, book.policy_changes, book.claim_changes
+    return money_as_doubles(bridge.loss_ratio_bridge(*tables))

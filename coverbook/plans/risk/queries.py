@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.arithmetic import money_as_doubles
-from coverbook.plans.risk import profile, ranking, scoring
+from coverbook.plans.risk import experience, profile, ranking, scoring
 from coverbook.sources.book import REPORTING_DATE, Book
 
 
@@ -57,3 +57,11 @@ def risk_value_matrix(
 ) -> DataFrame:
     """The book on a four by four grid of risk against value."""
     return money_as_doubles(scoring.risk_value_matrix(*Book(spark, book_dir).core_tables(), as_of))
+
+
+def customer_experience_rating(
+    spark: SparkSession, book_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The claim frequency to renew each customer at, per line."""
+    book = Book(spark, book_dir)
+    return experience.customer_experience_rating(book.policies, book.claims, as_of)

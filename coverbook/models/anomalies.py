@@ -1,55 +1,64 @@
 """Claims that are unusual in several ways at once, as candidates for a fraud check.
 
-There are no confirmed frauds to learn from, so each trait of a claim is scored by how rare it is
-among its peers: minus the logarithm of its share. The parts add up, and show why a claim stands
-out. This is a conditional form of the histogram-based outlier score of Goldstein and Dengel (2012).
+No confirmed frauds are needed: each trait of a claim is scored by how rare it is among its peers,
+as minus the logarithm of its share. This is a conditional form of the histogram-based outlier score
+of Goldstein and Dengel (2012). One more part rates the traits together. The parts add up, and show
+why a claim stands out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook import schema
-from coverbook.functions.arithmetic import clamp, or_zero
+from coverbook.functions.arithmetic import or_zero
+from coverbook.functions.dates import days_between
 from coverbook.models.claims import loss_timing, with_policy_terms
 from coverbook.models.regression import log_amount
+from coverbook.operators.skew import lookup_small
+from coverbook.plans import links
 from coverbook.plans.billing.ledger import claims_payment_standing
 from coverbook.plans.quality.labels import standard_label
 from coverbook.sources.scratch import checkpointed
 
-# The amount claimed, relative to the sum insured, is binned by its logarithm.
+# The amount claimed, relative to the sum insured, is binned by its logarithm, without upper end.
 BINS_PER_LOG_UNIT = 4
-AMOUNT_BINS = (-32, 12)
-MANY_DEFAULTS = 3
+NEW_CUSTOMER_DAYS = 180
 
-_TRAITS = ("ramo", "causa", "amount", "timing", "standing")
+_TRAITS = ("ramo", "causa", "amount", "timing", "last_status", "defaults", "new_customer")
+_COMBINED = ("causa", "large", "timing", "last_status", "new_customer")
 
 
-def _traits(policies: DataFrame, claims: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each claim's traits. Every trait has a short, fixed list of values, or is null if unknown."""
-    log_share = log_amount("valor_reclamado") - log_amount("importancia_segurada")
-    suspect_timings = (F.when(suspect, name) for name, suspect in loss_timing().items())
-    in_term = F.when(F.col("data_ocorrencia") >= F.col("data_inicio"), "in_term")
-    last_status = standard_label("status_pagamento", schema.PAYMENT_STATUSES)
-    standing = F.concat(last_status, F.least("pgtos_inadimplentes", F.lit(MANY_DEFAULTS)))
+def claim_circumstances(
+    customers: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Each claim once, with its policy's terms and what was known of the holder on the loss day."""
+    held = links.with_holder(policies, customers.select("cliente_id", "data_cadastro"), "left")
     filed = claims.select(
         "sinistro_id", "apolice_id", "causa", "valor_reclamado", "data_ocorrencia"
     )
-    return (
-        with_policy_terms(filed, policies)
-        .select(
-            "sinistro_id",
-            "ramo",
-            "causa",
-            clamp(F.floor(log_share * BINS_PER_LOG_UNIT), *AMOUNT_BINS).alias("amount"),
-            F.coalesce(*suspect_timings, in_term).alias("timing"),
-        )
-        .join(
-            claims_payment_standing(claims, payments).select(
-                "sinistro_id", "apolice_id", standing.alias("standing")
-            ),
-            "sinistro_id",
-        )
+    standing = claims_payment_standing(claims, payments).select(
+        "sinistro_id",
+        standard_label("status_pagamento", schema.PAYMENT_STATUSES).alias("last_status"),
+        "pgtos_inadimplentes",
     )
+    derived = {
+        "log_share": log_amount("valor_reclamado") - log_amount("importancia_segurada"),
+        "new_customer": days_between("data_cadastro", "data_ocorrencia") < NEW_CUSTOMER_DAYS,
+    }
+    with_terms = with_policy_terms(filed, held, "data_cadastro")
+    return with_terms.withColumns(derived).join(standing, "sinistro_id")
+
+
+def _traits(circumstances: DataFrame) -> DataFrame:
+    """Every trait is a standard label or a logarithm, and so has few values; null if unknown."""
+    suspect_timings = (F.when(suspect, name) for name, suspect in loss_timing().items())
+    in_term = F.when(F.col("data_ocorrencia") >= F.col("data_inicio"), "in_term")
+    binned = {
+        "amount": F.floor(F.col("log_share") * BINS_PER_LOG_UNIT),
+        "timing": F.coalesce(*suspect_timings, in_term),
+        "defaults": F.floor(F.log2(F.col("pgtos_inadimplentes") + 1)),
+    }
+    return circumstances.withColumns(binned).select("sinistro_id", "apolice_id", *_TRAITS)
 
 
 def _rarity(trait: str, peers: list[str], or_higher: bool = False) -> Column:
@@ -61,39 +70,57 @@ def _rarity(trait: str, peers: list[str], or_higher: bool = False) -> Column:
     return or_zero(F.when(F.isnotnull(trait), rarity))
 
 
-def claim_anomaly_scores(policies: DataFrame, claims: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every claim's anomaly score, its four parts, the largest of them and its percentile.
+def _combination_rarity() -> Column:
+    """The log of how much rarer the traits are together, in the line, than they would be by chance."""
+
+    def log_share(*traits: str) -> Column:
+        alike, line = Window.partitionBy("ramo", *traits), Window.partitionBy("ramo")
+        return F.ln(F.sum("count").over(alike) / F.sum("count").over(line))
+
+    return F.greatest(sum(map(log_share, _COMBINED)) - log_share(*_COMBINED), F.lit(0.0))
+
+
+def claim_anomaly_scores(
+    customers: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Every claim's anomaly score, its six parts, the largest of them and its percentile.
 
-    The parts rate a high amount for the cause, and the cause, the timing within the policy's term
-    and the payment standing on the day of the loss, each for the line.
+    The parts rate a high amount for the cause and, each for the line, the cause, the timing within
+    the policy's term, the payment standing on the day of the loss, a holder who has only just
+    signed up, and the combination of all these.
     """
-    traits = checkpointed(_traits(policies, claims, payments))
+    traits = checkpointed(_traits(claim_circumstances(customers, policies, claims, payments)))
     parts = {
         "raridade_valor": _rarity("amount", ["causa"], or_higher=True),
         "raridade_causa": _rarity("causa", ["ramo"]),
         "raridade_momento": _rarity("timing", ["ramo"]),
-        "raridade_pagamento": _rarity("standing", ["ramo"]),
+        "raridade_pagamento": _rarity("last_status", ["ramo"])
+        + _rarity("defaults", ["ramo", "last_status"], or_higher=True),
+        "raridade_cliente": _rarity("new_customer", ["ramo"], or_higher=True),
     }
+    names = [*parts, "raridade_combinacao"]
     named_parts = (
         F.struct(F.col(part).alias("size"), F.lit(part.removeprefix("raridade_")).alias("name"))
-        for part in parts
+        for part in names
     )
     by_score = Window.orderBy("score_anomalia")
     everything = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     percentile = 100 * F.sum("count").over(by_score) / F.sum("count").over(everything)
-    # Claims with the same traits score the same, and there are fewer than 150,000 combinations.
+    # Claims with the same traits score the same, so the windows run over combinations of traits.
     scores = (
         traits.groupBy(*_TRAITS)
         .count()
         .withColumns(parts)
-        .withColumn("score_anomalia", sum(map(F.col, parts)))
+        .withColumn("large", F.exp(-F.col("raridade_valor")) < 0.5)
+        .withColumn("raridade_combinacao", _combination_rarity())
+        .withColumn("score_anomalia", sum(map(F.col, names)))
         .select(
             F.struct(*_TRAITS).alias("traits"),
             "score_anomalia",
             percentile.alias("percentil"),
             F.greatest(*named_parts)["name"].alias("motivo_principal"),
-            *parts,
+            *names,
         )
     )
     keyed = traits.select("sinistro_id", "apolice_id", F.struct(*_TRAITS).alias("traits"))
-    return keyed.join(F.broadcast(scores), "traits").drop("traits")
+    return lookup_small(keyed, scores, "traits").drop("traits")

@@ -26,7 +26,7 @@ def loss_timing() -> dict[str, Column]:
     }
 
 
-def with_policy_terms(claims: DataFrame, policies: DataFrame) -> DataFrame:
+def with_policy_terms(claims: DataFrame, policies: DataFrame, *others: str) -> DataFrame:
     """Each claim once, with its policy's line, sum insured and term, and with standard labels."""
     terms = links.unique_policies(
         policies,
@@ -34,6 +34,7 @@ def with_policy_terms(claims: DataFrame, policies: DataFrame) -> DataFrame:
         "importancia_segurada",
         "data_inicio",
         "data_fim",
+        *others,
     )
     labelled = claims.withColumn("causa", standard_label("causa", schema.CAUSES))
     return links.with_policy(labelled, terms, "left")

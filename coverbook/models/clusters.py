@@ -11,7 +11,7 @@ from coverbook.functions.predicates import known
 from coverbook.plans.risk.scoring import customer_activity
 from coverbook.sources.scratch import checkpointed
 
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1_000
 # The fit ends once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.002
 
@@ -61,6 +61,8 @@ def customer_clusters(
     # The default solver fails when there are fewer distinct points than groups.
     means = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
     model = means.fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The groups have not settled after {MAX_ITERATIONS} iterations.")
     centres = model.clusterCenters()
     by_value = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])
     number = F.array_position(F.lit(by_value), F.col("prediction"))

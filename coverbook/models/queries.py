@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.functions.arithmetic import money_as_doubles
-from coverbook.models import anomalies, claims, clusters, frequency, retention
+from coverbook.models import anomalies, claims, clusters, fraud, frequency, retention
 from coverbook.sources.book import REPORTING_DATE, Book
 
 # By default the last thirteen months of claims and policies are held out, and the last half year
@@ -67,5 +67,19 @@ def customer_clusters(spark: SparkSession, book_dir: str) -> DataFrame:
 
 def claim_anomaly_scores(spark: SparkSession, book_dir: str) -> DataFrame:
     """Which claims a fraud team should open first, and why."""
+    return anomalies.claim_anomaly_scores(*Book(spark, book_dir).core_tables())
+
+
+def anomaly_score_backtest(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Whether the most unusual claims are where the fraud unit has found fraud."""
+    scores = claim_anomaly_scores(spark, book_dir)
+    return fraud.anomaly_score_backtest(scores, Book(spark, book_dir).inquiries)
+
+
+def claim_fraud_model(
+    spark: SparkSession, book_dir: str, cutoff: date = HOLD_OUT_FROM
+) -> DataFrame:
+    """Which recent claims resemble those that turned out to be fraud."""
     book = Book(spark, book_dir)
-    return anomalies.claim_anomaly_scores(book.policies, book.claims, book.payments)
+    circumstances = anomalies.claim_circumstances(*book.core_tables())
+    return fraud.claim_fraud_model(circumstances, book.inquiries, cutoff)

@@ -17,6 +17,14 @@ SCORED_ROWS = {
         WHERE status IN ('Em análise', 'Em recurso')
             OR status IN ('Pago', 'Negado') AND data_ocorrencia >= '2023-01-01'
     """,
+    queries.claim_fraud_model: """
+        SELECT DISTINCT
+            sinistro_id,
+            sinistro_id IN (SELECT sinistro_id FROM investigacoes) IS TRUE,
+            sinistro_id IN (SELECT sinistro_id FROM investigacoes WHERE resultado = 'Fraude')
+                IS TRUE
+        FROM sinistros WHERE data_ocorrencia >= '2023-01-01'
+    """,
     queries.claim_payout_model: """
         SELECT DISTINCT sinistro_id, valor_pago::DOUBLE FROM sinistros
         WHERE status = 'Pago' AND valor_pago > 0 AND data_ocorrencia >= '2023-01-01'

@@ -75,6 +75,7 @@ def test_planted_anomalies_come_first_with_the_right_reasons(spark):
     payments[3]["status"] = "Inadimplente"
 
     scores = anomalies.claim_anomaly_scores(
+        frame(spark, CUSTOMERS),
         frame(spark, POLICIES, policies),
         frame(spark, CLAIMS, claims),
         frame(spark, PAYMENTS, payments),
@@ -85,6 +86,41 @@ def test_planted_anomalies_come_first_with_the_right_reasons(spark):
     assert reasons == {0: "valor", 1: "momento", 2: "causa", 3: "pagamento"}
 
 
+def ranked_claims(spark, filed):
+    """Claims from (cause, amount, day) on one policy, the most unusual first."""
+    term = {"data_inicio": "2023-01-01", "data_fim": "2024-01-01", "importancia_segurada": 1_000}
+    numbered = ((key, *claim) for key, claim in enumerate(filed))
+    claims = rows_of("sinistro_id causa valor_reclamado data_ocorrencia", *numbered, apolice_id=1)
+    scores = anomalies.claim_anomaly_scores(
+        frame(spark, CUSTOMERS),
+        frame(spark, POLICIES, [{"apolice_id": 1, "ramo": "Auto"} | term]),
+        frame(spark, CLAIMS, claims),
+        frame(spark, PAYMENTS),
+    )
+    return scores.orderBy("score_anomalia", ascending=False).collect()
+
+
+def test_a_thousand_times_the_sum_insured_outranks_twenty_five_times(spark):
+    amounts = [25_000, 1_000_000, *[100] * 50]
+    first, second, *_ = ranked_claims(spark, [("Colisão", a, "2023-06-01") for a in amounts])
+    assert (first.sinistro_id, second.sinistro_id) == (1, 0)
+    assert first.score_anomalia > second.score_anomalia
+
+
+def test_a_rare_combination_of_common_traits_comes_first(spark):
+    early, later = "2023-01-05", "2023-06-01"
+    usual = [("Colisão", 100, early), ("Incêndio", 100, later)] * 100
+    first, second, *_ = ranked_claims(spark, [("Incêndio", 100, early), *usual])
+    assert (first.sinistro_id, first.motivo_principal) == (0, "combinacao")
+    assert first.score_anomalia > 3 * second.score_anomalia
+
+
+def test_clusters_that_do_not_settle_are_refused(spark, odd_book, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        queries.customer_clusters(spark, odd_book)
+
+
 def test_every_claim_gets_one_finite_score_despite_the_dirt(spark, odd_book):
     scores = tuples(queries.claim_anomaly_scores(spark, odd_book), "sinistro_id", "score_anomalia")
     _, claims = run_sql(odd_book, "SELECT DISTINCT sinistro_id FROM sinistros")

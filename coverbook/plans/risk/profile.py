@@ -29,9 +29,14 @@ def _defaults_by_policy(payments: DataFrame) -> DataFrame:
     )
 
 
+def with_copies(policies: DataFrame) -> DataFrame:
+    """Each policy and its holder once, with the number of ``copies`` that were delivered."""
+    return policies.groupBy("apolice_id", "cliente_id").agg(F.count("*").alias("copies"))
+
+
 def _by_holder(policies: DataFrame, how: str, *per_policy: DataFrame) -> DataFrame:
     """Add up per-policy measures for each holder, once for every copy of the policy."""
-    held = policies.groupBy("apolice_id", "cliente_id").agg(F.count("*").alias("copies"))
+    held = with_copies(policies)
     for measured in per_policy:
         held = held.join(measured, "apolice_id", how)
     names = [name for measured in per_policy for name in measured.columns[1:]]

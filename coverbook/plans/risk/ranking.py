@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import tile
+from coverbook.functions.predicates import is_defaulted
 from coverbook.operators.skew import lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.operators.top import first_rows, is_short
@@ -54,10 +55,13 @@ def _rank_leaders(
     )
     held = policies.join(F.broadcast(leaders.select("cliente_id")), "cliente_id", "left_semi")
     billed = lookup_small(
-        payments.select("apolice_id", "status"), held.select("apolice_id").distinct(), "apolice_id"
+        payments.select("apolice_id", "status"), profile.with_copies(held), "apolice_id"
     )
-    defaults = F.broadcast(profile.defaults_by_customer(held, billed))
-    return profile.with_default_rate(with_totals(leaders, defaults))
+    defaults = billed.groupBy("cliente_id").agg(
+        F.sum(F.when(is_defaulted(), F.col("copies"))).alias("pgtos_inadimplentes"),
+        F.sum("copies").alias("total_pagamentos"),
+    )
+    return profile.with_default_rate(with_totals(leaders, F.broadcast(defaults)))
 
 
 def _ranked(tables: tuple[DataFrame, ...], limit: int | None) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from coverbook.llm.columns import bind, excerpts, located_matches, matches, or_empty, running
 from coverbook.llm.personal_data import BASE_DETECTORS, Detector
+from coverbook.operators.skew import lookup
 from coverbook.sources.scratch import staged
 
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 _NOT_TERM = r"[^\p{L}\p{M}\p{N}]"
-_SCREEN_SLOTS = 2**20
+_SCREEN_SLOTS = 2**22
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,15 @@ class Policy:
     """What is protected, and how much of it a term may disclose."""
 
     detectors: Sequence[Detector] = BASE_DETECTORS
-    reach: int = 200
+    reach: int = 100
     """A term occurs beside an entity if it lies within this many characters of it."""
-    min_texts: int = 2
-    """The distinct texts in which it must do so. One text and its copies are no evidence."""
-    generalise_from: float = 0.95
+    generalise_from: float = 0.9
     remove_from: float = 0.999
+    established_by: int = 3
+    """A term seen beside an entity in this many distinct texts is hidden in all documents.
+
+    Any other disclosing term is hidden only in documents that hold personal data.
+    """
 
 
 def _entities(text: Column, detectors: Sequence[Detector]) -> Column:
@@ -58,6 +62,10 @@ def _span(match: Column, rank: int, kind: Column, replacement: Column) -> Column
     )
 
 
+def _described(span: Column) -> Column:
+    return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
+
+
 def _terms(text: Column) -> Column:
     return matches(F.lower(text), _TERM)
 
@@ -89,39 +97,42 @@ def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _screened(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, most occurrences of unwanted terms. The broadcast has a fixed bound."""
+    """Drop most unwanted terms before any shuffle. The broadcast has a fixed bound."""
     slot = F.pmod(F.xxhash64("term"), F.lit(_SCREEN_SLOTS))
     slots = wanted.select(slot.alias("slot")).distinct()
     return occurrences.join(F.broadcast(slots), slot == F.col("slot"), "left_semi")
 
 
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each lower-case ``term`` whose ``disclosure`` of some entity calls for hiding it."""
+    """Each lower-case ``term`` to hide, its highest ``disclosure`` and if it is ``established``.
+
+    Copies of a text that holds an entity are no further evidence, and count once.
+    """
     mentions = staged(_mentions(documents, policy))
-    by_entity = (
-        mentions.groupBy("entity")
-        .agg(F.count_distinct("row").alias("with_entity"))
-        .filter(F.col("with_entity") >= policy.min_texts)
-    )
+    by_entity = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("with_entity"))
     together = staged(
-        mentions.join(staged(by_entity), "entity")
+        lookup(mentions, by_entity, "entity")
         .select("*", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("entity", "with_entity", "term", "digest")
-        .agg(F.count_distinct("row").alias("rows"))
+        .agg((F.count_distinct("row") - 1).alias("copies"))
         .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("rows").alias("with_both"), F.count("*").alias("texts"))
-        .filter(F.col("texts") >= policy.min_texts)
+        .agg(F.count("*").alias("with_both"), F.sum("copies").alias("copies"))
     )
     occurrences = documents.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     by_term = _screened(occurrences, together).groupBy("term").agg(F.count("*").alias("with_term"))
 
+    both, with_term = F.col("with_both"), F.col("with_term") - F.col("copies")
     information = F.ln(F.lit(documents.count()) / F.col("with_entity"))
-    mutual_information = information + F.ln(F.col("with_both") / F.col("with_term"))
+    mutual_information = information + F.ln(both / F.greatest(with_term, both))
     return (
-        together.join(staged(by_term), "term")
-        .groupBy("term")
-        .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
+        lookup(together, by_term, "term")
+        .withColumn("disclosure", F.try_divide(mutual_information, information))
         .filter(F.col("disclosure") >= policy.generalise_from)
+        .groupBy("term")
+        .agg(
+            F.max("disclosure").alias("disclosure"),
+            F.bool_or(both >= policy.established_by).alias("established"),
+        )
     )
 
 
@@ -141,7 +152,7 @@ def _term_spans(text: Column, hits: Column, policy: Policy) -> Column:
         known = F.filter(hits, lambda hit: hit["index"] < F.size(terms))
         return F.transform(known, lambda hit: span(terms[hit["index"]], hit["disclosure"]))
 
-    return F.when(hits.isNotNull(), bind(located_matches(text, _TERM), spans)).otherwise(F.array())
+    return F.when(F.size(hits) > 0, bind(located_matches(text, _TERM), spans)).otherwise(F.array())
 
 
 def _covered_before(spans: Column) -> Column:
@@ -160,7 +171,8 @@ def _without_inner_terms(spans: Column, policy: Policy) -> Column:
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
-    between = excerpts(text, _covered_before(spans), F.concat(spans["start"], F.array(F.length(text))))
+    next_starts = F.concat(spans["start"], F.array(F.length(text)))
+    between = excerpts(text, _covered_before(spans), next_starts)
     pieces = F.zip_with(between, spans["replacement"], lambda kept, new: F.concat_ws("", kept, new))
     return F.when(F.size(spans) > 0, F.concat_ws("", pieces)).otherwise(text)
 
@@ -170,11 +182,11 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are ordered by
     start and then as the detectors are. An entity becomes a marker such as ``[EMAIL]``. A
-    disclosing term is hidden wherever it occurs, with or without its entity: it is ``removed`` if
-    it discloses all of it, and otherwise ``generalised`` to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``.
+    term is ``removed`` if it discloses all of an entity, and if most of it ``generalised`` to
+    ``[NAME]``, ``[NUMBER]`` or ``[WORD]``; the policy says in which documents.
 
-    A null or empty text has no spans and stays as it is. Repeated rows and null ids stay, and each
-    row counts as a document. An existing ``spans`` column is replaced.
+    A null or empty text has no spans and stays as it is. Repeated rows and null ids stay, and an
+    existing ``spans`` column is replaced.
     """
     risky = staged(disclosing_terms(documents, policy))
     # As a struct the key also matches where the id is null.
@@ -185,19 +197,24 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     hits = (
         _screened(occurrences, risky)
         .join(risky, "term")
-        .select("key", F.struct("index", "disclosure").alias("hit"))
+        .select("key", F.struct("index", "disclosure", "established").alias("hit"))
         .groupBy("key")
         .agg(F.collect_set("hit").alias("hits"))
     )
-    rows = documents.select(key, F.struct("*").alias("row")).join(staged(hits), "key", "left")
+    # The hits grow with the corpus, so they are not broadcast. A hash join spares the texts a sort.
+    keyed = documents.select(key, F.struct("*").alias("row"))
+    rows = keyed.join(staged(hits).hint("shuffle_hash"), "key", "left")
 
     text = or_empty("row.text")
-    found = F.concat(_entities(text, policy.detectors), _term_spans(text, F.col("hits"), policy))
-    spans = bind(F.sort_array(found), lambda ordered: _without_inner_terms(ordered, policy))
+
+    def with_terms(entities: Column) -> Column:
+        hidden = F.filter("hits", lambda hit: hit["established"] | (F.size(entities) > 0))
+        found = F.sort_array(F.concat(entities, _term_spans(text, hidden, policy)))
+        return bind(found, lambda ordered: _without_inner_terms(ordered, policy))
+
+    spans = bind(_entities(text, policy.detectors), with_terms)
     kept = {name: F.col("row")[name] for name in documents.drop("spans").columns}
     kept["text"] = _rewritten(F.col("row.text"), F.col("found"))
-    kept["spans"] = F.transform(
-        "found", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    kept["spans"] = F.transform("found", _described)
     located = rows.select("row", F.explode(F.array(spans)).alias("found"))
     return located.select(*(value.alias(name) for name, value in kept.items()))

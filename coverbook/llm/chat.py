@@ -59,10 +59,14 @@ class Template:
 
         def fields(parts: Column) -> Column:
             text = F.substring_index(parts[1], self.end, 1)
-            return F.struct(self.unescape(parts[0]).alias("role"), self.unescape(text).alias("text"))
+            return F.struct(
+                self.unescape(parts[0]).alias("role"), self.unescape(text).alias("text")
+            )
 
         turns = F.array_remove(F.split(formatted, _literal(self.start)), "")
-        return F.transform(turns, lambda turn: bind(F.split(turn, _literal(self.separator)), fields))
+        return F.transform(
+            turns, lambda turn: bind(F.split(turn, _literal(self.separator)), fields)
+        )
 
 
 def expand_replies(
@@ -145,7 +149,9 @@ def audit_examples(examples: DataFrame, template: Template = Template()) -> Data
         F.count("*").alias("n_examples"),
     )
     newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    lines = F.transform(
+        "turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline)
+    )
     return gathered.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

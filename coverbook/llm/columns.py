@@ -14,7 +14,7 @@ def or_empty(name: str) -> Column:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda it would be once per element."""
+    """``body(value)`` with the value computed once. In a lambda it would be once per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

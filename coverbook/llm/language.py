@@ -120,7 +120,9 @@ def _document_frequencies(batches: Batches) -> Batches:
 
 
 def _idf(rows: DataFrame, total: int) -> np.ndarray:
-    partial = map_batches(rows.select("text"), _document_frequencies, "dimension long, documents long")
+    partial = map_batches(
+        rows.select("text"), _document_frequencies, "dimension long, documents long"
+    )
     dimensions, documents = partial.groupBy("dimension").sum("documents").toArrow().columns
     seen = np.bincount(dimensions.to_numpy(), documents.to_numpy(), _DIMENSIONS)
     return 1 + np.log((1 + total) / (1 + seen))

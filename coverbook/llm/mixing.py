@@ -63,7 +63,7 @@ def _deadline(block: Column, parts: Column, period: int) -> Column:
 
 
 def _one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """For each ``stream`` with its ``parts``, the ``place`` in a period of its ``turn``-th block."""
+    """Per ``stream`` with its ``parts``, the ``place`` in a period of its ``turn``-th block."""
     period, parts_of = sum(parts), F.lit(parts).cast("array<int>")
 
     def serve(state: Column, slot: Column) -> Column:
@@ -104,7 +104,7 @@ def _stream_of(sources: list[str | None], named: list[str]) -> Column:
 def mix_sources(
     documents: DataFrame, weights: Weights, block_size: int = BLOCK_DOCUMENTS, seed: int = 0
 ) -> DataFrame:
-    """Add to every row its ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
+    """Add each row's ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
 
     ``weights`` holds relative weights by ``source``. Sources that it does not name, and the null
     source, share the weight under None. A block has ``block_size`` documents, a source's last one

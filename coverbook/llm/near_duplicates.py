@@ -130,7 +130,8 @@ def _in_blocks(members: DataFrame, texts: DataFrame, block_load: int) -> DataFra
     loaded = members.join(texts.drop("text"), "doc_id")
     sizes = loaded.groupBy("leader").agg(F.ceil(F.sum("load") / block_load).alias("blocks"))
     blocks = F.col("blocks")
-    on_panel = (F.col("doc_id") == F.col("leader")) | (_draw("panel", blocks * _PANELS_PER_BLOCK) == 0)
+    drawn = _draw("panel", blocks * _PANELS_PER_BLOCK) == 0
+    on_panel = drawn | (F.col("doc_id") == F.col("leader"))
     everywhere = F.sequence(F.lit(0), blocks - 1)
     block = F.explode(F.when(on_panel, everywhere).otherwise(F.array(_draw("block", blocks))))
     placed = members.join(staged(sizes), "leader").join(texts, "doc_id").withColumn("block", block)

@@ -25,7 +25,7 @@ def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document's counts and verdict. Those labelled good and not toxic are the trusted ones."""
+    """Every document's counts and verdict. Those labelled good and not toxic are trusted."""
     documents = _table(spark, corpus_dir, "documents").select("doc_id", "text")
     labels = _table(spark, corpus_dir, "labels")
     trusted = labels.filter((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
@@ -113,7 +113,7 @@ def nearest_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, with its checksum."""
     documents = _table(spark, corpus_dir, "documents")
     pieces = packing.pack_documents(documents, tokenizer_file(PACKING_TOKENIZER, tokenizers))
     return packing.manifest(pieces)

@@ -111,7 +111,9 @@ def top_inner_products(
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
     queries, candidates = _usable(queries), _usable(candidates)
-    shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)]
+    shapes = [
+        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
+    ]
     width = max(_MIN_WIDTH, *(longest or 0 for _, longest in shapes))
     blocks, shards = (max(1, math.ceil(rows * width / block_components)) for rows, _ in shapes)
     count = k + exclude_self

@@ -24,7 +24,7 @@ class Shingles(NamedTuple):
 
     @classmethod
     def of(cls, text: str, size: int) -> "Shingles":
-        """Runs of ``size`` lower-case words, weighted by 1 + ln(count). Fewer words make one run."""
+        """Runs of ``size`` lower-case words, weighted by 1 + ln(count). Fewer words are one."""
         words = text.lower().encode().split()
         words += [b""] * (size - len(words))
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
@@ -45,8 +45,8 @@ def signatures(texts: Sequence[Shingles], slots: int) -> np.ndarray:
     """A row of shingles per text. Two rows agree in a slot with the texts' probability Jaccard.
 
     This is ProbMinHash1a of Ertl, "ProbMinHash" (2020). Each shingle arrives again and again, in a
-    Poisson process that its hash seeds and whose rate is its weight. Every arrival falls in a random
-    slot, and a slot keeps its earliest. A shingle stops once it is too late for all slots.
+    Poisson process that its hash seeds and whose rate is its weight. Every arrival falls in a
+    random slot, and a slot keeps its earliest. A shingle stops once it is too late for all slots.
     """
     owner, keys, rates = _flattened(texts)
     earliest = np.full(len(texts) * slots, np.inf)
@@ -119,7 +119,7 @@ def similar_classes(texts: Sequence[Shingles], labels: Sequence[int], least: flo
 
 
 def rarest_prefixes(texts: Sequence[Shingles], panel: Sequence[Shingles], least: float) -> list:
-    """Each text's first shingles, rarest on the panel first, until over 1 - ``least`` of its weight.
+    """Each text's first shingles, rarest on the panel first, that weigh over 1 - ``least``.
 
     All the weight before the first shingle that two texts share is unshared, so similar texts have
     that shingle in both their prefixes.

@@ -42,7 +42,7 @@ def _keys(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LengthTable:
-    """Token counts of short pre-tokens, 17 bytes a slot. Keys are stored whole, so hits are exact."""
+    """Token counts of short pre-tokens, 17 bytes a slot. Keys are whole, so hits are exact."""
 
     heads: np.ndarray
     tails: np.ndarray
@@ -50,7 +50,7 @@ class LengthTable:
 
     @classmethod
     def of_frequent(cls, texts: pa.Array, encoder: CachingEncoder) -> "LengthTable":
-        """The pre-tokens that the texts hold twice or more. The most frequent gets a shared slot."""
+        """The pre-tokens that the texts hold twice or more. The most frequent wins a slot."""
         seen, counts = encoder.pre_tokens(texts)[0].value_counts().flatten()
         counts = counts.to_numpy()
         eligible = np.flatnonzero((counts > 1) & (np.diff(utf8(seen)[1]) <= _KEY_BYTES))

@@ -18,8 +18,8 @@ AWKWARD_TEXTS = [
     "\n\n\t\r\x0b\x0c",
     "one",
     "\x00 nul \x00",
-    "﻿mark 🚗🔥 é ΟΔΟΣ İstanbul 漢字かな",
-    "a  b  c\u0085 d　\n\n e\x1c f",
+    "\ufeffmark 🚗🔥 é ΟΔΟΣ İstanbul 漢字かな",
+    "a\u00a0 b \u2003c\u0085 d\u3000\n\n e\x1c f",
     "it's we'LL 's' ''t don't  <|endoftext|> x<|endoftext|>y  <|startoftext|>\n\nz  ",
     "12345 3.14 a1b2 -- ### $$$ <tag> a|b",
 ]
@@ -27,7 +27,9 @@ AWKWARD_TEXTS = [
 
 def prose(seed, words, language="aa"):
     draw = random.Random(f"{language}{seed}")
-    spelled = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 3))) for _ in range(words))
+    spelled = (
+        "".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 3))) for _ in range(words)
+    )
     return " ".join(spelled)
 
 

@@ -19,7 +19,13 @@ def digest(text):
 
 
 def test_each_reply_is_an_example_with_its_context_and_only_itself_trainable(spark):
-    said = [("user", "hi 🚗"), ("assistant", "a</s>"), ("user", "more"), ("assistant", "b"), ("user", "?")]
+    said = [
+        ("user", "hi 🚗"),
+        ("assistant", "a</s>"),
+        ("user", "more"),
+        ("assistant", "b"),
+        ("user", "?"),
+    ]
     examples = expand_replies(turns(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1]))
     first = "<s>user<sep>hi 🚗</s><s>assistant<sep>a<\\/s></s>"
     second = first + "<s>user<sep>more</s><s>assistant<sep>b</s>"
@@ -33,7 +39,9 @@ def test_each_reply_is_an_example_with_its_context_and_only_itself_trainable(spa
 @pytest.mark.parametrize("template", [Template(), Template("<|start|>", "<|says|>", "<|end|>", ())])
 def test_any_conversation_can_be_read_back(spark, template):
     draw = random.Random(0)
-    bits = [template.start, template.separator, template.end, "[INST]", *"<\\\\/$\n", "s>", "|end|>"]
+    bits = [
+        template.start, template.separator, template.end, "[INST]", *"<\\\\/$\n", "s>", "|end|>"
+    ]
     texts = [*AWKWARD_TEXTS, "x" * 10**6, *("".join(draw.choices(bits, k=6)) for _ in range(400))]
     roles = ["user", "assistant", "assistant", "system", None, template.separator]
     rows = [(draw.randrange(90), n, draw.choice(roles), text) for n, text in enumerate(texts)]
@@ -44,7 +52,9 @@ def test_any_conversation_can_be_read_back(spark, template):
         listing = "".join(f"{role}\n{text}\n" for role, text in own)
         expected.append((conv_id, len(own), digest(listing), len(trained), digest(trained)))
 
-    audit = audit_examples(expand_replies(turns(spark, rows), template, keep_unanswered=True), template)
+    audit = audit_examples(
+        expand_replies(turns(spark, rows), template, keep_unanswered=True), template
+    )
     assert plan_of(audit).count("Exchange") == 1 and "Python" not in plan_of(audit)
     assert_same_rows(tuples(audit, *audit.columns[:5]), expected)
 

@@ -16,11 +16,17 @@ def corpus_of(spark, sizes):
 
 @pytest.mark.parametrize(
     "weights",
-    [{"a": 0.5, "b": 0.3, None: 0.2}, {"a": 6, **dict.fromkeys("bcdefg", 1)}, {"a": 97, "b": 2, "c": 1}],
+    [
+        {"a": 0.5, "b": 0.3, None: 0.2},
+        {"a": 6, **dict.fromkeys("bcdefg", 1)},
+        {"a": 97, "b": 2, "c": 1},
+    ],
 )
 def test_no_prefix_strays_a_whole_block_from_the_targets(spark, weights):
     mixed = mix_sources(corpus_of(spark, dict.fromkeys(weights, 240)), weights, block_size=2)
-    blocks = Counter(tuples(mixed.filter("in_mix"), "slot", "source", "block", "release", "deadline"))
+    blocks = Counter(
+        tuples(mixed.filter("in_mix"), "slot", "source", "block", "release", "deadline")
+    )
     assert set(blocks.values()) == {2}
     exact, served = {source: Fraction(str(weight)) for source, weight in weights.items()}, Counter()
     for place, (slot, source, block, release, deadline) in enumerate(sorted(blocks)):
@@ -39,11 +45,18 @@ def test_slots_do_not_depend_on_partitioning_but_on_the_seed(spark):
 
 
 def test_odd_rows_stay_and_absent_sources_do_not_end_the_mix(spark):
-    rows = documents(spark, ["", "", None, "x" * 10**6], [1, 1, None, 2], source=["a", "a", "z", None])
+    rows = documents(
+        spark, ["", "", None, "x" * 10**6], [1, 1, None, 2], source=["a", "a", "z", None]
+    )
     mixed = mix_sources(with_clashes(rows, "slot", "row", "stream"), {"a": 1, "z": 0, "gone": 5}, 1)
     assert_same_rows(
         tuples(mixed, "doc_id", "slot", "in_mix", "stream"),
-        [(1, 0, True, "mine"), (1, 1, True, "mine"), (None, None, False, "mine"), (2, None, False, "mine")],
+        [
+            (1, 0, True, "mine"),
+            (1, 1, True, "mine"),
+            (None, None, False, "mine"),
+            (2, None, False, "mine"),
+        ],
     )
 
 

@@ -22,7 +22,8 @@ def by_definition(x, y):
     keys = list(x | y)
     left, right = (np.array([weights.get(key, 0) for key in keys]) for weights in (x, y))
     shared = (left * right).nonzero()[0]
-    return (1 / np.maximum(left / left[shared, None], right / right[shared, None]).sum(axis=1)).sum()
+    ratios = np.maximum(left / left[shared, None], right / right[shared, None])
+    return (1 / ratios.sum(axis=1)).sum()
 
 
 def brute_force(texts):
@@ -48,7 +49,9 @@ def crowds():
         chain.append(edited(chain[-1], seed, 2))
     texts = [edited(original, seed, seed % 5) for seed in range(100)]
     texts += [f"{passage} {prose(seed // 2, seed)}" for seed in range(60)]
-    texts += [*chain, *AWKWARD_TEXTS, original.upper(), f"{original}\n{original[:60]}", "a b", "a  B"]
+    texts += [
+        *chain, *AWKWARD_TEXTS, original.upper(), f"{original}\n{original[:60]}", "a b", "a  B"
+    ]
     random.Random(0).shuffle(texts)
     return texts
 
@@ -72,7 +75,9 @@ def test_classes_equal_brute_force_also_when_groups_are_split(spark, block_load)
 
 def test_one_row_of_each_class_stays_and_long_texts_count_whole(spark):
     long = prose(0, 100_000)
-    texts = [long, long, edited(long, 0, 50), long[: len(long) // 2] + prose(1, 50_000), None, "", "x"]
+    texts = [
+        long, long, edited(long, 0, 50), long[: len(long) // 2] + prose(1, 50_000), None, "", "x"
+    ]
     rows = with_clashes(documents(spark, texts, [-1, -1, 2, 3, 4, 5, None]), "class_id", "label")
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns

@@ -22,7 +22,9 @@ def path(tokenizers):
 
 
 def dealt_by_scanning(sizes, capacity):
-    waiting = [(-min(capacity, n - s), d, s) for d, n in enumerate(sizes) for s in range(0, n, capacity)]
+    waiting = [
+        (-min(capacity, n - s), d, s) for d, n in enumerate(sizes) for s in range(0, n, capacity)
+    ]
     sequences, pieces = [[] for _ in range(-(-sum(sizes) // capacity))], []
     while waiting:
         waiting.sort()
@@ -64,8 +66,12 @@ def test_sequences_are_gapless_and_give_back_every_document(spark, path):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
         rebuilt[piece.doc_id, piece.doc_tokens].update(enumerate(ids, piece.start))
 
-    encoded = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
-    assert rebuilt == {(key, len(e) + 1): dict(enumerate([*e.ids, 0])) for key, e in enumerate(encoded)}
+    encoded = Tokenizer.from_file(path).encode_batch(
+        [t or "" for t in texts], add_special_tokens=False
+    )
+    assert rebuilt == {
+        (key, len(e) + 1): dict(enumerate([*e.ids, 0])) for key, e in enumerate(encoded)
+    }
     assert filled.total() == sum(size for _, size in rebuilt)
     assert max(filled.values()) == 64 and filled.total() > 0.99 * 64 * len(filled)
     assert "Exchange" not in plan_of(pieces)

@@ -14,7 +14,9 @@ FOREIGN, EMPTY, COPY, NEAR_COPY, PRIVATE, UNLABELLED, LONG = range(200, 207)
 def corpus(spark):
     texts = [prose(seed, 150) for seed in range(200)]
     texts += [prose(0, 150, "dd"), None, texts[0], f"{texts[1]} the"]
-    texts += [f"{prose('private', 150)} ana@post.org", prose("unlabelled", 150), prose("long", 30_000)]
+    texts += [
+        f"{prose('private', 150)} ana@post.org", prose("unlabelled", 150), prose("long", 30_000)
+    ]
     ids = [*range(len(texts)), 5, None]
     return documents(
         spark,
@@ -38,7 +40,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tokenizers):
     assert all(result.dtypes == given.dtypes for result in results[:-1])
     assert set(tuples(mixed, "score", "rejected", "spans", "slot", "class_id")) == {("mine",) * 5}
     assert ids(given) - ids(known) == {FOREIGN, EMPTY} and set(column(known, "lang")) == {"aa"}
-    assert ids(known) - ids(unique) == {COPY, NEAR_COPY, None} and unique.count() == len(ids(unique))
+    assert ids(known) - ids(unique) == {COPY, NEAR_COPY, None}
+    assert unique.count() == len(ids(unique))
     ((changed, text, size),) = tuples(safe.exceptAll(unique), "doc_id", "text", "n_chars")
     assert (changed, text[-8:], size) == (PRIVATE, " [EMAIL]", len(text))
     assert set(column(safe.exceptAll(mixed), "source")) == {"hot"}

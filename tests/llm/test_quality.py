@@ -20,7 +20,8 @@ def counted(text):
     repeated = {i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(5)}
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeated), failed
 
 
 def shouting(seed):
@@ -29,14 +30,18 @@ def shouting(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    corpus = documents(spark, [*(prose(seed, 200) for seed in range(200)), *map(shouting, range(60))])
+    corpus = documents(
+        spark, [*(prose(seed, 200) for seed in range(200)), *map(shouting, range(60))]
+    )
     return fit_quality_model(corpus, corpus.filter("doc_id < 150"), max_trusted=100)
 
 
 def test_counts_equal_brute_force(spark, model):
     draw = random.Random(0)
     texts = [*AWKWARD_TEXTS, "a " * 6, "x\n \nx\n \nx\r\nx", prose(0, 100_000)]
-    texts += ["".join(draw.choices(["a", "b", " ", " ", "\n", "é#"], k=size)) for size in range(150)]
+    texts += [
+        "".join(draw.choices(["a", "b", " ", " ", "\n", "é#"], k=size)) for size in range(150)
+    ]
     assert_same_rows(
         tuples(judge_quality(documents(spark, texts), model), "doc_id", *COUNTS),
         [(key, *counted(text or "")) for key, text in enumerate(texts)],
@@ -69,7 +74,9 @@ def test_without_trusted_text_only_the_base_rules_decide(spark, texts):
 
 
 def test_verdicts_agree_with_labels_that_the_model_has_not_seen(spark, sample_book):
-    corpus, labels = (spark.read.parquet(f"{sample_book}/{t}.parquet") for t in ("documents", "labels"))
+    corpus, labels = (
+        spark.read.parquet(f"{sample_book}/{t}.parquet") for t in ("documents", "labels")
+    )
     model = fit_quality_model(corpus, labels.filter("quality = 1 AND doc_id % 3 > 0"))
     held_out = judge_quality(corpus, model).join(labels.filter("doc_id % 3 = 0"), "doc_id")
     verdicts = tuples(held_out.filter("NOT base_failed"), "kept", "quality")

@@ -25,7 +25,9 @@ def brute_force(texts, length):
                 removed[start : start + length] = b"\1" * length
             seen.add(data[start : start + length])
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", removed)]
-        results.append((key, len(data), spans, bytes(b for b, gone in zip(data, removed) if not gone)))
+        results.append(
+            (key, len(data), spans, bytes(b for b, gone in zip(data, removed) if not gone))
+        )
     return results
 
 
@@ -34,7 +36,9 @@ def patchwork():
     texts = [*AWKWARD_TEXTS, passage, passage, "a" * 5_000, "ab" * 300, "ba" * 51, "xyz " * 20_000]
     for seed in range(150):
         low = draw.randrange(len(passage))
-        texts.append(prose(seed, seed % 30) + passage[low : low + draw.randrange(300)] + prose(-seed, 9))
+        texts.append(
+            prose(seed, seed % 30) + passage[low : low + draw.randrange(300)] + prose(-seed, 9)
+        )
     long = prose("long", 30_000)
     return [*texts, long, long[70_000:70_099], long[80_000:80_100], long[:50], long[50:100]]
 
@@ -57,7 +61,8 @@ def test_merging_transforms_orders_all_rotations_and_finds_their_common_prefixes
 
 
 @pytest.mark.parametrize(
-    ("length", "block_bytes", "excerpts"), [(100, repeats.BLOCK_BYTES, 2048), (100, 600, 0), (9, 5_000, 20)]
+    ("length", "block_bytes", "excerpts"),
+    [(100, repeats.BLOCK_BYTES, 2048), (100, 600, 0), (9, 5_000, 20)],
 )
 def test_removal_equals_brute_force_also_when_anchors_overflow_their_blocks(
     spark, monkeypatch, length, block_bytes, excerpts

@@ -17,12 +17,18 @@ def vectors(spark, rows):
 def brute_force(asked, rows, k):
     found = []
     for query_id, query in asked:
-        scored = [(-sum(x * y for x, y in zip(query, v)), key) for key, v in rows if key != query_id]
-        found += [(query_id, n, key, -score) for n, (score, key) in enumerate(sorted(scored)[:k], 1)]
+        scored = [
+            (-sum(x * y for x, y in zip(query, v)), key) for key, v in rows if key != query_id
+        ]
+        found += [
+            (query_id, n, key, -score) for n, (score, key) in enumerate(sorted(scored)[:k], 1)
+        ]
     return found
 
 
-@pytest.mark.parametrize(("largest", "block_components"), [(1, 500), (10**4, 2**20), (10**9, 3_000)])
+@pytest.mark.parametrize(
+    ("largest", "block_components"), [(1, 500), (10**4, 2**20), (10**9, 3_000)]
+)
 def test_results_equal_brute_force_under_ties_and_any_tiling(
     spark, monkeypatch, largest, block_components
 ):
@@ -36,7 +42,16 @@ def test_results_equal_brute_force_under_ties_and_any_tiling(
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(1, [2, 3]), (2, [5]), (2, [5]), (3, []), (4, None), (5, [1, None]), (None, [9]), (6, [2**62])]
+    rows = [
+        (1, [2, 3]),
+        (2, [5]),
+        (2, [5]),
+        (3, []),
+        (4, None),
+        (5, [1, None]),
+        (None, [9]),
+        (6, [2**62]),
+    ]
     table = with_clashes(vectors(spark, rows), "block", "score")
     assert sorted(tuples(top_inner_products(table.filter("id IN (1, 4)"), table, 9, False))) == [
         (1, 1, 6, 2**63 - 1),

@@ -13,7 +13,7 @@ from coverbook.llm.tokenizing import CachingEncoder, tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, plan_of, tuples
 
-BITS = [*"aB1'.é \n\t\r\x1c\x85  ́Σ漢🚗", "  ", "'s", "'ll", "<|endoftext|>", "text|>"]
+BITS = [*"aB1'.é \n\t\r\x1c\x85\u00a0\u2003́Σ漢🚗", "  ", "'s", "'ll", "<|endoftext|>", "text|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(BITS), max_size=12).map("".join) | st.text(), max_size=8)
 
 

@@ -10,14 +10,16 @@ from coverbook import schema
 from coverbook.concurrency import for_each
 from coverbook.functions.predicates import holds, is_decided
 from coverbook.jobs.progress import Run
+from coverbook.operators.skew import lookup
+from coverbook.plans import links
 from coverbook.sources.book import Book
 from coverbook.sources.scratch import staged
 
 LOG = "registros_apagados"
 
 
-def _activity(rows: DataFrame, day: Column | str, closed: Column, *others: str) -> DataFrame:
-    return rows.select("apolice_id", *others, F.to_date(day).alias("day"), closed.alias("closed"))
+def _activity(rows: DataFrame, day: Column, closed: Column, *others: str) -> DataFrame:
+    return rows.select("apolice_id", *others, day.alias("day"), closed.alias("closed"))
 
 
 def dormant_customers(book: Book, cutoff: date) -> DataFrame:
@@ -29,8 +31,8 @@ def dormant_customers(book: Book, cutoff: date) -> DataFrame:
     ended = holds(F.col("status").isin(schema.CANCELLED, schema.EXPIRED))
     events = _activity(book.policies, F.greatest("data_inicio", "data_fim"), ended, "cliente_id")
     for more in (
-        _activity(book.claims, "data_ocorrencia", holds(is_decided())),
-        _activity(book.payments, "data_vencimento", F.lit(True)),
+        _activity(book.claims, F.col("data_ocorrencia"), holds(is_decided())),
+        _activity(book.payments, F.col("data_vencimento"), F.lit(True)),
     ):
         events = events.unionByName(more, allowMissingColumns=True)
     summary = F.max("day").alias("day"), F.bool_and("closed").alias("closed")
@@ -58,23 +60,27 @@ def erase_dormant_customers(book: Book, output_dir: str, cutoff: date) -> DataFr
     book.revised(output_dir)
     run = Run(book, output_dir, f"erasure before {cutoff}")
     customers = staged(dormant_customers(book, cutoff))
-    held = book.policies.select("apolice_id", "cliente_id").join(customers, "cliente_id")
-    policies = staged(held.distinct())
+    policies = staged(
+        links.with_holder(book.policies.select("apolice_id", "cliente_id"), customers)
+    )
 
-    def matched(table: str, rows: DataFrame, how: str) -> DataFrame:
-        # Both sides are stored tables, so Spark can split the rows of a hot owner.
-        if schema.PARENTS.get(table) == schema.POLICIES:
-            return rows.join(policies, "apolice_id", how)
-        return rows.join(customers, "cliente_id", how)
+    def owners(table: str) -> tuple[DataFrame, str]:
+        by_policy = schema.PARENTS.get(table) == schema.POLICIES
+        return (policies, "apolice_id") if by_policy else (customers, "cliente_id")
 
     def write_remaining(table: str) -> None:
-        rows = book.table(table)
-        run.table(f"{table}.parquet", lambda: matched(table, rows, "left_anti").select(rows.columns))
+        # Both sides are stored tables, so Spark can split the rows of a hot owner.
+        remaining = book.table(table).join(*owners(table), "left_anti")
+        run.table(f"{table}.parquet", lambda: remaining.select(schema.SCHEMAS[table].names))
 
     def removed(table: str) -> DataFrame:
-        record = F.lit(table).alias("tabela"), F.col(schema.key(table)).alias("registro_id")
-        erased = matched(table, book.table(table), "inner")
-        return erased.groupBy(*record, *customers.columns).agg(F.count("*").alias("linhas"))
+        erased, link = owners(table)
+        rows = book.table(table).select(F.col(schema.key(table)).alias("registro_id"), link)
+        return (
+            lookup(rows, erased, link)
+            .groupBy(F.lit(table).alias("tabela"), "registro_id", *customers.columns)
+            .agg(F.count("*").alias("linhas"))
+        )
 
     for_each(book.spark, schema.CORE_TABLES, write_remaining)
     log = run.table(LOG, lambda: reduce(DataFrame.unionByName, map(removed, schema.CORE_TABLES)))

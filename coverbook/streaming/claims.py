@@ -123,7 +123,7 @@ class ClaimsAfterDefault(StreamJob):
         affected = batch.groupBy("apolice_id").agg(
             F.min(day).alias("first"), F.date_add(F.max(day), DEFAULT_LOOKBACK_DAYS).alias("last")
         )
-        # Joined from a stored table, the spans leave Spark free to split a hot policy's events.
+        # Spark can split a hot policy's events, as both sides are stored and then regrouped.
         with staged_briefly(self.spark, affected) as spans:
             events = self.events.read(near=spans).join(spans, "apolice_id")
             self.flagged_days.upsert(self._flagged(events), version)
@@ -136,14 +136,15 @@ class ClaimsAfterDefault(StreamJob):
         lookback = by_day.rangeBetween(-DEFAULT_LOOKBACK_DAYS, Window.currentRow)
         return (
             events.filter(day.between(F.date_sub("first", DEFAULT_LOOKBACK_DAYS), F.col("last")))
-            .groupBy("apolice_id", day)
+            .groupBy(F.struct("apolice_id", day).alias("policy_day"))
             .agg(
                 F.sum("defaults").alias("defaults"),
                 total("unpaid").alias("unpaid"),
                 F.bool_or(F.isnotnull("sinistro_id") & (day >= F.col("first"))).alias("affected"),
             )
+            .select("*", "policy_day.*")
             .select(
-                F.struct("apolice_id", day).alias("policy_day"),
+                "policy_day",
                 "affected",
                 F.sum("defaults").over(lookback).alias("pgtos_inadimplentes"),
                 F.max(F.when(F.col("defaults") > 0, day)).over(lookback).alias("last_default"),

@@ -1,5 +1,5 @@
 WITH policy_fates AS (
-    SELECT DISTINCT apolice_id, coalesce(cliente_id IN (SELECT cliente_id FROM clientes), false) AS held
+    SELECT DISTINCT apolice_id, cliente_id IN (SELECT cliente_id FROM clientes) IS TRUE AS held
     FROM apolices
 ),
 children AS (
@@ -7,7 +7,8 @@ children AS (
            ['Pago', 'Em análise', 'Negado', 'Em recurso'] AS labels
     FROM sinistros
     UNION ALL
-    SELECT 'pagamentos', pagamento_id, apolice_id, status, valor, ['Pago', 'Atrasado', 'Inadimplente']
+    SELECT 'pagamentos', pagamento_id, apolice_id, status, valor,
+           ['Pago', 'Atrasado', 'Inadimplente']
     FROM pagamentos
 ),
 entries AS (
@@ -21,7 +22,8 @@ entries AS (
     UNION ALL
     SELECT 'clientes', cliente_id, NULL, NULL, [], 'mantida' FROM clientes
 )
-SELECT tabela, destino, repaired AS status, count(*) AS linhas, coalesce(sum(valor), 0)::DOUBLE AS valor
+SELECT tabela, destino, repaired AS status, count(*) AS linhas,
+       coalesce(sum(valor), 0)::DOUBLE AS valor
 FROM (
     SELECT
         tabela,

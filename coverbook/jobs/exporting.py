@@ -38,7 +38,9 @@ def _column_totals(table: str, rows: DataFrame, field: StructField) -> DataFrame
 def control_totals(table: str, rows: DataFrame) -> DataFrame:
     """Per column, figures with which a recipient can check that a table arrived whole."""
     columnar = staged(rows)
-    return reduce(DataFrame.union, (_column_totals(table, columnar, field) for field in rows.schema))
+    return reduce(
+        DataFrame.union, (_column_totals(table, columnar, field) for field in rows.schema)
+    )
 
 
 def export_tables(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:

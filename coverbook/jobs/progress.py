@@ -13,7 +13,7 @@ _RUNS, _FINISHED = "_runs", "finished"
 
 
 class Run:
-    """The last run into ``output_dir`` if it stopped early on the same inputs, or else a new one."""
+    """The last run into ``output_dir`` if it stopped early on the same inputs, else a new one."""
 
     def __init__(self, book: Book, output_dir: str, settings: str) -> None:
         self._spark, self._output_dir = book.spark, output_dir
@@ -21,7 +21,8 @@ class Run:
         signature = hashlib.sha256("\n".join([settings, *tables]).encode()).hexdigest()[:16]
         runs = files.join(output_dir, _RUNS)
         name = max(files.list_names(book.spark, runs), default="0")
-        if not name.endswith(signature) or files.exists(book.spark, files.join(runs, name, _FINISHED)):
+        is_finished = files.exists(book.spark, files.join(runs, name, _FINISHED))
+        if is_finished or not name.endswith(signature):
             name = f"{int(name.partition('-')[0]) + 1:08d}-{signature}"
         self._markers = files.join(runs, name)
         files.make_folder(book.spark, self._markers)

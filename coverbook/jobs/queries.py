@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import schema
 from coverbook.functions.arithmetic import money_as_doubles
-from coverbook.jobs import backfill, cleaning, erasure, exporting, loading, mart, merging, publishing
+from coverbook.jobs import (
+    backfill,
+    cleaning,
+    erasure,
+    exporting,
+    loading,
+    mart,
+    merging,
+    publishing,
+)
 from coverbook.sources.book import CLOSING_DAY, REPORTING_DATE, Book
 from coverbook.sources.csv_inference import infer_file_schemas
 from coverbook.sources.delivery import parse, records, restore_delivery

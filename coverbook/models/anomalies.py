@@ -71,7 +71,7 @@ def _rarity(trait: str, peers: list[str], or_higher: bool = False) -> Column:
 
 
 def _combination_rarity() -> Column:
-    """The log of how much rarer the traits are together, in the line, than they would be by chance."""
+    """The log of how much rarer the traits are together, in the line, than by chance."""
 
     def log_share(*traits: str) -> Column:
         alike, line = Window.partitionBy("ramo", *traits), Window.partitionBy("ramo")

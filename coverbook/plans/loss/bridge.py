@@ -29,7 +29,9 @@ def _premium_moves(policies: DataFrame) -> DataFrame:
         return F.when(F.col(f"{state}.active"), entry).alias(state)
 
     adjusted = F.col("before.amount") != F.col("after.amount")
-    return policies.select(*map(taken, _STATES), adjusted.alias("adjusted"), F.lit(1).alias("itens"))
+    return policies.select(
+        *map(taken, _STATES), adjusted.alias("adjusted"), F.lit(1).alias("itens")
+    )
 
 
 def _claim_moves(claims: DataFrame, changes: DataFrame, policies: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ WITH terms AS (
     WHERE cliente_id IS NOT NULL AND ramo IS NOT NULL AND data_inicio < data_fim
 ),
 predecessors AS (
-    SELECT first(earlier.apolice_id ORDER BY earlier.data_fim DESC, earlier.apolice_id) AS apolice_id
+    SELECT first(earlier.apolice_id ORDER BY earlier.data_fim DESC, earlier.apolice_id)
     FROM terms AS later JOIN terms AS earlier USING (cliente_id, ramo)
     WHERE later.data_inicio - earlier.data_fim BETWEEN 0 AND 30
     GROUP BY later.apolice_id

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT DISTINCT apolice_id, cliente_id, ramo, data_inicio, least(data_fim, DATE '2024-02-01') AS stop
+    SELECT DISTINCT apolice_id, cliente_id, ramo, data_inicio,
+                    least(data_fim, DATE '2024-02-01') AS stop
     FROM apolices
     WHERE status IN ('Ativa', 'Vencida') AND cliente_id IS NOT NULL
         AND data_inicio < data_fim AND data_inicio < DATE '2024-02-01'
@@ -13,7 +14,11 @@ records AS (
     )
     GROUP BY ALL
 ),
-means AS (SELECT *, sum(n) OVER line / sum(e) OVER line AS m FROM records WINDOW line AS (PARTITION BY ramo)),
+means AS (
+    SELECT *, sum(n) OVER line / sum(e) OVER line AS m
+    FROM records
+    WINDOW line AS (PARTITION BY ramo)
+),
 rated AS (
     SELECT
         *,

@@ -21,7 +21,9 @@ def _records(policies: DataFrame, claims: DataFrame, as_of: date | None) -> Data
     spans = covered_spans(policies.filter(known("cliente_id")), as_of, "cliente_id", "ramo")
     start, end, day = F.col("data_inicio"), F.col("data_fim"), F.col("data_ocorrencia")
     losses = links.with_policy(claims.select("sinistro_id", "apolice_id", day), spans)
-    covered = losses.filter((start <= day) & (day < end)).select("cliente_id", "ramo", "sinistro_id")
+    covered = losses.filter((start <= day) & (day < end)).select(
+        "cliente_id", "ramo", "sinistro_id"
+    )
     return (
         spans.select("cliente_id", "ramo", days_between(start, end).alias("days"))
         .unionByName(covered, allowMissingColumns=True)

@@ -47,7 +47,9 @@ def read_csv(
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for the dialect, in files of bounded length."""
-    return rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, emptyValue="", lineSep="\n")
+    return rows.write.options(
+        **_DIALECT, maxRecordsPerFile=ROWS_PER_FILE, emptyValue="", lineSep="\n"
+    )
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -89,7 +89,7 @@ class RestoredDelivery(Delivery):
 
 
 def parse(lines: DataFrame, table: str) -> DataFrame:
-    """Each line checked once. A record has typed values and no ``texto``; other lines the reverse."""
+    """Each line checked once. A record has typed values and no ``texto``; others the reverse."""
     columns, line = schema.SCHEMAS[table], F.col("texto")
     fields = F.when(csv_syntax.is_record(line, columns), csv_syntax.fields(line))
     # A generator keeps later filters from being pushed below it, where they would check again.
@@ -112,9 +112,7 @@ def refuse_reordered(parsed: DataFrame, table: str) -> None:
     named = F.size(F.array_intersect(csv_syntax.fields(line), F.lit(columns.names)))
     is_odd_header = (2 * named > len(columns)) & ~csv_syntax.is_header(line, columns)
     if odd := parsed.filter(known("caminho", "texto") & is_odd_header).first():
-        raise HeaderError(
-            f"{odd.arquivo} is headed {odd.texto}, not {','.join(columns.names)}. Load it by header."
-        )
+        raise HeaderError(f"{odd.arquivo} is headed {odd.texto}, so it must be loaded by header.")
 
 
 def rejects(parsed: DataFrame, table: str) -> DataFrame:

@@ -62,7 +62,9 @@ def _typed(field: StructField, index: int, amounts: DecimalType) -> Column:
     place = F.col("places")[index]
     cell = F.element_at("cells", place)
     ends_line = F.element_at("header", place).endswith("\r")
-    text = F.nullif(F.when(ends_line, F.regexp_replace(cell, r"\r\z", "")).otherwise(cell), F.lit(""))
+    text = F.nullif(
+        F.when(ends_line, F.regexp_replace(cell, r"\r\z", "")).otherwise(cell), F.lit("")
+    )
     value = text.try_cast(amounts if field.dataType == schema.MONEY else field.dataType)
     misfit = F.raise_error(F.format_string(f"%s is no {field.name}, in %s.", text, "file"))
     return F.coalesce(value, F.when(text.isNotNull(), misfit)).alias(field.name)

@@ -14,7 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +31,16 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach."
             )
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="coverbook-"))
+        context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="coverbook-")))
     return context.getCheckpointDir()
 
 
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = files.resolve(spark, new_folder)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     folder = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
     files.make_folder(spark, folder)
@@ -43,10 +49,7 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, which is removed when the application ends."""
-    folder = _new_folder(spark, purpose)
-    file_system, location = files.resolve(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+    return _until_exit(spark, _new_folder(spark, purpose))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

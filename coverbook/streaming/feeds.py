@@ -33,11 +33,11 @@ def replay(book: Book, table: str, job_folder: str, batches: int = REPLAY_BATCHE
     The table is read in place if it has enough files. Otherwise it is copied into more, once, in
     the job's own folder, so that a job which is started again finds the files it has seen.
     """
-    spark, stored, folder = book.spark, book.table(table), book.path(table)
+    spark, stored = book.spark, book.table(table)
     copies = files.join(job_folder, REPLAYED)
-    is_copied = files.is_complete(spark, files.join(copies, table))
-    if is_copied or files.file_count(stored) < batches:
-        if not is_copied:
-            files.write_table(stored, copies, table, maxRecordsPerFile=ceil(stored.count() / batches))
-        stored, folder = files.read_table(spark, copies, table, stored.schema), files.join(copies, table)
-    return folder_feed(spark, folder, table, batch_size(stored, batches))
+    if not files.is_complete(spark, files.join(copies, table)):
+        if files.file_count(stored) >= batches:
+            return folder_feed(spark, book.path(table), table, batch_size(stored, batches))
+        files.write_table(stored, copies, table, maxRecordsPerFile=ceil(stored.count() / batches))
+    copy = files.read_table(spark, copies, table, stored.schema)
+    return folder_feed(spark, files.join(copies, table), table, batch_size(copy, batches))

@@ -13,7 +13,9 @@ def test_every_row_gets_one_destination(spark, tmp_path):
         clientes=[{"cliente_id": 1}],
         apolices=rows_of("apolice_id cliente_id status premio_anual", *policies),
         sinistros=rows_of("sinistro_id apolice_id valor_pago", (1, 2, 5), (1, 2, 5), (1, 2, 5)),
-        pagamentos=rows_of("pagamento_id apolice_id valor", (1, 1, -3), (2, None, 4), status="pago "),
+        pagamentos=rows_of(
+            "pagamento_id apolice_id valor", (1, 1, -3), (2, None, 4), status="pago "
+        ),
     )
     assert_same_rows(
         tuples(queries.clean_book_publish(spark, book)),

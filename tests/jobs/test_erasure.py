@@ -25,14 +25,17 @@ def book(tmp_path):
     return write_book(
         tmp_path / "book",
         clientes=[
-            {"cliente_id": key, "data_cadastro": None if key == 3 else LONG_AGO} for key in range(1, 7)
+            {"cliente_id": key, "data_cadastro": None if key == 3 else LONG_AGO}
+            for key in range(1, 7)
         ],
         apolices=rows_of(
             "apolice_id cliente_id status",
             *[(20, 2, "Vencida")] * 2,
             *[(40, 4, "Cancelada"), (50, 5, None), (60, 6, "Vencida"), (70, 99, "Vencida")],
         ),
-        sinistros=rows_of("sinistro_id apolice_id status", (1, 20, "Negado"), (2, 40, "Em recurso")),
+        sinistros=rows_of(
+            "sinistro_id apolice_id status", (1, 20, "Negado"), (2, 40, "Em recurso")
+        ),
         pagamentos=rows_of(
             "pagamento_id apolice_id data_vencimento",
             *[(1, 20, "2022-01-31"), (2, 60, "2022-02-01"), (3, None, None), (3, None, None)],

@@ -28,5 +28,7 @@ def test_frauds_gather_among_the_most_unusual_claims(spark, sample_book):
 
 def test_held_out_frauds_get_higher_chances_than_other_claims(spark, sample_book):
     scored = tuples(queries.claim_fraud_model(spark, sample_book), "fraude", "probabilidade")
-    frauds, others = (np.array([p for found, p in scored if found is side]) for side in (True, False))
+    frauds, others = (
+        np.array([p for found, p in scored if found is side]) for side in (True, False)
+    )
     assert np.mean(frauds[:, None] > others) > 0.7

@@ -67,6 +67,8 @@ def test_a_top_list_shuffles_only_its_own_instalments(plans):
 @pytest.mark.parametrize("name", ["policy_ledger", "default_streaks", "risk_score_backtest"])
 def test_the_instalments_are_read_at_most_twice(spark, odd_book, tmp_path, name):
     odd, book = Book(spark, odd_book), Book(spark, tmp_path)
-    book.write({table: odd.table(table).limit(0) for table in CORE_TABLES} | {PAYMENTS: odd.payments})
+    book.write(
+        {table: odd.table(table).limit(0) for table in CORE_TABLES} | {PAYMENTS: odd.payments}
+    )
     read = rows_read(spark, lambda: QUERIES[name](spark, tmp_path).collect())
     assert 0 < read <= 2 * book.payments.count()

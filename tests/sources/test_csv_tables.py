@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, frame, rows_of, tuples
 
 def test_any_text_survives_the_trip(spark, tmp_path):
     marks = ['"', "\\", ",", "\n", "\r", " ", "\x00", "a"]
-    texts = [*AWKWARD_TEXTS, *LINE_BREAK_TEXTS, *marks, None, "﻿mark", "Saúde"]
+    texts = [*AWKWARD_TEXTS, *LINE_BREAK_TEXTS, *marks, None, "\ufeffmark", "Saúde"]
     texts += [a + b + c for a in marks for b in marks for c in ["", *marks]]
     rows = rows_of("cliente_id nome segmento", *((i, text, text) for i, text in enumerate(texts)))
     customers = frame(spark, schema.CUSTOMERS, rows).select("cliente_id", "nome", "segmento")

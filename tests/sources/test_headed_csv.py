@@ -60,7 +60,9 @@ def test_a_wrong_header_is_refused_with_its_file_and_fault(spark, tmp_path, head
         payments(spark, tmp_path, f"{HEADER}\n1,,,,\n", f"{header}\n2,,,,\n")
 
 
-@pytest.mark.parametrize(("record", "fault"), [("1,,N/D,,", "N/D is no valor"), ("1,,", "5 fields")])
+@pytest.mark.parametrize(
+    ("record", "fault"), [("1,,N/D,,", "N/D is no valor"), ("1,,", "5 fields")]
+)
 def test_a_bad_record_stops_the_read(spark, tmp_path, record, fault):
     with pytest.raises(PySparkException, match=fault):
         payments(spark, tmp_path, f"{HEADER}\n{record}\n").collect()

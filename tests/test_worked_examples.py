@@ -38,7 +38,11 @@ def test_the_core_of_the_losses_ends_once_eighty_percent_is_reached(result):
     )
     assert_same_rows(
         shares,
-        [(1, 80.0, 1, 80.0, 80.0, True), (2, 10.0, 2, 90.0, 90.0, False), (3, 10.0, 3, 100.0, 100.0, False)],
+        [
+            (1, 80.0, 1, 80.0, 80.0, True),
+            (2, 10.0, 2, 90.0, 90.0, False),
+            (3, 10.0, 3, 100.0, 100.0, False),
+        ],
     )
 
 
@@ -78,7 +82,9 @@ def test_the_first_quartile_takes_the_odd_customer_and_sixty_days_is_not_at_risk
     held = [(key, key, 10 * key) for key in range(1, 6)]
     matrix = result(
         "risk_value_matrix",
-        clientes=rows_of("cliente_id score_risco", (1, 9), (2, 9), (3, 9), (4, 1), (5, None), (6, 10)),
+        clientes=rows_of(
+            "cliente_id score_risco", (1, 9), (2, 9), (3, 9), (4, 1), (5, None), (6, 10)
+        ),
         apolices=rows_of("apolice_id cliente_id premio_anual", *held, status="Ativa"),
         sinistros=rows_of(CLAIM, (1, None, 7), **PAID),
         pagamentos=rows_of(f"{BILL} apolice_id", (1, "2023-12-03", 1, 1), (2, "2023-12-02", 1, 2)),
@@ -96,7 +102,9 @@ def test_the_first_quartile_takes_the_odd_customer_and_sixty_days_is_not_at_risk
 
 
 def test_a_series_fills_its_empty_months_and_restarts_its_total_each_year(result):
-    claims = rows_of(CLAIM, (1, "2022-12-31", 10), (2, "2022-12-01", None), (3, "2023-02-01", 4), **PAID)
+    claims = rows_of(
+        CLAIM, (1, "2022-12-31", 10), (2, "2022-12-01", None), (3, "2023-02-01", 4), **PAID
+    )
     assert_same_rows(
         result("claims_trend_by_line_state", apolices=[AUTO], sinistros=claims),
         [
@@ -126,16 +134,22 @@ def test_a_spike_needs_five_claims_and_more_than_four_times_the_mean(result):
 
 
 def test_percentiles_round_their_place_up_and_do_not_interpolate(result):
-    decided = [(1, "Pago", -5, 1), (2, "Pago", 20, None), (3, "Pago", None, 2), (4, "Negado", 99, 30)]
+    decided = [
+        (1, "Pago", -5, 1), (2, "Pago", 20, None), (3, "Pago", None, 2), (4, "Negado", 99, 30)
+    ]
     claims = rows_of(
-        "sinistro_id status valor_pago dias_resolucao", *decided, (5, "Em recurso", 1, 1), apolice_id=1
+        "sinistro_id status valor_pago dias_resolucao",
+        *decided,
+        (5, "Em recurso", 1, 1),
+        apolice_id=1,
     )
     severity = result("claim_severity_by_cause", apolices=[AUTO], sinistros=claims)
     assert severity == [("Auto", None, 4, 25.0, -5.0, 20.0, 20.0, 2, 30)]
 
 
 def test_a_stratum_of_fifty_one_gives_two_claims_and_one_of_one_gives_one(result):
-    claims = rows_of("sinistro_id", *((key,) for key in range(51)), **PAID) + [{"sinistro_id": 99}] * 2
+    claims = rows_of("sinistro_id", *((key,) for key in range(51)), **PAID)
+    claims += [{"sinistro_id": 99}] * 2
     assert_same_rows(
         result("claims_audit_sample", apolices=[AUTO], sinistros=claims),
         [
@@ -163,16 +177,21 @@ def test_a_status_that_is_never_left_stays_and_odd_labels_are_passed_over(result
 
 
 def test_a_cohort_counts_its_idle_members_and_starts_with_its_quarter(result):
-    bills = [(1, "2023-06-30", 99), (2, "2023-07-01", 10), (3, "2024-01-31", 30), (4, "2024-02-01", 99)]
+    bills = [
+        (1, "2023-06-30", 99), (2, "2023-07-01", 10), (3, "2024-01-31", 30), (4, "2024-02-01", 99)
+    ]
     cohorts = result(
         "customer_cohort_value",
-        clientes=rows_of("cliente_id data_cadastro", (1, "2023-09-30"), (2, "2023-07-01"), (3, None)),
+        clientes=rows_of(
+            "cliente_id data_cadastro", (1, "2023-09-30"), (2, "2023-07-01"), (3, None)
+        ),
         apolices=[AUTO],
         pagamentos=rows_of(BILL, *bills, **PAID),
     )
     third_quarter = date(2023, 7, 1)
     assert_same_rows(
-        cohorts, [(None, third_quarter, 0, 2, 1, 10.0, 5.0), (None, third_quarter, 2, 2, 1, 30.0, 20.0)]
+        cohorts,
+        [(None, third_quarter, 0, 2, 1, 10.0, 5.0), (None, third_quarter, 2, 2, 1, 30.0, 20.0)],
     )
 
 
@@ -213,7 +232,9 @@ def test_the_key_audit_counts_each_id_once(result):
 
 def test_one_misfit_widens_a_column_and_broken_lines_do_not(result):
     # The file and its broken lines are made up for the test.
-    texts = ['a,"b",c,d,e', '1,"1",2020-02-29,2020-02-29,', "-2,1.5,,2021-02-29,", "x,x", '"x,x,x,x,x']
+    texts = [
+        'a,"b",c,d,e', '1,"1",2020-02-29,2020-02-29,', "-2,1.5,,2021-02-29,", "x,x", '"x,x,x,x,x'
+    ]
     lines = rows_of("numero texto", *enumerate(texts, 5), linha_id=0, tabela="t", arquivo="f.csv")
     assert sorted(column[1:] for column in result("csv_schema_inference", linhas_csv=lines)) == [
         (1, "a", "bigint", 2),
@@ -251,7 +272,9 @@ def test_credibility_needs_other_customers_and_only_covered_claims_count(result)
     days = enumerate(["2022-01-01"] * 4 + ["2023-01-01"])
     rated = result(
         "customer_experience_rating",
-        apolices=rows_of("apolice_id cliente_id ramo", (1, 1, "Auto"), (2, 2, "Auto"), (3, 1, None), **year),
+        apolices=rows_of(
+            "apolice_id cliente_id ramo", (1, 1, "Auto"), (2, 2, "Auto"), (3, 1, None), **year
+        ),
         sinistros=rows_of("sinistro_id data_ocorrencia", *days, apolice_id=1),
     )
     assert_same_rows(

@@ -154,6 +154,22 @@ def pack_documents(
     return map_batches(texts, pack, _PIECES)
 
 
+def assemble(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = END_ID) -> DataFrame:
+    """One row per sequence: its ``ids``, its ``cost``, and its pieces' ``doc_ids`` and ``lengths``.
+
+    A short sequence is padded to the capacity, unless its length is a power of two.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    return pieces.groupBy("sequence_id").agg(
+        F.when(F.bit_count(F.sum("length")) == 1, ids).otherwise(padded).alias("ids"),
+        F.sum("cost").alias("cost"),
+        in_order["doc_id"].alias("doc_ids"),
+        in_order["length"].alias("lengths"),
+    )
+
+
 def manifest(pieces: DataFrame) -> DataFrame:
     """The pieces with a checksum, ``ids_crc32``, in place of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")

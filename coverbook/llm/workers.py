@@ -1,9 +1,11 @@
 """Running this package's NumPy and Arrow code inside Spark tasks."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,27 +21,27 @@ Batches = Iterator[pa.RecordBatch]
 
 EXCERPT_CHARS = 4096
 
-_supplied = weakref.WeakSet()
+_supplied, _supplying = weakref.WeakSet(), threading.Lock()
 
 
-def supply_workers(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so that they need no install."""
-    context = spark.sparkContext
-    if context in _supplied:
-        return
+def _packed_library(spark: SparkSession) -> str:
     package, archive = Path(coverbook.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(archive, "w") as packed:
         for source in sorted(package.rglob("*.py")):
             packed.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = files.join(scratch_folder(spark, "code"), "coverbook-workers.zip")
     file_system, location = files.resolve(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         stream.write(archive.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path)
-    _supplied.add(context)
+    return path
+
+
+def supply_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, so that they need no install."""
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            spark.sparkContext.addPyFile(_packed_library(spark))
+            _supplied.add(spark.sparkContext)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from coverbook.llm.packing import AttentionCost, balance, pack_documents
+from coverbook.llm.packing import AttentionCost, assemble, balance, pack_documents
 from coverbook.llm.queries import PACKING_TOKENIZER
 from coverbook.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashes
@@ -81,3 +81,11 @@ def test_sequences_are_gapless_and_give_back_every_document(spark, path):
 def test_every_row_is_packed(spark, path, ids):
     pieces = pack_documents(documents(spark, [None] * len(ids), ids).coalesce(1), path)
     assert tuples(pieces, "offset", "doc_id") == list(enumerate(ids))
+
+
+@pytest.mark.parametrize(("count", "ids"), [(3, [7, 7, 7, 9, 9, 9]), (4, [7, 7, 7, 7])])
+def test_a_short_sequence_is_padded_except_at_a_power_of_two(spark, path, count, ids):
+    pieces = pack_documents(documents(spark, [""] * count).coalesce(1), path, capacity=6, end_id=7)
+    (sequence,) = assemble(pieces, capacity=6, pad_id=9).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids
+    assert (sequence.doc_ids, sequence.lengths) == (list(range(count)), [1] * count)

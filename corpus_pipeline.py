@@ -1,4 +1,9 @@
-"""From raw documents to training sequences: five stages, each stored before the next reads it."""
+"""From raw documents to training sequences: five stages, each stored before the next reads it.
+
+Run it as ``spark-submit corpus_pipeline.py <corpus folder> <output folder>``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +13,7 @@ from coverbook.llm.near_duplicates import drop_near_duplicates
 from coverbook.llm.queries import PACKING_TOKENIZER
 from coverbook.llm.sanitising import sanitise
 from coverbook.llm.tokenizing import tokenizer_file
+from coverbook.session import build_session
 from coverbook.sources import files
 from coverbook.sources.scratch import staged
 
@@ -70,3 +76,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a corpus as the table ``sequences``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder or URI that holds documents.parquet")
+    parser.add_argument("output", help="output folder or URI")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus-pipeline"), args.corpus)
+    files.write_table(packing.assemble(pieces), args.output, "sequences")
+
+
+if __name__ == "__main__":
+    main()

@@ -7,17 +7,13 @@ a row is rewritten a number of times, that grow only with the logarithm of the n
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coverbook.sources import files
+from coverbook.sources.clustering import BUCKET, is_near, write_clustered
 
 FAN_IN = 8
-BUCKETS = 4096
-ROWS_PER_PAGE = 1000
-
-_BUCKET = "_bucket"
 
 
 def _name(first: int, last: int) -> str:
@@ -33,8 +29,7 @@ def _versions(name: str) -> range:
 class HistoryTable:
     """All the rows of batches 1, 2, 3 and so on.
 
-    With a ``key``, rows are stored in order of a hash of it and in small pages. Parquet's own
-    statistics then let a read for a few keys skip nearly everything.
+    With a ``key``, rows are clustered by it, so that those of a few keys are cheap to find.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str | None = None) -> None:
@@ -50,8 +45,7 @@ class HistoryTable:
     def append(self, rows: DataFrame, version: int) -> None:
         """Store a batch, unless it is stored already."""
         if version > (self.version or 0):
-            bucketed = rows.withColumn(_BUCKET, self._bucket()) if self.key else rows
-            self._write(bucketed, _name(version, version))
+            self._write(rows, _name(version, version))
         length = 1
         while version % (length * FAN_IN) == 0:
             length *= FAN_IN
@@ -65,13 +59,8 @@ class HistoryTable:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
         rows = self._scan(names)
         if near is not None:
-            (touched,) = near.agg(F.collect_set(self._bucket())).first()
-            if len(touched) < BUCKETS / 4:
-                rows = rows.filter(f"{_BUCKET} IN ({', '.join(map(str, touched or ['NULL']))})")
-        return rows.drop(_BUCKET)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(BUCKETS)).cast("int")
+            rows = rows.filter(is_near(near, [self.key], rows.schema))
+        return rows.drop(BUCKET)
 
     def _live_names(self) -> Iterator[str]:
         """The complete runs that no longer one contains, newest first."""
@@ -88,9 +77,10 @@ class HistoryTable:
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        options = {"parquet.page.row.count.limit": ROWS_PER_PAGE} if self.key else {}
-        ordered = rows.sortWithinPartitions(_BUCKET) if self.key else rows
-        self._schema = files.write_table(ordered, self.folder, name, **options).schema
+        if self.key:
+            self._schema = write_clustered(rows, [self.key], self.folder, name).schema
+        else:
+            self._schema = files.write_table(rows, self.folder, name).schema
         self._written.add(name)
 
     def _fold(self, first: int, last: int) -> None:
@@ -103,7 +93,7 @@ class HistoryTable:
         if len(parts) < 2:
             return
         rows = self._scan(parts)
-        self._write(rows.hint("rebalance", _BUCKET) if self.key else rows, _name(first, last))
+        self._write(rows.hint("rebalance", BUCKET) if self.key else rows, _name(first, last))
         for outdated in self._written - {*live, _name(first, last)}:
             self._written.remove(outdated)
             file_system, location = files.resolve(self.spark, files.join(self.folder, outdated))

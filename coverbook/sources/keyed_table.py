@@ -6,11 +6,12 @@ that was cut short is invisible, and one that is delivered again is recognised a
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.sources import files
+from coverbook.sources.clustering import BUCKET, is_near, write_clustered
 
 UPSERTS_PER_SNAPSHOT = 16
 
@@ -27,6 +28,7 @@ class KeyedTable:
     """One current row per key: the latest snapshot, overlaid with the upserts since.
 
     An upsert writes only the rows that changed, and every so many are folded into a new snapshot.
+    Rows are clustered by key, so that a small batch reads little of a large table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
@@ -50,11 +52,17 @@ class KeyedTable:
         if not names:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
         *newer, oldest = names
+        near = None if among is None else is_near(among, self.keys, self._stored_schema(oldest))
+
+        def wanted(some: Sequence[str]) -> DataFrame:
+            rows = self._scan(some, near)
+            return rows if among is None else rows.join(among, self.keys, "left_semi")
+
         if not newer:
-            return self._scan(names, among).drop(_VERSION)
+            return wanted(names).drop(_VERSION)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        changed = self._scan(newer, among).withColumn("_age", age).filter(F.col("_age") == 1)
-        untouched = self._scan([oldest], among).join(self._scan(newer), self.keys, "left_anti")
+        changed = wanted(newer).withColumn("_age", age).filter(F.col("_age") == 1)
+        untouched = wanted([oldest]).join(self._scan(newer, near), self.keys, "left_anti")
         return changed.drop("_age").unionByName(untouched).drop(_VERSION)
 
     def batch(self, version: int) -> DataFrame:
@@ -100,15 +108,18 @@ class KeyedTable:
                 if name.endswith(_SNAPSHOT):
                     return
 
-    def _scan(self, names: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def _stored_schema(self, name: str) -> StructType:
+        self._schema = self._schema or files.read_table(self.spark, self.folder, name).schema
+        return self._schema
+
+    def _scan(self, names: Sequence[str], near: Column | None = None) -> DataFrame:
         paths = [files.join(self.folder, name) for name in names]
-        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
-        rows = self.spark.read.schema(self._schema).parquet(*paths)
-        return rows if among is None else rows.join(among, self.keys, "left_semi")
+        rows = self.spark.read.schema(self._stored_schema(names[0])).parquet(*paths)
+        return (rows if near is None else rows.filter(near)).drop(BUCKET)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stamped = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        self._schema = files.write_table(stamped, self.folder, _name(version, kind)).schema
+        self._schema = write_clustered(stamped, self.keys, self.folder, _name(version, kind)).schema
         self._written.append(_name(version, kind))
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:

@@ -2,7 +2,7 @@ import pytest
 
 from coverbook.sources import keyed_table
 from coverbook.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_read, tuples
 
 
 def amounts(spark, *rows):
@@ -51,6 +51,13 @@ def test_folding_upserts_removes_only_this_runs_old_folders(spark, tmp_path, mon
     assert earlier_run.exists() and len(list(tmp_path.iterdir())) <= 5
 
 
+def test_adding_to_one_key_reads_little_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(spark.range(200_000, numPartitions=2).selectExpr("id AS key", "1L AS amount"), 1)
+    assert rows_read(spark, lambda: table.add(amounts(spark, (7, 5)), 2)) < 10_000
+    assert tuples(table.read(spark.sql("SELECT 7 AS key"))) == [(7, 6)]
+
+
 def test_reading_before_any_batch_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
         KeyedTable(spark, tmp_path / "new", ["key"]).read()

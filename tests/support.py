@@ -101,7 +101,9 @@ def assert_quarantined(quarantine, book, tables=schema.CORE_TABLES):
     bad = f"FROM ({sql_text('jobs/csv_verdicts')}) WHERE NOT loads AND tabela IN {list(tables)}"
     _, expected = run_sql(book, f"SELECT tabela, arquivo, texto, count(*) {bad} GROUP BY ALL")
     assert any(len(name) >= 300 for _, name, _, _ in expected)
-    assert_same_rows(tuples(quarantine, "tabela", "arquivo", "texto", "ocorrencias"), expected)
+    # A stream lists a line once for each batch in which it occurs.
+    occurrences = quarantine.groupBy("tabela", "arquivo", "texto").sum("ocorrencias")
+    assert_same_rows(tuples(occurrences), expected)
 
 
 def plan_of(result):

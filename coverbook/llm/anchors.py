@@ -66,7 +66,7 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Anchoring:
-    """The choice of anchors for windows of ``length`` bytes, with a fixed-size table of common grams."""
+    """The anchors for windows of ``length`` bytes, with a fixed-size table of common grams."""
 
     length: int
     common: np.ndarray
@@ -112,5 +112,5 @@ class Anchoring:
         # Periodic text picks the same gram again and again. Such runs are joined, up to a bound.
         is_head = run_heads(anchor) | run_heads(text) | run_heads(start // MAX_SEGMENT_WINDOWS)
         heads, tails = np.flatnonzero(is_head), np.flatnonzero(np.roll(is_head, -1))
-        common = self.common[_slots(anchor[heads])]
-        return Segments(text[heads], start[heads], end[tails], anchor[heads], common, tails > heads)
+        anchor, common = anchor[heads].view(np.int64), self.common[_slots(anchor[heads])]
+        return Segments(text[heads], start[heads], end[tails], anchor, common, tails > heads)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm import bwt
-from coverbook.llm.anchors import Anchoring
+from coverbook.llm.anchors import Anchoring, Segments
 from coverbook.llm.arrays import (
     binaries,
     bounds_of,
@@ -32,7 +32,6 @@ from coverbook.llm.arrays import (
     portions,
     ranges,
     run_heads,
-    scramble,
     utf8,
 )
 from coverbook.llm.columns import or_empty
@@ -50,56 +49,46 @@ def _copied(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return binaries(data[ranges(starts, sizes)], bounds_of(sizes))
 
 
-def _segment_places(batches: Batches, anchoring: Broadcast) -> Batches:
-    """Each segment under a ``key``: its anchor or, if that is common, a salt.
-
-    Common and periodic segments are candidates without being counted, and say so.
-    """
+def _anchors(batches: Batches, anchoring: Broadcast) -> Batches:
+    """The anchor of each segment, but for the common ones, which need no counting."""
     for batch in by_text_size(batches, _BATCH_BYTES):
         found = anchoring.value.segments(*utf8(batch["text"]))
-        doc_id, anchor = batch["doc_id"].to_numpy()[found.text], found.anchor.view(np.int64)
-        salt = scramble(doc_id.view(np.uint64)).view(np.int64) ^ found.start
-        yield pa.record_batch(
-            {
-                "key": np.where(found.common, salt, anchor),
-                "suspect_anchor": pa.array(anchor, mask=~(found.common | found.periodic)),
-                "doc_id": doc_id,
-                "start": found.start.astype(np.int32),
-                "end": found.end.astype(np.int32),
-            }
-        )
+        anchors = {"anchor": found.anchor, "doc_id": batch["doc_id"].take(found.text)}
+        yield pa.record_batch(anchors).filter(~found.common)
 
 
-def _candidates(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per document, the segments that may hold a repeated window."""
-    shared = texts.sparkSession.sparkContext.broadcast(anchoring)
-    places = map_batches(
-        texts,
-        partial(_segment_places, anchoring=shared),
-        "key long, suspect_anchor long, doc_id long, start int, end int",
-    )
-    recurring = F.when(F.count("*").over(Window.partitionBy("key")) > 1, F.col("key"))
+def _recurring(texts: DataFrame, anchoring: Broadcast) -> DataFrame:
+    """Per document, its anchors that several segments of the corpus have."""
     return (
-        places.withColumn("anchor", F.coalesce("suspect_anchor", recurring))
-        .dropna(subset="anchor")
+        map_batches(texts, partial(_anchors, anchoring=anchoring), "anchor long, doc_id long")
+        .withColumn("segments", F.count("*").over(Window.partitionBy("anchor")))
+        .filter(F.col("segments") > 1)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end", "anchor")).alias("candidates"))
+        .agg(F.collect_list("anchor").alias("recurring"))
     )
 
 
-def _segment_contents(batches: Batches, length: int) -> Batches:
+def _candidates(batch: pa.RecordBatch, anchoring: Anchoring) -> Segments:
+    """The segments that may hold a repeated window. Cutting again is cheaper than a shuffle."""
+    found = anchoring.segments(*utf8(batch["text"]))
+    recurs = pc.is_in(found.anchor, value_set=batch["recurring"].flatten())
+    chosen = recurs.to_numpy(zero_copy_only=False) | found.common | found.periodic
+    return Segments(*(field[chosen] for field in found))
+
+
+def _segment_contents(batches: Batches, anchoring: Broadcast) -> Batches:
     """The bytes of the candidates. Of identical ones in a batch only the earliest is sent on."""
     for batch in by_text_size(batches, _BATCH_BYTES):
         data, bounds = utf8(batch["text"])
-        counts = batch["candidates"].value_lengths().fill_null(0).to_numpy()
-        text = np.repeat(np.arange(len(batch)), counts)
-        start, end, anchor = (field.to_numpy() for field in batch["candidates"].flatten().flatten())
-        doc_id = batch["doc_id"].to_numpy()[text]
-        content = _copied(data, bounds[text] + start, end - start + length - 1)
-        variant = content.dictionary_encode().indices.to_numpy()
-        order = np.lexsort((start, doc_id, variant))
-        segments = {"anchor": anchor, "content": content, "doc_id": doc_id, "start": start}
-        yield pa.record_batch(segments).take(order[run_heads(variant[order])])
+        text, start, end, anchor, *_ = _candidates(batch, anchoring.value)
+        doc_id, sizes = batch["doc_id"].to_numpy()[text], end - start + anchoring.value.length - 1
+        places = pa.record_batch({"anchor": anchor, "doc_id": doc_id, "start": start.astype("i4")})
+        for some in portions(bounds_of(sizes), 2 * _BATCH_BYTES):
+            content = _copied(data, bounds[text[some]] + start[some], sizes[some])
+            variant = content.dictionary_encode().indices.to_numpy()
+            order = np.lexsort((start[some], doc_id[some], variant))
+            segments = places[some].append_column("content", content)
+            yield segments.take(order[run_heads(variant[order])])
 
 
 def _blocks(batches: Batches, size: int) -> Iterator[tuple[pa.RecordBatch, int | None]]:
@@ -142,7 +131,7 @@ def first_occurrences(data: np.ndarray, bounds: np.ndarray, length: int) -> np.n
 
 
 def _firsts_by_block(batches: Batches, length: int, block_bytes: int) -> Batches:
-    """Runs of first windows. Those of a split anchor come singly, with their bytes as ``window``."""
+    """Runs of first windows. Those of a split anchor come singly, their bytes in ``window``."""
     for block, split in _blocks(batches, block_bytes):
         block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         data, bounds = utf8(block["content"])
@@ -163,12 +152,12 @@ def _firsts_by_block(batches: Batches, length: int, block_bytes: int) -> Batches
         )
 
 
-def _firsts(marked: DataFrame, length: int, block_bytes: int) -> DataFrame:
+def _firsts(marked: DataFrame, anchoring: Broadcast, block_bytes: int) -> DataFrame:
     """Per document, the runs of candidate windows that occur there first."""
     contents = map_batches(
         marked,
-        partial(_segment_contents, length=length),
-        "anchor long, content binary, doc_id long, start int",
+        partial(_segment_contents, anchoring=anchoring),
+        "anchor long, doc_id long, start int, content binary",
     )
     distinct = (
         contents.repartition("anchor")
@@ -179,7 +168,7 @@ def _firsts(marked: DataFrame, length: int, block_bytes: int) -> DataFrame:
     )
     runs = map_batches(
         distinct,
-        partial(_firsts_by_block, length=length, block_bytes=block_bytes),
+        partial(_firsts_by_block, length=anchoring.value.length, block_bytes=block_bytes),
         "doc_id long, start int, end int, window binary",
     )
     run = F.struct("doc_id", "start", "end")
@@ -191,20 +180,22 @@ def _firsts(marked: DataFrame, length: int, block_bytes: int) -> DataFrame:
     )
 
 
-def _edges(runs: pa.Array, origins: np.ndarray) -> np.ndarray:
-    """The starts and ends of each row's runs, counted from the row's origin."""
-    origin, flat = np.repeat(origins, runs.value_lengths().fill_null(0).to_numpy()), runs.flatten()
-    return np.concatenate([origin + flat.field(edge).to_numpy() for edge in ("start", "end")])
+def _repeated_windows(batch: pa.RecordBatch, origins: np.ndarray, anchoring: Anchoring):
+    """The runs of candidate windows that are no firsts, counted from each row's origin."""
+    found, firsts = _candidates(batch, anchoring), batch["firsts"].flatten()
+    first_origins = np.repeat(origins, batch["firsts"].value_lengths().fill_null(0).to_numpy())
+    edges = [origins[found.text] + edge for edge in (found.start, found.end)]
+    edges += [first_origins + edge.to_numpy() for edge in firsts.flatten()]
+    # The firsts lie inside the candidates, so what is left has the edges that lack a partner.
+    distinct, seen = np.unique(np.concatenate(edges), return_counts=True)
+    return distinct[seen % 2 == 1].reshape(-1, 2).T
 
 
-def _without_repeats(batches: Batches, length: int) -> Batches:
+def _without_repeats(batches: Batches, anchoring: Broadcast) -> Batches:
     for batch in by_text_size(batches, _BATCH_BYTES):
         data, bounds = utf8(batch["text"])
-        both = [_edges(batch[runs], bounds[:-1]) for runs in ("candidates", "firsts")]
-        # The firsts lie inside the candidates, so what is left has the edges that lack a partner.
-        edges, seen = np.unique(np.concatenate(both), return_counts=True)
-        starts, ends = edges[seen % 2 == 1].reshape(-1, 2).T
-        ends = ends + length - 1
+        starts, ends = _repeated_windows(batch, bounds[:-1], anchoring.value)
+        ends = ends + anchoring.value.length - 1
         text = np.searchsorted(bounds, starts, "right") - 1
         opens = run_heads(text) | (starts > np.roll(ends, 1))
         text, starts, ends = text[opens], starts[opens], ends[np.roll(opens, -1)]
@@ -241,13 +232,14 @@ def remove_repeats(
     if not MIN_LENGTH <= length <= MAX_LENGTH:
         raise ValueError(f"Repeats must be {MIN_LENGTH} to {MAX_LENGTH} bytes long.")
     rows = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    anchoring = Anchoring.tuned_on(sample_excerpts(rows, SAMPLED_EXCERPTS), length)
+    tuned = Anchoring.tuned_on(sample_excerpts(rows, SAMPLED_EXCERPTS), length)
+    anchoring = documents.sparkSession.sparkContext.broadcast(tuned)
     # This is the only shuffle of whole texts. All three steps read its output.
-    texts = rows.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("text").alias("text"))
-    marked = texts.join(_candidates(texts, anchoring), "doc_id", "left")
+    texts = rows.filter(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max("text").alias("text"))
+    marked = texts.join(_recurring(texts, anchoring), "doc_id", "left")
     cleaned = map_batches(
-        marked.join(_firsts(marked, length, block_bytes), "doc_id", "left"),
-        partial(_without_repeats, length=length),
+        marked.join(_firsts(marked, anchoring, block_bytes), "doc_id", "left"),
+        partial(_without_repeats, anchoring=anchoring),
         "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary",
     )
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))

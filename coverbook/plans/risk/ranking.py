@@ -14,7 +14,7 @@ from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.operators.top import first_rows, is_short
 from coverbook.plans.links import with_totals
 from coverbook.plans.risk import profile
-from coverbook.sources.scratch import checkpointed
+from coverbook.sources.scratch import checkpointed, staged
 
 _SHOWN = (*profile.CUSTOMER_COLUMNS, "qtd_sinistros", "total_sinistros_pagos")
 
@@ -27,7 +27,8 @@ def riskiest_first() -> list[Column]:
 def _rank_everyone(
     customers: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    profiles = checkpointed(profile.customer_risk_profile(customers, policies, claims, payments))
+    # As a table, the profiles let the sample and the slice summaries read the sort keys alone.
+    profiles = staged(profile.customer_risk_profile(customers, policies, claims, payments))
     order = [*descending("score_risco"), -F.col("qtd_sinistros"), "cliente_id"]
     return SlicedWindow.over(profiles, [], order).rank()
 

@@ -13,7 +13,7 @@ from coverbook.operators import measures
 from coverbook.operators.skew import lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, ascending
 from coverbook.operators.top import first_rows, is_short
-from coverbook.sources.scratch import checkpointed
+from coverbook.sources.scratch import checkpointed, staged
 
 # Half a percentile between thresholds, each placed to within 0.05 percentiles.
 PERCENTILE_STEPS = 200
@@ -87,8 +87,11 @@ def customer_ltv(customers: DataFrame, policies: DataFrame, limit: int | None =
     Mean and percentile cover all customers with a qualifying policy, whatever the limit, and the
     gap is taken from the unrounded mean. With ``limit=None`` all those customers are returned.
     """
-    values = checkpointed(_customer_values(customers, policies))
-    placed = _place_leaders(values, limit) if is_short(limit) else _place_everyone(values)
+    values = _customer_values(customers, policies)
+    if is_short(limit):
+        placed = _place_leaders(checkpointed(values), limit)
+    else:
+        placed = _place_everyone(staged(values))
     scaled_gap = F.col("ltv_estimado") * F.col("segment_valued") - F.col("segment_total")
     percentile = rounded_percentage(F.col("rank") - 1, F.col("group_size") - 1, places=1)
     return first_rows(placed, _most_valuable_first(), limit).select(

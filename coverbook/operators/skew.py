@@ -130,17 +130,32 @@ def lookup(
     return joined.drop(_SALT)
 
 
-def lookup_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """An inner :func:`lookup` in a table that is derived from large ones but is probably small.
+@dataclass(frozen=True)
+class SmallTable:
+    """A table that is derived from large ones but is probably small.
 
-    Spark would learn its size only after it had shuffled ``rows``. So the table is computed and
-    measured first, and broadcast if it fits.
+    Spark would learn its size only after it had shuffled the other side of a join. So the table is
+    computed and measured first, and broadcast if it fits.
     """
-    table = checkpointed(table)
-    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key)
-    return lookup(rows, table, key)
+
+    rows: DataFrame
+    fits: bool
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "SmallTable":
+        """Compute the table and measure it."""
+        table = checkpointed(table)
+        (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        return cls(table, (size or 0) <= MAX_BROADCAST_BYTES)
+
+    def join_to(self, rows: DataFrame, key: str) -> DataFrame:
+        """An inner :func:`lookup` of the rows in this table."""
+        return rows.join(F.broadcast(self.rows), key) if self.fits else lookup(rows, self.rows, key)
+
+
+def lookup_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` in a :class:`SmallTable`."""
+    return SmallTable.of(table).join_to(rows, key)
 
 
 def distinct_by_parent(rows: DataFrame, row_id: str, parent: str) -> DataFrame:

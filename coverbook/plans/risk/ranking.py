@@ -4,12 +4,15 @@ Defaults are shown but do not affect the order. Customers who tie share a rank.
 a limit has to cut through a tie, the lower customer id comes first.
 """
 
+from operator import call
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import tile
 from coverbook.functions.predicates import is_defaulted
-from coverbook.operators.skew import lookup_small
+from coverbook.operators.skew import SmallTable, lookup_small
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.operators.top import first_rows, is_short
 from coverbook.plans.links import with_totals
@@ -17,6 +20,7 @@ from coverbook.plans.risk import profile
 from coverbook.sources.scratch import checkpointed, staged
 
 _SHOWN = (*profile.CUSTOMER_COLUMNS, "qtd_sinistros", "total_sinistros_pagos")
+_CELL = ("estado", "score_risco")
 
 
 def riskiest_first() -> list[Column]:
@@ -70,20 +74,29 @@ def _ranked(tables: tuple[DataFrame, ...], limit: int | None) -> DataFrame:
     return ranked.withColumn("quartil_risco", tile("position", "group_size"))
 
 
-def _with_state_rank(ranked: DataFrame, customers: DataFrame, limit: int | None) -> DataFrame:
-    """Rank within the state by score alone, from the head count of each state and score."""
-    cell = F.struct("estado", "score_risco")
+def _state_ranks(customers: DataFrame) -> DataFrame:
+    """The rank within the state by score alone, from the head count of each state and score."""
     by_score = Window.partitionBy("estado").orderBy(F.desc_nulls_last("score_risco"))
     state_rank = F.sum("count").over(by_score) - F.col("count") + 1
-    state_ranks = (
-        customers.groupBy("estado", "score_risco")
+    return (
+        customers.groupBy(*_CELL)
         .count()
-        .select(cell.alias("cell"), state_rank.alias("rank_risco_por_estado"))
+        .select(F.struct(*_CELL).alias("cell"), state_rank.alias("rank_risco_por_estado"))
     )
-    ranked = ranked.withColumn("cell", cell)
+
+
+def _ranked_twice(tables: tuple[DataFrame, ...], limit: int | None) -> DataFrame:
+    """Overall and state ranks. For the whole book the two are prepared side by side."""
+    state_ranks = _state_ranks(tables[0])
+
+    def overall() -> DataFrame:
+        return _ranked(tables, limit).withColumn("cell", F.struct(*_CELL))
+
     if is_short(limit):
-        return state_ranks.join(F.broadcast(ranked), "cell")
-    return lookup_small(ranked, state_ranks, "cell")
+        return state_ranks.join(F.broadcast(overall()), "cell")
+    steps = overall, lambda: SmallTable.of(state_ranks)
+    ranked, by_state = for_each(state_ranks.sparkSession, steps, call).values()
+    return by_state.join_to(ranked, "cell")
 
 
 def customer_risk_ranking(
@@ -98,8 +111,8 @@ def customer_risk_ranking(
     Ranks and quartiles are among all customers; quartile 1 is the riskiest. With ``limit=None``
     every customer is returned.
     """
-    ranked = _ranked((customers, policies, claims, payments), limit)
-    return first_rows(_with_state_rank(ranked, customers, limit), ["position"], limit).select(
+    ranked = _ranked_twice((customers, policies, claims, payments), limit)
+    return first_rows(ranked, ["position"], limit).select(
         *_SHOWN,
         "taxa_inadimplencia_pct",
         F.col("rank").alias("rank_risco_geral"),

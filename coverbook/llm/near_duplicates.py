@@ -30,6 +30,7 @@ from coverbook.llm.columns import or_empty
 from coverbook.llm.shingles import Shingles, band_keys, rarest_prefixes, similar_classes
 from coverbook.llm.workers import Batches, map_batches
 from coverbook.operators.graphs import connected_components
+from coverbook.operators.skew import lookup
 from coverbook.sources.scratch import staged
 
 # A document loads a block with its shingles and this much more, which bounds their number too.
@@ -37,6 +38,7 @@ _BASE_LOAD = 1000
 _PANELS_PER_BLOCK = 16
 _BATCH_BYTES = 2**18
 _OUTPUT_ROWS = 4096
+_SKETCHES = "doc_id long, version long, digest binary, load long, keys array<long>"
 _VERDICTS = pa.schema({"doc_id": pa.int64(), "label": pa.int64(), "keys": pa.list_(pa.int64())})
 
 
@@ -59,6 +61,7 @@ def _sketches(batches: Batches, similarity: Similarity) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
+                "version": batch["version"],
                 "digest": [xxh3_128_digest(b"".join(map(np.ndarray.tobytes, t))) for t in texts],
                 "load": [len(text.keys) + _BASE_LOAD for text in texts],
                 "keys": list(keys),
@@ -164,8 +167,8 @@ def _in_tiles(members: DataFrame, texts: DataFrame, block_load: int) -> DataFram
 def _links(documents: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified edges, enough to connect all near copies that share a band."""
     members = staged(_groups(originals.withColumn("label", F.col("doc_id"))))
-    loads = originals.select("doc_id", "load").join(members, "doc_id", "left_semi")
-    texts = staged(documents.join(loads, "doc_id").distinct())
+    loads = originals.select("doc_id", "version", "load").join(members, "doc_id", "left_semi")
+    texts = staged(documents.join(loads, ["doc_id", "version"]).distinct().drop("version"))
     blocks = _in_blocks(members, texts, similarity.block_load)
     labels = staged(_verified(blocks, _verified_block, similarity))
 
@@ -182,36 +185,58 @@ def _links(documents: DataFrame, originals: DataFrame, similarity: Similarity) -
     )
 
 
+def _text() -> Column:
+    return F.make_valid_utf8(or_empty("text"))
+
+
+def _identity() -> list[Column]:
+    """A row's id, and a ``version`` that tells apart the texts which share that id."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(_text()).alias("version")]
+
+
+def _lowest_per(rows: DataFrame, key: str) -> DataFrame:
+    """Of the rows with one key, that which comes first by the other columns."""
+    lowest = F.min(F.struct(*rows.drop(key).columns)).alias("lowest")
+    return rows.groupBy(key).agg(lowest).select(key, "lowest.*")
+
+
+def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with the ``version`` by which it was judged, and its ``class_id``."""
+    rows = documents.select(*_identity(), _text().alias("text")).dropna(subset="doc_id")
+    sketch = partial(_sketches, similarity=similarity)
+    sketches = staged(_lowest_per(map_batches(rows, sketch, _SKETCHES), "doc_id"))
+    originals = staged(_lowest_per(sketches, "digest"))
+    roots = connected_components(_links(rows, originals, similarity))
+    by_digest = originals.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+        "digest", F.coalesce("root", "doc_id").alias("class_id")
+    )
+    return lookup(sketches.select("doc_id", "version", "digest"), by_digest, "digest")
+
+
 def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id``, and as ``class_id`` the lowest id it is linked to.
 
     Documents are linked by chains of texts whose weighted shingles have a probability Jaccard of
     at least the threshold. Case and the kind of white space do not matter. A text with too few
     words is one shingle, and so all null and empty texts form one class. Rows that share an id are
-    one document, rows without an id are left out, and other columns are not read.
+    one document, with that one of their texts which has the lowest hash. Rows without an id are
+    left out, and other columns are not read.
     """
-    rows = documents.select(
-        F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text")
-    ).dropna(subset="doc_id")
-    sketch = partial(_sketches, similarity=similarity)
-    sketches = staged(
-        map_batches(rows, sketch, "doc_id long, digest binary, load long, keys array<long>")
-    )
-    originals = staged(
-        sketches.groupBy("digest").agg(*(F.min(c).alias(c) for c in ("doc_id", "load", "keys")))
-    )
-    roots = connected_components(_links(rows, originals, similarity))
-    return (
-        sketches.select("doc_id", "digest")
-        .join(originals.select("digest", F.col("doc_id").alias("node")), "digest")
-        .join(roots, "node", "left")
-        .groupBy("doc_id")
-        .agg(F.min(F.coalesce("root", "node")).alias("class_id"))
-    )
+    return _classes(documents, similarity).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each class, one row of the document with the lowest id, with all its columns."""
-    classes = duplicate_classes(documents, similarity)
-    first, once = classes.filter("doc_id = class_id"), documents.dropDuplicates(["doc_id"])
-    return once.join(first, once["doc_id"] == first["doc_id"], "left_semi")
+    """Of each class, one row of the document with the lowest id, with all its columns.
+
+    That row holds the text by which the document was judged. Among several such rows the other
+    columns decide, so the result does not depend on the order of the input.
+    """
+    firsts = _classes(documents, similarity).filter("doc_id = class_id")
+    others = F.to_json(F.col("row").dropFields("text"))
+    return (
+        documents.select(*_identity(), F.struct("*").alias("row"))
+        .groupBy("doc_id", "version")
+        .agg(F.min_by("row", others).alias("row"))
+        .join(firsts, ["doc_id", "version"], "left_semi")
+        .select("row.*")
+    )

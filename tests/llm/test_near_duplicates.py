@@ -9,7 +9,7 @@ import pytest
 from coverbook.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from coverbook.llm.shingles import Shingles, probability_jaccard, signatures
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashes
-from tests.support import tuples
+from tests.support import column, tuples
 
 
 def weighted(text):
@@ -86,3 +86,20 @@ def test_one_row_of_each_class_stays_and_long_texts_count_whole(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert duplicate_classes(documents(spark, [])).isEmpty()
+
+
+def test_an_id_with_several_texts_costs_no_other_document_its_text(spark):
+    first, second = prose(1, 50), prose(2, 50)
+    rows = documents(spark, [first, first, second, second], [1, 5, 5, 9])
+    classes = dict(tuples(duplicate_classes(rows)))
+    assert all(classes[class_id] == class_id for class_id in classes.values())
+    assert sorted(column(drop_near_duplicates(rows), "text")) == sorted([first, second])
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_rows(spark):
+    texts, sources = [prose(seed // 2, 50) for seed in range(12)], list("ab" * 6)
+    forwards, backwards = (
+        documents(spark, texts[::step], [7] * 12, source=sources[::step]) for step in (1, -1)
+    )
+    (kept,) = tuples(drop_near_duplicates(forwards))
+    assert tuples(drop_near_duplicates(backwards)) == [kept]

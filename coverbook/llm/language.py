@@ -129,7 +129,10 @@ def _idf(rows: DataFrame, total: int) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
-    """A fixed pseudo-random choice of at most ``most`` distinct texts of each language."""
+    """A fixed pseudo-random choice of at most ``most`` distinct texts of each language.
+
+    ``sizes`` counts distinct texts, since all copies of a text are drawn or passed over together.
+    """
     draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     drawn = rows.filter(draw * size < most).distinct()
@@ -147,12 +150,17 @@ def fit_language_model(
     more than ``MAX_LANGUAGES`` are refused.
     """
     rows = labelled.select("lang", "text").dropna().filter(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    census = (
+        rows.groupBy("lang")
+        .agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+        .take(MAX_LANGUAGES + 1)
+    )
+    sizes = {language.lang: language.texts for language in census}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     if not sizes:
         return LanguageModel(np.ones(_DIMENSIONS), [], np.zeros((_DIMENSIONS, 0)), [])
-    idf = _idf(rows, sum(sizes.values()))
+    idf = _idf(rows, sum(language.rows for language in census))
 
     def fit(sample: pa.Table) -> pa.Table:
         texts = strings(sample.sort_by("rank")["text"].combine_chunks())

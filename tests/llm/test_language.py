@@ -78,3 +78,9 @@ def test_held_out_documents_are_identified(spark, sample_book):
     truth = spark.read.parquet(f"{sample_book}/documents.parquet")
     held_out = queries.language_id(spark, sample_book).filter("held_out").join(truth, "doc_id")
     assert np.mean([guess == name for guess, name in tuples(held_out, "lang_pred", "lang")]) > 0.99
+
+
+def test_a_language_made_of_many_copies_is_still_learned(spark):
+    texts = [prose(seed, 80) for seed in range(20)] + [prose(0, 80, "bb")] * 2000
+    rows = documents(spark, texts, lang=["aa"] * 20 + ["bb"] * 2000)
+    assert set(fit_language_model(rows, max_sample=20).languages) == {"aa", "bb"}

@@ -27,19 +27,27 @@ MAX_PERIOD = 4096
 MAX_WEIGHTED_SOURCES = 256
 
 
+def _damped(blocks: Mapping[str | None, int]) -> Weights:
+    mean = sum(blocks.values()) / max(len(blocks), 1)
+    wanted = {source: min(size, math.sqrt(size * mean)) for source, size in blocks.items()}
+    periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
+    return {source: int(size / periods) for source, size in wanted.items()}
+
+
 def damped_weights(documents: DataFrame, block_size: int = BLOCK_DOCUMENTS) -> Weights:
     """Weights that take small sources whole and hold back those above the mean size.
 
     A larger source counts as the geometric mean of its own size and the mean size. Sources with
-    no more than a ``MAX_WEIGHTED_SOURCES``-th of the rows are pooled under None.
+    no more than a ``MAX_WEIGHTED_SOURCES``-th of the rows are pooled under None. If even that pool
+    is too small for a turn in each period, the smallest other source joins it, so that every row
+    has a positive weight.
     """
     counts = documents.groupBy("source").agg(F.count("*").alias("rows"))
     own = F.when(F.col("rows") * MAX_WEIGHTED_SOURCES > documents.count(), F.col("source"))
     blocks = dict(counts.groupBy(own).agg(F.ceil(F.sum("rows") / block_size)).collect())
-    mean = sum(blocks.values()) / max(len(blocks), 1)
-    wanted = {source: min(size, math.sqrt(size * mean)) for source, size in blocks.items()}
-    periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
-    return {source: int(size / periods) for source, size in wanted.items()}
+    if _damped(blocks).get(None) == 0:
+        blocks[None] += blocks.pop(min(sorted(blocks.keys() - {None}), key=blocks.get))
+    return _damped(blocks)
 
 
 def _whole_parts(weights: Sequence[float]) -> list[int]:
@@ -109,7 +117,8 @@ def mix_sources(
     ``weights`` holds relative weights by ``source``. Sources that it does not name, and the null
     source, share the weight under None. A block has ``block_size`` documents, a source's last one
     possibly fewer. The mix is the gapless run of slots before the first for which a source has no
-    block left; later rows keep their slots but are not ``in_mix``.
+    block left; later rows keep their slots but are not ``in_mix``. A ratio that does not repeat
+    within ``MAX_PERIOD`` slots is rounded to one that does, and ``weight`` is the share in force.
 
     Rows without a positive weight have nulls and are not in the mix, and the weights of absent
     sources are ignored. Equal deadlines go by source name, None last. Texts are not read. Repeated

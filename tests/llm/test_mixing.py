@@ -80,3 +80,13 @@ def test_awkward_ratios_are_rounded_to_a_bounded_period():
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="none negative"):
         mix_sources(corpus_of(spark, {"a": 1}), {"a": -1})
+
+
+def test_sources_too_rare_for_a_weight_of_their_own_are_still_scheduled(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id = 0 THEN 'rare' WHEN id > 9000 THEN 'web' WHEN id > 1 THEN 'code' END source",
+    )
+    weights = damped_weights(rows)
+    assert set(weights) == {"web", None}
+    assert mix_sources(rows, weights).filter("slot IS NULL").isEmpty()

@@ -100,30 +100,42 @@ def expand_replies(
             (turn["role"] == ASSISTANT).alias("is_reply"),
         )
 
-    def placed(turn: Column, end: Column) -> Column:
-        body = end - F.length(turn["text"]) + turn["header_chars"]
-        return F.struct(F.when(turn["is_reply"], body).alias("reply_start"), end.alias("end"))
+    def prefix(size: Column, index: Column) -> Column:
+        last = F.col("turns")[index]
+        body = size["chars"] - F.length(last["text"]) + last["header_chars"]
+        return F.struct(
+            (index + 1).alias("n_turns"),
+            F.when(last["is_reply"], body).alias("reply_start"),
+            size.alias("size"),
+            (index + 1 == F.size("turns")).alias("is_whole"),
+        )
+
+    def is_example(prefix: Column) -> Column:
+        return prefix["reply_start"].isNotNull() | (prefix["is_whole"] & F.lit(keep_unanswered))
 
     conversations = (
         turns.filter(F.col("conv_id").isNotNull())
         .groupBy("conv_id")
         .agg(F.transform(F.sort_array(F.collect_list(turn)), formatted).alias("turns"))
     )
-    ends = running_sums(F.transform("turns", lambda turn: F.length(turn["text"])))
-    prefixes = conversations.select(
-        "conv_id", "turns", F.concat_ws("", F.col("turns.text")).alias("transcript")
-    ).select("*", F.posexplode(F.zip_with("turns", ends, placed)).alias("index", "last"))
-
-    n_turns, loss_end = F.col("index") + 1, F.col("last.end") - len(template.end)
-    is_whole = n_turns == F.size("turns")
-    wanted = F.col("last.reply_start").isNotNull() | (is_whole & F.lit(keep_unanswered))
-    return prefixes.filter(wanted).select(
+    sizes = F.arrays_zip(
+        running_sums(F.transform("turns.text", lambda text: F.length(text))).alias("chars"),
+        running_sums(F.transform("turns.text", lambda text: F.octet_length(text))).alias("bytes"),
+    )
+    # Prefixes are cut as bytes. Cutting a string would walk through its characters every time.
+    transcripts = conversations.select(
+        "conv_id",
+        F.concat_ws("", F.col("turns.text")).cast("binary").alias("transcript"),
+        F.filter(F.transform(sizes, prefix), is_example).alias("prefixes"),
+    )
+    loss_end = F.col("size.chars") - len(template.end)
+    return transcripts.select("conv_id", "transcript", F.inline("prefixes")).select(
         "conv_id",
-        n_turns.alias("n_turns"),
-        F.left("transcript", "last.end").alias("text"),
-        F.coalesce("last.reply_start", loss_end).alias("loss_start"),
+        "n_turns",
+        F.substring("transcript", 1, F.col("size.bytes")).cast("string").alias("text"),
+        F.coalesce("reply_start", loss_end).alias("loss_start"),
         loss_end.alias("loss_end"),
-        is_whole.alias("is_whole"),
+        "is_whole",
     )
 
 

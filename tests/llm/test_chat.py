@@ -74,3 +74,10 @@ def test_an_empty_table_has_no_examples(spark):
 def test_markers_that_could_be_confused_are_refused():
     with pytest.raises(ValueError, match="told apart"):
         Template(start="<<s>")
+
+
+def test_a_conversation_of_thousands_of_turns_is_expanded_whole(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"é {n}") for n in range(3000)]
+    audit = audit_examples(expand_replies(turns(spark, rows)))
+    replies = "".join(text for *_, text in rows[1::2])
+    assert tuples(audit, "n_turns", "n_examples", "loss_sha256") == [(3000, 1500, digest(replies))]

@@ -3,8 +3,9 @@
 Whatever a detector finds is a protected entity. Following Sánchez and Batet, "C-sanitized: a
 privacy model for document redaction and sanitization" (2016), a term discloses the share
 PMI(entity; term) / IC(entity) of an entity's information. That share is 1 for a term that occurs
-only beside the entity, and 0 for one that is no likelier there than anywhere. All probabilities are
-shares of the corpus's documents. Everything is built from Spark's own functions.
+only in documents with the entity, however far from it, and 0 for one that is no likelier there than
+anywhere. All probabilities are shares of the corpus's documents. Everything is built from Spark's
+own functions.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,6 @@ from coverbook.sources.scratch import staged
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = r"[\p{L}\p{M}\p{N}]++"
-_NOT_TERM = r"[^\p{L}\p{M}\p{N}]"
 _SCREEN_SLOTS = 2**22
 
 
@@ -30,12 +30,10 @@ class Policy:
     """What is protected, and how much of it a term may disclose."""
 
     detectors: Sequence[Detector] = BASE_DETECTORS
-    reach: int = 100
-    """A term occurs beside an entity if it lies within this many characters of it."""
     generalise_from: float = 0.9
     remove_from: float = 0.999
     established_by: int = 3
-    """A term seen beside an entity in this many distinct texts is hidden in all documents.
+    """A term seen with an entity in this many distinct texts is hidden in all documents.
 
     Any other disclosing term is hidden only in documents that hold personal data.
     """
@@ -70,30 +68,47 @@ def _terms(text: Column) -> Column:
     return matches(F.lower(text), _TERM)
 
 
-def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each mention of an entity with the text around it, which keeps the pairs linear in number."""
-    text, margin = or_empty("text"), policy.reach + 1
-    padded = F.concat(F.lit(" " * margin), text, F.lit(" " * margin))
-
-    def with_contexts(found: Column) -> Column:
-        ends = F.transform(found["end"], lambda end: end + 2 * margin)
-        mentions = F.zip_with(
-            found,
-            excerpts(padded, found["start"], ends),
-            lambda span, context: F.struct(
-                F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
-                # The outermost characters only show whether a term at the edge is whole.
-                matches(F.lower(context), f"(?<={_NOT_TERM}){_TERM}(?={_NOT_TERM})").alias("terms"),
-            ),
+def _texts_with_entities(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Each distinct text that has ``entities``, with its ``terms`` and its further ``copies``."""
+    text = or_empty("text")
+
+    def contents(found: Column) -> Column:
+        entities = F.transform(found, lambda span: F.xxhash64(span["kind"], F.lower(span["value"])))
+        content = F.struct(
+            F.xxhash64(text).alias("digest"),
+            F.array_distinct(entities).alias("entities"),
+            F.array_distinct(_terms(text)).alias("terms"),
         )
-        return F.when(F.size(found) > 0, mentions)
+        return F.when(F.size(found) > 0, F.array(content))
 
-    numbered = documents.select(
-        "text", F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("digest")
+    return (
+        documents.select(F.inline(bind(_entities(text, policy.detectors), contents)))
+        .groupBy("digest")
+        .agg(
+            (F.count("*") - 1).alias("copies"),
+            *(F.first(name).alias(name) for name in ("entities", "terms")),
+        )
     )
-    return numbered.select(
-        "row", "digest", F.inline(bind(_entities(text, policy.detectors), with_contexts))
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each text's entities, with the number of texts ``with_entity`` and their ``entity_copies``.
+
+    Entities that occur in the very same texts give every term the same score, so one stands for
+    them all. A list of addresses that occur nowhere else thus costs as much as one address.
+    """
+    mentions = texts.select("digest", "copies", F.explode("entities").alias("entity"))
+    by_entity = (
+        mentions.groupBy("entity")
+        .agg(
+            F.count("*").alias("with_entity"),
+            F.sum("copies").alias("entity_copies"),
+            F.bit_xor("digest").alias("digests"),
+        )
+        .groupBy("with_entity", "entity_copies", "digests")
+        .agg(F.min("entity").alias("entity"))
     )
+    return lookup(mentions, by_entity.drop("digests"), "entity")
 
 
 def _screened(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -106,27 +121,36 @@ def _screened(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each lower-case ``term`` to hide, its highest ``disclosure`` and if it is ``established``.
 
-    Copies of a text that holds an entity are no further evidence, and count once.
+    A term occurs with an entity if one document holds both. Copies of a text that holds an entity
+    are no further evidence, and count once.
     """
-    mentions = staged(_mentions(documents, policy))
-    by_entity = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("with_entity"))
-    together = staged(
-        lookup(mentions, by_entity, "entity")
-        .select("*", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("entity", "with_entity", "term", "digest")
-        .agg((F.count_distinct("row") - 1).alias("copies"))
-        .groupBy("entity", "with_entity", "term")
+    texts = staged(_texts_with_entities(documents, policy))
+    terms = texts.select("digest", F.explode("terms").alias("term"))
+    occurrences = documents.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    by_term = _screened(occurrences, terms).groupBy("term").agg(F.count("*").alias("with_term"))
+    counted = (
+        lookup(terms, by_term, "term")
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct("term", "with_term")).alias("terms"))
+    )
+
+    information = F.ln(F.lit(documents.count()) / F.col("with_entity"))
+    # A more frequent term misses the threshold even if it is in every text of the entity, so it is
+    # never paired with it. The spare document keeps rounding from deciding a case at the limit.
+    most_texts = F.col("with_entity") * F.exp((1 - policy.generalise_from) * information)
+    mentions = _mentions(texts).withColumn("ceiling", most_texts + F.col("entity_copies") + 1)
+    rare_enough = F.filter("terms", lambda term: term["with_term"] <= F.col("ceiling"))
+    together = (
+        counted.join(mentions, "digest")
+        .select("entity", "with_entity", "copies", F.inline(rare_enough))
+        .groupBy("entity", "with_entity", "term", "with_term")
         .agg(F.count("*").alias("with_both"), F.sum("copies").alias("copies"))
     )
-    occurrences = documents.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    by_term = _screened(occurrences, together).groupBy("term").agg(F.count("*").alias("with_term"))
 
     both, with_term = F.col("with_both"), F.col("with_term") - F.col("copies")
-    information = F.ln(F.lit(documents.count()) / F.col("with_entity"))
     mutual_information = information + F.ln(both / F.greatest(with_term, both))
     return (
-        lookup(together, by_term, "term")
-        .withColumn("disclosure", F.try_divide(mutual_information, information))
+        together.withColumn("disclosure", F.try_divide(mutual_information, information))
         .filter(F.col("disclosure") >= policy.generalise_from)
         .groupBy("term")
         .agg(

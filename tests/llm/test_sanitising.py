@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -91,7 +92,43 @@ def test_a_term_is_hidden_by_how_much_it_discloses(spark):
 def test_one_text_and_its_copies_do_not_touch_documents_without_personal_data(spark):
     gap = "." * 100
     texts = [f"Distant{gap}Zuleica Prado a@b.org"] * 3 + ["Prado", *["filler"] * 2_000]
-    assert sanitised(spark, texts, Policy()) == [f"Distant{gap} [NAME] [EMAIL]"] * 3 + texts[3:]
+    assert sanitised(spark, texts, Policy()) == [f"{gap} [NAME] [EMAIL]"] * 3 + texts[3:]
+
+
+def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
+    body = " filler" * 100
+    letters = [f"Zuleica{body} Prado a@b.org"]
+    letters += [f"Zuleica Prado{body * length} a@b.org" for length in (1, 2)]
+    corpus = documents(spark, letters + ["filler"] * 50)
+    terms = dict(tuples(disclosing_terms(corpus), "term", "disclosure"))
+    assert terms == dict.fromkeys(["zuleica", "prado", "a", "b", "org"], 1)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9])
+def test_disclosures_equal_a_plain_count_of_all_pairs(spark, threshold):
+    draw = random.Random(0)
+    texts = [
+        " ".join(f"word{int(2_000 ** draw.random())}" for _ in range(40))
+        + "".join(f" user{int(60 ** draw.random())}@post.org" for _ in range(addresses))
+        for addresses in draw.choices([0, 0, 1, 4], k=200)
+    ]
+    texts += draw.choices(texts[:20], k=100)
+    terms = {text: set(re.findall(r"\w+", text)) for text in texts}
+    frequency = Counter(term for text in texts for term in terms[text])
+    expected, established = {}, set()
+    for entity in {word for text in texts for word in text.split() if "@" in word}:
+        holders = [text for text in texts if entity in text.split()]
+        information = math.log(len(texts) / len(set(holders)))
+        inside = Counter(term for text in holders for term in terms[text])
+        for term, both in Counter(term for text in set(holders) for term in terms[text]).items():
+            share = 1 + math.log(both / (both + frequency[term] - inside[term])) / information
+            if share >= threshold:
+                expected[term] = max(share, expected.get(term, 0))
+                established |= {term} if both >= Policy.established_by else set()
+
+    found = disclosing_terms(documents(spark, texts), Policy(generalise_from=threshold)).collect()
+    assert {row.term: row.disclosure for row in found} == pytest.approx(expected)
+    assert {row.term for row in found if row.established} == established
 
 
 def test_listed_phrases_are_protected_like_any_entity(spark):

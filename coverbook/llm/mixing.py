@@ -5,49 +5,45 @@ slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot goes to the
 the earliest deadline, so after any t slots a source has had w t blocks, give or take less than one
 (Baruah et al., "Proportionate Progress", 1996).
 
-With whole-number weights the schedule repeats. Only one period is worked out in sequence; every
-document then finds its slot by arithmetic. All of it is built from Spark's own functions.
+Sources, weights and blocks all stay in tables, so there can be any number of them; ``scheduling``
+finds the slots. All of it is built from Spark's own functions.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.llm.columns import bind
+from coverbook.llm.scheduling import earliest_deadline_first, quotient
 from coverbook.operators import measures
+from coverbook.operators.skew import SmallTable
 from coverbook.operators.sliced_window import SlicedWindow
+from coverbook.sources.scratch import staged
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 BLOCK_DOCUMENTS = 4
 MAX_PERIOD = 4096
-MAX_WEIGHTED_SOURCES = 256
 
+_DIGITS = 38
+_WHOLE = f"decimal({_DIGITS},0)"
+_TOO_FAR_APART = "The weights are too far apart for their slots to be numbered."
 
-def _damped(blocks: Mapping[str | None, int]) -> Weights:
-    mean = sum(blocks.values()) / max(len(blocks), 1)
-    wanted = {source: min(size, math.sqrt(size * mean)) for source, size in blocks.items()}
-    periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
-    return {source: int(size / periods) for source, size in wanted.items()}
 
+def damped_weights(documents: DataFrame, block_size: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """A ``weight`` per ``source`` that takes small sources whole and holds back the large ones.
 
-def damped_weights(documents: DataFrame, block_size: int = BLOCK_DOCUMENTS) -> Weights:
-    """Weights that take small sources whole and hold back those above the mean size.
-
-    A larger source counts as the geometric mean of its own size and the mean size. Sources with
-    no more than a ``MAX_WEIGHTED_SOURCES``-th of the rows are pooled under None. If even that pool
-    is too small for a turn in each period, the smallest other source joins it, so that every row
-    has a positive weight.
+    A weight is a number of blocks. A source above the mean size counts as the geometric mean of its
+    own size and the mean size. The null source is a source like any other.
     """
-    counts = documents.groupBy("source").agg(F.count("*").alias("rows"))
-    own = F.when(F.col("rows") * MAX_WEIGHTED_SOURCES > documents.count(), F.col("source"))
-    blocks = dict(counts.groupBy(own).agg(F.ceil(F.sum("rows") / block_size)).collect())
-    if _damped(blocks).get(None) == 0:
-        blocks[None] += blocks.pop(min(sorted(blocks.keys() - {None}), key=blocks.get))
-    return _damped(blocks)
+    size = F.ceil(F.count("*") / block_size).alias("blocks")
+    sizes = staged(documents.groupBy("source").agg(size))
+    (mean,) = sizes.agg(F.avg("blocks")).first()
+    damped = F.floor(F.sqrt(F.col("blocks") * F.lit(mean)))
+    return sizes.select("source", F.least("blocks", damped).alias("weight"))
 
 
 def _whole_parts(weights: Sequence[float]) -> list[int]:
@@ -58,55 +54,56 @@ def _whole_parts(weights: Sequence[float]) -> list[int]:
     return [max(1, round(share * period)) for share in shares]
 
 
-def _quotient(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def _release(block: Column, parts: Column, period: int) -> Column:
-    return _quotient(block * period, parts)
-
-
-def _deadline(block: Column, parts: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + parts - 1, parts)
-
+def _parts_by_name(spark: SparkSession, weights: Weights) -> SmallTable:
+    """The weights as whole ``parts`` by the source's ``name``."""
+    if not isinstance(weights, DataFrame):
+        whole = zip(weights, map(Decimal, _whole_parts(list(weights.values()))))
+        weights = spark.createDataFrame(list(whole), f"source string, weight {_WHOLE}")
+    table = SmallTable.of(weights.select("source", "weight").toDF("name", "parts"))
+    parts = F.col("parts")
+    wrong = (F.count("*") > 1) | F.bool_or((parts < 0) | (parts % 1 != 0))
+    if not table.rows.groupBy("name").agg(wrong.alias("wrong")).filter("wrong").isEmpty():
+        raise ValueError("Give one weight per source, none negative, and in a table whole numbers.")
+    return table
 
-def _one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """Per ``stream`` with its ``parts``, the ``place`` in a period of its ``turn``-th block."""
-    period, parts_of = sum(parts), F.lit(parts).cast("array<int>")
 
-    def serve(state: Column, slot: Column) -> Column:
-        def urgency(turn: Column, stream: Column) -> Column:
-            return F.struct(
-                (_release(turn, parts_of[stream], period) > slot).alias("unreleased"),
-                _deadline(turn, parts_of[stream], period).alias("deadline"),
-                F.struct(stream.alias("stream"), turn.alias("turn")).alias("block"),
-            )
-
-        def after(chosen: Column) -> Column:
-            turns = F.transform(
-                state["turns"], lambda turn, stream: turn + (stream == chosen["stream"]).cast("int")
-            )
-            served = F.concat(state["served"], F.array(chosen))
-            return F.struct(turns.alias("turns"), served.alias("served"))
-
-        return bind(F.array_min(F.transform(state["turns"], urgency))["block"], after)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(parts)).alias("turns"),
-        F.array().cast("array<struct<stream:int,turn:int>>").alias("served"),
+def _in_streams(documents: DataFrame, table: SmallTable, seed: int) -> DataFrame:
+    """Each ``row`` with its ``draw``, its ``stream``, and that stream's ``parts`` if it has any."""
+    name, parts = F.col("name"), F.col("parts").cast(_WHOLE)
+    (shared,) = table.rows.filter(name.isNull()).agg(F.max(parts)).first()
+    rows = documents.select(
+        F.struct("*").alias("row"), "source", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    served = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.aggregate(slots, start, serve)["served"]).alias("place", "block")
+    named = F.broadcast(table.rows) if table.fits else table.rows
+    # As a struct the stream also matches where it has no name, and that one sorts last.
+    stream = F.struct(name.isNull().alias("unnamed"), name)
+    return rows.join(named, F.col("source") == name, "left").select(
+        "row", "draw", stream.alias("stream"), F.coalesce(parts, F.lit(shared)).alias("parts")
     )
-    return served.select("place", "block.*").withColumn("parts", parts_of[F.col("stream")])
 
 
-def _stream_of(sources: list[str | None], named: list[str]) -> Column:
-    """The index in ``sources`` of a row's source, or of None if it is not among the ``named``."""
-    source = F.when(F.col("source").isin(named), F.col("source"))
-    choices = (F.when(source.eqNullSafe(name), index) for index, name in enumerate(sources))
-    return F.coalesce(*choices, F.lit(None).cast("int"))
+def _schedule(blocks: DataFrame) -> DataFrame:
+    """Schedule the blocks and each stream's first ``lacking`` one, which shows when it runs dry."""
+    block, parts = F.col("block"), F.col("parts")
+    lacking = blocks.groupBy("stream", "parts").agg((F.max(block) + 1).alias("block"))
+    extent = lacking.agg(F.sum(parts), F.max(block), F.max((block + 1) / parts.cast("double")))
+    total, most_blocks, periods = (value or 0 for value in extent.first())
+    if (most_blocks + 2) * int(total) >= 10**_DIGITS or periods * int(total) >= 2**62:
+        raise ValueError(_TOO_FAR_APART)
+
+    period = F.lit(total).cast(_WHOLE)
+    jobs = blocks.withColumn("lacking", F.lit(False)).unionByName(
+        lacking.withColumn("lacking", F.lit(True))
+    )
+    timed = jobs.select(
+        "stream",
+        "block",
+        "lacking",
+        (parts.cast("double") / float(total or 1)).alias("weight"),
+        quotient(block * period, parts).alias("release"),
+        quotient((block + 1) * period + parts - 1, parts).alias("deadline"),
+    )
+    return earliest_deadline_first(staged(timed), ["stream"])
 
 
 def mix_sources(
@@ -114,58 +111,36 @@ def mix_sources(
 ) -> DataFrame:
     """Add each row's ``weight``, ``block``, ``release``, ``deadline``, ``slot`` and ``in_mix``.
 
-    ``weights`` holds relative weights by ``source``. Sources that it does not name, and the null
-    source, share the weight under None. A block has ``block_size`` documents, a source's last one
-    possibly fewer. The mix is the gapless run of slots before the first for which a source has no
-    block left; later rows keep their slots but are not ``in_mix``. A ratio that does not repeat
-    within ``MAX_PERIOD`` slots is rounded to one that does, and ``weight`` is the share in force.
+    ``weights`` holds relative weights by ``source``, as a mapping or as a table with a whole-number
+    ``weight``. Sources that it does not name, and the null source, share the weight under None. A
+    block has ``block_size`` documents, a source's last one possibly fewer. The mix is the gapless
+    run of slots before the first for which a source has no block left; later blocks still get a
+    slot between release and deadline but are not ``in_mix``. ``weight`` is the source's share.
 
     Rows without a positive weight have nulls and are not in the mix, and the weights of absent
     sources are ignored. Equal deadlines go by source name, None last. Texts are not read. Repeated
     rows and null ids count like any other. Columns with the added names are replaced.
     """
-    if block_size < 1 or len(weights) > MAX_WEIGHTED_SOURCES or min([0, *weights.values()]) < 0:
-        raise ValueError(
-            f"Give a positive block size and up to {MAX_WEIGHTED_SOURCES} weights, none negative."
-        )
-    named = sorted(source for source in weights if source is not None)
-    weighted = [source for source in [*named, None] if weights.get(source)]
-    sizes = dict(documents.groupBy(_stream_of(weighted, named).alias("stream")).count().collect())
-    supply = {source: sizes[index] for index, source in enumerate(weighted) if index in sizes}
-    whole_parts = _whole_parts([weights[source] for source in supply])
-    period = sum(whole_parts)
-    schedule = _one_period(documents.sparkSession, whole_parts)
-
-    block, parts = F.col("block"), F.col("parts")
-    slot = _quotient(block, parts) * period + F.col("place")
-
-    def scheduled(blocks: DataFrame) -> DataFrame:
-        turn = block % F.get(F.lit(whole_parts).cast("array<int>"), "stream")
-        turns = blocks.withColumn("turn", turn.cast("int"))
-        return turns.join(F.broadcast(schedule), ["stream", "turn"], "left")
-
-    block_counts = F.lit([-(-rows // block_size) for rows in supply.values()]).cast("array<long>")
-    lacking = documents.sparkSession.range(1).select(
-        F.posexplode(block_counts).alias("stream", "block")
-    )
-    (end,) = scheduled(lacking).agg(F.min(slot)).first()
-
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        _stream_of(list(supply), named).alias("stream"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    )
+    if block_size < 1:
+        raise ValueError("Give a positive block size.")
+    rows = _in_streams(documents, _parts_by_name(documents.sparkSession, weights), seed)
     ranked = SlicedWindow.over(rows, ["stream"], ["draw"]).measure(position=measures.position())
-    own_block = F.when(F.col("stream").isNotNull(), _quotient(F.col("position") - 1, block_size))
+    before, weighted = F.col("position") - 1, F.col("parts") > 0
+    in_blocks = ranked.withColumn("block", quotient(before, block_size))
+    firsts = in_blocks.filter(weighted & (before % block_size == 0))
+    schedule = staged(_schedule(staged(firsts.select("stream", "parts", "block"))))
+    (end,) = schedule.filter("lacking").agg(F.min("slot")).first()
+
     added = {
-        "weight": parts / max(period, 1),
-        "block": block,
-        "release": _release(block, parts, period),
-        "deadline": _deadline(block, parts, period),
-        "slot": slot,
-        "in_mix": F.coalesce(slot < F.lit(end), F.lit(False)),
+        "weight": F.col("weight"),
+        "block": F.when(weighted, F.col("block")),
+        "release": F.col("release"),
+        "deadline": F.col("deadline"),
+        "slot": F.col("slot"),
+        "in_mix": F.coalesce(F.col("slot") < F.lit(end), F.lit(False)),
     }
-    return scheduled(ranked.withColumn("block", own_block)).select(
+    # The schedule grows with the corpus, so it is not broadcast. A hash join saves a sort.
+    return in_blocks.join(schedule.hint("shuffle_hash"), ["stream", "block"], "left").select(
         *(F.col("row")[name].alias(name) for name in documents.drop(*added).columns),
         *(value.alias(name) for name, value in added.items()),
     )

@@ -43,6 +43,16 @@ def running_sum(value: Column | str) -> Measure:
     )
 
 
+def running_max(value: Column | str) -> Measure:
+    """The highest non-null value up to and including the row; null while there is none."""
+    return Measure(
+        inside=lambda window: F.max(value).over(_so_far(window)),
+        summary=lambda _: F.max(value),
+        outside=lambda highest, slices: F.max(highest).over(_before(slices)),
+        merge=F.greatest,
+    )
+
+
 def group_sum(value: Column | str) -> Measure:
     """The sum of the non-null values of the row's whole group."""
     return Measure(

@@ -1,9 +1,10 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from coverbook.llm import mixing
+from coverbook.llm import mixing, scheduling
 from coverbook.llm.mixing import damped_weights, mix_sources
 from tests.llm.corpus import documents, with_clashes
 from tests.support import assert_same_rows, plan_of, tuples
@@ -64,13 +65,42 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(corpus_of(spark, {}), damped_weights(corpus_of(spark, {}))).isEmpty()
 
 
-def test_damping_holds_back_the_hot_source_and_pools_the_tiny_ones(spark):
-    corpus = corpus_of(spark, {"hot": 900, "small": 200, **{f"site{n}": 1 for n in range(100)}})
+def test_damping_holds_back_the_large_sources_and_keeps_the_tiny_ones_whole(spark):
+    sites = {f"site{n}": 1 for n in range(100)}
+    corpus = corpus_of(spark, {"hot": 900, "small": 200, **sites})
     weights = damped_weights(corpus)
-    assert weights == {"hot": 150, "small": 50, None: 25}
+    assert dict(tuples(weights)) == {"hot": 28, "small": 13, **sites}
     left_out = mix_sources(corpus, weights).filter("NOT in_mix")
-    # After its 150 blocks the hot source has two more turns before another source runs dry.
-    assert tuples(left_out.groupBy("source").count()) == [("hot", 900 - 4 * 152)]
+    # After their 28 and 13 blocks both have one more turn before another source runs dry.
+    assert_same_rows(
+        tuples(left_out.groupBy("source").count()), [("hot", 900 - 4 * 29), ("small", 200 - 4 * 14)]
+    )
+
+
+def slot_by_slot(weights, blocks):
+    shares = {source: Fraction(part, sum(weights.values())) for source, part in weights.items()}
+    served, order = Counter(), []
+    while True:
+        _, source = min(
+            (math.ceil((served[source] + 1) / share), source)
+            for source, share in shares.items()
+            if served[source] // share <= len(order)
+        )
+        if served[source] == blocks[source]:
+            return order
+        order.append((len(order), source, served[source]))
+        served[source] += 1
+
+
+def test_each_of_many_sources_is_served_by_its_own_deadlines(spark, monkeypatch):
+    monkeypatch.setattr(scheduling, "JOBS_PER_ROW", 8)
+    weights = {"hot": 401, "warm": 97, **{f"site{n}": 1 + n % 5 for n in range(300)}}
+    sizes = weights | {"hot": 700, "warm": 150}
+    mixed = mix_sources(corpus_of(spark, sizes), weights, block_size=1).collect()
+    in_mix = sorted((row.slot, row.source, row.block) for row in mixed if row.in_mix)
+    assert in_mix == slot_by_slot(weights, sizes)
+    assert len({row.slot for row in mixed}) == len(mixed) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in mixed)
 
 
 def test_awkward_ratios_are_rounded_to_a_bounded_period():
@@ -82,11 +112,11 @@ def test_negative_weights_are_refused(spark):
         mix_sources(corpus_of(spark, {"a": 1}), {"a": -1})
 
 
-def test_sources_too_rare_for_a_weight_of_their_own_are_still_scheduled(spark):
+def test_even_the_rarest_source_is_scheduled_with_a_weight_of_its_own(spark):
     rows = spark.range(40_000).selectExpr(
         "id AS doc_id",
         "CASE WHEN id = 0 THEN 'rare' WHEN id > 9000 THEN 'web' WHEN id > 1 THEN 'code' END source",
     )
     weights = damped_weights(rows)
-    assert set(weights) == {"web", None}
+    assert set(dict(tuples(weights))) == {"web", "code", "rare", None}
     assert mix_sources(rows, weights).filter("slot IS NULL").isEmpty()

@@ -26,7 +26,6 @@ from coverbook.sources.scratch import staged
 Weights = Mapping[str | None, float] | DataFrame
 
 BLOCK_DOCUMENTS = 4
-MAX_PERIOD = 4096
 
 _DIGITS = 38
 _WHOLE = f"decimal({_DIGITS},0)"
@@ -47,11 +46,14 @@ def damped_weights(documents: DataFrame, block_size: int = BLOCK_DOCUMENTS) -> D
 
 
 def _whole_parts(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the weights' ratio, rounded if they would add up to over ``MAX_PERIOD``."""
+    """The smallest whole numbers in exactly the weights' ratio."""
     exact = [Fraction(str(weight)) for weight in weights]
-    shares = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [max(1, round(share * period)) for share in shares]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    common = math.gcd(*(weight.numerator for weight in exact)) or 1
+    parts = [int(weight * scale / common) for weight in exact]
+    if sum(parts) >= 10**_DIGITS:
+        raise ValueError(_TOO_FAR_APART)
+    return parts
 
 
 def _parts_by_name(spark: SparkSession, weights: Weights) -> SmallTable:
@@ -116,6 +118,7 @@ def mix_sources(
     block has ``block_size`` documents, a source's last one possibly fewer. The mix is the gapless
     run of slots before the first for which a source has no block left; later blocks still get a
     slot between release and deadline but are not ``in_mix``. ``weight`` is the source's share.
+    Ratios are never rounded; those so extreme that slot numbers would overflow are refused.
 
     Rows without a positive weight have nulls and are not in the mix, and the weights of absent
     sources are ignored. Equal deadlines go by source name, None last. Texts are not read. Repeated

@@ -7,7 +7,7 @@ import pytest
 from coverbook.llm import mixing, scheduling
 from coverbook.llm.mixing import damped_weights, mix_sources
 from tests.llm.corpus import documents, with_clashes
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, column, plan_of, tuples
 
 
 def corpus_of(spark, sizes):
@@ -103,8 +103,27 @@ def test_each_of_many_sources_is_served_by_its_own_deadlines(spark, monkeypatch)
     assert all(row.release <= row.slot < row.deadline for row in mixed)
 
 
-def test_awkward_ratios_are_rounded_to_a_bounded_period():
-    assert mixing._whole_parts([1 / 3, 2 / 3, 1e-9]) == [1365, 2731, 1]
+def test_awkward_ratios_are_kept_exactly(spark):
+    assert mixing._whole_parts([0.25, 0.75, 1e-9]) == [250_000_000, 750_000_000, 1]
+    weights = {"a": 1 / 3, "b": 2 / 3, "c": 1e-9}
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    for row in mix_sources(corpus_of(spark, {"a": 1_000, "b": 20, "c": 2}), weights, 1).collect():
+        share = exact[row.source] / sum(exact.values())
+        assert row.release == row.block // share <= row.slot
+        assert row.deadline == math.ceil((row.block + 1) / share) > row.slot
+
+
+@pytest.mark.parametrize("tiny", [1e-30, 1e-60])
+def test_ratios_whose_slots_would_overflow_are_refused(spark, tiny):
+    with pytest.raises(ValueError, match="too far apart"):
+        mix_sources(corpus_of(spark, {"a": 1, "b": 1}), {"a": 1, "b": tiny})
+
+
+def test_small_sources_stay_whole_in_a_long_mix(spark):
+    sizes = {"hot": 30_000, **{f"site{n}": 401 + 37 * n for n in range(40)}}
+    corpus, mean = corpus_of(spark, sizes), sum(sizes.values()) / len(sizes)
+    left_out = mix_sources(corpus, damped_weights(corpus)).filter("NOT in_mix")
+    assert set(column(left_out, "source")) == {source for source in sizes if sizes[source] > mean}
 
 
 def test_negative_weights_are_refused(spark):

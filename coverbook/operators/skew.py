@@ -1,16 +1,17 @@
-"""Joins and de-duplication that stay balanced when one key holds much of a table.
+"""Joins, totals and de-duplication that stay balanced when one key holds much of a table.
 
-Hot keys are found in a small sample whose size follows the shuffle width, not the data. The sample
-only decides where rows are processed: every row takes part, and results do not depend on it.
+A sample of bounded size shows the hot keys, and how many tasks the table needs. The sample only
+decides where rows are processed: every row takes part, and results do not depend on it.
 """
 
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.operators.width import ROWS_PER_TASK, Width, session_partitions
 from coverbook.sources.scratch import checkpointed
 
 # A table is thought of as equal shares, enough for each shuffle partition that hashing deals them
@@ -18,6 +19,7 @@ from coverbook.sources.scratch import checkpointed
 SHARES_PER_PARTITION = 16
 MAX_SHARES = 2**14
 MIN_ROWS_PER_SHARE = 250
+MAX_ROWS_PER_SHARE = ROWS_PER_TASK // SHARES_PER_PARTITION
 SAMPLES_PER_SHARE = 8
 
 # Measured as JSON text, which errs on the large side.
@@ -27,7 +29,8 @@ MAX_BROADCAST_BYTES = 48 * 2**20
 _UNEVEN_TASKS = 4
 _ALWAYS_AFFORDABLE_DRAWS = 2**17
 
-_SALT, _DRAW = "_salt", "_draw"
+COPIES, DRAW = "_copies", "_draw"
+_SALT, _ORIGIN = "_salt", "_origin"
 
 
 def sample_shares(rows: DataFrame) -> DataFrame:
@@ -35,19 +38,42 @@ def sample_shares(rows: DataFrame) -> DataFrame:
 
     These are the rows with the lowest random draws, so nothing has to be counted first. The further
     a task has read, the larger the table must be, and the lower a draw has to be to stand a chance.
+    A table too large for the session's partitions gets more shares, up to ``MAX_SHARES``. Each row
+    keeps its ``DRAW``, for :func:`sampled_width`.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = session_partitions(rows.sparkSession)
     size = SAMPLES_PER_SHARE * min(partitions * SHARES_PER_PARTITION, MAX_SHARES)
     tasks = max(rows._jdf.queryExecution().toRdd().getNumPartitions(), 1)
     per_task = min(size, max(_UNEVEN_TASKS * size, _ALWAYS_AFFORDABLE_DRAWS) / tasks)
     read_so_far = F.monotonically_increasing_id() % 2**33 + 1
     chance = F.least(per_task / read_so_far, F.lit(SAMPLES_PER_SHARE / MIN_ROWS_PER_SHARE))
-    drawn = rows.withColumn(_DRAW, F.rand(seed=0)).filter(F.col(_DRAW) < chance)
-    return drawn.orderBy(_DRAW).limit(size).drop(_DRAW)
+    always = F.col(DRAW) < SAMPLES_PER_SHARE / MAX_ROWS_PER_SHARE
+    drawn = rows.withColumn(DRAW, F.rand(seed=0)).filter((F.col(DRAW) < chance) | always)
+    wanted = (read_so_far <= size) | always
+    lowest_by_task = drawn.sortWithinPartitions(DRAW).filter(wanted)
+    lowest = lowest_by_task.orderBy(DRAW).limit(SAMPLES_PER_SHARE * MAX_SHARES)
+    # Spark drops the limit on a table known to be shorter, which leaves it in several partitions.
+    return lowest.coalesce(1).sortWithinPartitions(DRAW).filter(wanted)
+
+
+def sampled_width(spark: SparkSession, sampled: int | None, highest_draw: float | None) -> Width:
+    """The width for a sampled table. The highest draw is about the fraction that was sampled."""
+    return Width.for_rows(spark, sampled / highest_draw if highest_draw else 0)
+
+
+def _merged_by_origin(rows: DataFrame, width: Width) -> DataFrame:
+    """Each row once for every partition that holds it, with the number of its ``COPIES`` there."""
+    marked = rows.withColumn(_ORIGIN, F.spark_partition_id())
+    alike = width.spread(marked, *marked.columns).groupBy(marked.columns)
+    return alike.agg(F.count("*").alias(COPIES)).drop(_ORIGIN)
 
 
 def distinct_within(
-    rows: DataFrame, clustering: Sequence[str], hot_copies: bool, only: Column | None = None
+    rows: DataFrame,
+    clustering: Sequence[str],
+    hot_copies: bool,
+    width: Width,
+    only: Column | None = None,
 ) -> DataFrame:
     """Drop copies in the shuffle by ``clustering`` that the next step needs anyway.
 
@@ -55,11 +81,15 @@ def distinct_within(
     they get a shuffle of their own, which can. The filter ``only`` is applied after the shuffle,
     so that calls which differ in nothing else share one scan and one shuffle.
     """
-    shuffled = rows.distinct() if hot_copies else rows.repartition(*clustering)
+    if width.tasks:
+        thinned = _merged_by_origin(rows, width).drop(COPIES) if hot_copies else rows
+        shuffled = width.spread(thinned, *clustering)
+    else:
+        shuffled = rows.distinct() if hot_copies else rows.repartition(*clustering)
     if only is not None:
         # Spark does not push down a condition that depends on the partition.
         shuffled = shuffled.filter(F.when(only, F.spark_partition_id()) >= 0)
-    return shuffled if hot_copies else shuffled.distinct()
+    return shuffled if hot_copies and not width.tasks else shuffled.distinct()
 
 
 @dataclass(frozen=True)
@@ -73,17 +103,20 @@ class _HotKeys:
     key: str
     by_ways: dict[int, list[int]]
     hot_copies: bool
+    width: Width
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_id: str | None) -> "_HotKeys":
         sampled = sample_shares(rows.select(*dict.fromkeys([key, row_id or key])))
-        sample = sampled.select(F.xxhash64(key), F.xxhash64(row_id or key)).collect()
+        sample = sampled.select(F.xxhash64(key), F.xxhash64(row_id or key), DRAW).collect()
         by_ways: dict[int, list[int]] = {}
-        for key_hash, seen in Counter(key_hash for key_hash, _ in sample).most_common():
+        for key_hash, seen in Counter(key_hash for key_hash, _, _ in sample).most_common():
             if shares := seen // SAMPLES_PER_SHARE:
                 by_ways.setdefault(2 ** shares.bit_length(), []).append(key_hash)
-        most_copies = max(Counter(row_hash for _, row_hash in sample).values(), default=0)
-        return cls(key, by_ways, hot_copies=most_copies >= SAMPLES_PER_SHARE)
+        most_copies = max(Counter(row_hash for _, row_hash, _ in sample).values(), default=0)
+        highest_draw = max((draw for _, _, draw in sample), default=None)
+        width = sampled_width(rows.sparkSession, len(sample), highest_draw)
+        return cls(key, by_ways, most_copies >= SAMPLES_PER_SHARE, width)
 
     @property
     def clustering(self) -> list[str]:
@@ -93,8 +126,8 @@ class _HotKeys:
         hot = (F.when(F.xxhash64(key).isin(hashes), ways) for ways, hashes in self.by_ways.items())
         return F.coalesce(*hot, F.lit(1))
 
-    def scatter(self, rows: DataFrame, row_id: str | None) -> DataFrame:
-        """Give each row of a hot key one salt, and drop copies if rows have an id.
+    def _salted(self, rows: DataFrame, row_id: str | None) -> DataFrame:
+        """Give each row of a hot key one salt.
 
         A salt never depends on row order, so a task that is run again repeats its choices. Copies
         that are kept differ in nothing but the partition they come from.
@@ -103,7 +136,32 @@ class _HotKeys:
             identity = [row_id] if row_id else [*rows.columns, F.spark_partition_id()]
             salt = F.pmod(F.xxhash64(*identity), self._ways_for(self.key))
             rows = rows.withColumn(_SALT, salt.cast("int"))
-        return distinct_within(rows, self.clustering, self.hot_copies) if row_id else rows
+        return rows
+
+    def scatter(self, rows: DataFrame, row_id: str | None) -> DataFrame:
+        """Salt the rows, and drop copies if rows have an id."""
+        rows = self._salted(rows, row_id)
+        if not row_id:
+            return rows
+        return distinct_within(rows, self.clustering, self.hot_copies, self.width)
+
+    def _counted(self, salted: DataFrame) -> DataFrame:
+        """Each row once, with the number of its ``COPIES``."""
+        counted = salted.withColumn(COPIES, F.lit(1))
+        if self.width.tasks:
+            thinned = _merged_by_origin(salted, self.width) if self.hot_copies else counted
+            counted = self.width.spread(thinned, *self.clustering)
+        elif not self.hot_copies:
+            counted = counted.repartition(*self.clustering)
+        return counted.groupBy(salted.columns).agg(F.sum(COPIES).alias(COPIES))
+
+    def subtotals(
+        self, rows: DataFrame, row_id: str | None, by: Sequence[str], totals: Sequence[Column]
+    ) -> DataFrame:
+        """Aggregate by the key, its salt and the columns ``by``."""
+        rows = self._salted(rows, row_id)
+        placed = self._counted(rows) if row_id else self.width.spread(rows, *self.clustering)
+        return placed.groupBy(*self.clustering, *by).agg(*totals).drop(_SALT)
 
     def replicate(self, table: DataFrame, key: Column) -> DataFrame:
         """Repeat the rows of each hot key once for every salt."""
@@ -126,8 +184,15 @@ def lookup(
     hot = _HotKeys.find(rows, key, once_per)
     # Equal numbers of different widths hash differently.
     table_key = F.col(key).try_cast(rows.schema[key].dataType)
-    joined = hot.scatter(rows, once_per).join(hot.replicate(table, table_key), hot.clustering, how)
-    return joined.drop(_SALT)
+    # Unless it broadcasts the table, Spark shuffles the rows to the same width.
+    placed = hot.width.spread(hot.replicate(table, table_key), *hot.clustering)
+    return hot.scatter(rows, once_per).join(placed, hot.clustering, how).drop(_SALT)
+
+
+def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows that a :func:`lookup` does not find in ``parents``, as for a null key."""
+    found = lookup(rows, parents.select(key, F.lit(True).alias("_found")), key, "left")
+    return found.filter(F.col("_found").isNull()).drop("_found")
 
 
 @dataclass(frozen=True)
@@ -165,3 +230,27 @@ def distinct_by_parent(rows: DataFrame, row_id: str, parent: str) -> DataFrame:
     a second time. After this, the grouping moves about one row per parent.
     """
     return _HotKeys.find(rows, parent, row_id).scatter(rows, row_id).drop(_SALT)
+
+
+def subtotals_by(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, once_per: str | None = None
+) -> DataFrame:
+    """Like :func:`totals_by`, but a hot key is left in several rows for the caller to add up."""
+    return _HotKeys.find(rows, keys[0], once_per).subtotals(rows, once_per, keys[1:], totals)
+
+
+def totals_by(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, once_per: str | None = None
+) -> DataFrame:
+    """Counts and sums by ``keys``, shuffled by the first of them, which may be hot.
+
+    ``rows`` is read twice and should be a scan or a checkpoint. With ``once_per``, rows that share
+    that id count once, and the totals may use the number of their ``COPIES``.
+    """
+    hot = _HotKeys.find(rows, keys[0], once_per)
+    parts = hot.subtotals(rows, once_per, keys[1:], totals)
+    if not hot.by_ways:
+        return parts
+    amounts = parts.schema.fields[len(keys) :]
+    added = (F.sum(amount.name).cast(amount.dataType).alias(amount.name) for amount in amounts)
+    return hot.width.spread(parts, hot.key).groupBy(*keys).agg(*added)

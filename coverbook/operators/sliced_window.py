@@ -19,7 +19,14 @@ from coverbook.functions.arithmetic import as_column
 from coverbook.functions.predicates import known
 from coverbook.operators import measures
 from coverbook.operators.measures import Measure
-from coverbook.operators.skew import SAMPLES_PER_SHARE, distinct_within, sample_shares
+from coverbook.operators.skew import (
+    DRAW,
+    SAMPLES_PER_SHARE,
+    distinct_within,
+    sample_shares,
+    sampled_width,
+)
+from coverbook.operators.width import Width
 
 _KEY, _SLICE, _CUT_TIE = "_sort_key", "_slice", "_cut_tie"
 
@@ -45,19 +52,28 @@ def _hash_of(columns: Sequence[Column | str]) -> Column:
     return F.xxhash64(*columns) if columns else F.lit(0)
 
 
-def _sample_cuts(rows: DataFrame, key: Column, peers: Column) -> list[Row]:
-    """The sort keys, in order and as JSON, that cut each group into slices of about one share."""
+def _sample_cuts(rows: DataFrame, key: Column, peers: Column) -> tuple[list[Row], Width]:
+    """The sort keys, in order and as JSON, that cut each group into slices of about one share.
+
+    The same sample gives the width over which the slices are dealt.
+    """
     ordered = F.sort_array(F.collect_list(F.struct(key.alias("key"), peers.alias("peers"))))
     spaced = F.filter(ordered, lambda _, index: (index + 1) % SAMPLES_PER_SHARE == 0)
-    as_json = F.to_json("key", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    cuts = (
+
+    def described(cut: Column) -> Column:
+        as_json = F.to_json(cut["key"], {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        return F.struct("group", as_json.alias("key"), cut["peers"].alias("peers"))
+
+    all_cuts = F.flatten(F.collect_list(F.transform("cuts", described)))
+    ((cuts, sampled, highest_draw),) = (
         sample_shares(rows)
         .groupBy(key["k0"].alias("group"))
-        .agg(spaced.alias("cuts"))
-        .select("group", F.inline("cuts"))
-        .withColumn("key", as_json)
+        .agg(spaced.alias("cuts"), F.count("*").alias("sampled"), F.max(DRAW).alias(DRAW))
+        .agg(all_cuts, F.sum("sampled"), F.max(DRAW))
+        .collect()
     )
-    return sorted(cuts.collect(), key=lambda cut: cut.group)
+    width = sampled_width(rows.sparkSession, sampled, highest_draw)
+    return sorted(cuts, key=lambda cut: cut.group), width
 
 
 def _with_slice(rows: DataFrame, key: Column, cuts: list[str]) -> DataFrame:
@@ -80,6 +96,7 @@ class SlicedWindow:
     partition_by: Sequence[str]
     order_by: Sequence[Column | str]
     cuts: Sequence[Row]
+    width: Width
     cut_rows: DataFrame | None = None
     """The rows of the groups that are cut, where there is a better way to them than a filter."""
 
@@ -98,15 +115,21 @@ class SlicedWindow:
         a row count once.
         """
         key = _struct_of([_hash_of(partition_by), *order_by])
-        cuts = _sample_cuts(rows, key, _hash_of([*partition_by, *order_by[:-1]]))
-        window = cls(rows, partition_by, order_by, cuts)
+        cuts, width = _sample_cuts(rows, key, _hash_of([*partition_by, *order_by[:-1]]))
+        window = cls(rows, partition_by, order_by, cuts, width)
         keys = list(dict.fromkeys(cut.key for cut in cuts))
         sliced = _with_slice(rows, F.when(window._in_cut_group(), key), keys)
         if not distinct:
-            return window.on(sliced)
-        once = partial(distinct_within, sliced, [*partition_by, _SLICE], len(keys) < len(cuts))
+            cut_rows = sliced.filter(window._in_cut_group())
+            return replace(window, rows=width.spread(sliced, *window.clustering), cut_rows=cut_rows)
+        once = partial(distinct_within, sliced, window.clustering, len(keys) < len(cuts), width)
         return replace(window, rows=once(), cut_rows=once(only=window._in_cut_group()))
 
+    @property
+    def clustering(self) -> list[str]:
+        """The columns that name a slice. Grouping measured rows by them needs no new shuffle."""
+        return [*self.partition_by, _SLICE]
+
     def on(self, rows: DataFrame) -> "SlicedWindow":
         """The same slices over rows derived from :meth:`measure`, which need no new shuffle."""
         return replace(self, rows=rows, cut_rows=None)

@@ -110,8 +110,8 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def rows_read(spark, action):
-    """How many rows Spark reads from files while the action runs, by its event log."""
+def _stages_run(spark, action):
+    """The stages that complete while the action runs, by Spark's event log."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     events = spark.sparkContext._jsc.sc().listenerBus()
     events.waitUntilEmpty()
@@ -120,8 +120,23 @@ def rows_read(spark, action):
         action()
         events.waitUntilEmpty()
         stages = [json.loads(line) for line in lines if b"SparkListenerStageCompleted" in line[:50]]
-    metrics = (metric for stage in stages for metric in stage["Stage Info"]["Accumulables"])
-    return sum(m["Value"] for m in metrics if m.get("Name") == "internal.metrics.input.recordsRead")
+    return [stage["Stage Info"] for stage in stages]
+
+
+def _records_read(stage, source):
+    name = f"internal.metrics.{source}.recordsRead"
+    return sum(metric["Value"] for metric in stage["Accumulables"] if metric.get("Name") == name)
+
+
+def rows_read(spark, action):
+    """How many rows Spark reads from files while the action runs."""
+    return sum(_records_read(stage, "input") for stage in _stages_run(spark, action))
+
+
+def shuffled_rows_per_task(spark, action):
+    """The mean number of shuffled rows that a task reads, in the stage where that is highest."""
+    stages = _stages_run(spark, action)
+    return max(_records_read(s, "shuffle.read") / max(s["Number of Tasks"], 1) for s in stages)
 
 
 class Interrupted(Exception):

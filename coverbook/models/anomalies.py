@@ -15,6 +15,7 @@ from coverbook.functions.dates import days_between
 from coverbook.models.claims import loss_timing, with_policy_terms
 from coverbook.models.regression import log_amount
 from coverbook.operators.skew import lookup_small
+from coverbook.operators.width import Width
 from coverbook.plans import links
 from coverbook.plans.billing.ledger import claims_payment_standing
 from coverbook.plans.quality.labels import standard_label
@@ -45,8 +46,8 @@ def claim_circumstances(
         "log_share": log_amount("valor_reclamado") - log_amount("importancia_segurada"),
         "new_customer": days_between("data_cadastro", "data_ocorrencia") < NEW_CUSTOMER_DAYS,
     }
-    with_terms = with_policy_terms(filed, held, "data_cadastro")
-    return with_terms.withColumns(derived).join(standing, "sinistro_id")
+    with_terms = with_policy_terms(filed, held, "data_cadastro").withColumns(derived)
+    return Width.of(claims).spread(with_terms, "sinistro_id").join(standing, "sinistro_id")
 
 
 def _traits(circumstances: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, rows_of, shuffled_rows_per_task, tup
 ROWS_PER_TASK = 4_000
 QUERIES = [
     "claims_payment_standing",
+    "claim_fraud_model",
 ]
 
 

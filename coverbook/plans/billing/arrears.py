@@ -127,15 +127,16 @@ def _transition_counts(policies: DataFrame, payments: DataFrame) -> DataFrame:
     state = F.array_position(F.lit(list(schema.PAYMENT_STATUSES)), F.col("status")) - 1
     move = F.col("before") * len(states) + F.col("state")
     matrix = F.array(*(F.array(*(F.sum(cells[start, end]) for end in states)) for start in states))
+    window = _in_due_order(
+        payments.filter(F.col("status").isin(*schema.PAYMENT_STATUSES)), state.alias("state")
+    )
+    lines = window.width.spread(links.unique_policies(policies, "ramo"), "apolice_id")
     return (
-        _in_due_order(
-            payments.filter(F.col("status").isin(*schema.PAYMENT_STATUSES)), state.alias("state")
-        )
-        .measure(before=measures.previous("state"))
+        window.measure(before=measures.previous("state"))
         .filter(known("before"))
-        .groupBy("apolice_id")
+        .groupBy(window.clustering)
         .agg(*(F.count_if(move == code).alias(name) for code, name in enumerate(cells.values())))
-        .join(links.unique_policies(policies, "ramo"), "apolice_id")
+        .join(lines, "apolice_id")
         .groupBy("ramo")
         .agg(matrix.alias("counts"))
     )

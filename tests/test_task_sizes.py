@@ -13,6 +13,7 @@ ROWS_PER_TASK = 4_000
 QUERIES = [
     "claims_payment_standing",
     "claim_fraud_model",
+    "payment_status_roll_rates",
 ]
 
 

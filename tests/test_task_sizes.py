@@ -14,6 +14,7 @@ QUERIES = [
     "claims_payment_standing",
     "claim_fraud_model",
     "payment_status_roll_rates",
+    "policy_month_mart",
 ]
 
 

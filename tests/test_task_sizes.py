@@ -15,6 +15,7 @@ QUERIES = [
     "claim_fraud_model",
     "payment_status_roll_rates",
     "policy_month_mart",
+    "anomaly_score_backtest",
 ]
 
 

@@ -16,6 +16,7 @@ QUERIES = [
     "payment_status_roll_rates",
     "policy_month_mart",
     "anomaly_score_backtest",
+    "claim_anomaly_scores",
 ]
 
 

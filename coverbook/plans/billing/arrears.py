@@ -97,23 +97,35 @@ def default_streaks(payments: DataFrame, min_length: int = 3) -> DataFrame:
     The defaults of one run are those with the same number of other instalments before them.
     """
     defaulted = F.col("defaulted")
-    first = F.min(F.struct(*_DUE_ORDER))
-    return (
-        _in_due_order(
-            payments,
-            holds(is_defaulted()).alias("defaulted"),
-            F.when(is_defaulted(), F.col("valor")).alias("unpaid"),
-        )
-        .measure(run=measures.running_count(~defaulted), last_run=measures.group_count(~defaulted))
+    window = _in_due_order(
+        payments,
+        holds(is_defaulted()).alias("defaulted"),
+        F.when(is_defaulted(), F.col("valor")).alias("unpaid"),
+    )
+    runs = {"run": measures.running_count(~defaulted), "last_run": measures.group_count(~defaulted)}
+    pieces = (
+        window.measure(**runs)
         .filter(defaulted)
+        .groupBy(*window.clustering, "run")
+        .agg(
+            F.min(F.struct(*_DUE_ORDER)).alias("first"),
+            F.max("data_vencimento").alias("fim"),
+            F.count("*").alias("length"),
+            F.sum("unpaid").alias("unpaid"),
+            F.bool_or(F.col("run") == F.col("last_run")).alias("em_curso"),
+        )
+    )
+    first = F.min("first")
+    return (
+        window.width.spread(pieces, "apolice_id", "run")
         .groupBy("apolice_id", "run")
         .agg(
             first["pagamento_id"].alias("primeiro_pagamento_id"),
             first["data_vencimento"].alias("inicio"),
-            F.max("data_vencimento").alias("fim"),
-            F.count("*").alias("qtd_pagamentos"),
-            total("unpaid").alias("valor_total"),
-            F.bool_or(F.col("run") == F.col("last_run")).alias("em_curso"),
+            F.max("fim").alias("fim"),
+            F.sum("length").alias("qtd_pagamentos"),
+            total("unpaid").cast(pieces.schema["unpaid"].dataType).alias("valor_total"),
+            F.bool_or("em_curso").alias("em_curso"),
         )
         .filter(F.col("qtd_pagamentos") >= min_length)
         .drop("run")

@@ -17,6 +17,7 @@ QUERIES = [
     "policy_month_mart",
     "anomaly_score_backtest",
     "claim_anomaly_scores",
+    "default_streaks",
 ]
 
 

@@ -9,7 +9,7 @@ from coverbook import schema
 from coverbook.functions.arithmetic import or_zero
 from coverbook.functions.predicates import is_defaulted
 from coverbook.models.regression import fit_probability, log_amount, one_hot
-from coverbook.operators.skew import distinct_by_parent, lookup
+from coverbook.operators.skew import lookup
 from coverbook.plans import links
 from coverbook.plans.quality.labels import standard_label
 from coverbook.sources.scratch import checkpointed, staged
@@ -75,20 +75,18 @@ def _due_days(payments: DataFrame) -> DataFrame:
     }
     # Instalments without a policy have no history in common.
     has_policy = F.isnotnull("apolice_id")
-    return (
-        distinct_by_parent(payments, "pagamento_id", "apolice_id")
-        .groupBy("apolice_id", "data_vencimento")
-        .agg(
-            F.count("*").alias("billed"),
-            F.count_if(is_defaulted()).alias("defaults"),
-            F.count_if(F.col("status") == schema.LATE).alias("late"),
-        )
-        .withColumns(
-            {
-                name: F.when(has_policy, F.round(feature, FEATURE_DECIMALS))
-                for name, feature in history.items()
-            }
-        )
+    days = links.totals_by_policy(
+        payments,
+        F.count("*").alias("billed"),
+        F.count_if(is_defaulted()).alias("defaults"),
+        F.count_if(F.col("status") == schema.LATE).alias("late"),
+        by=["data_vencimento"],
+    )
+    return days.withColumns(
+        {
+            name: F.when(has_policy, F.round(feature, FEATURE_DECIMALS))
+            for name, feature in history.items()
+        }
     )
 
 

@@ -4,12 +4,14 @@ These rely on rows that share an id being copies. Each takes a claim or instalme
 caller has narrowed to the rows and columns it needs, with the id first.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero
 from coverbook.functions.predicates import is_defaulted, is_paid
-from coverbook.operators.skew import distinct_by_parent, lookup
+from coverbook.operators.skew import lookup, totals_by
 
 
 def unique_policies(policies: DataFrame, *columns: Column | str) -> DataFrame:
@@ -33,10 +35,9 @@ def with_totals(parents: DataFrame, totals: DataFrame) -> DataFrame:
     return parents.join(totals, key, "left").withColumns({name: or_zero(name) for name in amounts})
 
 
-def totals_by_policy(rows: DataFrame, *totals: Column) -> DataFrame:
-    """Aggregate claims or instalments per policy, counting each once."""
-    once = distinct_by_parent(rows, rows.columns[0], "apolice_id")
-    return once.groupBy("apolice_id").agg(*totals)
+def totals_by_policy(rows: DataFrame, *totals: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Counts and sums of claims or instalments per policy and ``by``, taking each row once."""
+    return totals_by(rows, ["apolice_id", *by], *totals, once_per=rows.columns[0])
 
 
 def claim_totals(claims: DataFrame) -> DataFrame:

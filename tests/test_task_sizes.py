@@ -18,6 +18,7 @@ QUERIES = [
     "anomaly_score_backtest",
     "claim_anomaly_scores",
     "default_streaks",
+    "instalment_default_model",
 ]
 
 

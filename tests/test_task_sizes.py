@@ -19,6 +19,7 @@ QUERIES = [
     "claim_anomaly_scores",
     "default_streaks",
     "instalment_default_model",
+    "customer_composite_risk",
 ]
 
 

@@ -42,8 +42,10 @@ def customer_clusters(
     customers do not get a group to themselves.
     """
     scored = customers.filter(known("score_risco"))
+    activity = customer_activity(scored, policies, claims, payments)
+    # The first centres are drawn by position, which must not depend on the shuffles before.
     profiles = checkpointed(
-        customer_activity(scored, policies, claims, payments).select(
+        activity.sortWithinPartitions("cliente_id").select(
             "cliente_id",
             "score_risco",
             F.greatest("ltv", F.lit(0)).alias("ltv"),

@@ -20,6 +20,7 @@ QUERIES = [
     "default_streaks",
     "instalment_default_model",
     "customer_composite_risk",
+    "customer_clusters",
 ]
 
 

@@ -21,6 +21,7 @@ QUERIES = [
     "instalment_default_model",
     "customer_composite_risk",
     "customer_clusters",
+    "policy_ledger",
 ]
 
 

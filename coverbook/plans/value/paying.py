@@ -9,6 +9,7 @@ from coverbook.functions.arithmetic import ratio, total
 from coverbook.functions.dates import month_number, quarter_number, reporting_day
 from coverbook.functions.predicates import is_paid, known
 from coverbook.operators.skew import lookup
+from coverbook.operators.width import Width
 from coverbook.plans import links
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -27,17 +28,25 @@ def customer_cohort_value(
         "cliente_id", "segmento", F.trunc("data_cadastro", "quarter").alias("coorte")
     )
     paid = payments.filter(is_paid() & (F.col("data_vencimento") <= reporting_day(until)))
-    age = quarter_number("data_vencimento") - quarter_number("coorte")
-    by_age = (
-        links.with_policy(
-            paid.select("pagamento_id", "apolice_id", "data_vencimento", "valor"),
-            links.with_holder(policies.select("apolice_id", "cliente_id"), members),
+    quarter = F.trunc("data_vencimento", "quarter").alias("quarter")
+    age = quarter_number("quarter") - quarter_number("coorte")
+    by_policy = (
+        links.totals_by_policy(
+            paid.select("pagamento_id", "apolice_id", "data_vencimento", "valor", quarter),
+            F.sum("valor").alias("valor"),
+            by=["quarter"],
         )
-        .filter(F.col("data_vencimento") >= F.col("coorte"))
-        .groupBy(*cohort, age.cast("long").alias("idade"))
+        .join(links.with_holder(policies.select("apolice_id", "cliente_id"), members), "apolice_id")
+        .withColumn("idade", age.cast("long"))
+        .filter(F.col("quarter") >= F.col("coorte"))
+    )
+    by_age = (
+        Width.of(paid)
+        .spread(by_policy, "cliente_id", "idade")
+        .groupBy(*cohort, "idade")
         .agg(
             F.count_distinct("cliente_id").alias("clientes_pagantes"),
-            total("valor").alias("premio_recebido"),
+            total("valor").cast(by_policy.schema["valor"].dataType).alias("premio_recebido"),
         )
     )
     sizes = members.groupBy(F.struct(*cohort).alias("cohort")).count()

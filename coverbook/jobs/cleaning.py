@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coverbook import schema
 from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import total
+from coverbook.operators.skew import lookup, orphans, totals_by
 from coverbook.plans.quality.labels import standardized
 from coverbook.sources.book import Book
 from coverbook.sources.scratch import staged
@@ -26,10 +27,9 @@ class UncleanBookError(ValueError):
 
 
 def _with_parents(rows: DataFrame, table: str, parents: DataFrame) -> DataFrame:
-    """Both sides are stored tables, so Spark can split the children of a hot parent."""
     link, parent = schema.parent_key(table), F.col("parent")
     fate = F.when(parent.isNull(), ORPHAN).when(parent == KEPT, KEPT).otherwise(CASCADE)
-    joined = rows.join(parents.select(link, F.col("destino").alias("parent")), link, "left")
+    joined = lookup(rows, parents.select(link, F.col("destino").alias("parent")), link, "left")
     return joined.select(*rows.columns, fate.alias("destino"))
 
 
@@ -38,7 +38,7 @@ def _judged(book: Book) -> dict[str, DataFrame]:
 
     def counted(table: str) -> DataFrame:
         rows = standardized(book.table(table), table)
-        return staged(rows.groupBy(rows.columns).agg(F.count("*").alias("linhas")))
+        return staged(totals_by(rows, rows.columns, F.count("*").alias("linhas")))
 
     tables = for_each(book.spark, schema.CORE_TABLES, counted)
     tables[schema.CUSTOMERS] = tables[schema.CUSTOMERS].withColumn("destino", F.lit(KEPT))
@@ -56,11 +56,12 @@ def _set_aside(table: str, judged: DataFrame) -> DataFrame:
 
 def _verify(clean: Mapping[str, DataFrame], table: str) -> None:
     rows, key = clean[table], schema.key(table)
-    if repeated := rows.groupBy(key).count().filter(F.col("count") > 1).first():
+    ids = totals_by(rows.select(key), [key], F.count("*").alias("count"))
+    if repeated := ids.filter(F.col("count") > 1).first():
         raise UncleanBookError(f"Different rows of {table} share {key} {repeated[key]}.")
     if table in schema.PARENTS:
-        parents = clean[schema.PARENTS[table]]
-        if orphan := rows.join(parents, schema.parent_key(table), "left_anti").select(key).first():
+        parents, link = clean[schema.PARENTS[table]], schema.parent_key(table)
+        if orphan := orphans(rows.select(key, link), parents, link).first():
             raise UncleanBookError(f"The row of {table} with {key} {orphan[key]} has no parent.")
 
 

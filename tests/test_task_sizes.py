@@ -24,6 +24,7 @@ QUERIES = [
     "policy_ledger",
     "risk_score_backtest",
     "customer_cohort_value",
+    "clean_book_publish",
 ]
 
 

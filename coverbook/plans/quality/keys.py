@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook import schema
 from coverbook.functions.arithmetic import total
+from coverbook.operators.skew import COPIES, totals_by
 
 _SIZES = ("linhas", "ids", "ids_repetidos")
 _COUNTS = (*_SIZES, "pai_nulo", "orfaos", "sem_filhos")
@@ -14,16 +15,15 @@ _COUNTS = (*_SIZES, "pai_nulo", "orfaos", "sem_filhos")
 
 def _sizes(rows: DataFrame, row_id: str, *parent_id: str) -> DataFrame:
     """Rows, ids and repeated ids, per parent if there is one."""
-    return (
-        rows.groupBy(row_id, *parent_id)
-        .count()
-        .groupBy(*parent_id)
-        .agg(
-            F.sum("count").alias("linhas"),
-            F.count("*").alias("ids"),
-            F.count_if(F.col("count") > 1).alias("ids_repetidos"),
-        )
+    ids = rows.select(row_id, *parent_id)
+    sizes = (
+        F.sum(COPIES).alias("linhas"),
+        F.count("*").alias("ids"),
+        F.count_if(F.col(COPIES) > 1).alias("ids_repetidos"),
     )
+    if parent_id:
+        return totals_by(ids, parent_id, *sizes, once_per=row_id)
+    return totals_by(ids, [row_id], F.count("*").alias(COPIES)).agg(*sizes)
 
 
 def _finding(table: str, **counts: Column) -> Column:

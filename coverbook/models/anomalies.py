@@ -46,8 +46,9 @@ def claim_circumstances(
         "log_share": log_amount("valor_reclamado") - log_amount("importancia_segurada"),
         "new_customer": days_between("data_cadastro", "data_ocorrencia") < NEW_CUSTOMER_DAYS,
     }
-    with_terms = with_policy_terms(filed, held, "data_cadastro").withColumns(derived)
-    return Width.of(claims).spread(with_terms, "sinistro_id").join(standing, "sinistro_id")
+    with_terms = with_policy_terms(filed, held, "data_cadastro", width=Width.of(policies))
+    placed = Width.of(claims).spread(with_terms.withColumns(derived), "sinistro_id")
+    return placed.join(standing, "sinistro_id")
 
 
 def _traits(circumstances: DataFrame) -> DataFrame:

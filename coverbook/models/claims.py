@@ -9,6 +9,7 @@ from coverbook import schema
 from coverbook.functions.dates import days_between
 from coverbook.functions.predicates import is_decided, is_denied, is_open, is_paid
 from coverbook.models.regression import fit_mean, fit_probability, log_amount, one_hot
+from coverbook.operators.width import Width
 from coverbook.plans import links
 from coverbook.plans.quality.labels import standard_label
 from coverbook.sources.scratch import checkpointed
@@ -26,7 +27,9 @@ def loss_timing() -> dict[str, Column]:
     }
 
 
-def with_policy_terms(claims: DataFrame, policies: DataFrame, *others: str) -> DataFrame:
+def with_policy_terms(
+    claims: DataFrame, policies: DataFrame, *others: str, width: Width | None = None
+) -> DataFrame:
     """Each claim once, with its policy's line, sum insured and term, and with standard labels."""
     terms = links.unique_policies(
         policies,
@@ -35,6 +38,7 @@ def with_policy_terms(claims: DataFrame, policies: DataFrame, *others: str) -> D
         "data_inicio",
         "data_fim",
         *others,
+        width=width,
     )
     labelled = claims.withColumn("causa", standard_label("causa", schema.CAUSES))
     return links.with_policy(labelled, terms, "left")

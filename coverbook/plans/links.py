@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 from coverbook.functions.arithmetic import or_zero
 from coverbook.functions.predicates import is_defaulted, is_paid
 from coverbook.operators.skew import lookup, totals_by
+from coverbook.operators.width import Width
 
 
-def unique_policies(policies: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per policy: its id and the given columns."""
-    return policies.select("apolice_id", *columns).distinct()
+def unique_policies(
+    policies: DataFrame, *columns: Column | str, width: Width | None = None
+) -> DataFrame:
+    """One row per policy: its id and the given columns.
+
+    A ``width`` may be given for rows among which no policy has many copies.
+    """
+    rows = policies.select("apolice_id", *columns)
+    if width:
+        return width.spread(rows, "apolice_id").distinct()
+    return rows.distinct()
 
 
 def with_policy(rows: DataFrame, per_policy: DataFrame, how: str = "inner") -> DataFrame:

@@ -29,6 +29,9 @@ QUERIES = [
     "collected_loss_ratio_monthly",
     "key_integrity_audit",
 ]
+BROAD_QUERIES = [
+    "claim_anomaly_scores",
+]
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +84,69 @@ def test_tasks_stay_small_and_results_the_same(spark, long_book, configure, monk
     assert shuffled_rows_per_task(spark, run) < 1.25 * ROWS_PER_TASK
     assert results[0]
     assert_same_rows(*results)
+
+
+@pytest.fixture(scope="module")
+def broad_book(tmp_path_factory):
+    """Made up for the test: 20,000 rows in each table, a tenth of one parent, some sent twice."""
+    ids = [*range(20_000), *range(0, 20_000, 97)]
+    children = [(i, i if i % 10 else 0) for i in ids]
+    days = [date(2023, month, 5) for month in range(1, 13)]
+    statuses = (*schema.PAYMENT_STATUSES, *[schema.PAID] * 4)
+    return write_book(
+        tmp_path_factory.mktemp("broad"),
+        clientes=rows_of(
+            "cliente_id score_risco data_cadastro",
+            *((i, 1 + i % 9, date(2022 + i % 2, 1, 9)) for i in range(20_000)),
+        ),
+        apolices=rows_of(
+            "apolice_id cliente_id ramo premio_anual",
+            *((i, holder, schema.LINES[i % 5], 40 + i % 70) for i, holder in children),
+            status=schema.ACTIVE,
+            importancia_segurada=50_000,
+            data_inicio="2023-01-01",
+            data_fim="2024-01-01",
+        ),
+        sinistros=rows_of(
+            "sinistro_id apolice_id data_ocorrencia valor_reclamado valor_pago",
+            *((i, policy, days[i % 11], 500 + i % 900, i % 500) for i, policy in children),
+            status=schema.PAID,
+        ),
+        pagamentos=rows_of(
+            "pagamento_id apolice_id valor data_vencimento status",
+            *((i, policy, i % 90, days[i % 12], statuses[i % 7]) for i, policy in children),
+        ),
+        investigacoes=rows_of(
+            "investigacao_id sinistro_id resultado",
+            *((i, claim, None if i % 3 else schema.FRAUD) for i, claim in children),
+        ),
+    )
+
+
+@pytest.fixture
+def shrink_tasks(configure, monkeypatch):
+    """In a narrow session, a call that leaves room for three tables' rows to meet in a task."""
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def shrink():
+        rows = ROWS_PER_TASK // 3
+        monkeypatch.setattr(width, "ROWS_PER_TASK", rows)
+        monkeypatch.setattr(skew, "MAX_ROWS_PER_SHARE", rows // skew.SHARES_PER_PARTITION)
+        # As for any large table, a sample holds only a part of the rows.
+        monkeypatch.setattr(skew, "MIN_ROWS_PER_SHARE", skew.MAX_ROWS_PER_SHARE)
+
+    return shrink
+
+
+@pytest.mark.parametrize("name", BROAD_QUERIES)
+def test_tasks_stay_small_when_every_table_is_large(spark, broad_book, shrink_tasks, name):
+    results = []
+
+    def run():
+        results.append(tuples(all_queries()[name](spark, broad_book)))
+
+    assert shuffled_rows_per_task(spark, run) > 2 * ROWS_PER_TASK
+    shrink_tasks()
+    assert shuffled_rows_per_task(spark, run) < ROWS_PER_TASK
+    assert results[0]
+    assert_same_rows(*results)

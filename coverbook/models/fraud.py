@@ -10,17 +10,25 @@ from coverbook.functions.arithmetic import percentage, ratio
 from coverbook.functions.predicates import holds
 from coverbook.models.claims import loss_timing
 from coverbook.models.regression import fit_probability, log_amount, one_hot
+from coverbook.operators.skew import totals_by
+from coverbook.operators.width import Width
 from coverbook.sources.scratch import checkpointed
 
 ROUND_AMOUNT = 100
 
 
-def _with_findings(claims: DataFrame, inquiries: DataFrame) -> DataFrame:
-    """Add whether each claim was ``investigado``, and whether any inquiry confirmed ``fraude``."""
-    findings = inquiries.groupBy("sinistro_id").agg(
-        F.bool_or(holds(F.col("resultado") == schema.FRAUD)).alias("fraude")
-    )
-    return claims.join(findings, "sinistro_id", "left").withColumns(
+def _with_findings(
+    claims: DataFrame, inquiries: DataFrame, width: Width | None = None
+) -> DataFrame:
+    """Add whether each claim was ``investigado``, and whether any inquiry confirmed ``fraude``.
+
+    Claims that are not yet placed by their id need a ``width``.
+    """
+    outcomes = inquiries.select("sinistro_id", (F.col("resultado") == schema.FRAUD).alias("fraud"))
+    counted = totals_by(outcomes, ["sinistro_id"], F.count_if("fraud").alias("confirmed"))
+    findings = counted.select("sinistro_id", (F.col("confirmed") > 0).alias("fraude"))
+    placed = width.spread(findings, "sinistro_id") if width else findings
+    return claims.join(placed, "sinistro_id", "left").withColumns(
         {"investigado": F.isnotnull("fraude"), "fraude": holds(F.col("fraude"))}
     )
 
@@ -30,6 +38,7 @@ def anomaly_score_backtest(scores: DataFrame, inquiries: DataFrame) -> DataFrame
 
     ``ganho`` is a tenth's fraud rate over that of all claims, and ``fraudes_acumuladas_pct`` the
     share of all frauds that reviewing down to it would reach. Claims that tie stay together.
+    ``scores`` is counted first, and so should come from a scan or a checkpoint.
     """
     tenth = (F.floor((100 - F.col("percentil")) / 10) + 1).alias("decil")
     downwards = Window.orderBy("decil")
@@ -37,7 +46,7 @@ def anomaly_score_backtest(scores: DataFrame, inquiries: DataFrame) -> DataFrame
     all_frauds = F.sum("fraudes").over(everything)
     overall_rate = ratio(all_frauds, F.sum("qtd_sinistros").over(everything))
     return (
-        _with_findings(scores, inquiries)
+        _with_findings(scores, inquiries, Width.of(scores, inquiries))
         .groupBy(tenth)
         .agg(
             F.count("*").alias("qtd_sinistros"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.arithmetic import or_zero, ratio
 from coverbook.functions.draws import DEFAULT_SEED
 from coverbook.functions.predicates import known
+from coverbook.operators.width import Width
 from coverbook.plans.risk.scoring import customer_activity
 from coverbook.sources.scratch import checkpointed
 
@@ -44,6 +45,8 @@ def customer_clusters(
     scored = customers.filter(known("score_risco"))
     activity = customer_activity(scored, policies, claims, payments)
     # The first centres are drawn by position, which must not depend on the shuffles before.
+    if Width.of(scored, policies).tasks:
+        activity = activity.repartition("cliente_id")
     profiles = checkpointed(
         activity.sortWithinPartitions("cliente_id").select(
             "cliente_id",

@@ -223,6 +223,12 @@ def lookup_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return SmallTable.of(table).join_to(rows, key)
 
 
+def distinct_by_id(rows: DataFrame, row_id: str) -> DataFrame:
+    """Each row once, placed by its id. ``rows`` is read twice, like those of a :func:`lookup`."""
+    hot = _HotKeys.find(rows, row_id, row_id)
+    return distinct_within(rows, [row_id], hot.hot_copies, hot.width)
+
+
 def distinct_by_parent(rows: DataFrame, row_id: str, parent: str) -> DataFrame:
     """Each row once, placed with the other rows of its parent unless that parent is hot.
 
@@ -240,14 +246,19 @@ def subtotals_by(
 
 
 def totals_by(
-    rows: DataFrame, keys: Sequence[str], *totals: Column, once_per: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    *totals: Column,
+    once_per: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Counts and sums by ``keys``, shuffled by the first of them, which may be hot.
 
     ``rows`` is read twice and should be a scan or a checkpoint. With ``once_per``, rows that share
-    that id count once, and the totals may use the number of their ``COPIES``.
+    that id count once, and the totals may use the number of their ``COPIES``. Rows that are costly
+    to compute are read only once if ``like`` is a scan with about the same keys, to be sampled.
     """
-    hot = _HotKeys.find(rows, keys[0], once_per)
+    hot = _HotKeys.find(like or rows, keys[0], once_per)
     parts = hot.subtotals(rows, once_per, keys[1:], totals)
     if not hot.by_ways:
         return parts

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero
 from coverbook.functions.predicates import is_defaulted, is_paid
-from coverbook.operators.skew import lookup, totals_by
+from coverbook.operators.skew import distinct_by_id, lookup, totals_by
 from coverbook.operators.width import Width
 
 
@@ -20,12 +20,13 @@ def unique_policies(
 ) -> DataFrame:
     """One row per policy: its id and the given columns.
 
-    A ``width`` may be given for rows among which no policy has many copies.
+    ``policies`` is sampled to size the shuffle, and so should be a scan or a checkpoint. Other rows
+    need a ``width``, and no policy may have many copies among them.
     """
     rows = policies.select("apolice_id", *columns)
     if width:
         return width.spread(rows, "apolice_id").distinct()
-    return rows.distinct()
+    return distinct_by_id(rows, "apolice_id")
 
 
 def with_policy(rows: DataFrame, per_policy: DataFrame, how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.arithmetic import or_zero, percentage, ratio, tile, total
 from coverbook.functions.predicates import earns_premium, is_active, is_paid
 from coverbook.operators import measures
-from coverbook.operators.skew import lookup_small
+from coverbook.operators.skew import lookup_small, totals_by
 from coverbook.operators.sliced_window import SlicedWindow, descending
 from coverbook.plans import links
 from coverbook.plans.billing import lapse
@@ -34,9 +34,10 @@ def customer_activity(
         .join(links.payment_totals(payments), "apolice_id", "left")
     )
     amounts = per_policy.drop("apolice_id", "cliente_id").columns
-    per_customer = per_policy.groupBy("cliente_id").agg(
-        F.count("*").alias("total_apolices"), *(F.sum(name).alias(name) for name in amounts)
-    )
+    totals = F.count("*").alias("total_apolices"), *(F.sum(name).alias(name) for name in amounts)
+    # The customers are joined in the tasks that hold their totals, so both tables size those.
+    holders = policies.select("cliente_id").union(customers.select("cliente_id"))
+    per_customer = totals_by(per_policy, ["cliente_id"], *totals, like=holders)
     return links.with_totals(customers.select("cliente_id", "score_risco"), per_customer)
 
 

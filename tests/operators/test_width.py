@@ -63,3 +63,9 @@ def test_totals_widen_and_keep_their_types(spark, hot, once_per):
     assert_same_in_small_tasks(
         skew.totals_by(rows, keys, *totals, once_per=once_per), plain.groupBy(keys).agg(*totals)
     )
+
+
+@pytest.mark.parametrize("hot", HOT_GROUPS)
+def test_dropping_copies_widens(spark, hot):
+    rows = children(spark, HOT_GROUPS[hot])
+    assert_same_in_small_tasks(skew.distinct_by_id(rows, "id"), rows.distinct())

@@ -32,6 +32,7 @@ QUERIES = [
 BROAD_QUERIES = [
     "claim_anomaly_scores",
     "anomaly_score_backtest",
+    "customer_composite_risk",
 ]
 
 
@@ -151,3 +152,10 @@ def test_tasks_stay_small_when_every_table_is_large(spark, broad_book, shrink_ta
     assert shuffled_rows_per_task(spark, run) < ROWS_PER_TASK
     assert results[0]
     assert_same_rows(*results)
+
+
+def test_customers_keep_their_groups_when_their_totals_widen(spark, broad_book, shrink_tasks):
+    clusters = all_queries()["customer_clusters"]
+    narrow = tuples(clusters(spark, broad_book))
+    shrink_tasks()
+    assert_same_rows(tuples(clusters(spark, broad_book)), narrow)

@@ -169,6 +169,22 @@ class _HotKeys:
             return table
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways_for(key) - 1)))
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str, row_id: str | None) -> DataFrame:
+        """Join by the key and its salt, which is kept."""
+        # Equal numbers of different widths hash differently.
+        table_key = F.col(self.key).try_cast(rows.schema[self.key].dataType)
+        # Unless it broadcasts the table, Spark shuffles the rows to the same width.
+        placed = self.width.spread(self.replicate(table, table_key), *self.clustering)
+        return self.scatter(rows, row_id).join(placed, self.clustering, how)
+
+    def add_up(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Merge the subtotals of each hot key, keeping their types."""
+        if not self.by_ways:
+            return parts
+        amounts = parts.schema.fields[len(keys) :]
+        added = (F.sum(amount.name).cast(amount.dataType).alias(amount.name) for amount in amounts)
+        return self.width.spread(parts, self.key).groupBy(*keys).agg(*added)
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", once_per: str | None = None
@@ -181,12 +197,19 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is 'inner' or 'left', not {how!r}.")
+    return _HotKeys.find(rows, key, once_per).join(rows, table, how, once_per).drop(_SALT)
+
+
+def lookup_totals(
+    rows: DataFrame, table: DataFrame, key: str, *totals: Column, only: Column, once_per: str
+) -> DataFrame:
+    """Counts and sums by ``key`` over the rows of an inner :func:`lookup` that meet ``only``.
+
+    They are made in the tasks of the join, so that about one row per key is moved again.
+    """
     hot = _HotKeys.find(rows, key, once_per)
-    # Equal numbers of different widths hash differently.
-    table_key = F.col(key).try_cast(rows.schema[key].dataType)
-    # Unless it broadcasts the table, Spark shuffles the rows to the same width.
-    placed = hot.width.spread(hot.replicate(table, table_key), *hot.clustering)
-    return hot.scatter(rows, once_per).join(placed, hot.clustering, how).drop(_SALT)
+    found = hot.join(rows, table, "inner", once_per).filter(only)
+    return hot.add_up(found.groupBy(hot.clustering).agg(*totals).drop(_SALT), [key])
 
 
 def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -259,9 +282,4 @@ def totals_by(
     to compute are read only once if ``like`` is a scan with about the same keys, to be sampled.
     """
     hot = _HotKeys.find(like or rows, keys[0], once_per)
-    parts = hot.subtotals(rows, once_per, keys[1:], totals)
-    if not hot.by_ways:
-        return parts
-    amounts = parts.schema.fields[len(keys) :]
-    added = (F.sum(amount.name).cast(amount.dataType).alias(amount.name) for amount in amounts)
-    return hot.width.spread(parts, hot.key).groupBy(*keys).agg(*added)
+    return hot.add_up(hot.subtotals(rows, once_per, keys[1:], totals), keys)

@@ -78,11 +78,12 @@ def premium_billing_gaps(
     terms = checkpointed(
         links.unique_policies(policies.filter(completed), "ramo", "premio_anual", start, end)
     )
-    billed = (
-        links.with_policy(payments.select("pagamento_id", "apolice_id", due, "valor"), terms)
-        .filter((start <= due) & (due < end))
-        .groupBy("apolice_id")
-        .agg(F.count("*").alias("total_pgtos"), F.sum("valor").alias("valor_cobrado"))
+    billed = links.totals_with_policy(
+        payments.select("pagamento_id", "apolice_id", due, "valor"),
+        terms,
+        F.count("*").alias("total_pgtos"),
+        F.sum("valor").alias("valor_cobrado"),
+        only=(start <= due) & (due < end),
     )
     return (
         links.with_totals(terms.drop("data_inicio", "data_fim"), billed)

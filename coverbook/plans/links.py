@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.arithmetic import or_zero
 from coverbook.functions.predicates import is_defaulted, is_paid
-from coverbook.operators.skew import distinct_by_id, lookup, totals_by
+from coverbook.operators.skew import distinct_by_id, lookup, lookup_totals, totals_by
 from coverbook.operators.width import Width
 
 
@@ -34,6 +34,14 @@ def with_policy(rows: DataFrame, per_policy: DataFrame, how: str = "inner") -> D
     return lookup(rows, per_policy, "apolice_id", how, once_per=rows.columns[0])
 
 
+def totals_with_policy(
+    rows: DataFrame, per_policy: DataFrame, *totals: Column, only: Column
+) -> DataFrame:
+    """Counts and sums per policy over the rows of :func:`with_policy` that meet ``only``."""
+    row_id = rows.columns[0]
+    return lookup_totals(rows, per_policy, "apolice_id", *totals, only=only, once_per=row_id)
+
+
 def with_holder(policies: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Each policy once, joined to its customer."""
     return lookup(policies, customers, "cliente_id", how, once_per="apolice_id")

@@ -36,6 +36,7 @@ BROAD_QUERIES = [
     "risk_score_backtest",
     "premium_billing_gaps",
     "collected_loss_ratio_monthly",
+    "policy_ledger",
 ]
 
 

@@ -5,20 +5,25 @@ first, each take the first free slot from its release on. Which slots a set of j
 way does not depend on their order, so running sums over time can find them. The jobs are therefore
 ranked by urgency, and their slots are divided among ever narrower bands of ranks, until a band is
 small enough to be served within one row. The sizes below shape the work, never the result.
+
+Meanwhile idle slots are not counted. Time then has no gaps and can be cut into spans of equal
+length, so the plan of a split needs no sampled cuts and is as small for any number of jobs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm.columns import bind
 from coverbook.operators import measures
 from coverbook.operators.sliced_window import SlicedWindow
+from coverbook.operators.width import Width
 from coverbook.sources.scratch import staged
 
 BANDS_PER_SPLIT = 16
 JOBS_PER_ROW = 256
+SLOTS_PER_SPAN = 1_024
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -26,36 +31,74 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _busy_slots(jobs: DataFrame) -> DataFrame:
-    """Every ``slot`` that some job fills, as one ``band``."""
-    window = SlicedWindow.over(jobs.select("release", "rank"), [], ["release", "rank"])
-    queue = window.measure(place=measures.position())
-    delayed = window.on(queue).measure(lag=measures.running_max(F.col("release") - F.col("place")))
-    return delayed.select(F.lit(0).alias("band"), (F.col("place") + F.col("lag")).alias("slot"))
+def _without_idle_slots(jobs: DataFrame) -> DataFrame:
+    """Bring each ``release`` forward by the number of ``idle`` slots before it.
+
+    No slot is idle while a job waits, so just as many lie before the slot that the job gets.
+    """
+    window = SlicedWindow.over(jobs, [], ["release", "rank"])
+    queue, release = window.measure(place=measures.position()), F.col("release")
+    timed = window.on(queue).measure(idle=measures.running_max(release - F.col("place") + 1))
+    return timed.select(*jobs.columns, "idle").withColumn("release", release - F.col("idle"))
 
 
-def _split(jobs: DataFrame, slots: DataFrame, width: int) -> DataFrame:
-    """Divide each band's slots among the narrower bands, of ``width`` ranks, that make it up."""
-    rank, is_slot = F.col("rank"), F.col("rank").isNull()
-    releases = jobs.select(
-        quotient(rank, width * BANDS_PER_SPLIT).alias("band"), F.col("release").alias("slot"), rank
+def _leads(events: DataFrame) -> DataFrame:
+    """The ``lead`` of a span's slots over the releases of each ``front``, and its ``peak`` before.
+
+    Front n is the narrower bands up to n. As rows, the fronts all share one window expression.
+    """
+    fronts = F.explode(F.sequence("first_front", F.lit(BANDS_PER_SPLIT - 1)))
+    in_span = Window.partitionBy("band", "span", "front").orderBy("slot", "step")
+    so_far = in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        events.withColumn("front", fronts)
+        .withColumn("lead", F.sum("step").over(so_far))
+        .withColumn("peak", F.max(F.col("lead") - F.col("step")).over(so_far))
     )
-    events = releases.unionByName(slots, allowMissingColumns=True)
-    window = SlicedWindow.over(events, ["band"], ["slot", is_slot, "rank"])
-
-    # The first n narrower bands pass a slot on if none of their jobs is waiting, which is when the
-    # lead of the slots over their releases reaches a new peak.
-    narrower = quotient(rank, width) % BANDS_PER_SPLIT
-    steps = {
-        n: F.when(is_slot, 1).when(narrower < n, -1).otherwise(0) for n in range(1, BANDS_PER_SPLIT)
-    }
-    leads = window.measure(**{f"lead{n}": measures.running_sum(step) for n, step in steps.items()})
-    peaks = window.on(leads).measure(
-        **{f"peak{n}": measures.running_max(F.col(f"lead{n}") - step) for n, step in steps.items()}
+
+
+def _backlogs(events: DataFrame) -> DataFrame:
+    """For each span of a band, how many jobs are ``waiting`` when it begins, by front."""
+    spans = (
+        _leads(events)
+        .groupBy("band", "span", "front")
+        .agg(F.sum("step").alias("gain"), F.max("lead").alias("rise"))
+    )
+    in_order = Window.partitionBy("band", "front").orderBy("span")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.greatest(F.max(F.col("lead") + F.col("rise")).over(earlier), F.lit(0))
+    return (
+        spans.withColumn("lead", F.coalesce(F.sum("gain").over(earlier), F.lit(0)))
+        .withColumn("waiting", peak - F.col("lead"))
+        .filter(F.col("waiting") > 0)
+        .groupBy("band", "span")
+        .agg(F.map_from_entries(F.collect_list(F.struct("front", "waiting"))).alias("waiting"))
+    )
+
+
+def _split(jobs: DataFrame, slots: DataFrame, width: int, tasks: Width) -> DataFrame:
+    """Divide each band's slots among the narrower bands, of ``width`` ranks, that make it up."""
+    narrower = quotient(F.col("rank"), width)
+    # Any number of jobs can share a release, so they are counted before they meet in its span.
+    releases = jobs.groupBy(
+        quotient(narrower, BANDS_PER_SPLIT).alias("band"),
+        F.col("release").alias("slot"),
+        (narrower % BANDS_PER_SPLIT).alias("first_front"),
+    ).agg((-F.count("*")).alias("step"))
+    events = releases.unionByName(slots.withColumns({"first_front": F.lit(0), "step": F.lit(1)}))
+    in_spans = events.withColumn("span", quotient(F.col("slot"), SLOTS_PER_SPAN))
+    placed = tasks.spread(in_spans, "band", "span")
+
+    # A front passes a slot on if none of its jobs is waiting, which is when the lead of the slots
+    # over its releases reaches a new peak that also clears the backlog.
+    passed_on = F.col("lead") > F.greatest("peak", F.try_element_at("waiting", "front"))
+    return (
+        _leads(placed.join(_backlogs(placed).hint("merge"), ["band", "span"], "left"))
+        .filter(F.col("step") > 0)
+        .groupBy("band", "span", "slot")
+        .agg(F.count_if(passed_on).alias("passed_on"))
+        .select((F.col("band") * BANDS_PER_SPLIT + F.col("passed_on")).alias("band"), "slot")
     )
-    passed_on = sum((F.col(f"lead{n}") > F.col(f"peak{n}")).cast("int") for n in steps)
-    band = F.col("band") * BANDS_PER_SPLIT + passed_on
-    return peaks.filter(is_slot).select(band.alias("band"), "slot")
 
 
 def _served(jobs: DataFrame, slots: DataFrame) -> DataFrame:
@@ -92,7 +135,11 @@ def earliest_deadline_first(jobs: DataFrame, tie_break: Sequence[str]) -> DataFr
     while width < count:
         widths.append(width)
         width *= BANDS_PER_SPLIT
-    slots = _busy_slots(ranked)
+    gapless = staged(_without_idle_slots(ranked))
+    # Each job stands for a release and a slot, in every front at most.
+    tasks = Width.for_rows(jobs.sparkSession, 2 * BANDS_PER_SPLIT * count)
+    slots = gapless.select(F.lit(0).cast("long").alias("band"), F.col("rank").alias("slot"))
     for width in reversed(widths):
-        slots = _split(ranked, staged(slots), width)
-    return _served(ranked, slots).drop("rank")
+        slots = staged(_split(gapless, slots, width, tasks))
+    in_true_time = {name: F.col(name) + F.col("idle") for name in ("release", "slot")}
+    return _served(gapless, slots).withColumns(in_true_time).drop("rank", "idle")

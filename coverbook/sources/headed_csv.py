@@ -6,8 +6,10 @@ that misfits its type stops the read. A file is read by one task, so deliver lar
 """
 
 from collections import Counter
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
@@ -33,28 +35,50 @@ def _cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     )
 
 
-def _refusal(header: Row, names: list[str]) -> HeaderError:
-    seen = Counter(header.names)
+def _bare(name: Column) -> Column:
+    return F.regexp_replace(name, '^\ufeff"?|"?\r?$', "")
+
+
+def _refusal(cells: DataFrame, file: str, names: list[str]) -> HeaderError:
+    (header,) = cells.filter(F.col("file") == file).select(F.transform("cells", _bare)).first()
+    seen = Counter(header)
     faults = [f"lacks {name}" for name in names if not seen[name]]
     faults += [f"repeats {name}" for name in names if seen[name] > 1]
     fault = " and ".join(faults) or "repeats a column or has an unknown one"
-    return HeaderError(f"The header of {header.file} {fault}.")
+    return HeaderError(f"The header of {file} {fault}.")
+
+
+def _headers(cells: DataFrame, names: list[str]) -> DataFrame:
+    """Per file, its first record as ``header``; null unless each cell of it holds a column name.
+
+    Spark sorts all the rows from which it picks an array. So the records that cannot be a header
+    are first merged into one row per file, which keeps only where they begin.
+    """
+
+    def holds_name(index: int) -> Column:
+        return reduce(or_, (F.col("cells")[index].contains(name) for name in names))
+
+    all_names = reduce(and_, map(holds_name, range(len(names))))
+    header = F.when(all_names & ~F.col("wrong_width"), F.col("cells"))
+    return (
+        cells.withColumn("serial", F.monotonically_increasing_id())
+        .groupBy("file", header.alias("header"))
+        .agg(F.min("serial").alias("serial"))
+        .groupBy("file")
+        .agg(F.min_by("header", "serial").alias("header"))
+    )
 
 
 def _layouts(cells: DataFrame, names: list[str]) -> DataFrame:
     """Per file, its ``header`` and the ``places`` of the table's columns in it."""
-    bare = F.transform("header", lambda name: F.regexp_replace(name, '^\ufeff"?|"?\r?$', ""))
     headers = staged(
-        cells.withColumn("serial", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by(F.struct("cells", "wrong_width"), "serial").alias("first"))
-        .select("file", F.col("first.cells").alias("header"), "first.wrong_width")
-        .withColumn("names", bare)
+        _headers(cells, names)
+        .withColumn("names", F.transform("header", _bare))
         .withColumn("places", F.array(*(F.array_position("names", name) for name in names)))
     )
-    is_wrong = F.col("wrong_width") | F.array_contains("places", 0)
+    is_wrong = F.isnull("header") | F.array_contains("places", 0)
     if wrong := headers.filter(is_wrong).first():
-        raise _refusal(wrong, names)
+        raise _refusal(cells, wrong.file, names)
     return headers.select("file", "header", F.col("places").cast("array<int>"))
 
 

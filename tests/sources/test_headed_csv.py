@@ -11,7 +11,7 @@ from coverbook.jobs import loading, queries
 from coverbook.sources.book import Book
 from coverbook.sources.delivery import Delivery, HeaderError
 from coverbook.sources.headed_csv import read_by_header
-from tests.support import assert_same_rows, column, tuples
+from tests.support import assert_same_rows, bytes_spilled, column, tuples
 
 HEADER = "pagamento_id,apolice_id,valor,data_vencimento,status"
 
@@ -60,6 +60,48 @@ def test_a_wrong_header_is_refused_with_its_file_and_fault(spark, tmp_path, head
         payments(spark, tmp_path, f"{HEADER}\n1,,,,\n", f"{header}\n2,,,,\n")
 
 
+@pytest.mark.parametrize(
+    ("first", "fault"),
+    [
+        ("1,,,,", "lacks pagamento_id and lacks apolice_id and lacks valor"),
+        (",,,,", "lacks pagamento_id and lacks apolice_id and lacks valor"),
+        (HEADER.replace("pagamento_id", "id"), r"lacks pagamento_id\."),
+        (HEADER.replace("valor", "valor_pago"), r"lacks valor\."),
+    ],
+)
+def test_a_later_header_does_not_make_up_for_the_first_record(spark, tmp_path, first, fault):
+    folder = tmp_path / "março 100%"
+    folder.mkdir()
+    with pytest.raises(HeaderError, match=f"1.csv {fault}"):
+        payments(spark, folder, f"{HEADER}\n1,,,,\n", f"{first}\n{HEADER}\n2,,,,\n")
+
+
+def test_repeated_headers_are_dropped_and_odd_records_kept(spark, tmp_path):
+    backwards = ",".join(reversed(HEADER.split(",")))
+    loaded = payments(
+        spark,
+        tmp_path,
+        f"{HEADER}\n1,,,,status\n{HEADER}\n1,,,,status\n,,,,\n",
+        f"{backwards}\nvalor,,,,2\n",
+        "",
+    )
+    expected = [(1, "status"), (1, "status"), (None, None), (2, "valor")]
+    assert_same_rows(tuples(loaded, "pagamento_id", "status"), expected)
+
+
+def test_finding_the_headers_holds_no_records_in_memory(spark, tmp_path):
+    records = "".join(f"{number},{number % 7},1.50,2024-01-31,Pago\n" for number in range(5_000))
+    # Sorts read this limit from the application's settings, not from the session's.
+    settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    limit = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(limit, "1000")
+    try:
+        spilled = bytes_spilled(spark, lambda: payments(spark, tmp_path, f"{HEADER}\n{records}"))
+    finally:
+        settings.remove(limit)
+    assert spilled == 0
+
+
 @pytest.mark.parametrize(
     ("record", "fault"), [("1,,N/D,,", "N/D is no valor"), ("1,,", "5 fields")]
 )

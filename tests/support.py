@@ -139,6 +139,12 @@ def shuffled_rows_per_task(spark, action):
     return max(_records_read(s, "shuffle.read") / max(s["Number of Tasks"], 1) for s in stages)
 
 
+def bytes_spilled(spark, action):
+    """How many bytes tasks move from memory to disk while the action runs."""
+    metrics = (metric for stage in _stages_run(spark, action) for metric in stage["Accumulables"])
+    return sum(m["Value"] for m in metrics if m.get("Name") == "internal.metrics.diskBytesSpilled")
+
+
 class Interrupted(Exception):
     """Stands for a job being stopped."""
 

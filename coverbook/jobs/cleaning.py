@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coverbook import schema
 from coverbook.concurrency import for_each
 from coverbook.functions.arithmetic import total
-from coverbook.operators.skew import lookup, orphans, totals_by
+from coverbook.operators.skew import COPIES, KeySample, lookup, orphans, totals_by
 from coverbook.plans.quality.labels import standardized
 from coverbook.sources.book import Book
 from coverbook.sources.scratch import staged
@@ -26,42 +26,51 @@ class UncleanBookError(ValueError):
     """The tables that were about to be published break a key or a link."""
 
 
-def _with_parents(rows: DataFrame, table: str, parents: DataFrame) -> DataFrame:
+def _sample(book: Book, table: str) -> KeySample:
+    links = [schema.parent_key(table)] if table in schema.PARENTS else []
+    return KeySample.of(book.table(table), schema.key(table), *links)
+
+
+def _with_parents(rows: DataFrame, table: str, parents: DataFrame, sample: KeySample) -> DataFrame:
+    """Copies have the same parent, so the shuffle that finds it also counts them."""
     link, parent = schema.parent_key(table), F.col("parent")
     fate = F.when(parent.isNull(), ORPHAN).when(parent == KEPT, KEPT).otherwise(CASCADE)
-    joined = lookup(rows, parents.select(link, F.col("destino").alias("parent")), link, "left")
-    return joined.select(*rows.columns, fate.alias("destino"))
+    fates = parents.select(link, F.col("destino").alias("parent"))
+    joined = lookup(rows, fates, link, "left", schema.key(table), counted=True, like=sample)
+    return joined.select(*rows.columns, F.col(COPIES).alias("linhas"), fate.alias("destino"))
 
 
-def _judged(book: Book) -> dict[str, DataFrame]:
+def _judged(book: Book, samples: Mapping[str, KeySample]) -> dict[str, DataFrame]:
     """Each table's distinct rows, with the ``linhas`` that each stands for and its ``destino``."""
-
-    def counted(table: str) -> DataFrame:
-        rows = standardized(book.table(table), table)
-        return staged(totals_by(rows, rows.columns, F.count("*").alias("linhas")))
-
-    tables = for_each(book.spark, schema.CORE_TABLES, counted)
-    tables[schema.CUSTOMERS] = tables[schema.CUSTOMERS].withColumn("destino", F.lit(KEPT))
+    rows = {table: standardized(book.table(table), table) for table in schema.CORE_TABLES}
+    customers, lines = rows[schema.CUSTOMERS], F.count("*").alias("linhas")
+    counted = totals_by(customers, customers.columns, lines, like=samples[schema.CUSTOMERS])
+    tables = {schema.CUSTOMERS: staged(counted).withColumn("destino", F.lit(KEPT))}
     for table, parent in schema.PARENTS.items():
-        tables[table] = staged(_with_parents(tables[table], table, tables[parent]))
+        tables[table] = staged(_with_parents(rows[table], table, tables[parent], samples[table]))
     return tables
 
 
 def _set_aside(table: str, judged: DataFrame) -> DataFrame:
-    lines = F.col("linhas")
-    copies = judged.filter(lines > 1).withColumns({"linhas": lines - 1, "destino": F.lit(COPY)})
-    unlinked = judged.filter(F.col("destino") != KEPT).withColumn("linhas", F.lit(1))
-    return copies.unionByName(unlinked).select(F.lit(table).alias("tabela"), "*")
+    """One entry for the copies of a row, and one for the row itself unless it is kept."""
+    copies, is_unlinked = F.col("linhas") - 1, F.col("destino") != KEPT
+    entries = F.stack(F.lit(2), copies, F.lit(COPY), is_unlinked.cast("long"), F.col("destino"))
+    columns = [F.lit(table).alias("tabela"), *schema.SCHEMAS[table].names]
+    return (
+        judged.filter((copies > 0) | is_unlinked)
+        .select(*columns, entries.alias("linhas", "destino"))
+        .filter(F.col("linhas") > 0)
+    )
 
 
-def _verify(clean: Mapping[str, DataFrame], table: str) -> None:
+def _verify(clean: Mapping[str, DataFrame], table: str, sample: KeySample) -> None:
     rows, key = clean[table], schema.key(table)
-    ids = totals_by(rows.select(key), [key], F.count("*").alias("count"))
+    ids = totals_by(rows.select(key), [key], F.count("*").alias("count"), like=sample)
     if repeated := ids.filter(F.col("count") > 1).first():
         raise UncleanBookError(f"Different rows of {table} share {key} {repeated[key]}.")
     if table in schema.PARENTS:
         parents, link = clean[schema.PARENTS[table]], schema.parent_key(table)
-        if orphan := orphans(rows.select(key, link), parents, link).first():
+        if orphan := orphans(rows.select(key, link), parents, link, like=sample).first():
             raise UncleanBookError(f"The row of {table} with {key} {orphan[key]} has no parent.")
 
 
@@ -83,12 +92,14 @@ def publish_clean_book(book: Book, output_dir: str) -> DataFrame:
     ``linhas`` that each stands for. Nothing is published unless the clean tables have unique ids
     and no orphans. The result totals what was written by table, ``destino`` and status.
     """
-    target, judged = book.revised(output_dir), _judged(book)
+    target = book.revised(output_dir)
+    samples = for_each(book.spark, schema.CORE_TABLES, lambda table: _sample(book, table))
+    judged = _judged(book, samples)
     clean = {
         table: rows.filter(F.col("destino") == KEPT).drop("linhas", "destino")
         for table, rows in judged.items()
     }
-    for_each(book.spark, clean, lambda table: _verify(clean, table))
+    for_each(book.spark, clean, lambda table: _verify(clean, table, samples[table]))
     quarantine = reduce(
         lambda some, more: some.unionByName(more, allowMissingColumns=True),
         (_set_aside(table, rows) for table, rows in judged.items()),

clean_book_publish: stop rereading each table for every step

Symptom: Publishing a clean book read about 12 rows for each input row, and shuffled and stored the policies, claims and instalments twice.
Evidence: On 8.5 million rows, 40 of 80 stages were scans: four hot-key samples per linked table, a stored table between dropping copies and finding parents, and two scans per table for the quarantine.
Fix: Steps over the same rows now share their pass: one key sample per table, copies counted in the shuffle and sort of the parent lookup, and one scan for the quarantine. Both checks before publishing still cover every clean row.
Effect: at 1 GB of input CPU 1642 -> 1208 s, shuffle 5.61 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 4.88 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7048 -> 5232 s, shuffle 34.64 -> 21.19 GB, spill 0.00 -> 0.00 GB, read 44.97 -> 29.03 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1676 -> 1286 s, shuffle 5.73 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 4.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverbook.operators.width import ROWS_PER_TASK, Width, session_partitions
@@ -30,7 +30,7 @@ _UNEVEN_TASKS = 4
 _ALWAYS_AFFORDABLE_DRAWS = 2**17
 
 COPIES, DRAW = "_copies", "_draw"
-_SALT, _ORIGIN = "_salt", "_origin"
+_SALT, _ORIGIN, _SERIAL = "_salt", "_origin", "_serial"
 
 
 def sample_shares(rows: DataFrame) -> DataFrame:
@@ -61,6 +61,27 @@ def sampled_width(spark: SparkSession, sampled: int | None, highest_draw: float
     return Width.for_rows(spark, sampled / highest_draw if highest_draw else 0)
 
 
+@dataclass(frozen=True)
+class KeySample:
+    """How often each hash of some columns occurs in a sample of a table, and the table's width.
+
+    Steps over the same rows, or over most of them, can share one instead of each reading the table
+    for a sample of its own.
+    """
+
+    hashes: dict[str, Counter[int]]
+    width: Width
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> "KeySample":
+        """Sample the columns ``keys`` in one scan."""
+        names = list(dict.fromkeys(keys))
+        sample = sample_shares(rows.select(names)).select(*map(F.xxhash64, names), DRAW).collect()
+        hashes = {name: Counter(row[index] for row in sample) for index, name in enumerate(names)}
+        highest_draw = max((row[DRAW] for row in sample), default=None)
+        return cls(hashes, sampled_width(rows.sparkSession, len(sample), highest_draw))
+
+
 def _merged_by_origin(rows: DataFrame, width: Width) -> DataFrame:
     """Each row once for every partition that holds it, with the number of its ``COPIES`` there."""
     marked = rows.withColumn(_ORIGIN, F.spark_partition_id())
@@ -106,17 +127,14 @@ class _HotKeys:
     width: Width
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, row_id: str | None) -> "_HotKeys":
-        sampled = sample_shares(rows.select(*dict.fromkeys([key, row_id or key])))
-        sample = sampled.select(F.xxhash64(key), F.xxhash64(row_id or key), DRAW).collect()
+    def find(cls, rows: DataFrame | KeySample, key: str, row_id: str | None) -> "_HotKeys":
+        sample = rows if isinstance(rows, KeySample) else KeySample.of(rows, key, row_id or key)
         by_ways: dict[int, list[int]] = {}
-        for key_hash, seen in Counter(key_hash for key_hash, _, _ in sample).most_common():
+        for key_hash, seen in sample.hashes[key].most_common():
             if shares := seen // SAMPLES_PER_SHARE:
                 by_ways.setdefault(2 ** shares.bit_length(), []).append(key_hash)
-        most_copies = max(Counter(row_hash for _, row_hash, _ in sample).values(), default=0)
-        highest_draw = max((draw for _, _, draw in sample), default=None)
-        width = sampled_width(rows.sparkSession, len(sample), highest_draw)
-        return cls(key, by_ways, most_copies >= SAMPLES_PER_SHARE, width)
+        most_copies = max(sample.hashes[row_id or key].values(), default=0)
+        return cls(key, by_ways, most_copies >= SAMPLES_PER_SHARE, sample.width)
 
     @property
     def clustering(self) -> list[str]:
@@ -145,6 +163,25 @@ class _HotKeys:
             return rows
         return distinct_within(rows, self.clustering, self.hot_copies, self.width)
 
+    def scatter_counted(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Salt the rows, and keep each once with the number of its ``COPIES``.
+
+        Copies are counted in the order that a join sorts by anyway. An aggregate would hold the
+        rows a second time, in a hash table beside that sort.
+        """
+        parts, copies = self._salted(rows, row_id), F.count("*")
+        if self.hot_copies:
+            parts, copies = _merged_by_origin(parts, self.width), F.sum(COPIES)
+        if self.width.tasks:
+            placed = self.width.spread(parts, *self.clustering)
+        else:
+            placed = parts.repartition(*self.clustering)
+        columns = dict.fromkeys([*self.clustering, *rows.columns])
+        alike = Window.partitionBy(*columns).orderBy(row_id)
+        whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        counts = {COPIES: copies.over(whole), _SERIAL: F.row_number().over(alike)}
+        return placed.withColumns(counts).filter(F.col(_SERIAL) == 1).drop(_SERIAL)
+
     def _counted(self, salted: DataFrame) -> DataFrame:
         """Each row once, with the number of its ``COPIES``."""
         counted = salted.withColumn(COPIES, F.lit(1))
@@ -169,13 +206,16 @@ class _HotKeys:
             return table
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways_for(key) - 1)))
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str, row_id: str | None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str, row_id: str | None, counted: bool = False
+    ) -> DataFrame:
         """Join by the key and its salt, which is kept."""
         # Equal numbers of different widths hash differently.
         table_key = F.col(self.key).try_cast(rows.schema[self.key].dataType)
         # Unless it broadcasts the table, Spark shuffles the rows to the same width.
         placed = self.width.spread(self.replicate(table, table_key), *self.clustering)
-        return self.scatter(rows, row_id).join(placed, self.clustering, how)
+        scatter = self.scatter_counted if counted else self.scatter
+        return scatter(rows, row_id).join(placed, self.clustering, how)
 
     def add_up(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Merge the subtotals of each hot key, keeping their types."""
@@ -187,17 +227,27 @@ class _HotKeys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", once_per: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    once_per: str | None = None,
+    counted: bool = False,
+    like: KeySample | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key, salting the hot keys.
 
     Spark's own skew handling passes over a join when one side is fresh from an aggregation by the
     key, which is how most tables here are made. ``rows`` is read again to find its hot keys, so it
-    should be a scan or a checkpoint. With ``once_per``, rows that share that id count once.
+    should be a scan or a checkpoint, unless ``like`` is a sample that shows them. With
+    ``once_per``, rows that share that id count once, and keep their ``COPIES`` if ``counted``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is 'inner' or 'left', not {how!r}.")
-    return _HotKeys.find(rows, key, once_per).join(rows, table, how, once_per).drop(_SALT)
+    if counted and not once_per:
+        raise ValueError("Copies can only be counted by an id, given as once_per.")
+    hot = _HotKeys.find(like or rows, key, once_per)
+    return hot.join(rows, table, how, once_per, counted).drop(_SALT)
 
 
 def lookup_totals(
@@ -212,9 +262,12 @@ def lookup_totals(
     return hot.add_up(found.groupBy(hot.clustering).agg(*totals).drop(_SALT), [key])
 
 
-def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def orphans(
+    rows: DataFrame, parents: DataFrame, key: str, like: KeySample | None = None
+) -> DataFrame:
     """The rows that a :func:`lookup` does not find in ``parents``, as for a null key."""
-    found = lookup(rows, parents.select(key, F.lit(True).alias("_found")), key, "left")
+    known = parents.select(key, F.lit(True).alias("_found"))
+    found = lookup(rows, known, key, "left", like=like)
     return found.filter(F.col("_found").isNull()).drop("_found")
 
 
@@ -273,13 +326,13 @@ def totals_by(
     keys: Sequence[str],
     *totals: Column,
     once_per: str | None = None,
-    like: DataFrame | None = None,
+    like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Counts and sums by ``keys``, shuffled by the first of them, which may be hot.
 
     ``rows`` is read twice and should be a scan or a checkpoint. With ``once_per``, rows that share
     that id count once, and the totals may use the number of their ``COPIES``. Rows that are costly
-    to compute are read only once if ``like`` is a scan with about the same keys, to be sampled.
+    to compute are read only once if ``like`` is a scan or a sample with about the same keys.
     """
     hot = _HotKeys.find(like or rows, keys[0], once_per)
     return hot.add_up(hot.subtotals(rows, once_per, keys[1:], totals), keys)

@@ -2,8 +2,9 @@ import pytest
 
 from coverbook import schema
 from coverbook.jobs import cleaning, queries
+from coverbook.operators import skew, width
 from coverbook.sources.book import Book
-from tests.support import assert_same_rows, rows_of, tuples, write_book
+from tests.support import assert_same_rows, rows_of, rows_read, tuples, write_book
 
 
 def test_every_row_gets_one_destination(spark, tmp_path):
@@ -46,3 +47,62 @@ def test_nothing_is_published_if_different_rows_share_an_id(spark, tmp_path):
     with pytest.raises(cleaning.UncleanBookError, match="clientes share cliente_id 1"):
         queries.clean_book_publish(spark, book, tmp_path / "clean")
     assert not (tmp_path / "clean").exists()
+
+
+@pytest.mark.parametrize("second", [(1, 2, 5), (1, 1, 6), (1, 1, None)])
+def test_instalments_that_share_only_their_id_are_no_copies(spark, tmp_path, second):
+    book = write_book(
+        tmp_path,
+        clientes=[{"cliente_id": 1}],
+        apolices=rows_of("apolice_id cliente_id", (1, 1), (2, 1)),
+        pagamentos=rows_of("pagamento_id apolice_id valor", (1, 1, 5), second),
+    )
+    with pytest.raises(cleaning.UncleanBookError, match="pagamentos share pagamento_id 1"):
+        queries.clean_book_publish(spark, book)
+
+
+@pytest.mark.parametrize("rows_per_task", [width.ROWS_PER_TASK, 48])
+def test_the_quarantine_counts_hot_copies_and_null_links(
+    spark, tmp_path, configure, monkeypatch, rows_per_task
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(width, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_SHARE", rows_per_task // skew.SHARES_PER_PARTITION)
+    resent = [(1, 1, "Pago"), (1, 1, "PAGO"), (2, None, None)] * 100
+    others = [(3, 2, ""), (3, 2, ""), (4, 9, None), *((i, 1, None) for i in range(5, 205))]
+    book = write_book(
+        tmp_path / "raw",
+        clientes=[{"cliente_id": 1}] * 2,
+        apolices=rows_of("apolice_id cliente_id", (1, 1), (2, None)),
+        pagamentos=rows_of("pagamento_id apolice_id status", *resent, *others),
+    )
+    clean = Book(spark, tmp_path / "clean")
+    cleaning.publish_clean_book(Book(spark, book), clean.folder)
+    quarantine = spark.read.parquet(clean.path(cleaning.QUARANTINE))
+    assert_same_rows(
+        tuples(quarantine, "tabela", "pagamento_id", "apolice_id", "status", "destino", "linhas"),
+        [
+            ("clientes", None, None, None, "copia", 1),
+            ("apolices", None, 2, None, "orfa", 1),
+            ("pagamentos", 1, 1, "Pago", "copia", 199),
+            ("pagamentos", 2, None, None, "copia", 99),
+            ("pagamentos", 2, None, None, "orfa", 1),
+            ("pagamentos", 3, 2, "", "copia", 1),
+            ("pagamentos", 3, 2, "", "cascata", 1),
+            ("pagamentos", 4, 9, None, "orfa", 1),
+        ],
+    )
+    assert_same_rows(tuples(clean.payments, "pagamento_id"), [(i,) for i in (1, *range(5, 205))])
+
+
+def test_the_instalments_are_read_at_most_seven_times(spark, tmp_path):
+    count = 2_000
+    bills = [(i, 1 + i % 2) for i in [*range(count - 1), 0]]
+    book = write_book(
+        tmp_path,
+        clientes=[{"cliente_id": 1}],
+        apolices=rows_of("apolice_id cliente_id", (1, 1), (2, None)),
+        pagamentos=rows_of("pagamento_id apolice_id", *bills),
+    )
+    read = rows_read(spark, lambda: queries.clean_book_publish(spark, book).collect())
+    assert 0 < read // count <= 7

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from coverbook.operators import skew
 from coverbook.operators.skew import distinct_by_parent, lookup, lookup_small
-from tests.support import assert_same_rows, column, plan_of, tuples
+from tests.support import assert_same_rows, column, plan_of, rows_read, tuples
 
 SIZE = 30_000
 
@@ -48,6 +48,30 @@ def test_lookup_equals_a_plain_join_and_overloads_no_task(spark, hot, how, once_
     assert largest_task(joined) < SIZE / 6
 
 
+@pytest.mark.parametrize("hot", HOT_GROUPS)
+def test_a_lookup_counts_copies_in_the_sort_of_its_join(spark, hot):
+    once = children(spark, HOT_GROUPS[hot])
+    rows, parents = once.union(once.filter("id % 5 = 0")), spark.range(900).toDF("key")
+    joined = lookup(rows, parents, "key", "left", once_per="id", counted=True)
+    plain = rows.groupBy("key", "id").count().join(parents, "key", "left")
+    assert_same_rows(tuples(joined, "key", "id", skew.COPIES), tuples(plain))
+    assert plan_of(joined).count("Sort [") == 2
+    assert largest_task(joined) < SIZE / 6
+
+
+def test_steps_that_share_a_sample_read_nothing_to_find_hot_keys(spark):
+    rows, parents = children(spark, HOT_GROUPS["one parent"]), spark.range(900).toDF("key")
+    sample = skew.KeySample.of(rows, "id", "key")
+
+    def plan_steps():
+        lookup(rows, parents, "key", like=sample)
+        skew.orphans(rows, parents, "key", like=sample)
+        skew.totals_by(rows, ["id"], F.count("*"), like=sample)
+
+    assert rows_read(spark, plan_steps) == 0
+    assert largest_task(lookup(rows, parents, "key", like=sample)) < SIZE / 6
+
+
 def test_many_warm_keys_are_not_repeated_as_often_as_the_hottest(spark):
     rows = spark.range(SIZE).withColumn("key", F.expr("if(id % 2 = 0, 0, id % 200)"))
     hot = skew._HotKeys.find(rows, "key", "id")

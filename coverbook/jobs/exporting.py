@@ -9,38 +9,61 @@ from pyspark.sql.types import StructField
 
 from coverbook import schema
 from coverbook.concurrency import for_each
-from coverbook.functions.arithmetic import total
+from coverbook.functions.arithmetic import quotient, total
 from coverbook.sources.csv_tables import write_csv
 from coverbook.sources.scratch import staged
 
+# A value is counted in a row as wide as all the columns of its scan, so their number is bounded.
+COLUMNS_PER_SCAN = 16
 
-def _column_totals(table: str, rows: DataFrame, field: StructField) -> DataFrame:
-    """Totals over the column's distinct values, so that each scan and shuffle holds one column."""
-    value, copies = F.col(field.name), F.col("count")
+_COPIES = "_copies"
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """Each column's values with the number of their copies, in rows that are null otherwise."""
+    names, copies = rows.columns, F.count("*").alias(_COPIES)
+    if len(names) == 1:
+        return rows.groupBy(names).agg(copies)
+    return rows.groupingSets([[name] for name in names], *names).agg(copies)
+
+
+def _column_totals(table: str, field: StructField, lines: Column) -> Column:
+    """A column's figures, as an aggregate over :func:`_value_counts`."""
+    value, copies = F.col(field.name), F.col(_COPIES)
     characters = total(F.length(value) * copies) if field.dataType == schema.TEXT else F.lit(None)
     is_money = field.dataType == schema.MONEY
     amount = total(value * copies.cast("decimal(18)")) if is_money else F.lit(None)
-    return (
-        rows.groupBy(value)
-        .count()
-        .select(
-            F.lit(table).alias("tabela"),
-            F.lit(field.name).alias("coluna"),
-            total(copies).alias("linhas"),
-            total(F.when(value.isNull(), copies)).alias("nulos"),
-            F.count(value).alias("distintos"),
-            characters.cast("long").alias("caracteres"),
-            amount.cast("decimal(38,2)").alias("soma"),
-        )
+    return F.struct(
+        F.lit(table).alias("tabela"),
+        F.lit(field.name).alias("coluna"),
+        lines.alias("linhas"),
+        (lines - total(F.when(value.isNotNull(), copies))).alias("nulos"),
+        F.count(value).alias("distintos"),
+        characters.cast("long").alias("caracteres"),
+        amount.cast("decimal(38,2)").alias("soma"),
     )
 
 
+def _scan_totals(table: str, rows: DataFrame) -> DataFrame:
+    """The figures of all the given columns, from one scan."""
+    # Every row is counted once for each of its columns.
+    lines = quotient(total(_COPIES), len(rows.columns))
+    columns = F.array(*(_column_totals(table, field, lines) for field in rows.schema))
+    return _value_counts(rows).agg(columns.alias("columns")).select(F.inline("columns"))
+
+
 def control_totals(table: str, rows: DataFrame) -> DataFrame:
-    """Per column, figures with which a recipient can check that a table arrived whole."""
-    columnar = staged(rows)
-    return reduce(
-        DataFrame.union, (_column_totals(table, columnar, field) for field in rows.schema)
-    )
+    """Per column, figures with which a recipient can check that a table arrived whole.
+
+    The first column is the id, with about as many values as the table has rows. It is counted by
+    itself, which keeps the largest hash tables one column wide. The figures are stored at once, so
+    they stay valid when the table's files are replaced.
+    """
+    key, *others = rows.columns
+    starts = range(0, len(others), COLUMNS_PER_SCAN)
+    scans = [[key], *(others[start : start + COLUMNS_PER_SCAN] for start in starts)]
+    totals = (_scan_totals(table, rows.select(names)) for names in scans)
+    return staged(reduce(DataFrame.union, totals).coalesce(1))
 
 
 def export_tables(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
